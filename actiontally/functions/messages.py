@@ -64,24 +64,19 @@ def is_compact(message: Column) -> Column:
     return message.rlike(_COMPACT)
 
 
+def slice_compact(message: Column) -> tuple[Column, Column, Column]:
+    """User, type and time of a compact message, cut out at their known delimiters."""
+    user_id = F.substring_index(F.substring_index(message, ",", 1), ":", -1)
+    event_type = F.substring_index(F.substring_index(message, '"', 6), '"', -1)
+    event_ms = F.substring_index(F.substring_index(message, ":", -1), "}", 1)
+    return user_id.cast("bigint"), event_type, event_ms.cast("bigint")
+
+
 def read_fields(message: Column) -> Column:
-    """A struct of the message's fields as tagged JSON text, for the functions below.
-
-    Compact messages, the great majority, are cut at their known delimiters, which takes a
-    fraction of the JSON reader's time.
-    """
-    before_time = F.substring_index(message, '","timestamp":', 1)
-    sliced = F.struct(
-        F.substring_index(F.substring_index(message, ",", 1), ":", -1).alias("userId"),
-        F.concat(F.lit(_TAG), F.substring_index(before_time, '"', -1)).alias("eventId"),
-        F.substring_index(F.substring_index(message, ":", -1), "}", 1).alias("timestamp"),
-        F.lit("end").alias("_seal"),
-        F.lit(None).cast("string").alias("_corrupt"),
-    )
+    """Any message as a struct of ``MESSAGE_SCHEMA`` in tagged text, for the functions below."""
     filled = F.regexp_replace(_tagged(message), rf"^{_SPACE}\{{{_SPACE}\}}", '{"":null}')
     sealed = F.regexp_replace(filled, rf"\}}{_SPACE}\z", ',"_seal":"end"}')
-    parsed = F.from_json(sealed, f"{MESSAGE_SCHEMA}, _seal STRING, _corrupt STRING", _STRICT_JSON)
-    return F.when(is_compact(message), sliced).otherwise(parsed)
+    return F.from_json(sealed, f"{MESSAGE_SCHEMA}, _seal STRING, _corrupt STRING", _STRICT_JSON)
 
 
 def is_object(fields: Column) -> Column:
@@ -91,7 +86,7 @@ def is_object(fields: Column) -> Column:
 
 def as_integer(field: Column, sql_type: str) -> Column:
     """A field's value if it is a JSON integer that fits ``sql_type``, else null."""
-    return field.try_cast(sql_type)
+    return F.when(field.rlike(r"^-?[0-9]+\z"), field.try_cast(sql_type))
 
 
 def as_text(field: Column) -> Column:

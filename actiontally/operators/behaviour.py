@@ -11,7 +11,7 @@ from actiontally.functions import clock
 from actiontally.functions.messages import EVENT_TYPES
 from actiontally.operators.counting import with_user
 from actiontally.operators.joins import lookup_join
-from actiontally.operators.ordered import Ordered
+from actiontally.operators.ordered import EvenlyOrdered
 from actiontally.operators.sessions import VISIT_GAP_SECS
 
 
@@ -121,16 +121,13 @@ def transitions(actions: DataFrame, gap_secs: int = VISIT_GAP_SECS) -> DataFrame
     Copies of an action are counted first: n of them are n - 1 steps from their type to itself.
     """
     known_type = F.when(F.col("event_type").isin(*EVENT_TYPES), F.col("event_type"))
-    moments = (
-        with_user(actions)
-        .groupBy(
-            "user_id",
-            clock.trusted_event_ms("event_ms", "arrived_at").alias("event_ms"),
-            "arrived_at",
-            F.coalesce(known_type, F.lit("other")).alias("to_type"),
-        )
-        .agg(F.count("*").alias("num_copies"))
+    typed = with_user(actions).select(
+        "user_id",
+        clock.trusted_event_ms("event_ms", "arrived_at").alias("event_ms"),
+        "arrived_at",
+        F.coalesce(known_type, F.lit("other")).alias("to_type"),
     )
+    moments = typed.groupBy(*typed.columns).agg(F.count("*").alias("num_copies"))
     in_visit = F.col("event_ms") <= F.col("previous.event_ms") + gap_secs * clock.MILLIS
     steps = F.stack(
         F.lit(2),
@@ -139,7 +136,7 @@ def transitions(actions: DataFrame, gap_secs: int = VISIT_GAP_SECS) -> DataFrame
     )
     from_here = F.sum("num_transitions").over(Window.partitionBy("from_type"))
     return (
-        Ordered.evenly(moments, ["user_id"], ["event_ms", "arrived_at", "to_type"])
+        EvenlyOrdered(moments, ["user_id"], ["event_ms", "arrived_at", "to_type"], drawn_from=typed)
         .with_previous("previous")
         .select("to_type", steps.alias("from_type", "num_steps"))
         .where(F.col("num_steps") > 0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,34 +77,26 @@ def preview_windows(counts: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
 def writes_by_window_length(actions: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Store writes that the counter would make with windows of each of ``lengths`` seconds.
 
-    Each length must divide the next. One shuffle serves all of them: it gathers, per user and
-    longest window, the set of shortest windows, whose size the ratio of the two lengths bounds.
+    Each length must divide the next, so that each count follows from the one before it and the
+    actions are read only once.
     """
     if any(longer % shorter for shorter, longer in zip(lengths, lengths[1:])):
         raise ValueError("each window length must divide the next")
-    visits = (
-        with_user(actions)
-        .groupBy("user_id", clock.window_number("arrived_at", lengths[-1]))
-        .agg(
-            F.collect_set(clock.window_number("arrived_at", lengths[0])).alias("shortest"),
-            F.count("*").alias("num_actions"),
-        )
-        .withColumn("window_secs", F.explode(F.lit(list(lengths))))
-    )
-    coarser = F.transform(
-        "shortest", lambda number: clock.floor_div(number * lengths[0], F.col("window_secs"))
-    )
-    windows = (
-        visits.select("*", F.posexplode(F.array_distinct(coarser)).alias("nth", "window"))
-        .groupBy("window_secs", "window")
+    writes = window_counts(actions, lengths[0])
+    levels = [writes.withColumn("window_secs", F.lit(lengths[0]))]
+    for secs in lengths[1:]:
+        coarser = writes.withColumn("window_start", clock.window_start("window_start", secs))
+        writes = sum_by("window_start", "user_id")(coarser)
+        levels.append(writes.withColumn("window_secs", F.lit(secs)))
+    return (
+        reduce(DataFrame.unionByName, levels)
+        .groupBy("window_secs", "window_start")
+        .agg(F.count("*").alias("writes"), F.sum("num_actions").alias("num_actions"))
+        .groupBy("window_secs")
         .agg(
-            F.count("*").alias("num_writes"),
-            F.sum(F.when(F.col("nth") == 0, F.col("num_actions"))).alias("num_actions"),
+            F.count("*").alias("num_windows"),
+            F.sum("writes").alias("num_writes"),
+            F.max("writes").alias("peak_writes"),
+            (F.sum("num_actions") / F.sum("writes")).alias("actions_per_write"),
         )
     )
-    return windows.groupBy("window_secs").agg(
-        F.count("*").alias("num_windows"),
-        F.sum("num_writes").alias("num_writes"),
-        F.max("num_writes").alias("peak_writes"),
-        (F.sum("num_actions") / F.sum("num_writes")).alias("actions_per_write"),
-    )

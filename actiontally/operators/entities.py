@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from actiontally.functions.keys import KEY_COLUMNS, SCOPE_COLUMNS, EntityScope
 from actiontally.operators.counting import running_totals, with_user
 from actiontally.operators.joins import lookup_join
-from actiontally.operators.ordered import Ordered, first_per_group
+from actiontally.operators.ordered import EvenlyOrdered, first_per_group
 
 
 def _stored_totals(entities: DataFrame) -> DataFrame:
@@ -111,10 +111,10 @@ def rank_users(store: DataFrame) -> DataFrame:
     by_total = [*SCOPE_COLUMNS, "num_actions"]
     entities = store.where(F.col("num_actions").isNotNull()).select(*KEY_COLUMNS, "num_actions")
     ties = entities.groupBy(*by_total).agg(F.count("*").alias("num_tied"))
-    ladder = Ordered.evenly(ties, SCOPE_COLUMNS, ["num_actions"]).with_running_sum(
-        "at_most", F.col("num_tied"), total="scope_size"
-    )
-    ranks = ladder.select(
+    scopes = ties.groupBy(*SCOPE_COLUMNS).agg(F.sum("num_tied").alias("scope_size"))
+    ladder = EvenlyOrdered(ties, SCOPE_COLUMNS, ["num_actions"])
+    steps = ladder.with_running_sum("at_most", F.col("num_tied"))
+    ranks = steps.join(scopes, list(SCOPE_COLUMNS)).select(
         *by_total,
         (F.col("scope_size") - F.col("at_most") + 1).alias("user_rank"),
         (F.col("at_most") / F.col("scope_size")).alias("percentile"),

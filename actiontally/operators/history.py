@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from actiontally.operators.ordered import Ordered
+from actiontally.operators.ordered import EvenlyOrdered
 
 
 def latest_states(state_log: DataFrame, *keys: str) -> DataFrame:
@@ -29,9 +29,8 @@ def lifetime_totals(state_log: DataFrame) -> DataFrame:
 
 def falling_totals(state_log: DataFrame) -> DataFrame:
     """The saved totals that are lower than the user's one before, with the likely ``cause``."""
-    saves = state_log.select(
-        "user_id", "run_id", "saved_at", F.col("num_actions").cast("bigint")
-    ).distinct()
+    saves = state_log.select("user_id", "run_id", "saved_at", F.col("num_actions").cast("bigint"))
+    order = ["saved_at", "run_id", "num_actions"]
     total, previous = F.col("num_actions"), F.col("previous.num_actions")
     cause = (
         F.when(F.col("run_id") != F.col("previous.run_id"), "restart")
@@ -39,7 +38,7 @@ def falling_totals(state_log: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     return (
-        Ordered.evenly(saves, ["user_id"], ["saved_at", "run_id", "num_actions"])
+        EvenlyOrdered(saves.distinct(), ["user_id"], order, drawn_from=saves)
         .with_previous("previous")
         .where(total < previous)
         .select(

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from actiontally.operators.joins import lookup_join
-from actiontally.operators.ordered import first_per_group
 from actiontally.workspace import materialize, scratch_folder
 
 
@@ -21,11 +20,17 @@ def lockstep_links(actions: DataFrame, max_crowd: int = 20, min_shared: int = 3)
     """
     moment = ["event_ms", "event_type"]
     present = actions.select(*moment, "user_id").dropna().distinct()
+    by_user = Window.partitionBy(*moment).orderBy("user_id")
+    so_far = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The limit on ``place`` applies in each task before the shuffle, as in ``first_per_group``.
+    followers = present.withColumns(
+        {"place": F.row_number().over(by_user), "leader": F.min("user_id").over(so_far)}
+    ).where((F.col("place") > 1) & (F.col("place") <= max_crowd + 1))
+    crew = F.array_prepend(F.sort_array(F.collect_list("user_id")), F.min("leader"))
     crews = (
-        first_per_group(present, moment, [F.col("user_id")], max_crowd + 1)
-        .groupBy(*moment)
-        .agg(F.sort_array(F.collect_list("user_id")).alias("crew"))
-        .where(F.size("crew").between(2, max_crowd))
+        followers.groupBy(*moment)
+        .agg(crew.alias("crew"))
+        .where(F.size("crew") <= max_crowd)
         .groupBy("crew")
         .agg(F.count("*").alias("num_moments"))
     )

@@ -1,4 +1,4 @@
-"""Running sums, maxima and previous rows over groups of any size.
+"""Running sums, extremes and previous rows over groups of any size.
 
 A window function sends all rows of a key to one task, and one key may hold a third of a table.
 Here each group is cut into consecutive *blocks*. A window runs inside each block, a second one
@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 from actiontally.session import shuffle_partitions
 
 _BLOCK = "_block"
+_BOUNDARIES = "_boundaries"
 _CARRIED = "_carried"
 
-_BLOCKS_PER_PARTITION = 16
+_BLOCKS_PER_PARTITION = 8
 # Bounds the list of block boundaries, which is the only thing that every task receives.
-_MAX_BLOCKS = 2**16
+_MAX_BOUNDARIES = 2**17 - 1
 
 
 class Ordered:
     """``rows`` in groups of non-null ``keys``, each in ascending ``order``.
 
     ``block`` must not be null nor fall along a group, and must bound the rows of a block: the day
-    will do for rows that are 10-second windows. Where no column does, use :meth:`evenly`.
+    will do for rows that are 10-second windows. Where no column does, use :class:`EvenlyOrdered`.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column):
@@ -34,43 +35,17 @@ class Ordered:
         self._keys = list(keys)
         self._order = list(order)
 
-    @classmethod
-    def evenly(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
-        """Cut blocks of similar size however keys and order values are spread.
-
-        The boundaries are rows chosen by hash, so they are the same whenever they are computed.
-        Rows that tie in keys and order share a block; count such copies first.
-        """
-        columns = [*keys, *order]
-        num_blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS)
-        place, lot = F.struct(*columns), F.xxhash64(*columns)
-        boundaries = (
-            rows.groupBy(F.pmod(lot, F.lit(num_blocks - 1)))
-            .agg(F.min_by(place, F.struct(lot, place)).alias("place"))
-            .agg(F.sort_array(F.collect_list("place")))
-        )
-        located = rows.withColumns({"_boundaries": boundaries.scalar(), _BLOCK: F.lit(0)})
-        # Binary search for the number of boundaries at or before each row.
-        for bit in reversed(range((num_blocks - 1).bit_length())):
-            further = F.col(_BLOCK) + 2**bit
-            reached = F.get("_boundaries", further - 1) <= place
-            located = located.withColumn(_BLOCK, F.when(reached, further).otherwise(F.col(_BLOCK)))
-        return cls(located.drop("_boundaries"), keys, order, F.col(_BLOCK))
-
     def with_position(self, name: str) -> DataFrame:
         """Add each row's place in its group, from 0."""
         return self.with_running_sum(name, F.lit(1)).withColumn(name, F.col(name) - 1)
 
-    def with_running_sum(self, name: str, value: Column, total: str | None = None) -> DataFrame:
-        """Add the sum of the non-null ``value`` over this row and all before it.
-
-        If ``total`` is given, add the sum over the whole group under that name.
-        """
+    def with_running_sum(self, name: str, value: Column) -> DataFrame:
+        """Add the sum of the non-null ``value`` over this row and all before it."""
 
         def add(local: Column, carried: Column) -> Column:
             return value + F.coalesce(local, F.lit(0)) + F.coalesce(carried, F.lit(0))
 
-        return self._scan(name, value, F.sum, add, total=total)
+        return self._scan(name, value, F.sum, add)
 
     def with_max_before(self, name: str, value: Column) -> DataFrame:
         """Add the greatest ``value`` among the rows before; null if there is none."""
@@ -80,9 +55,9 @@ class Ordered:
         """Add the least ``value`` among the rows after; null if there is none."""
         return self._scan(name, value, F.min, F.least, direction=F.desc)
 
-    def with_previous(self, name: str) -> DataFrame:
-        """Add a struct of the order columns of the row before; null for a group's first row."""
-        return self.with_max_before(name, F.struct(*self._order))
+    def _rows_of_cut_groups(self) -> DataFrame:
+        """At least the rows of those groups that have more than one block."""
+        return self._rows
 
     def _scan(
         self,
@@ -91,28 +66,84 @@ class Ordered:
         fold: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
         direction: Callable[[str], Column] = F.asc,
-        total: str | None = None,
     ) -> DataFrame:
         block_key = [*self._keys, _BLOCK]
         earlier = (Window.unboundedPreceding, -1)
         in_block = Window.partitionBy(*block_key).orderBy(*map(direction, self._order))
-        group = Window.partitionBy(*self._keys)
-        frames = {_CARRIED: group.orderBy(direction(_BLOCK)).rowsBetween(*earlier)}
-        if total:
-            frames[total] = group
-        blocks = (
-            self._rows.groupBy(*block_key)
+        over_blocks = Window.partitionBy(*self._keys).orderBy(direction(_BLOCK))
+        carried = (
+            self._rows_of_cut_groups()
+            .groupBy(*block_key)
             .agg(fold(value).alias(_CARRIED))
-            .withColumns({as_name: fold(F.col(_CARRIED)).over(f) for as_name, f in frames.items()})
+            .withColumn(_CARRIED, fold(F.col(_CARRIED)).over(over_blocks.rowsBetween(*earlier)))
         )
         return (
-            self._rows.withColumn(name, fold(value).over(in_block.rowsBetween(*earlier)))
-            .join(blocks, block_key, "left")
+            self._rows.drop(_BOUNDARIES)
+            .withColumn(name, fold(value).over(in_block.rowsBetween(*earlier)))
+            .join(carried, block_key, "left")
             .withColumn(name, combine(F.col(name), F.col(_CARRIED)))
             .drop(_BLOCK, _CARRIED)
         )
 
 
+class EvenlyOrdered(Ordered):
+    """Like :class:`Ordered`, in blocks of similar size however keys and values are spread.
+
+    Each block ends with a boundary row. Boundaries are drawn by hash, so they come out the same
+    whenever a task is repeated, and they decide only where work is done, never a result. Rows
+    that tie in keys and order share a block, so count copies first; then pass the uncounted rows
+    as ``drawn_from``, which are cheaper to draw from and have the same keys and order values.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        drawn_from: DataFrame | None = None,
+    ):
+        place = F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("order"))
+        wanted = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        at_most = min(2 * wanted - 1, _MAX_BOUNDARIES)
+        boundaries = _draw(rows if drawn_from is None else drawn_from, place, at_most)
+        rows = rows.withColumns({_BOUNDARIES: boundaries, "_place": place, _BLOCK: F.lit(0)})
+        # Binary search for the number of boundaries before each row.
+        for bit in reversed(range(at_most.bit_length())):
+            further = F.col(_BLOCK) + 2**bit
+            passed = F.get(_BOUNDARIES, further - 1) < F.col("_place")
+            rows = rows.withColumn(_BLOCK, F.when(passed, further).otherwise(F.col(_BLOCK)))
+        super().__init__(rows.drop("_place"), keys, order, F.col(_BLOCK))
+
+    def with_previous(self, name: str) -> DataFrame:
+        """Add a struct of the order columns of the row before; null for a group's first row.
+
+        Before a block's first row comes the last boundary, so this needs no join.
+        """
+        boundary = F.get(_BOUNDARIES, F.col(_BLOCK) - 1)
+        in_block = Window.partitionBy(*self._keys, _BLOCK).orderBy(*self._order)
+        return (
+            self._rows.withColumn(name, F.when(self._is_own(boundary), boundary["order"]))
+            .drop(_BOUNDARIES)
+            .withColumn(name, F.coalesce(F.lag(F.struct(*self._order)).over(in_block), name))
+            .drop(_BLOCK)
+        )
+
+    def _rows_of_cut_groups(self) -> DataFrame:
+        before, after = (F.get(_BOUNDARIES, F.col(_BLOCK) + side) for side in (-1, 0))
+        return self._rows.where(self._is_own(before) | self._is_own(after))
+
+    def _is_own(self, boundary: Column) -> Column:
+        return boundary["group"] == F.struct(*self._keys)
+
+
+def _draw(rows: DataFrame, value: Column, at_most: int) -> Column:
+    """A sorted array of distinct values, about half of ``at_most`` if there are that many."""
+    one_in = rows.agg(F.ceil((F.count("*") + 1) * 2 / at_most)).scalar()
+    drawn = rows.select(value.alias("value")).where(F.pmod(F.xxhash64("value"), one_in) == 0)
+    bounded = drawn.distinct().orderBy(F.hash("value"), "value").limit(at_most)
+    return bounded.agg(F.sort_array(F.collect_list("value"))).scalar()
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
 ) -> DataFrame:

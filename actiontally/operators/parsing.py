@@ -22,28 +22,32 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``user_id``, ``event_type``, ``event_ms`` and ``reason`` to rows with a ``message``.
 
     ``reason`` is null for a valid message. Otherwise it is the first that applies of
-    ``not_object``, ``no_user``, ``bad_user`` and ``bad_timestamp``, and ``user_id`` is null.
+    ``not_object``, ``no_user``, ``bad_user`` and ``bad_timestamp``, and the event is all null.
+    Compact messages, the great majority, bypass the JSON reader, which is several times slower.
     """
-    fields = F.col("_fields")
+    message, fields = F.coalesce("message", F.lit("null")), F.col("_fields")
     user_id = form.as_integer(fields["userId"], "int")
     event_ms = form.as_integer(fields["timestamp"], "bigint")
     reason = (
-        F.when(~form.is_object(fields), "not_object")
+        F.when(F.col("_compact"), None)
+        .when(~form.is_object(fields), "not_object")
         .when(fields["userId"].isNull(), "no_user")
         .when(user_id.isNull(), "bad_user")
         .when(fields["timestamp"].isNotNull() & event_ms.isNull(), "bad_timestamp")
     )
-    event = F.struct(
-        F.when(reason.isNull(), user_id.cast("bigint")).alias("user_id"),
-        fields["eventId"].alias("event_type"),
-        event_ms.alias("event_ms"),
-        reason.alias("reason"),
-    )
-    # Filters can't move below a generator. Without it, each would parse the message again.
+    read = {"user_id": user_id, "event_type": form.as_text(fields["eventId"]), "event_ms": event_ms}
+    event = {
+        name: F.when(F.col("_compact"), sliced).when(reason.isNull(), read[name])
+        for name, sliced in zip(read, form.slice_compact(message))
+    }
+    # Filters can't move below a generator. Without it, each would read the message again.
+    evaluated_once = F.inline(F.array(F.struct("_compact", "_fields")))
     return (
-        messages.withColumn("_fields", form.read_fields(F.col("message")))
-        .select(*messages.columns, F.inline(F.array(event)))
-        .withColumn("event_type", form.as_text(F.col("event_type")))
+        messages.withColumn("_compact", form.is_compact(message))
+        .withColumn("_fields", F.when(~F.col("_compact"), form.read_fields(message)))
+        .select(*messages.columns, evaluated_once)
+        .withColumns(event | {"reason": reason})
+        .drop("_compact", "_fields")
     )
 
 

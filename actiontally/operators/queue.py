@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from actiontally.functions import clock
 from actiontally.functions.messages import payload_size
 from actiontally.operators.joins import lookup_join
-from actiontally.operators.ordered import Ordered
+from actiontally.operators.ordered import EvenlyOrdered, Ordered
 from actiontally.operators.parsing import parse_messages, with_message
 from actiontally.settings import DEFAULT_WINDOW_SECS, MAX_PULL_SIZE
 
@@ -26,7 +26,7 @@ def pull_plan(deliveries: DataFrame, pull_size: int = MAX_PULL_SIZE) -> DataFram
     order = ["received_at", "ack_id"]
     sized = deliveries.select("topic", *order, payload_size(F.col("payload")).alias("size"))
     return (
-        Ordered.evenly(sized, ["topic"], order)
+        EvenlyOrdered(sized, ["topic"], order)
         .with_position("position")
         .groupBy("topic", clock.floor_div(F.col("position"), pull_size).alias("pull_no"))
         .agg(
@@ -114,8 +114,9 @@ def outages(pulls: DataFrame) -> DataFrame:
     """
     receiver, order = ["topic", "receiver"], ["pulled_at", "pull_id"]
     pull, succeeded = F.struct(*order), F.col("status_code").eqNullSafe(STATUS_OK)
+    logged_once = pulls.select(*receiver, *order, "status_code").distinct()
     return (
-        Ordered.evenly(pulls.select(*receiver, *order, "status_code").distinct(), receiver, order)
+        EvenlyOrdered(logged_once, receiver, order, drawn_from=pulls)
         .with_min_after("recovery", F.when(succeeded, pull))
         .where(~succeeded)
         .groupBy(*receiver, "recovery")

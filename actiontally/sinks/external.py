@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from actiontally.functions.clock import floor_div
 from actiontally.functions.keys import EntityScope
-from actiontally.operators.ordered import Ordered
+from actiontally.operators.ordered import EvenlyOrdered
 from actiontally.settings import DEFAULT_PARTITIONS, MAX_WRITE_SIZE
 from actiontally.sinks.entities import as_entities
 
@@ -60,7 +60,7 @@ def write_requests(
     """
     partition_no = F.pmod("user_id", F.lit(num_partitions)).cast("int")
     entities = totals.withColumn("partition_no", partition_no)
-    numbered = Ordered.evenly(entities, ["partition_no"], ["user_id"]).with_position("position")
+    numbered = EvenlyOrdered(entities, ["partition_no"], ["user_id"]).with_position("position")
     batch_no = floor_div(F.col("position"), write_size).alias("batch_no")
     return numbered.groupBy("partition_no", batch_no).agg(
         F.collect_list(F.struct(*totals.columns)).alias("entities")

@@ -11,7 +11,7 @@ from actiontally.functions import clock
 from actiontally.operators.bursts import bursts
 from actiontally.operators.counting import sum_by, user_totals, with_user
 from actiontally.operators.joins import span
-from actiontally.operators.ordered import Ordered
+from actiontally.operators.ordered import EvenlyOrdered
 from actiontally.settings import DEFAULT_WINDOW_SECS
 from actiontally.sinks.tables import AppendTable, KeyedTable, RollupTable
 from actiontally.streaming.job import StreamJob
@@ -91,7 +91,7 @@ class Milestones(StreamJob):
         passed = F.filter(F.lit(MILESTONES), lambda goal: (goal > total - step) & (goal <= total))
         gains_digit = F.length(total.cast("string")) > F.length((total - step).cast("string"))
         return (
-            Ordered.evenly(steps, ["user_id"], ["reached_at"])
+            EvenlyOrdered(steps, ["user_id"], ["reached_at"])
             .with_running_sum("total", step)
             .where(F.col("reached_at").isNotNull() & gains_digit)
             .select("user_id", F.explode(passed).alias("milestone"), "reached_at")
