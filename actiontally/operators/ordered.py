@@ -7,20 +7,22 @@ over one summary row per block, and a join hands each block what came before it.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from actiontally.session import shuffle_partitions
 
 _BLOCK = "_block"
-_BOUNDARIES = "_boundaries"
 _CARRIED = "_carried"
 
 _BLOCKS_PER_PARTITION = 8
 # Bounds the list of block boundaries, which is the only thing that every task receives.
-_MAX_BOUNDARIES = 2**17 - 1
+_MAX_BOUNDARIES = 2**16
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 class Ordered:
@@ -59,6 +61,9 @@ class Ordered:
         """At least the rows of those groups that have more than one block."""
         return self._rows
 
+    def _hand_over(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
+        return rows.join(carried, [*self._keys, _BLOCK], "left")
+
     def _scan(
         self,
         name: str,
@@ -67,32 +72,30 @@ class Ordered:
         combine: Callable[[Column, Column], Column],
         direction: Callable[[str], Column] = F.asc,
     ) -> DataFrame:
-        block_key = [*self._keys, _BLOCK]
         earlier = (Window.unboundedPreceding, -1)
-        in_block = Window.partitionBy(*block_key).orderBy(*map(direction, self._order))
+        in_block = Window.partitionBy(*self._keys, _BLOCK).orderBy(*map(direction, self._order))
         over_blocks = Window.partitionBy(*self._keys).orderBy(direction(_BLOCK))
         carried = (
             self._rows_of_cut_groups()
-            .groupBy(*block_key)
+            .groupBy(*self._keys, _BLOCK)
             .agg(fold(value).alias(_CARRIED))
             .withColumn(_CARRIED, fold(F.col(_CARRIED)).over(over_blocks.rowsBetween(*earlier)))
         )
+        local = self._rows.withColumn(name, fold(value).over(in_block.rowsBetween(*earlier)))
         return (
-            self._rows.drop(_BOUNDARIES)
-            .withColumn(name, fold(value).over(in_block.rowsBetween(*earlier)))
-            .join(carried, block_key, "left")
+            self._hand_over(local, carried)
             .withColumn(name, combine(F.col(name), F.col(_CARRIED)))
-            .drop(_BLOCK, _CARRIED)
+            .select(*local.drop(_BLOCK).columns)
         )
 
 
 class EvenlyOrdered(Ordered):
-    """Like :class:`Ordered`, in blocks of similar size however keys and values are spread.
+    """Like :class:`Ordered`, but only large groups are cut, into blocks of similar size.
 
-    Each block ends with a boundary row. Boundaries are drawn by hash, so they come out the same
-    whenever a task is repeated, and they decide only where work is done, never a result. Rows
-    that tie in keys and order share a block, so count copies first; then pass the uncounted rows
-    as ``drawn_from``, which are cheaper to draw from and have the same keys and order values.
+    Each block ends with a boundary row. Boundaries are drawn once, when the object is made, and
+    decide only where work is done, never a result. Rows that tie in keys and order share a block,
+    so count copies first; then pass the uncounted rows as ``drawn_from``, which are cheaper to
+    draw from and have the same keys and order values.
     """
 
     def __init__(
@@ -103,45 +106,58 @@ class EvenlyOrdered(Ordered):
         drawn_from: DataFrame | None = None,
     ):
         place = F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("order"))
-        wanted = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        at_most = min(2 * wanted - 1, _MAX_BOUNDARIES)
-        boundaries = _draw(rows if drawn_from is None else drawn_from, place, at_most)
-        rows = rows.withColumns({_BOUNDARIES: boundaries, "_place": place, _BLOCK: F.lit(0)})
-        # Binary search for the number of boundaries before each row.
-        for bit in reversed(range(at_most.bit_length())):
-            further = F.col(_BLOCK) + 2**bit
-            passed = F.get(_BOUNDARIES, further - 1) < F.col("_place")
-            rows = rows.withColumn(_BLOCK, F.when(passed, further).otherwise(F.col(_BLOCK)))
-        super().__init__(rows.drop("_place"), keys, order, F.col(_BLOCK))
+        places = (rows if drawn_from is None else drawn_from).select(place.alias("place"))
+        cut_groups, boundaries = _draw_boundaries(places)
+        self._is_cut = F.xxhash64(F.struct(*keys)).isin(cut_groups)
+        self._boundaries = F.from_json(
+            F.lit(f"[{','.join(boundaries)}]"), ArrayType(places.schema[0].dataType), _EXACT_JSON
+        )
+
+        def pass_if_before(passed: Column, stride: Column) -> Column:
+            is_before = F.get(self._boundaries, passed + stride - 1) < place
+            return F.when(is_before, passed + stride).otherwise(passed)
+
+        # A binary search for the number of boundaries before the row.
+        strides = [2**bit for bit in reversed(range(len(boundaries).bit_length() or 1))]
+        block = F.aggregate(F.lit(strides), F.lit(0), pass_if_before)
+        super().__init__(rows, keys, order, F.when(self._is_cut, block).otherwise(0))
 
     def with_previous(self, name: str) -> DataFrame:
         """Add a struct of the order columns of the row before; null for a group's first row.
 
         Before a block's first row comes the last boundary, so this needs no join.
         """
-        boundary = F.get(_BOUNDARIES, F.col(_BLOCK) - 1)
+        boundary = F.get(self._boundaries, F.col(_BLOCK) - 1)
+        before_block = F.when(boundary["group"] == F.struct(*self._keys), boundary["order"])
         in_block = Window.partitionBy(*self._keys, _BLOCK).orderBy(*self._order)
-        return (
-            self._rows.withColumn(name, F.when(self._is_own(boundary), boundary["order"]))
-            .drop(_BOUNDARIES)
-            .withColumn(name, F.coalesce(F.lag(F.struct(*self._order)).over(in_block), name))
-            .drop(_BLOCK)
-        )
+        previous = F.coalesce(F.lag(F.struct(*self._order)).over(in_block), before_block)
+        return self._rows.withColumn(name, previous).drop(_BLOCK)
 
     def _rows_of_cut_groups(self) -> DataFrame:
-        before, after = (F.get(_BOUNDARIES, F.col(_BLOCK) + side) for side in (-1, 0))
-        return self._rows.where(self._is_own(before) | self._is_own(after))
+        return self._rows.where(self._is_cut)
 
-    def _is_own(self, boundary: Column) -> Column:
-        return boundary["group"] == F.struct(*self._keys)
+    def _hand_over(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
+        # Cut groups have fewer than two blocks per boundary.
+        return super()._hand_over(rows, F.broadcast(carried))
 
 
-def _draw(rows: DataFrame, value: Column, at_most: int) -> Column:
-    """A sorted array of distinct values, about half of ``at_most`` if there are that many."""
-    one_in = rows.agg(F.ceil((F.count("*") + 1) * 2 / at_most)).scalar()
-    drawn = rows.select(value.alias("value")).where(F.pmod(F.xxhash64("value"), one_in) == 0)
-    bounded = drawn.distinct().orderBy(F.hash("value"), "value").limit(at_most)
-    return bounded.agg(F.sort_array(F.collect_list("value"))).scalar()
+def _draw_boundaries(places: DataFrame) -> tuple[list[int], list[str]]:
+    """Draw distinct places evenly by hash, and keep those of groups that are drawn repeatedly.
+
+    Returns the hashes of those groups, and their places as JSON in ascending order.
+    """
+    wanted = _BLOCKS_PER_PARTITION * shuffle_partitions(places.sparkSession)
+    one_in = places.count() // min(wanted, _MAX_BOUNDARIES // 2) + 1
+    drawn = (
+        places.where(F.pmod(F.xxhash64("place"), F.lit(one_in)) == 0)
+        .distinct()
+        .orderBy("place")
+        .select(F.xxhash64("place.group"), F.to_json("place", _EXACT_JSON))
+        .take(_MAX_BOUNDARIES)
+    )
+    draws = Counter(group for group, _ in drawn)
+    cut_groups = [group for group, num_draws in draws.items() if num_draws > 1]
+    return cut_groups, [place for group, place in drawn if draws[group] > 1]
 
 
 def first_per_group(
