@@ -64,35 +64,25 @@ def is_compact(message: Column) -> Column:
     return message.rlike(_COMPACT)
 
 
-def slice_compact(message: Column) -> tuple[Column, Column, Column]:
-    """User, type and time of a compact message, cut out at their known delimiters."""
+def slice_compact(message: Column) -> dict[str, Column]:
+    """The event in a compact message, cut out at its known delimiters."""
     user_id = F.substring_index(F.substring_index(message, ",", 1), ":", -1)
-    event_type = F.substring_index(F.substring_index(message, '"', 6), '"', -1)
     event_ms = F.substring_index(F.substring_index(message, ":", -1), "}", 1)
-    return user_id.cast("bigint"), event_type, event_ms.cast("bigint")
+    return {
+        "user_id": user_id.cast("bigint"),
+        "event_type": F.substring_index(F.substring_index(message, '"', 6), '"', -1),
+        "event_ms": event_ms.cast("bigint"),
+    }
 
 
-def read_fields(message: Column) -> Column:
-    """Any message as a struct of ``MESSAGE_SCHEMA`` in tagged text, for the functions below."""
-    filled = F.regexp_replace(_tagged(message), rf"^{_SPACE}\{{{_SPACE}\}}", '{"":null}')
-    sealed = F.regexp_replace(filled, rf"\}}{_SPACE}\z", ',"_seal":"end"}')
-    return F.from_json(sealed, f"{MESSAGE_SCHEMA}, _seal STRING, _corrupt STRING", _STRICT_JSON)
-
-
-def is_object(fields: Column) -> Column:
-    """Whether the message behind ``read_fields`` is exactly one strict JSON object."""
-    return fields["_seal"].eqNullSafe("end") & fields["_corrupt"].isNull()
-
-
-def as_integer(field: Column, sql_type: str) -> Column:
-    """A field's value if it is a JSON integer that fits ``sql_type``, else null."""
-    return F.when(field.rlike(r"^-?[0-9]+\z"), field.try_cast(sql_type))
-
+def read_event(message: Column) -> Column:
+    """Any message as a struct of ``user_id``, ``event_type``, ``event_ms`` and ``reason``.
 
-def as_text(field: Column) -> Column:
-    """A field's content if it is a string, else its JSON text."""
-    untagged = F.regexp_replace(field, rf'(?:(:)"{_TAG}|"){_STRING_REST}', '$1"$2')
-    return F.when(field.startswith(_TAG), F.substr(field, F.lit(2))).otherwise(untagged)
+    ``reason`` is null for a valid message. Otherwise it is the first that applies of
+    ``not_object``, ``no_user``, ``bad_user`` and ``bad_timestamp``.
+    """
+    # As the argument of a lambda the fields are read once, however often they are used.
+    return F.transform(F.array(_read_fields(message)), _judge)[0]
 
 
 def field_types(message: Column) -> Column:
@@ -112,6 +102,42 @@ def field_types(message: Column) -> Column:
     return F.when(is_compact(message), compact).otherwise(F.aggregate(fields, nothing, keep_last))
 
 
+def _read_fields(message: Column) -> Column:
+    """Any message as a struct of ``MESSAGE_SCHEMA`` in tagged text."""
+    filled = F.regexp_replace(_tagged(message), rf"^{_SPACE}\{{{_SPACE}\}}", '{"":null}')
+    sealed = F.regexp_replace(filled, rf"\}}{_SPACE}\z", ',"_seal":"end"}')
+    return F.from_json(sealed, f"{MESSAGE_SCHEMA}, _seal STRING, _corrupt STRING", _STRICT_JSON)
+
+
+def _judge(fields: Column) -> Column:
+    user, time = fields["userId"], fields["timestamp"]
+    user_id, event_ms = _as_integer(user, "int"), _as_integer(time, "bigint")
+    is_object = fields["_seal"].eqNullSafe("end") & fields["_corrupt"].isNull()
+    reason = (
+        F.when(~is_object, "not_object")
+        .when(user.isNull(), "no_user")
+        .when(user_id.isNull(), "bad_user")
+        .when(time.isNotNull() & event_ms.isNull(), "bad_timestamp")
+    )
+    return F.struct(
+        user_id.alias("user_id"),
+        _as_text(fields["eventId"]).alias("event_type"),
+        event_ms.alias("event_ms"),
+        reason.alias("reason"),
+    )
+
+
+def _as_integer(field: Column, sql_type: str) -> Column:
+    """A field's value if it is a JSON integer that fits ``sql_type``, else null."""
+    return F.when(field.rlike(r"^-?[0-9]+\z"), field.try_cast(sql_type))
+
+
+def _as_text(field: Column) -> Column:
+    """A field's content if it is a string, else its JSON text."""
+    untagged = F.regexp_replace(field, rf'(?:(:)"{_TAG}|"){_STRING_REST}', '$1"$2')
+    return F.when(field.startswith(_TAG), F.substr(field, F.lit(2))).otherwise(untagged)
+
+
 def _tagged(message: Column) -> Column:
     """Repeat the colon before each string value just inside its opening quote."""
     return F.regexp_replace(message, rf'(?:({_TAG}){_SPACE})?"{_STRING_REST}', '$1"$1$2')

@@ -21,34 +21,27 @@ def with_message(deliveries: DataFrame) -> DataFrame:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``user_id``, ``event_type``, ``event_ms`` and ``reason`` to rows with a ``message``.
 
-    ``reason`` is null for a valid message. Otherwise it is the first that applies of
-    ``not_object``, ``no_user``, ``bad_user`` and ``bad_timestamp``, and the event is all null.
-    Compact messages, the great majority, bypass the JSON reader, which is several times slower.
+    An invalid message has a ``reason`` and an event that is all null. Compact messages, the great
+    majority, bypass the JSON reader, which is several times slower.
     """
-    message, fields = F.coalesce("message", F.lit("null")), F.col("_fields")
-    user_id = form.as_integer(fields["userId"], "int")
-    event_ms = form.as_integer(fields["timestamp"], "bigint")
-    reason = (
-        F.when(F.col("_compact"), None)
-        .when(~form.is_object(fields), "not_object")
-        .when(fields["userId"].isNull(), "no_user")
-        .when(user_id.isNull(), "bad_user")
-        .when(fields["timestamp"].isNotNull() & event_ms.isNull(), "bad_timestamp")
-    )
-    read = {"user_id": user_id, "event_type": form.as_text(fields["eventId"]), "event_ms": event_ms}
-    event = {
-        name: F.when(F.col("_compact"), sliced).when(reason.isNull(), read[name])
-        for name, sliced in zip(read, form.slice_compact(message))
-    }
-    # Filters can't move below a generator. Without it, each would read the message again.
-    evaluated_once = F.inline(F.array(F.struct("_compact", "_fields")))
-    return (
-        messages.withColumn("_compact", form.is_compact(message))
-        .withColumn("_fields", F.when(~F.col("_compact"), form.read_fields(message)))
-        .select(*messages.columns, evaluated_once)
-        .withColumns(event | {"reason": reason})
-        .drop("_compact", "_fields")
-    )
+    message, is_compact, read = F.col("message"), F.col("_compact"), F.col("_read")
+    flagged = _with_pinned(messages, "_compact", form.is_compact(message).eqNullSafe(True))
+    judged = _with_pinned(flagged, "_read", F.when(~is_compact, form.read_event(message)))
+    reason = read["reason"]
+    event = [
+        F.when(is_compact, sliced).when(reason.isNull(), read[name]).alias(name)
+        for name, sliced in form.slice_compact(message).items()
+    ]
+    return judged.select(*messages.columns, *event, reason.alias("reason"))
+
+
+def _with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is planned and computed once.
+
+    The optimizer copies a projection into later filters and into each branch of a union, but
+    moves neither past a generator.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def parse_deliveries(deliveries: DataFrame, *kept: str) -> DataFrame:

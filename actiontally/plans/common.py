@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actiontally.functions.keys import KEY_COLUMNS, EntityScope
+from actiontally.session import state_partitions
 from actiontally.settings import CounterSettings
 from actiontally.sinks.entities import EntityStore
 from actiontally.sinks.tables import VERSION
@@ -18,9 +19,9 @@ SCOPE = EntityScope(PROJECT)
 
 
 def fresh_settings(spark: SparkSession, **overrides: int) -> CounterSettings:
-    """The main deployment's settings with a new checkpoint, so that it counts from zero."""
-    checkpoint_path = new_folder(spark, "counter")
-    return CounterSettings(PROJECT, TOPIC, checkpoint_path=checkpoint_path, **overrides)
+    """The main deployment, sized for this cluster, with a new checkpoint to count from zero."""
+    sizes = {"num_partitions": state_partitions(spark)} | overrides
+    return CounterSettings(PROJECT, TOPIC, checkpoint_path=new_folder(spark, "counter"), **sizes)
 
 
 def empty_store(spark: SparkSession) -> EntityStore:

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from actiontally.settings import DEFAULT_PARTITIONS
+
 _CONF_LOCK = threading.RLock()
 
 
@@ -23,6 +25,7 @@ def build_session(
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(conf or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
@@ -33,6 +36,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a new checkpoint's state: one per core, as each costs a commit per batch.
+
+    A cluster that is still growing gets at least the counter's default.
+    """
+    floor = min(DEFAULT_PARTITIONS, shuffle_partitions(spark))
+    return max(spark.sparkContext.defaultParallelism, floor)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(0).select(F.inline(F.array().cast(f"ARRAY<STRUCT<{schema}>>"))).limit(0)

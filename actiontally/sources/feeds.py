@@ -85,4 +85,7 @@ def time_slice(rows: DataFrame, time_column: str, num_slices: int) -> Column:
     micros = F.unix_micros(time_column)
     shares = [step / num_slices for step in range(1, num_slices + 1)]
     ends = rows.select(F.percentile_approx(micros, shares, 100)).first()[0] or []
-    return sum(((micros > end).cast("int") for end in ends[:-1]), F.lit(0))
+    number = F.when(micros.isNull(), 0)
+    for index, end in enumerate(ends[:-1]):
+        number = number.when(micros <= end, index)
+    return number.otherwise(num_slices - 1)

@@ -127,8 +127,9 @@ class DeliveryDeadline(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        seen_at = F.coalesce("published_at", "received_at").alias("seen_at")
         identified = stream.where(F.col("message_id").isNotNull())
-        return identified.withColumn("seen_at", F.coalesce("published_at", "received_at"))
+        return identified.select("message_id", "topic", "published_at", "received_at", seen_at)
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
         with cached(batch):

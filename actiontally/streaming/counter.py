@@ -28,36 +28,37 @@ from actiontally.sinks.quarantine import Quarantine
 from actiontally.sources.feeds import SEGMENT, Feed
 from actiontally.sources.receivers import receive
 from actiontally.sources.topics import folder_name
-from actiontally.streaming.job import StreamJob
+from actiontally.streaming.job import StatefulJob
 from actiontally.workspace import cached, shared_root
 
 log = logging.getLogger(__name__)
 
 
-def default_checkpoint_path(spark: SparkSession, settings: CounterSettings) -> str:
-    """The same shared folder at every start of a deployment, and another for any other."""
+def counter_folder(spark: SparkSession, settings: CounterSettings) -> str:
+    """The deployment's ``checkpoint_path``, or else a shared folder that is its own."""
     name = folder_name(settings.project, settings.subscription, settings.namespace, settings.kind)
-    return f"{shared_root(spark)}/{name}"
+    return settings.checkpoint_path or f"{shared_root(spark)}/{name}"
 
 
 def _number_or_null(rows: DataFrame, name: str) -> Column:
     return (F.col(name) if name in rows.columns else F.lit(None)).cast("bigint")
 
 
-class EventCounter(StreamJob):
+class EventCounter(StatefulJob):
     """Counts any stream with a ``user_id`` column into ``store``. Null users are ignored."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, settings: CounterSettings, store: EntitySink):
-        folder = settings.checkpoint_path or default_checkpoint_path(spark, settings)
-        super().__init__(spark, folder)
+        super().__init__(spark, counter_folder(spark, settings))
         self.settings = settings
         self.store = store
         self._seed = Feed(
-            spark, f"{folder}/seed", "user_id BIGINT, num_actions BIGINT, position BIGINT"
+            spark, f"{self.folder}/seed", "user_id BIGINT, num_actions BIGINT, position BIGINT"
         )
 
+    @property
+    def num_partitions(self) -> int:
+        return self.settings.num_partitions
+
     def run(self, stream: DataFrame) -> StreamingQuery:
         """Start the resident job, with one batch per ``window_secs``."""
         return self.start(stream, self.settings.window_secs)
@@ -95,9 +96,6 @@ class EventCounter(StreamJob):
             F.col("value.max").alias("position"),
         )
 
-    def conf(self) -> dict[str, str]:
-        return super().conf() | {"spark.sql.shuffle.partitions": str(self.settings.num_partitions)}
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._running_totals(self._unread(stream))
 
@@ -147,7 +145,7 @@ class MessageCounter(EventCounter):
         messages = decode_deliveries(received) if "payload" in stream.columns else received
         totals = self._running_totals(accepted(parse_messages(messages)))
         rejects = Quarantine.rows(invalid_messages(messages))
-        return totals.unionByName(rejects, allowMissingColumns=True)
+        return rejects.unionByName(totals, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
         with cached(batch):

@@ -8,6 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from actiontally.settings import CounterSettings, UnusableSettings
 from actiontally.sinks.entities import EntityStore
@@ -63,11 +64,19 @@ class Deployments:
             for job_id, settings in usable_settings(job_settings).items()
         }
 
+    def run(self, deliveries: DataFrame) -> list[StreamingQuery]:
+        """Start every counter as a resident job on its topic's share of the stream."""
+        return [counter.run(_of_topic(deliveries, counter)) for counter in self.counters.values()]
+
     def drain(self, deliveries: DataFrame, at_once: int = 8) -> None:
         """Let every counter count what the stream now holds for its topic."""
 
         def drain_one(counter: MessageCounter) -> None:
-            counter.drain(deliveries.where(F.col("topic") == counter.settings.topic))
+            counter.drain(_of_topic(deliveries, counter))
 
         with ThreadPoolExecutor(at_once) as pool:
             list(pool.map(drain_one, self.counters.values()))
+
+
+def _of_topic(deliveries: DataFrame, counter: MessageCounter) -> DataFrame:
+    return deliveries.where(F.col("topic") == counter.settings.topic)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from actiontally.files import Files
-from actiontally.session import session_conf
+from actiontally.session import session_conf, state_partitions
 from actiontally.sources.feeds import Feed, time_slice
 from actiontally.workspace import new_folder
 
@@ -30,6 +30,9 @@ _MOUNTED_FOLDER_DEFAULTS = {
     ),
 }
 
+# About the most rows in one batch of a replay.
+REPLAY_BATCH_ROWS = 20_000_000_000
+
 _POLL_SECS = 0.02
 
 
@@ -83,11 +86,12 @@ class StreamJob(ABC):
             query.stop()
         return self
 
-    def replay(self, history: DataFrame, time_column: str, num_batches: int = 2) -> Self:
+    def replay(self, history: DataFrame, time_column: str, min_batches: int = 2) -> Self:
         """Process recorded rows in the order of ``time_column``, for jobs that need order.
 
         The rows are copied once into slices of time, and the job is resumed for each slice.
         """
+        num_batches = max(min_batches, history.count() // REPLAY_BATCH_ROWS + 1)
         feed = Feed(self.spark, f"{self.folder}/replay", history.schema)
         for _ in feed.release(history, time_slice(history, time_column, num_batches)):
             self.drain(feed.stream())
@@ -99,8 +103,22 @@ class StreamJob(ABC):
         self.write_batch(batch, f"{query_id}.{batch_id}")
 
 
+class StatefulJob(StreamJob):
+    """A job around a streaming aggregate, whose batches hold the rows that they changed."""
+
+    output_mode = "update"
+
+    @property
+    def num_partitions(self) -> int:
+        """Partitions of the state. A checkpoint keeps the number that it started with."""
+        return state_partitions(self.spark)
+
+    def conf(self) -> dict[str, str]:
+        return super().conf() | {"spark.sql.shuffle.partitions": str(self.num_partitions)}
+
+
 def stop_gracefully(query: StreamingQuery) -> None:
-    """Let the running batch finish and be recorded, then stop.
+    """Let the running batch, or a new query's first one, finish and be recorded; then stop.
 
     Under a backlog the next batch may just have begun; the next start runs it from the top.
     """
@@ -109,7 +127,10 @@ def stop_gracefully(query: StreamingQuery) -> None:
         progress = query.lastProgress
         return progress.timestamp if progress else None
 
+    def is_at_work() -> bool:
+        return query.isActive and (before is None or query.status["isTriggerActive"])
+
     before = last_finished()
-    while query.isActive and query.status["isTriggerActive"] and last_finished() == before:
+    while is_at_work() and last_finished() == before:
         time.sleep(_POLL_SECS)
     query.stop()

@@ -9,16 +9,15 @@ from actiontally.functions import clock
 from actiontally.functions.keys import EntityScope
 from actiontally.operators.counting import counts_by_type, with_user
 from actiontally.sinks.entities import EntityStore
-from actiontally.streaming.job import StreamJob
+from actiontally.streaming.job import StatefulJob
 
 
-class ProfileJob(StreamJob):
+class ProfileJob(StatefulJob):
     """Upserts the rows that a streaming aggregate per ``user_id`` emits in each batch.
 
     Without a ``store`` the job keeps one in its own folder.
     """
 
-    output_mode = "update"
     properties: str
 
     def __init__(

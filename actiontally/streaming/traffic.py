@@ -12,15 +12,13 @@ from actiontally.operators.sketches import shrink_counters
 from actiontally.settings import DEFAULT_RECEIVERS, SUBSCRIPTION_SUFFIX
 from actiontally.sinks.tables import KeyedTable, RollupTable
 from actiontally.sources.receivers import receive
-from actiontally.streaming.job import StreamJob
+from actiontally.streaming.job import StatefulJob, StreamJob
 from actiontally.workspace import cached
 
 
-class ReceiverLoad(StreamJob):
+class ReceiverLoad(StatefulJob):
     """Unites the receivers' streams and keeps each receiver's hourly figures in ``load``."""
 
-    output_mode = "update"
-
     def __init__(
         self, spark: SparkSession, folder: str | None = None, num_streams: int = DEFAULT_RECEIVERS
     ):

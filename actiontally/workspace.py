@@ -16,12 +16,12 @@ from actiontally.files import Files
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a single-process session may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="actiontally-"))
         root = context.getCheckpointDir()
