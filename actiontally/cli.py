@@ -26,7 +26,7 @@ from actiontally.settings import (
 from actiontally.sinks.entities import EntityStore
 from actiontally.sinks.quarantine import Quarantine
 from actiontally.sources.synthetic import DEFAULT_MESSAGES, DEFAULT_USERS
-from actiontally.sources.topics import stream_kafka, topic_feed
+from actiontally.sources.topics import stream_kafka, stream_topic
 from actiontally.streaming.counter import MessageCounter, counter_folder
 from actiontally.streaming.service import request_stop, serve
 from actiontally.streaming.subscription import Subscription
@@ -69,8 +69,7 @@ def _count(spark: SparkSession, arguments: argparse.Namespace) -> None:
     elif arguments.kafka:
         stream = stream_kafka(spark, settings, arguments.kafka)
     else:
-        queue_dir = _queue_dir(spark, arguments)
-        stream = topic_feed(spark, queue_dir, settings.project, settings.topic).stream()
+        stream = stream_topic(spark, _queue_dir(spark, arguments), settings)
 
     if arguments.once:
         counter.drain(stream)

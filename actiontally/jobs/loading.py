@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,10 @@ from actiontally.workspace import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 
-def count_archive(messages: DataFrame, quarantine: Quarantine, name: str = "archive") -> DataFrame:
-    """Totals of the valid messages. The others go to the quarantine, once per ``name``."""
-    quarantine.put(invalid_messages(messages), name)
+def count_archive(messages: DataFrame, quarantine: Quarantine) -> DataFrame:
+    """Totals of the valid messages. The others go to the quarantine, once per set of files."""
+    files = "\n".join(sorted(messages.inputFiles()))
+    quarantine.put(invalid_messages(messages), hashlib.sha256(files.encode()).hexdigest())
     return user_totals(accepted(parse_messages(messages)))
 
 

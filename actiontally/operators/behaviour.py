@@ -83,36 +83,48 @@ def daily_funnel(actions: DataFrame) -> DataFrame:
     """Per day with a view: the users who viewed, who then liked, and who then commented.
 
     The full path exists if any like lies between the day's first view and its last comment, so
-    nobody's actions need sorting.
+    nobody's actions need sorting. The first and last like settle that, unless they lie on either
+    side; only then are the other likes looked at.
     """
     visit, happened = ["user_id", "arrival_day"], F.col("event_ms")
-    steps = with_user(actions).select(
+    steps = actions.select(
         "user_id",
         "event_type",
         clock.utc_day("arrived_at").alias("arrival_day"),
         clock.trusted_event_ms("event_ms", "arrived_at").alias("event_ms"),
-    )
+    ).where(F.col("user_id").isNotNull() & F.col("arrival_day").isNotNull())
     is_view, is_like, is_comment = (F.col("event_type") == name for name in EVENT_TYPES)
-    viewers = (
-        steps.groupBy(*visit)
-        .agg(
-            F.min(F.when(is_view, happened)).alias("first_view"),
-            F.max(F.when(is_like, happened)).alias("last_like"),
-            F.max(F.when(is_comment, happened)).alias("last_comment"),
-        )
-        .where(F.col("first_view").isNotNull())
+    ends = {
+        "first_view": F.min(F.when(is_view, happened)),
+        "first_like": F.min(F.when(is_like, happened)),
+        "last_like": F.max(F.when(is_like, happened)),
+        "last_comment": F.max(F.when(is_comment, happened)),
+    }
+    first_view, first_like, last_like, last_comment = map(F.col, ends)
+    visits = steps.groupBy(*visit).agg(*(end.alias(name) for name, end in ends.items()))
+
+    def on_path(like: Column) -> Column:
+        return (first_view < like) & (like < last_comment)
+
+    settled = visits.where(first_view.isNotNull()).select(
+        "arrival_day",
+        F.lit(True).alias("viewed"),
+        (last_like > first_view).alias("liked"),
+        (on_path(first_like) | on_path(last_like)).alias("commented"),
+    )
+    open_visits = visits.where(
+        (first_like <= first_view) & (first_view < last_comment) & (last_comment <= last_like)
     )
-    first_view, last_comment = F.col("first_view"), F.col("last_comment")
     completed = (
-        lookup_join(steps.where(is_like), viewers.where(last_comment > first_view), visit)
-        .where((first_view < happened) & (happened < last_comment))
-        .groupBy("arrival_day")
-        .agg(F.count_distinct("user_id").alias("commented"))
+        lookup_join(steps.where(is_like).drop("event_type"), open_visits, visit)
+        .groupBy(*visit)
+        .agg(F.bool_or(on_path(happened)).alias("commented"))
     )
-    started = viewers.groupBy("arrival_day").agg(
-        F.count("*").alias("viewed"), F.count_if(F.col("last_like") > first_view).alias("liked")
+    return (
+        settled.unionByName(completed, allowMissingColumns=True)
+        .groupBy("arrival_day")
+        .agg(*(F.count_if(step).alias(step) for step in ("viewed", "liked", "commented")))
     )
-    return started.join(completed, "arrival_day", "left").fillna({"commented": 0})
 
 
 def transitions(actions: DataFrame, gap_secs: int = VISIT_GAP_SECS) -> DataFrame:

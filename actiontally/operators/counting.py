@@ -100,3 +100,24 @@ def writes_by_window_length(actions: DataFrame, lengths: Sequence[int]) -> DataF
             (F.sum("num_actions") / F.sum("writes")).alias("actions_per_write"),
         )
     )
+
+
+def partition_balance(counts: DataFrame, candidates: Sequence[int]) -> DataFrame:
+    """From window counts, the load of the fullest state partition for each number of partitions.
+
+    Users are placed as Spark places them. A partition holds a row per user and makes a write per
+    user and window; ``write_skew`` is the most writes of one partition over the mean.
+    """
+    users = counts.groupBy("user_id").agg(F.count("*").alias("writes"))
+    partition = F.pmod(F.hash(F.col("user_id").cast("bigint")), "num_partitions")
+    return (
+        users.withColumn("num_partitions", F.explode(F.lit(list(candidates))))
+        .groupBy("num_partitions", partition)
+        .agg(F.count("*").alias("users"), F.sum("writes").alias("writes"))
+        .groupBy("num_partitions")
+        .agg(
+            F.max("users").alias("peak_users"),
+            F.max("writes").alias("peak_writes"),
+            (F.max("writes") * F.col("num_partitions") / F.sum("writes")).alias("write_skew"),
+        )
+    )

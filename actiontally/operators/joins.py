@@ -2,40 +2,53 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from actiontally.session import shuffle_partitions
 
-_HOT_KEYS_PER_PARTITION = 4
+# A key with no more rows than this is never worth splitting.
+MIN_SLICE_ROWS = 10_000
 
+_SLICES_PER_PARTITION = 4
+_SALT = "_salt"
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The keys with more than one in ``limit`` rows. There are fewer than ``limit`` of them."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    return sizes.where(F.col("_size") * limit > sizes.agg(F.sum("_size")).scalar()).select(*keys)
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Into how many slices to split each hot key, by the key's hash; computed now.
+
+    No slice and no other key fills more than a quarter of an average shuffle partition, or else
+    ``MIN_SLICE_ROWS``. There are at most eight slices per partition, however many rows there are.
+    """
+    limit = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sizes = rows.groupBy(F.xxhash64(*keys)).count()
+    largest = sizes.where(F.col("count") > MIN_SLICE_ROWS).orderBy(F.desc("count")).take(limit)
+    slice_rows = max(MIN_SLICE_ROWS, sum(size for _, size in largest) / limit)
+    return {key: math.ceil(size / slice_rows) for key, size in largest if size > slice_rows}
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a narrow ``lookup`` of any length that has at most one row per key.
+    """Join ``rows`` to a ``lookup`` of any length with one row per key and the same key types.
 
-    Rows of hot keys stay where they are and meet a broadcast of just their lookup rows, of which
-    there are at most four per shuffle partition. The other rows are shuffled, and none of their
-    keys fills more than a quarter of an average partition. ``how`` is any join that keeps no
-    unmatched lookup rows: inner, left, left_semi or left_anti.
+    The rows of a hot key are salted into slices, and each slice gets a copy of the lookup row.
+    ``how`` is any join that keeps no unmatched lookup rows: inner, left, left_semi or left_anti.
     """
-    keys = list(keys)
-    limit = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    hot = F.broadcast(hot_keys(rows, keys, limit))
-    hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
-    in_place = rows.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
-    shuffled = rows.join(hot, keys, "left_anti").join(lookup, keys, how)
-    return in_place.unionByName(shuffled)
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    key = F.xxhash64(*keys)
+    slices_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    num_slices = F.when(key.isin(list(hot)), slices_by_key[key]).otherwise(1)
+    # The partition number parts exact copies. Unlike a random salt it is the same on a retry.
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), num_slices)
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), num_slices - 1)))
+    return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def span(batch: DataFrame, column: str) -> tuple[Column, Column]:

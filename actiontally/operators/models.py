@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actiontally.functions import clock
 from actiontally.functions.messages import EVENT_TYPES
-from actiontally.workspace import cached
+from actiontally.session import in_parallel
+from actiontally.workspace import cached, materialize, scratch_folder
 
 _DAYS_PER_WEEK = 7
 _HOURS_PER_DAY = 24
@@ -31,21 +31,25 @@ def segment_users(counts: DataFrame, num_segments: int = 4, num_tries: int = 3)
     there are. Of ``num_tries`` starts, the one with the tightest segments wins.
     """
     total = F.col("num_actions")
-    shares = (F.col(f"num_{name}s") / total for name in EVENT_TYPES)
-    profile = _vector(F.log(total), *shares)
+    traits = [F.log(total), *(F.col(f"num_{name}s") / total for name in EVENT_TYPES)]
+    num_users, *moments = counts.agg(
+        F.count("*"), *(F.array(F.avg(trait), F.stddev_pop(trait)) for trait in traits)
+    ).first()
+    if not num_users:
+        return counts.withColumn("segment", F.lit(0))
+    features = _vector(*((t - mean) / (spread or 1) for t, (mean, spread) in zip(traits, moments)))
     alike = counts.groupBy(*counts.drop("user_id").columns).agg(F.count("*").alias("weight"))
-    with cached(alike.select(profile.alias("profile"), "weight")) as points:
-        if points.isEmpty():
-            return counts.withColumn("segment", F.lit(0))
-        users = counts.withColumn("profile", profile)
-        scaler = StandardScaler(inputCol="profile", outputCol="features", withMean=True).fit(users)
-        k_means = KMeans(k=num_segments, weightCol="weight", predictionCol="segment", maxIter=100)
-        models = (
-            k_means.fit(scaler.transform(points), {k_means.seed: seed, k_means.tol: 1e-3})
-            for seed in range(num_tries)
-        )
-        best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(scaler.transform(users)).drop("profile", "features")
+
+    with scratch_folder(counts.sparkSession, "points") as scratch:
+        points = materialize(alike, scratch).select(features.alias("features"), "weight")
+
+        def fit(seed: int) -> KMeansModel:
+            k_means = KMeans(k=num_segments, weightCol="weight", maxIter=100, tol=1e-3, seed=seed)
+            return k_means.setPredictionCol("segment").fit(points)
+
+        models = in_parallel(counts.sparkSession, fit, range(num_tries))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(counts.withColumn("features", features)).drop("features")
 
 
 def last_week_start(actions: DataFrame) -> dt.date | None:
@@ -96,8 +100,8 @@ def predict_returns(days: DataFrame, cutoff: dt.date | None) -> DataFrame:
     with cached(lesson.select("features", F.col("returned").cast("int").alias("label"))) as train:
         num_users, num_returned = train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if 0 < num_returned < num_users:
-            users = LogisticRegression(regParam=1e-3, tol=1e-4).fit(train).transform(users)
-            p_return = vector_to_array(F.col("probability"))[1]
+            logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2)
+            users, p_return = logistic.fit(train).transform(users), F.col("prediction")
         else:
             # With one outcome or none there is nothing to fit; use the rule of succession.
             p_return = F.lit((num_returned + 1) / (num_users + 2))

@@ -105,22 +105,21 @@ class EvenlyOrdered(Ordered):
         order: Sequence[str],
         drawn_from: DataFrame | None = None,
     ):
-        place = F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("order"))
-        places = (rows if drawn_from is None else drawn_from).select(place.alias("place"))
-        cut_groups, boundaries = _draw_boundaries(places)
-        self._is_cut = F.xxhash64(F.struct(*keys)).isin(cut_groups)
+        places = (rows if drawn_from is None else drawn_from).select(*keys, *order)
+        cut_groups, boundaries = _draw_boundaries(places, keys)
+        self._is_cut = F.xxhash64(*keys).isin(cut_groups)
         self._boundaries = F.from_json(
-            F.lit(f"[{','.join(boundaries)}]"), ArrayType(places.schema[0].dataType), _EXACT_JSON
+            F.lit(f"[{','.join(boundaries)}]"), ArrayType(places.schema), _EXACT_JSON
         )
 
-        def pass_if_before(passed: Column, stride: Column) -> Column:
-            is_before = F.get(self._boundaries, passed + stride - 1) < place
-            return F.when(is_before, passed + stride).otherwise(passed)
-
-        # A binary search for the number of boundaries before the row.
-        strides = [2**bit for bit in reversed(range(len(boundaries).bit_length() or 1))]
-        block = F.aggregate(F.lit(strides), F.lit(0), pass_if_before)
-        super().__init__(rows, keys, order, F.when(self._is_cut, block).otherwise(0))
+        # A binary search for the number of boundaries before the row. As one projection per step
+        # it is compiled; as a lambda it would be interpreted and cost more than the shuffle.
+        passed, place = F.col(_BLOCK), F.struct(*places.columns)
+        rows = rows.withColumn(_BLOCK, F.lit(0))
+        for bit in reversed(range(len(boundaries).bit_length())):
+            is_before = self._is_cut & (F.get(self._boundaries, passed + (2**bit - 1)) < place)
+            rows = rows.withColumn(_BLOCK, F.when(is_before, passed + 2**bit).otherwise(passed))
+        super().__init__(rows, keys, order, passed)
 
     def with_previous(self, name: str) -> DataFrame:
         """Add a struct of the order columns of the row before; null for a group's first row.
@@ -128,10 +127,15 @@ class EvenlyOrdered(Ordered):
         Before a block's first row comes the last boundary, so this needs no join.
         """
         boundary = F.get(self._boundaries, F.col(_BLOCK) - 1)
-        before_block = F.when(boundary["group"] == F.struct(*self._keys), boundary["order"])
+        in_group = boundary.dropFields(*self._order) == F.struct(*self._keys)
+        before_block = F.when(in_group, boundary.dropFields(*self._keys))
         in_block = Window.partitionBy(*self._keys, _BLOCK).orderBy(*self._order)
-        previous = F.coalesce(F.lag(F.struct(*self._order)).over(in_block), before_block)
-        return self._rows.withColumn(name, previous).drop(_BLOCK)
+        previous = F.lag(F.struct(*self._order)).over(in_block)
+        return (
+            self._rows.withColumn(name, previous)
+            .withColumn(name, F.coalesce(name, before_block))
+            .drop(_BLOCK)
+        )
 
     def _rows_of_cut_groups(self) -> DataFrame:
         return self._rows.where(self._is_cut)
@@ -141,7 +145,7 @@ class EvenlyOrdered(Ordered):
         return super()._hand_over(rows, F.broadcast(carried))
 
 
-def _draw_boundaries(places: DataFrame) -> tuple[list[int], list[str]]:
+def _draw_boundaries(places: DataFrame, keys: Sequence[str]) -> tuple[list[int], list[str]]:
     """Draw distinct places evenly by hash, and keep those of groups that are drawn repeatedly.
 
     Returns the hashes of those groups, and their places as JSON in ascending order.
@@ -149,10 +153,10 @@ def _draw_boundaries(places: DataFrame) -> tuple[list[int], list[str]]:
     wanted = _BLOCKS_PER_PARTITION * shuffle_partitions(places.sparkSession)
     one_in = places.count() // min(wanted, _MAX_BOUNDARIES // 2) + 1
     drawn = (
-        places.where(F.pmod(F.xxhash64("place"), F.lit(one_in)) == 0)
+        places.where(F.pmod(F.xxhash64(*places.columns), F.lit(one_in)) == 0)
         .distinct()
-        .orderBy("place")
-        .select(F.xxhash64("place.group"), F.to_json("place", _EXACT_JSON))
+        .orderBy(*places.columns)
+        .select(F.xxhash64(*keys), F.to_json(F.struct(*places.columns), _EXACT_JSON))
         .take(_MAX_BOUNDARIES)
     )
     draws = Counter(group for group, _ in drawn)

@@ -9,7 +9,7 @@ from actiontally.functions import clock
 from actiontally.functions.messages import payload_size
 from actiontally.operators.joins import lookup_join
 from actiontally.operators.ordered import EvenlyOrdered, Ordered
-from actiontally.operators.parsing import parse_messages, with_message
+from actiontally.operators.parsing import accepted, parse_deliveries, parse_messages, with_message
 from actiontally.settings import DEFAULT_WINDOW_SECS, MAX_PULL_SIZE
 
 # HTTP status of an answered and of a throttled pull.
@@ -22,7 +22,7 @@ _LAG_ACCURACY = 10_000
 
 
 def pull_plan(deliveries: DataFrame, pull_size: int = MAX_PULL_SIZE) -> DataFrame:
-    """Cut each topic's deliveries, by ``received_at`` and ``ack_id``, into pulls of bounded size."""
+    """Cut each topic's deliveries, by ``received_at`` and ``ack_id``, into bounded pulls."""
     order = ["received_at", "ack_id"]
     sized = deliveries.select("topic", *order, payload_size(F.col("payload")).alias("size"))
     return (
@@ -66,6 +66,23 @@ def explain_redeliveries(repeated: DataFrame, pulls: DataFrame) -> DataFrame:
     return explained.withColumn("cause", cause).drop("pull_id", "acked")
 
 
+def republished_events(deliveries: DataFrame) -> DataFrame:
+    """Per topic and user: the events that came under several ids, and the surplus they count.
+
+    A publisher that retries gets a new id, so no check of ids can see these. Events are told
+    apart by their type and time, and so those without a set clock are left out.
+    """
+    events = accepted(parse_deliveries(deliveries, "topic", "message_id"))
+    return (
+        events.where(F.col("event_ms") > 0)
+        .groupBy("topic", "user_id", "event_type", "event_ms")
+        .agg((F.count_distinct("message_id") - 1).alias("surplus"))
+        .where(F.col("surplus") > 0)
+        .groupBy("topic", "user_id")
+        .agg(F.count("*").alias("num_events"), F.sum("surplus").alias("surplus_actions"))
+    )
+
+
 def message_fates(receipts: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each published message once, with ``first_received``, which is null if it never came."""
     received = deliveries.groupBy("message_id").agg(F.min("received_at").alias("first_received"))

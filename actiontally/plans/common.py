@@ -75,7 +75,7 @@ timed AS (
 actions AS (SELECT * FROM timed WHERE user_id IS NOT NULL),
 totals AS (SELECT user_id, count(*) AS num_actions FROM actions GROUP BY user_id)"""
 
-IN_SCOPE_SQL = "key_project = 'main' AND key_namespace = 'example' AND key_kind = 'ExampleUserStats'"
+IN_SCOPE_SQL = "(key_project, key_namespace, key_kind) = ('main', 'example', 'ExampleUserStats')"
 OWN_ENTITIES_SQL = f"own AS (SELECT * FROM user_entities WHERE {IN_SCOPE_SQL})"
 
 # From ``messages`` to ``parsed``, by way of the top-level ``fields`` of each distinct text.

@@ -17,6 +17,7 @@ from actiontally.plans.common import (
     stored_totals,
 )
 from actiontally.sources.tables import read_table
+from actiontally.sources.topics import stream_topic
 from actiontally.streaming.counter import MessageCounter
 from actiontally.workspace import new_folder
 
@@ -44,10 +45,10 @@ FROM actions"""
 
 def publish_then_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """From end to end: publish the log, consume the topic with four receivers, fill a store."""
-    actions = read_table(spark, data_dir, "action_log")
-    topic = publish(actions, new_folder(spark, "queue"), PROJECT, TOPIC)
-    store = empty_store(spark)
-    MessageCounter(spark, fresh_settings(spark), store).drain(topic.stream())
+    queue_dir = new_folder(spark, "queue")
+    publish(read_table(spark, data_dir, "action_log"), queue_dir, PROJECT, TOPIC)
+    settings, store = fresh_settings(spark), empty_store(spark)
+    MessageCounter(spark, settings, store).drain(stream_topic(spark, queue_dir, settings))
     return stored_totals(store)
 
 

@@ -56,6 +56,23 @@ SELECT repeated.* EXCLUDE (first_pull),
 FROM repeated LEFT JOIN (SELECT DISTINCT * FROM receiver_pulls) ON pull_id = first_pull"""
 
 
+def republished_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far publishers inflate each user's total by sending one event under several ids."""
+    return queue.republished_events(read_table(spark, data_dir, "queue_deliveries"))
+
+
+REPUBLISHED_EVENTS_SQL = f"""
+WITH {DELIVERIES_SQL},
+sent AS (
+    SELECT DISTINCT topic, user_id, event_type, event_ms, message_id FROM valid
+    WHERE event_ms > 0 AND message_id IS NOT NULL),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY topic, user_id, event_type, event_ms) AS attempt
+    FROM sent)
+SELECT topic, user_id, count(*) FILTER (attempt = 2) AS num_events, count(*) AS surplus_actions
+FROM numbered WHERE attempt > 1 GROUP BY ALL"""
+
+
 def lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and minute, the published messages that no receiver ever got."""
     return queue.losses_by_minute(_message_fates(spark, data_dir))
@@ -64,7 +81,8 @@ def lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 LOST_MESSAGES_SQL = f"""
 WITH {_RECEIPTS_SQL},
 judged AS (
-    SELECT *, NOT EXISTS (SELECT 1 FROM queue_deliveries d WHERE d.message_id = r.message_id) AS lost
+    SELECT *,
+           NOT EXISTS (SELECT 1 FROM queue_deliveries d WHERE d.message_id = r.message_id) AS lost
     FROM receipts r)
 SELECT topic, date_trunc('minute', published) AS minute_start, count(*) AS num_published,
        count(*) FILTER (lost) AS num_lost, min(message_id) FILTER (lost) AS first_lost_id,

@@ -21,7 +21,7 @@ from actiontally.plans.common import (
 from actiontally.plans.windows import RUNNING_USER_STATE_SQL
 from actiontally.sinks.external import write_requests
 from actiontally.sources.tables import read_table
-from actiontally.workspace import materialize, new_folder
+from actiontally.workspace import materialize, new_folder, scratch_folder
 
 LEADERBOARD_SIZE = 100
 
@@ -67,8 +67,9 @@ FROM user_entities FULL JOIN latest USING (key_project, key_namespace, key_kind,
 
 def store_write_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the totals as requests of at most 500 entities, and describe each request."""
-    totals = user_totals(read_table(spark, data_dir, "action_log"))
-    requests = materialize(write_requests(totals), new_folder(spark, "write-requests"))
+    with scratch_folder(spark, "totals") as scratch:
+        totals = materialize(user_totals(read_table(spark, data_dir, "action_log")), scratch)
+        requests = materialize(write_requests(totals), new_folder(spark, "write-requests"))
     zero = F.lit(0).cast("bigint")
     return requests.select(
         "partition_no",
@@ -200,7 +201,8 @@ def counter_reset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COUNTER_RESET_AUDIT_SQL = """
 SELECT user_id, run_id, make_timestamp(epoch_us(saved_at)) AS saved_at,
-       num_actions::BIGINT AS num_actions, (lag(s.num_actions) OVER saves)::BIGINT AS previous_actions,
+       num_actions::BIGINT AS num_actions,
+       (lag(s.num_actions) OVER saves)::BIGINT AS previous_actions,
        previous_actions - s.num_actions AS lost,
        CASE WHEN run_id <> lag(run_id) OVER saves THEN 'restart'
             WHEN previous_actions >= 0 AND s.num_actions < 0 THEN 'overflow'

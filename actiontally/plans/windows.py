@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from actiontally.operators.counting import (
+    partition_balance,
     preview_windows,
     running_totals,
     window_counts,
@@ -17,6 +18,7 @@ from actiontally.streaming.alerts import BurstAlerts
 from actiontally.streaming.windows import EventTimeWindows, Heartbeat, HourlyLeaders, WindowCounts
 
 WINDOW_LENGTHS_SECS = (10, 60, 300, 3600)
+PARTITION_COUNTS = (20, 40, 200, 1000)
 
 
 def window_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,8 @@ def window_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_ACTION_COUNTS_SQL = f"""
-WITH {ACTIONS_SQL} SELECT window_start, user_id, count(*) AS num_actions FROM actions GROUP BY ALL"""
+WITH {ACTIONS_SQL}
+SELECT window_start, user_id, count(*) AS num_actions FROM actions GROUP BY ALL"""
 
 
 def running_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +89,12 @@ SELECT window_secs, count(*) AS num_windows, sum(writes)::BIGINT AS num_writes,
 FROM windows GROUP BY window_secs"""
 
 
+def state_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before resizing: how evenly 20, 40, 200 and 1000 partitions would share the work."""
+    counts = window_counts(read_table(spark, data_dir, "action_log"))
+    return partition_balance(counts, PARTITION_COUNTS)
+
+
 def stream_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per user and window of event time, without actions over ten minutes off."""
     return EventTimeWindows(spark).drain(stream_table(spark, data_dir, "action_log")).counts.read()

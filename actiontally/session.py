@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,3 +71,12 @@ def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, value)
+
+
+def in_parallel[T, R](
+    spark: SparkSession, work: Callable[[T], R], items: Iterable[T], at_once: int = 8
+) -> list[R]:
+    """Submit independent Spark work side by side, in the caller's job group; return the results."""
+    with ThreadPoolExecutor(at_once) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [outcome.result() for outcome in outcomes]

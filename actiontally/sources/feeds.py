@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from actiontally.files import Files
+from actiontally.session import no_rows
 
 SEGMENT = "segment"
 
@@ -30,8 +31,10 @@ class Feed:
     ):
         self.spark = spark
         self.path = path
-        self._schema = f"{schema if isinstance(schema, str) else schema.toDDL()}, {SEGMENT} BIGINT"
+        columns = schema if isinstance(schema, str) else schema.toDDL()
         self._format = {"format": file_format, **_FORMAT_OPTIONS.get(file_format, {})}
+        self._layout = {"schema": f"{columns}, {SEGMENT} BIGINT", **self._format}
+        self._next_segment = 0
         self._files = Files(spark, path)
         self._files.make_folder(path)
 
@@ -39,10 +42,13 @@ class Feed:
         """Whether no segment has been added yet."""
         return not self._segments(self.path)
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, skip_empty: bool = False) -> DataFrame:
         """Add ``rows`` as the next segment and return them as they were stored."""
         hidden = self._hidden_folder()
         rows.write.save(hidden, **self._format)
+        if skip_empty and self.spark.read.load(hidden, **self._layout).isEmpty():
+            self._files.remove(hidden)
+            return no_rows(self.spark, self._layout["schema"])
         return self._load(self._publish(hidden))
 
     def release(self, rows: DataFrame, instalment: Column) -> Iterator[None]:
@@ -59,10 +65,10 @@ class Feed:
 
     def stream(self) -> DataFrame:
         """Everything in the feed now and later, with each row's ``segment``."""
-        return self.spark.readStream.load(self.path, schema=self._schema, **self._format)
+        return self.spark.readStream.load(self.path, **self._layout)
 
     def _load(self, path: str) -> DataFrame:
-        return self.spark.read.load(path, schema=self._schema, basePath=self.path, **self._format)
+        return self.spark.read.load(path, basePath=self.path, **self._layout)
 
     def _hidden_folder(self) -> str:
         return f"{self.path}/_unpublished-{uuid.uuid4().hex}"
@@ -72,8 +78,13 @@ class Feed:
         return sorted(int(number) for column, _, number in names if column == SEGMENT)
 
     def _publish(self, folder: str) -> str:
-        target = f"{self.path}/{SEGMENT}={max(self._segments(self.path), default=-1) + 1}"
+        # A long feed is listed only at a writer's first segment, or if another has written since.
+        prefix = f"{self.path}/{SEGMENT}="
+        if not self._next_segment or self._files.exists(f"{prefix}{self._next_segment}"):
+            self._next_segment = max(self._segments(self.path), default=-1) + 1
+        target = f"{prefix}{self._next_segment}"
         self._files.rename(folder, target)
+        self._next_segment += 1
         return target
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +26,6 @@ def unite(streams: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, streams)
 
 
-def receive(subscription: DataFrame, num_receivers: int) -> DataFrame:
-    """Read a stream through parallel receivers, as one stream.
-
-    A source without files, such as Kafka, divides its work by itself and is left as it is.
-    """
-    try:
-        subscription.metadataColumn("_metadata")
-    except AnalysisException:
-        return subscription
-    return unite(competing_receivers(subscription, num_receivers))
+def receive(files: DataFrame, num_receivers: int) -> DataFrame:
+    """Read a file stream through parallel receivers, as one stream."""
+    return unite(competing_receivers(files, num_receivers))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from actiontally.settings import MAX_PULL_SIZE, CounterSettings
 from actiontally.sources.feeds import Feed
+from actiontally.sources.receivers import receive
 
 
 def folder_name(*parts: str) -> str:
@@ -21,6 +22,12 @@ def topic_feed(spark: SparkSession, queue_dir: str, project: str, topic: str) ->
     return Feed(spark, f"{queue_dir}/{folder_name(project, topic)}", "message STRING", "text")
 
 
+def stream_topic(spark: SparkSession, queue_dir: str, settings: CounterSettings) -> DataFrame:
+    """A deployment's topic below ``queue_dir``, read by its competing receivers."""
+    topic = topic_feed(spark, queue_dir, settings.project, settings.topic)
+    return receive(topic.stream(), settings.num_receivers)
+
+
 def read_message_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each line of the text files below ``folder`` as ``message``, with its ``file``."""
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)

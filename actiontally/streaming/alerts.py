@@ -74,7 +74,7 @@ class Milestones(StreamJob):
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
         # Totals are written last, so a repeated batch finds them as they were before it.
-        with cached(batch), cached(user_totals(batch)) as added:
+        with cached(user_totals(batch)) as added:
             earlier = self._totals.read().join(added, "user_id", "left_semi")
             self.notices.append(self._reached(batch, earlier), token)
             self._totals.add(added, token)
@@ -91,7 +91,7 @@ class Milestones(StreamJob):
         passed = F.filter(F.lit(MILESTONES), lambda goal: (goal > total - step) & (goal <= total))
         gains_digit = F.length(total.cast("string")) > F.length((total - step).cast("string"))
         return (
-            EvenlyOrdered(steps, ["user_id"], ["reached_at"])
+            EvenlyOrdered(steps, ["user_id"], ["reached_at"], drawn_from=batch)
             .with_running_sum("total", step)
             .where(F.col("reached_at").isNotNull() & gains_digit)
             .select("user_id", F.explode(passed).alias("milestone"), "reached_at")

@@ -26,7 +26,6 @@ from actiontally.settings import CounterSettings
 from actiontally.sinks.entities import EntitySink
 from actiontally.sinks.quarantine import Quarantine
 from actiontally.sources.feeds import SEGMENT, Feed
-from actiontally.sources.receivers import receive
 from actiontally.sources.topics import folder_name
 from actiontally.streaming.job import StatefulJob
 from actiontally.workspace import cached, shared_root
@@ -82,12 +81,23 @@ class EventCounter(StatefulJob):
         """
         return self.seed(stopped.state())
 
+    def rewrite_store(self) -> int:
+        """Write every counted total again, and return how many. Call it while the job is stopped.
+
+        Batches write only their own users, so a store that was restored from a backup would
+        otherwise stay behind for everyone who doesn't act again.
+        """
+        return self._put(self.state())
+
     def state(self) -> DataFrame:
         """What the checkpoint holds for each ``user_id`` after the last finished batch.
 
         ``counted`` is the part of ``num_actions`` that didn't come from a seed, and ``position``
         the last segment with an action of the user, if the stream was a feed.
         """
+        if not self.has_finished_a_batch():
+            nothing = F.lit(0).cast("bigint").alias("counted")
+            return self._seed.read().select("user_id", "num_actions", nothing, "position")
         saved = self.spark.read.format("statestore").load(self.checkpoint)
         return saved.select(
             "key.user_id",
@@ -100,10 +110,13 @@ class EventCounter(StatefulJob):
         return self._running_totals(self._unread(stream))
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
-        totals = batch.where(F.col("counted") > 0).select("user_id", "num_actions")
-        updated_users = self.store.put(self.settings.scope, totals)
+        updated_users = self._put(batch)
         log.info("%s batch %s: %d users updated", self.settings.subscription, token, updated_users)
 
+    def _put(self, states: DataFrame) -> int:
+        totals = states.where(F.col("counted") > 0).select("user_id", "num_actions")
+        return self.store.put(self.settings.scope, totals)
+
     def _unread(self, stream: DataFrame) -> DataFrame:
         """Leave out the segments that the seed covers. Their files are not opened."""
         if SEGMENT not in stream.columns or self._seed.is_empty():
@@ -141,7 +154,7 @@ class MessageCounter(EventCounter):
         self.quarantine = Quarantine(spark, f"{self.folder}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        received = self._unread(receive(stream, self.settings.num_receivers))
+        received = self._unread(stream)
         messages = decode_deliveries(received) if "payload" in stream.columns else received
         totals = self._running_totals(accepted(parse_messages(messages)))
         rejects = Quarantine.rows(invalid_messages(messages))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from actiontally.session import in_parallel
 from actiontally.settings import CounterSettings, UnusableSettings
 from actiontally.sinks.entities import EntityStore
 from actiontally.streaming.counter import MessageCounter
@@ -68,14 +68,13 @@ class Deployments:
         """Start every counter as a resident job on its topic's share of the stream."""
         return [counter.run(_of_topic(deliveries, counter)) for counter in self.counters.values()]
 
-    def drain(self, deliveries: DataFrame, at_once: int = 8) -> None:
+    def drain(self, deliveries: DataFrame) -> None:
         """Let every counter count what the stream now holds for its topic."""
 
         def drain_one(counter: MessageCounter) -> None:
             counter.drain(_of_topic(deliveries, counter))
 
-        with ThreadPoolExecutor(at_once) as pool:
-            list(pool.map(drain_one, self.counters.values()))
+        in_parallel(deliveries.sparkSession, drain_one, self.counters.values())
 
 
 def _of_topic(deliveries: DataFrame, counter: MessageCounter) -> DataFrame:

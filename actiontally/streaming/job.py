@@ -64,6 +64,11 @@ class StreamJob(ABC):
         defaults = _DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if mounted else {})
         return {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
 
+    def has_finished_a_batch(self) -> bool:
+        """Whether the checkpoint records any batch as done."""
+        commits = Files(self.spark, self.checkpoint).names(f"{self.checkpoint}/commits")
+        return any(name.isdigit() for name in commits)
+
     def start(self, stream: DataFrame, every_secs: int | None = None) -> StreamingQuery:
         """Run a batch every so many seconds, or else process what is there and then end."""
         trigger = {"processingTime": f"{every_secs} seconds"} if every_secs else None

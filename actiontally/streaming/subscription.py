@@ -70,7 +70,7 @@ class Subscription:
         num_receivers = self.settings.num_receivers
         receivers = self.spark.range(num_receivers, numPartitions=num_receivers)
         pulled = receivers.mapInArrow(partial(_pull, self._connect, self.settings), _ENVELOPE)
-        stored = self.spool.append(pulled)
+        stored = self.spool.append(pulled, skip_empty=True)
         acknowledged = stored.select("ack_id").mapInArrow(
             partial(_acknowledge, self._connect, self.settings), "num_acknowledged BIGINT"
         )

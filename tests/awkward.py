@@ -23,7 +23,8 @@ END = START + 36 * DAY
 HOT_USER = 7
 USERS = [0, -1, -21, 2**31 - 1, -(2**31), *range(1, 30)]
 TYPES = ["view"] * 6 + ["like"] * 4 + ["comment"] * 3
-ODD_TYPES = [None, "", "View", " like", 'say "hi"\\', "a\tb\r\n", "\x01\x1f\x7f", "é😀", "\uffff"]
+ODD_TYPES = [None, "", "View", " like", '"hi"\\', "a\tb\r\n", "\x01\x1f\x7f", "é😀", "\uffff"]
+ODD_CLOCKS = [None, 0, -1, 2**63 - 1, -(2**63)]
 
 # Message text, and the reason for which it is invalid or else the event that it holds.
 MESSAGES = {
@@ -168,7 +169,7 @@ def _actions(rng: random.Random) -> list[tuple]:
         for _ in range(rng.randint(1, 8)):
             arrived += rng.choice([0, 1, 999, 4 * SECOND, 29 * MINUTE, 31 * MINUTE])
             drifts = [0] * 12 + [11_000, 70_000, 7_200_000, 90_000_000, -5_000]
-            clocks = [arrived // 1000 - rng.choice(drifts)] * 25 + [None, 0, -1, 2**63 - 1, -(2**63)]
+            clocks = [arrived // 1000 - rng.choice(drifts)] * 25 + ODD_CLOCKS
             rows.append((user, rng.choice(TYPES * 4 + ODD_TYPES), rng.choice(clocks), arrived))
     rows += rng.sample(rows, 30) + [action(HOT_USER, START + DAY, "like")] * 700
 
