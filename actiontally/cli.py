@@ -1,10 +1,11 @@
-"""The command line: count, stop, publish, backfill, and run any plan over recorded tables."""
+"""The command line: count, stop, publish, backfill, top, and run any plan over recorded tables."""
 
 from __future__ import annotations
 
 import argparse
 import dataclasses
 import logging
+import os
 import pkgutil
 import signal
 import threading
@@ -30,10 +31,13 @@ from actiontally.sources.topics import stream_kafka, stream_topic
 from actiontally.streaming.counter import MessageCounter, counter_folder
 from actiontally.streaming.service import request_stop, serve
 from actiontally.streaming.subscription import Subscription
-from actiontally.workspace import new_folder, shared_root
+from actiontally.workspace import LOCAL_FOLDER_SETTING, new_folder, shared_root
 
 log = logging.getLogger(__name__)
 
+# Where commands on a single machine meet if ``spark.checkpoint.dir`` is not set.
+LOCAL_FOLDER = "actiontally-data"
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -42,7 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("actiontally").setLevel(logging.INFO)
-    arguments.command(build_session("actiontally"), arguments)
+    spark = build_session("actiontally", conf={LOCAL_FOLDER_SETTING: os.path.abspath(LOCAL_FOLDER)})
+    arguments.command(spark, arguments)
 
 
 def counter_settings(arguments: argparse.Namespace) -> CounterSettings:
@@ -91,12 +96,17 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Replace stored totals by those of a folder of archived message files."""
-    scope = EntityScope(arguments.project, arguments.namespace, arguments.kind)
     quarantine = Quarantine(spark, new_folder(spark, "backfill-quarantine"))
-    backfill(spark, arguments.archive, _store(spark, arguments), scope, quarantine)
+    backfill(spark, arguments.archive, _store(spark, arguments), _scope(arguments), quarantine)
     log.info("invalid lines are in %s", quarantine.path)
 
 
+def _top(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show the users with the largest stored totals."""
+    totals = _store(spark, arguments).properties(_scope(arguments), "num_actions BIGINT")
+    totals.orderBy(totals.num_actions.desc(), "user_id").show(arguments.users)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job or report over a folder of recorded tables."""
     result = PLANS[arguments.plan](spark, arguments.data_dir)
@@ -106,6 +116,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _scope(arguments: argparse.Namespace) -> EntityScope:
+    return EntityScope(arguments.project, arguments.namespace, arguments.kind)
+
+
 def _store(spark: SparkSession, arguments: argparse.Namespace) -> EntityStore:
     return EntityStore(spark, arguments.store or f"{shared_root(spark)}/store")
 
@@ -178,6 +192,9 @@ def build_parser() -> argparse.ArgumentParser:
     archive = add("backfill", _backfill, project, scope, store)
     archive.add_argument("--archive", required=True, help="folder of files of JSON lines")
 
+    top = add("top", _top, project, scope, store)
+    top.add_argument("--users", type=_positive, default=10, help="default: %(default)s")
+
     run = add("run", _run)
     run.add_argument("plan", choices=PLANS, metavar="PLAN", help="one of those listed below")
     run.add_argument("--data-dir", required=True, help="folder of <table>.parquet")

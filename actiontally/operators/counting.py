@@ -57,7 +57,8 @@ def running_totals(counts: DataFrame) -> DataFrame:
     ``window_actions`` is the user's count in the window and ``num_actions`` the total so far.
     """
     windows = counts.withColumnRenamed("num_actions", "window_actions")
-    history = Ordered(windows, ["user_id"], ["window_start"], clock.utc_day("window_start"))
+    week = clock.window_number("window_start", clock.WEEK)
+    history = Ordered(windows, ["user_id"], ["window_start"], week)
     return history.with_running_sum("num_actions", F.col("window_actions")).select(
         "window_start", "user_id", "window_actions", "num_actions"
     )

@@ -28,7 +28,7 @@ _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "U
 class Ordered:
     """``rows`` in groups of non-null ``keys``, each in ascending ``order``.
 
-    ``block`` must not be null nor fall along a group, and must bound the rows of a block: the day
+    ``block`` must not be null nor fall along a group, and must bound the rows of a block: a week
     will do for rows that are 10-second windows. Where no column does, use :class:`EvenlyOrdered`.
     """
 

@@ -13,6 +13,11 @@ from actiontally.operators.counting import with_user
 # 2^15 HyperLogLog registers: at most 32 KiB a day and a standard error of 0.6%.
 _HLL_BITS = 15
 
+FREQUENCY_SKETCH_SCHEMA = (
+    "total_actions BIGINT, sketch STRUCT<sketch BINARY, maxItemsTracked INT, "
+    "itemDataType BIGINT, itemDataTypeDDL STRING>"
+)
+
 # Four users to a 64-bit word, each setting six bits: 2 bytes a user and 0.4% false positives.
 _USERS_PER_WORD = 4
 _BITS_PER_USER = 6
@@ -49,20 +54,32 @@ def estimate_active_users(sketches: DataFrame) -> DataFrame:
     )
 
 
-def shrink_counters(counters: DataFrame, capacity: int) -> DataFrame:
-    """Reduce ``num_actions`` per ``user_id`` to at most ``capacity`` users.
+def frequency_sketch(actions: DataFrame, capacity: int) -> DataFrame:
+    """One row: the exact ``total_actions``, and a ``sketch`` of about ``capacity`` top users.
+
+    Each task fills a sketch of its own, so nothing is shuffled by user. However sketches are
+    combined, a user's estimate is off by less than three times the total over ``capacity``.
+    """
+    sketch = F.call_function("approx_top_k_accumulate", "user_id", F.lit(capacity))
+    return with_user(actions).agg(F.count("*").alias("total_actions"), sketch.alias("sketch"))
+
+
+def combine_frequency_sketches(new: DataFrame, old: DataFrame, capacity: int) -> DataFrame:
+    """The rows of two results of ``frequency_sketch`` as one. ``old`` may be empty."""
+    # The two rows share a partition because Spark 4.1 can't combine an empty one.
+    both = new.unionByName(old).coalesce(1)
+    sketch = F.call_function("approx_top_k_combine", "sketch", F.lit(capacity))
+    return both.agg(F.sum("total_actions").alias("total_actions"), sketch.alias("sketch"))
+
+
+def frequent_users(sketch: DataFrame, one_in: int) -> DataFrame:
+    """The users whose ``approx_actions`` are at least one in ``one_in`` of ``total_actions``.
 
-    All counters are lowered by the largest that doesn't fit, and what they lose goes to the null
-    user, so the sum is kept. However often summaries are added and shrunk, no counter falls short
-    by more than that sum / (``capacity`` + 1): see Agarwal et al., "Mergeable Summaries" (2012).
+    Estimates are never too low, so no user who truly has that share is missed.
     """
-    users, count = with_user(counters), F.col("num_actions")
-    first_left_out = users.orderBy(count.desc()).offset(capacity).limit(1).first()
-    floor = first_left_out.num_actions if first_left_out else 0
-    kept = users.where(count > floor).withColumn("num_actions", count - floor)
-    lost = F.when(F.col("user_id").isNull(), count).otherwise(F.least(count, F.lit(floor)))
-    rest = counters.agg(F.coalesce(F.sum(lost), F.lit(0)).alias("num_actions"))
-    return kept.unionByName(rest, allowMissingColumns=True)
+    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
+    users = sketch.select(F.inline(leaders).alias("user_id", "approx_actions"), "total_actions")
+    return users.where(F.col("approx_actions") * one_in >= F.col("total_actions"))
 
 
 def membership_summary(users: DataFrame) -> DataFrame:

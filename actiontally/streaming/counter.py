@@ -79,7 +79,10 @@ class EventCounter(StatefulJob):
 
         Its checkpoint yields the totals and, as of the same batch, the last segment it read.
         """
-        return self.seed(stopped.state())
+        position = F.col("position")
+        refusal = F.raise_error("only a counter of a feed can be taken over")
+        checked = F.when((F.col("counted") > 0) & position.isNull(), refusal).otherwise(position)
+        return self.seed(stopped.state().withColumn("position", checked))
 
     def rewrite_store(self) -> int:
         """Write every counted total again, and return how many. Call it while the job is stopped.

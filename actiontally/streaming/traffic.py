@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from actiontally.functions import clock
 from actiontally.functions.messages import payload_size
+from actiontally.operators import sketches
 from actiontally.operators.counting import sum_by, with_user
-from actiontally.operators.sketches import shrink_counters
 from actiontally.settings import DEFAULT_RECEIVERS, SUBSCRIPTION_SUFFIX
 from actiontally.sinks.tables import KeyedTable, RollupTable
 from actiontally.sources.receivers import receive
 from actiontally.streaming.job import StatefulJob, StreamJob
-from actiontally.workspace import cached
 
 
 class ReceiverLoad(StatefulJob):
@@ -78,34 +77,28 @@ class ActionsByTier(StreamJob):
 
 
 class HeavyUsers(StreamJob):
-    """Finds the users with at least one in ``one_in`` actions, from a summary of fixed size.
+    """Finds the users with at least one in ``one_in`` actions, from a ``summary`` of fixed size.
 
-    With N actions so far, estimates fall short by less than N / (4 * ``one_in``) and are never
-    too high. So every such user is reported, and none with less than half that share. In
-    ``summary``, the row without a user holds the actions that no counter accounts for.
+    Estimates are off by less than 15% of that share. So every such user is reported, and none
+    with much less.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, one_in: int = 500):
         super().__init__(spark, folder)
         self.one_in = one_in
+        self._capacity = 20 * one_in
         self.summary = RollupTable(
-            spark, f"{self.folder}/summary", "user_id BIGINT, num_actions BIGINT"
+            spark, f"{self.folder}/summary", sketches.FREQUENCY_SKETCH_SCHEMA
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_user(stream).select("user_id")
+        return stream.select(F.col("user_id").cast("bigint"))
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
-        partials = batch.withColumn("num_actions", F.lit(1)).unionByName(self.summary.read())
-        with cached(sum_by("user_id")(partials)) as counters:
-            self.summary.replace(shrink_counters(counters, 4 * self.one_in), token)
+        added = sketches.frequency_sketch(batch, self._capacity)
+        combined = sketches.combine_frequency_sketches(added, self.summary.read(), self._capacity)
+        self.summary.replace(combined, token)
 
     def read(self) -> DataFrame:
         """The heavy users with ``approx_actions``, and the exact ``total_actions``."""
-        summary = self.summary.read()
-        estimates = with_user(summary).select(
-            "user_id",
-            F.col("num_actions").alias("approx_actions"),
-            summary.agg(F.sum("num_actions")).scalar().alias("total_actions"),
-        )
-        return estimates.where(F.col("approx_actions") * 2 * self.one_in >= F.col("total_actions"))
+        return sketches.frequent_users(self.summary.read(), self.one_in)

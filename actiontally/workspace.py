@@ -12,20 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from actiontally.files import Files
 
+# Session setting for the folder that stands in for a shared one on a single machine.
+LOCAL_FOLDER_SETTING = "spark.actiontally.localFolder"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset. It then gets the folder in
+    ``LOCAL_FOLDER_SETTING``, or else a temporary one.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="actiontally-"))
-        root = context.getCheckpointDir()
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if not spark.conf.get(LOCAL_FOLDER_SETTING, None):
+        spark.conf.set(LOCAL_FOLDER_SETTING, tempfile.mkdtemp(prefix="actiontally-"))
+    return spark.conf.get(LOCAL_FOLDER_SETTING)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

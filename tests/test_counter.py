@@ -7,6 +7,7 @@ import threading
 import time
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from actiontally.settings import CounterSettings, UnusableSettings
 from actiontally.sources.feeds import Feed
@@ -131,6 +132,12 @@ def test_a_resized_counter_goes_on_after_the_last_recorded_batch(spark, settings
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_counter_without_a_position_is_not_taken_over(spark, settings, store, feed):
+    stopped = EventCounter(spark, settings, store).drain(arrive(feed, 1).select("user_id"))
+    with pytest.raises(SparkRuntimeException, match="only a counter of a feed"):
+        EventCounter(spark, new_settings(spark), store).take_over(stopped)
+
+
 def test_a_counter_that_never_ran_hands_over_its_seed(spark, settings, store, feed):
     unused = EventCounter(spark, settings, store).seed(spark.sql("SELECT 1 user_id, 5 num_actions"))
     successor = EventCounter(spark, new_settings(spark, num_partitions=1), store)

@@ -125,8 +125,8 @@ def test_an_alert_waits_for_the_deadline_and_is_withdrawn_if_the_delivery_turns_
 def test_heavy_users_are_found_over_many_batches_with_bounded_state(spark, tmp_path):
     # User 1 is heavy overall but never leads a batch; each batch has passing leaders of its own.
     batches = [
-        [None] + [1] * 30 + [first, first + 1, first + 2] * 31 + list(range(first + 3, first + 153))
-        for first in (1000, 2000, 3000, 4000)
+        [None] + [1] * 300 + [-first, 1 - first, 2 - first] * 310 + list(range(first, first + 1500))
+        for first in (10_000, 20_000, 30_000, 40_000)
     ]
     for users in batches:
         rows = spark.createDataFrame([(user, None, None, at(0)) for user in users], ACTIONS)
@@ -139,4 +139,5 @@ def test_heavy_users_are_found_over_many_batches_with_bounded_state(spark, tmp_p
     [(user, estimate, total)] = job.read().collect()
     assert (user, total) == (1, truth.total())
     assert abs(estimate - truth[1]) <= total / 20
-    assert job.summary.version == 3 and job.summary.read().count() <= 41
+    [summary] = job.summary.read().collect()
+    assert job.summary.version == 3 and len(summary.sketch.sketch) < 7000
