@@ -13,11 +13,12 @@ def escape_glob(path: str) -> str:
 
 
 class Files:
-    """The Hadoop file system that holds ``location``."""
+    """The Hadoop file system that holds ``location``. It removes only folders that it claimed."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._claimed: set[str] = set()
 
     @property
     def scheme(self) -> str:
@@ -43,13 +44,24 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def claim(self, path: str) -> str:
+        """Take a path at which nothing exists yet, for a folder that may be removed later."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self._claimed.add(path)
+        return path
+
     def rename(self, source: str, target: str) -> None:
         """Move ``source`` to a name that must still be free."""
         if self.exists(target):
             raise FileExistsError(target)
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
+        self._claimed.discard(source)
 
     def remove(self, path: str) -> None:
-        """Remove a folder. Callers pass only folders that they made in this run."""
+        """Remove a claimed folder with all that it holds."""
+        if path not in self._claimed:
+            raise PermissionError(f"{path} was not made by this job")
         self._system.delete(self._path(path), True)
+        self._claimed.remove(path)

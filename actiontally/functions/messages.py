@@ -12,6 +12,8 @@ therefore no message can contain, is put before the text's last brace.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,8 +83,7 @@ def read_event(message: Column) -> Column:
     ``reason`` is null for a valid message. Otherwise it is the first that applies of
     ``not_object``, ``no_user``, ``bad_user`` and ``bad_timestamp``.
     """
-    # As the argument of a lambda the fields are read once, however often they are used.
-    return F.transform(F.array(_read_fields(message)), _judge)[0]
+    return _given(_read_fields(message), _judge)
 
 
 def field_types(message: Column) -> Column:
@@ -91,15 +92,24 @@ def field_types(message: Column) -> Column:
     def entry(name: Column, json_type: Column) -> Column:
         return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
-    def keep_last(kept: Column, field: Column) -> Column:
-        others = F.filter(kept, lambda other: other["field_name"] != field["key"])
-        return F.array_append(others, entry(field["key"], _json_type(field["value"])))
+    def last_of_each_name(fields: Column) -> Column:
+        # Counting names spares an object without repeats, however wide, the search for them.
+        names = fields["key"]
+        lasts = F.filter(
+            fields, lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), f["key"])
+        )
+        kept = F.when(F.size(F.array_distinct(names)) == F.size(names), fields).otherwise(lasts)
+        return F.transform(kept, lambda field: entry(field["key"], _json_type(field["value"])))
 
     usual = zip(MESSAGE_FIELDS, ("number", "string", "number"))
     compact = F.array(*(entry(F.lit(name), F.lit(json_type)) for name, json_type in usual))
     fields = F.map_entries(F.from_json(_tagged(message), "MAP<STRING, STRING>"))
-    nothing = F.array().cast("ARRAY<STRUCT<field_name STRING, json_type STRING>>")
-    return F.when(is_compact(message), compact).otherwise(F.aggregate(fields, nothing, keep_last))
+    return F.when(is_compact(message), compact).otherwise(_given(fields, last_of_each_name))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _read_fields(message: Column) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,24 +10,21 @@ from pyspark.sql.types import TimestampType
 
 from actiontally.session import shuffle_partitions
 
-# A key with no more rows than this is never worth splitting.
-MIN_SLICE_ROWS = 10_000
+# A key with no more rows than this fits any task.
+MIN_HOT_ROWS = 10_000
 
-_SLICES_PER_PARTITION = 4
-_SALT = "_salt"
+_HOT_KEYS_PER_PARTITION = 4
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Into how many slices to split each hot key, by the key's hash; computed now.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that would fill over a quarter of an average shuffle partition.
 
-    No slice and no other key fills more than a quarter of an average shuffle partition, or else
-    ``MIN_SLICE_ROWS``. There are at most eight slices per partition, however many rows there are.
+    They are computed now. At any scale there are fewer than four of them per partition.
     """
-    limit = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(F.xxhash64(*keys)).count()
-    largest = sizes.where(F.col("count") > MIN_SLICE_ROWS).orderBy(F.desc("count")).take(limit)
-    slice_rows = max(MIN_SLICE_ROWS, sum(size for _, size in largest) / limit)
-    return {key: math.ceil(size / slice_rows) for key, size in largest if size > slice_rows}
+    limit = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
+    most_rows = sizes.agg(F.greatest(F.sum("count") / limit, F.lit(MIN_HOT_ROWS))).scalar()
+    return [row.key for row in sizes.where(F.col("count") > most_rows).collect()]
 
 
 def lookup_join(
@@ -36,19 +32,16 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any length with one row per key and the same key types.
 
-    The rows of a hot key are salted into slices, and each slice gets a copy of the lookup row.
-    ``how`` is any join that keeps no unmatched lookup rows: inner, left, left_semi or left_anti.
+    Rows of hot keys stay where they are and meet a broadcast of just their few lookup rows; the
+    others are shuffled. ``how`` is any join that keeps no unmatched lookup rows: inner, left,
+    left_semi or left_anti.
     """
-    hot = hot_keys(rows, keys)
+    keys, hot = list(keys), hot_keys(rows, keys)
     if not hot:
-        return rows.join(lookup, list(keys), how)
-    key = F.xxhash64(*keys)
-    slices_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    num_slices = F.when(key.isin(list(hot)), slices_by_key[key]).otherwise(1)
-    # The partition number parts exact copies. Unlike a random salt it is the same on a retry.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), num_slices)
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), num_slices - 1)))
-    return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
+        return rows.join(lookup, keys, how)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return in_place.unionByName(rows.where(~is_hot).join(lookup, keys, how))
 
 
 def span(batch: DataFrame, column: str) -> tuple[Column, Column]:

@@ -7,8 +7,8 @@ over one summary row per block, and a join hands each block what came before it.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ _BLOCK = "_block"
 _CARRIED = "_carried"
 
 _BLOCKS_PER_PARTITION = 8
-# Bounds the list of block boundaries, which is the only thing that every task receives.
-_MAX_BOUNDARIES = 2**16
+_DRAWS_PER_BLOCK = 8
+# Bounds the draws and the list of block boundaries, the only thing that every task receives.
+_MAX_BLOCKS = 2**15
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
@@ -108,18 +109,20 @@ class EvenlyOrdered(Ordered):
         places = (rows if drawn_from is None else drawn_from).select(*keys, *order)
         cut_groups, boundaries = _draw_boundaries(places, keys)
         self._is_cut = F.xxhash64(*keys).isin(cut_groups)
-        self._boundaries = F.from_json(
-            F.lit(f"[{','.join(boundaries)}]"), ArrayType(places.schema), _EXACT_JSON
-        )
 
-        # A binary search for the number of boundaries before the row. As one projection per step
-        # it is compiled; as a lambda it would be interpreted and cost more than the shuffle.
-        passed, place = F.col(_BLOCK), F.struct(*places.columns)
+        def as_array(texts: list[str]) -> Column:
+            return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(places.schema), _EXACT_JSON)
+
+        # A binary search for the number of boundaries before the row, one bit per step. As
+        # projections the steps are compiled; in a lambda they would cost more than the shuffle.
+        block, place = F.col(_BLOCK), F.struct(*places.columns)
         rows = rows.withColumn(_BLOCK, F.lit(0))
         for bit in reversed(range(len(boundaries).bit_length())):
-            is_before = self._is_cut & (F.get(self._boundaries, passed + (2**bit - 1)) < place)
-            rows = rows.withColumn(_BLOCK, F.when(is_before, passed + 2**bit).otherwise(passed))
-        super().__init__(rows, keys, order, passed)
+            pivots = as_array(boundaries[2**bit - 1 :: 2 ** (bit + 1)])
+            is_beyond = self._is_cut & (F.get(pivots, block) < place)
+            rows = rows.withColumn(_BLOCK, block * 2 + F.when(is_beyond, 1).otherwise(0))
+        self._boundaries = as_array(boundaries)
+        super().__init__(rows, keys, order, block)
 
     def with_previous(self, name: str) -> DataFrame:
         """Add a struct of the order columns of the row before; null for a group's first row.
@@ -146,22 +149,26 @@ class EvenlyOrdered(Ordered):
 
 
 def _draw_boundaries(places: DataFrame, keys: Sequence[str]) -> tuple[list[int], list[str]]:
-    """Draw distinct places evenly by hash, and keep those of groups that are drawn repeatedly.
+    """Draw distinct places evenly by hash, and end a block after every few draws of a group.
 
-    Returns the hashes of those groups, and their places as JSON in ascending order.
+    Returns the hashes of the groups that are cut, and the boundaries as JSON in ascending order.
     """
-    wanted = _BLOCKS_PER_PARTITION * shuffle_partitions(places.sparkSession)
-    one_in = places.count() // min(wanted, _MAX_BOUNDARIES // 2) + 1
+    num_blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(places.sparkSession), _MAX_BLOCKS)
+    num_draws = num_blocks * _DRAWS_PER_BLOCK
+    one_in = places.count() // num_draws + 1
     drawn = (
         places.where(F.pmod(F.xxhash64(*places.columns), F.lit(one_in)) == 0)
         .distinct()
         .orderBy(*places.columns)
         .select(F.xxhash64(*keys), F.to_json(F.struct(*places.columns), _EXACT_JSON))
-        .take(_MAX_BOUNDARIES)
+        .take(2 * num_draws)
     )
-    draws = Counter(group for group, _ in drawn)
-    cut_groups = [group for group, num_draws in draws.items() if num_draws > 1]
-    return cut_groups, [place for group, place in drawn if draws[group] > 1]
+    ends = [
+        end
+        for _, draws in groupby(drawn, key=lambda draw: draw[0])
+        for end in list(draws)[_DRAWS_PER_BLOCK - 1 :: _DRAWS_PER_BLOCK]
+    ]
+    return list({group for group, _ in ends}), [place for _, place in ends]
 
 
 def first_per_group(

@@ -15,7 +15,10 @@ TRAILING_DAYS = (1, 7, 28)
 
 
 def action_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How actions are spread over users, from one-time visitors to hot keys."""
+    """How actions are spread over users, from one-time visitors to hot keys.
+
+    A row is the users whose totals lie between one power of two and the next.
+    """
     return behaviour.total_histogram(user_totals(read_table(spark, data_dir, "action_log")))
 
 
@@ -31,7 +34,10 @@ FROM buckets"""
 
 
 def active_users_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact active users of each day and of the 7 and 28 days that end with it."""
+    """Exact active users of each day and of the 7 and 28 days that end with it.
+
+    A user counts once in each span, on however many of its days they acted.
+    """
     days = behaviour.user_days(read_table(spark, data_dir, "action_log"))
     return behaviour.trailing_active_users(days, TRAILING_DAYS)
 
@@ -47,7 +53,10 @@ FROM days JOIN visits ON day BETWEEN arrival_day - 27 AND arrival_day GROUP BY A
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each week's new users are active in later weeks."""
+    """How many of each week's new users are active in later weeks.
+
+    Weeks start on Monday. A row is a cohort in one of the weeks in which any of its users acted.
+    """
     return behaviour.cohort_retention(read_table(spark, data_dir, "action_log"))
 
 
@@ -63,7 +72,10 @@ FROM actions JOIN cohorts USING (user_id) GROUP BY 1, 2, 3"""
 
 
 def view_like_comment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the users who go from viewing to liking to commenting, in that order."""
+    """Per day, the users who go from viewing to liking to commenting, in that order.
+
+    Each step must happen strictly after the one before, and all must arrive on the same day.
+    """
     return behaviour.daily_funnel(read_table(spark, data_dir, "action_log"))
 
 
@@ -86,7 +98,10 @@ LEFT JOIN comments USING (user_id, arrival_day) GROUP BY arrival_day"""
 
 
 def action_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which type of action follows which within a visit."""
+    """Which type of action follows which within a visit.
+
+    A pause of over 30 minutes ends a visit. Unknown types are taken together as ``other``.
+    """
     return behaviour.transitions(read_table(spark, data_dir, "action_log"))
 
 
@@ -105,7 +120,11 @@ FROM steps WHERE pause <= 1800000 GROUP BY from_type, to_type"""
 
 
 def lockstep_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of scripted accounts that inflate totals by acting in the same millisecond."""
+    """Groups of scripted accounts that inflate totals by acting in the same millisecond.
+
+    Two users are linked by three such moments, and a group is everyone whom links connect. A row is
+    a linked user.
+    """
     links = lockstep_links(read_table(spark, data_dir, "action_log"))
     return linked_groups(links, new_folder(spark, "lockstep"))
 

@@ -35,7 +35,10 @@ from actiontally.workspace import new_folder
 
 
 def user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's number of logged actions, counted in one pass."""
+    """Each user's number of logged actions, counted in one pass.
+
+    This is the batch form of the counter, and what every streamed total must come to.
+    """
     return counting.user_totals(read_table(spark, data_dir, "action_log"))
 
 
@@ -57,7 +60,10 @@ COUNT_ACTIONS_TO_STORE_SQL = f"WITH {DELIVERIES_SQL} {WHOLE_STORE_SQL}"
 
 
 def count_event_stream_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count a stream of events that are already typed into the entity store, and return it."""
+    """Count a stream of events that are already typed into the entity store, and return it.
+
+    For applications that have their own ingestion and want only the counting and the upserts.
+    """
     store = recorded_store(spark, data_dir)
     counter = EventCounter(spark, fresh_settings(spark), store)
     counter.drain(stream_table(spark, data_dir, "action_log"))
@@ -95,7 +101,11 @@ FROM customer FULL JOIN (
 
 
 def configured_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a counter for each usable row of ``job_settings`` and return all their totals."""
+    """Run a counter for each usable row of ``job_settings`` and return all their totals.
+
+    Each deployment has its own checkpoint and store, so two on one topic both see every message. A
+    row is a user of a job, with the key and batch length that the job ended up with.
+    """
     job_settings = read_table(spark, data_dir, "job_settings")
     deployments = Deployments(spark, job_settings, new_folder(spark, "deployments"))
     deployments.drain(stream_table(spark, data_dir, "queue_deliveries"))
@@ -134,10 +144,12 @@ def counter_seeded_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = recorded_store(spark, data_dir)
     counter = EventCounter(spark, fresh_settings(spark), store).seed(stored_totals(store))
     counter.drain(stream_table(spark, data_dir, "action_log"))
+    start = counter.starting_totals().withColumnRenamed("num_actions", "start")
+    added = F.zeroifnull("num_actions") - F.zeroifnull("start")
     return (
         store.properties(SCOPE, "num_actions BIGINT, display_name STRING")
-        .join(counter.state().select("user_id", F.col("counted").alias("added")), "user_id")
-        .select("user_id", "num_actions", "added", "display_name")
+        .join(start, "user_id", "left")
+        .select("user_id", "num_actions", added.alias("added"), "display_name")
     )
 
 
@@ -150,7 +162,11 @@ FROM own FULL JOIN totals USING (user_id)"""
 
 
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the archive in one run, then let the live counter carry on from those totals."""
+    """Count the archive in one run, then let the live counter carry on from those totals.
+
+    A new deployment thus starts with its history and never streams the archive. A row is a user's
+    total with the part that came from each source.
+    """
     store = empty_store(spark)
     counter = MessageCounter(spark, fresh_settings(spark), store)
     archived = count_archive(archived_messages(spark, data_dir), counter.quarantine)
@@ -173,7 +189,11 @@ FULL JOIN (WITH {DELIVERIES_SQL} SELECT * FROM totals) s USING (user_id)"""
 
 
 def stream_deduplicated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user, the valid deliveries and the distinct messages among them."""
+    """Per user, the valid deliveries and the distinct messages among them.
+
+    The gap between ``delivered_actions`` and ``num_actions`` is what redelivery adds to the plain
+    counter. A delivery without an id can't be recognised again and always counts.
+    """
     deliveries = stream_table(spark, data_dir, "queue_deliveries")
     return DeduplicatingCounter(spark, SCOPE).drain(deliveries).read()
 
@@ -186,7 +206,11 @@ FROM valid GROUP BY user_id"""
 
 
 def incremental_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep totals by scheduled runs: all but the last day, then that day, then that day again."""
+    """Keep totals by scheduled runs: all but the last day, then that day, then that day again.
+
+    This suits teams that don't want a resident job. The repeated run changes nothing. A row is a
+    user's total, number of active days and latest such day.
+    """
     actions = read_table(spark, data_dir, "action_log")
     totals = DailyTotals(spark, new_folder(spark, "daily-totals"))
     last_day = actions.agg(utc_day(F.max("arrived_at"))).first()[0]

@@ -14,18 +14,28 @@ from actiontally.workspace import materialize, new_folder
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users per day, per week and overall, from one small written sketch per day."""
+    """Distinct users per day, per week and overall, from one small written sketch per day.
+
+    Sketches merge, so a longer period needs no second pass over the log. ``num_actions`` is exact.
+    """
     daily = sketches.daily_user_sketches(read_table(spark, data_dir, "action_log"))
     return sketches.estimate_active_users(materialize(daily, new_folder(spark, "user-sketches")))
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stream's hottest users, found with state that doesn't grow with the number of users."""
+    """The stream's hottest users, found with state that doesn't grow with the number of users.
+
+    Everyone with at least one in 500 actions is reported: these are the keys that skew other jobs.
+    """
     return HeavyUsers(spark).drain(stream_table(spark, data_dir, "action_log")).read()
 
 
 def approx_stored_user_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from a written summary of the store's keys which active users have no entity yet."""
+    """Tell from a written summary of the store's keys which active users have no entity yet.
+
+    Where ``maybe_stored`` is false, a paid read of the store can be skipped. It is wrongly true for
+    under 1% of the users who have no entity.
+    """
     summary = sketches.membership_summary(own_entities(spark, data_dir))
     summary = materialize(summary, new_folder(spark, "stored-users"))
     totals = user_totals(read_table(spark, data_dir, "action_log"))
@@ -33,21 +43,31 @@ def approx_stored_user_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segments of users, by how much they act and their mix of views, likes and comments."""
+    """Four segments of users, by how much they act and their mix of views, likes and comments.
+
+    Segments are found by k-means, so their numbers carry no meaning.
+    """
     counts = counts_by_type(read_table(spark, data_dir, "action_log"))
     counts = materialize(counts, new_folder(spark, "type-counts"))
     return models.segment_users(counts).select("user_id", "num_actions", "segment")
 
 
 def predict_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the log's last week, predict from the weeks before which known users will act."""
+    """For the log's last week, predict from the weeks before which known users will act.
+
+    State is worth keeping for users with a high ``p_return``. ``returned`` tells what happened, so
+    that the model can be judged.
+    """
     actions = read_table(spark, data_dir, "action_log")
     days = materialize(user_days(actions), new_folder(spark, "user-days"))
     return models.predict_returns(days, models.last_week_start(actions))
 
 
 def forecast_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the log's last week, forecast the actions per hour from the weeks before."""
+    """For the log's last week, forecast the actions per hour from the weeks before.
+
+    Receivers and store capacity can be sized by it. ``num_actions`` tells what happened.
+    """
     actions = read_table(spark, data_dir, "action_log")
     load = materialize(models.hourly_load(actions), new_folder(spark, "hourly-load"))
     return models.forecast_week(load, models.last_week_start(actions))

@@ -17,7 +17,11 @@ ALLOWED_DELAYS_SECS = (10, 60, 600, 3600, 86400)
 
 
 def union_receiver_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unite four receivers' streams and show each subscription's load per receiver and hour."""
+    """Unite four receivers' streams and show each subscription's load per receiver and hour.
+
+    It shows whether receivers share the work evenly. ``num_dropped`` counts envelopes that had no
+    payload.
+    """
     return ReceiverLoad(spark).drain(stream_table(spark, data_dir, "queue_deliveries")).load.read()
 
 
@@ -31,7 +35,11 @@ FROM messages GROUP BY ALL"""
 
 
 def store_then_acknowledge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spool each delivery's text, acknowledge it afterwards, and return both side by side."""
+    """Spool each delivery's text, acknowledge it afterwards, and return both side by side.
+
+    In this order a crash can repeat a message but never lose one. ``repaired`` marks payloads whose
+    bytes weren't all UTF-8.
+    """
     return Spooler(spark).drain(stream_table(spark, data_dir, "queue_deliveries")).read()
 
 
@@ -43,7 +51,10 @@ FROM messages"""
 
 
 def parse_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid archived lines as typed events; one without a time gets that of its file."""
+    """The valid archived lines as typed events; one without a time gets that of its file.
+
+    Such events are marked ``defaulted``. Invalid lines give no row.
+    """
     events = accepted(parse_messages(archived_messages(spark, data_dir)))
     return with_default_time(events, "landed_at").drop("landed_at")
 
@@ -57,7 +68,10 @@ FROM valid"""
 
 
 def quarantine_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside each delivery that the counter can't read, with its text and the reason."""
+    """Set aside each delivery that the counter can't read, with its text and the reason.
+
+    One faulty publisher then can't stop the counting, and its owner can see what to mend.
+    """
     screener = Screener(spark).drain(stream_table(spark, data_dir, "queue_deliveries"))
     return screener.quarantine.read().select("ack_id", "topic", "reason", "message")
 
@@ -69,7 +83,10 @@ WHERE payload IS NOT NULL AND reason IS NOT NULL"""
 
 
 def strict_spool_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only the archived files in which every line is valid, and report on each file."""
+    """Load only the archived files in which every line is valid, and report on each file.
+
+    For senders whose files must go in whole or not at all. The report points to the first bad line.
+    """
     return load_strictly(archived_messages(spark, data_dir), new_folder(spark, "strict-load"))
 
 
@@ -83,7 +100,10 @@ FROM parsed GROUP BY file_id"""
 
 
 def archive_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the valid deliveries as typed events by arrival day, and return the archive."""
+    """Archive the valid deliveries as typed events by arrival day, and return the archive.
+
+    A queue forgets what was acknowledged; from this table any span of days can be counted again.
+    """
     return Archiver(spark).drain(stream_table(spark, data_dir, "queue_deliveries")).events.read()
 
 
@@ -95,7 +115,11 @@ FROM valid"""
 
 
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find schema drift: which fields each topic carries, with which JSON types, since when."""
+    """Find schema drift: which fields each topic carries, with which JSON types, since when.
+
+    The parser ignores fields that it doesn't know, so a renamed or new one shows only here. Every
+    payload that is a JSON object takes part, valid message or not.
+    """
     return field_census(read_table(spark, data_dir, "queue_deliveries"))
 
 
@@ -111,7 +135,10 @@ FROM messages JOIN fields USING (message) GROUP BY ALL"""
 
 
 def event_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the totals each action type makes up, known to the publisher or not."""
+    """How much of the totals each action type makes up, known to the publisher or not.
+
+    The counter takes any type, so misspelt ones count unnoticed. Types are compared exactly.
+    """
     return type_shares(read_table(spark, data_dir, "action_log"))
 
 
@@ -124,7 +151,11 @@ FROM actions GROUP BY event_type"""
 
 
 def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the actions that a watermark with each allowed delay would have dropped."""
+    """Per day, the actions that a watermark with each allowed delay would have dropped.
+
+    It tells what a move to event time would cost. The watermark of a 10-second window is the latest
+    event time seen before it; a clock that is ahead counts as the arrival time.
+    """
     actions = read_table(spark, data_dir, "action_log")
     marks = materialize(watermarks(actions), new_folder(spark, "watermarks"))
     return lateness(actions, marks, ALLOWED_DELAYS_SECS)

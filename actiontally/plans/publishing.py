@@ -23,7 +23,10 @@ from actiontally.workspace import new_folder
 
 
 def publish_synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish as many random actions as the log holds, and tally the topic by user and type."""
+    """Publish as many random actions as the log holds, and tally the topic by user and type.
+
+    A load test of realistic size. The topic is read back strictly, so a malformed message fails it.
+    """
     num_messages = read_table(spark, data_dir, "action_log").count()
     topic = publish_random(spark, new_folder(spark, "queue"), PROJECT, TOPIC, num_messages)
     events = require_valid(parse_messages(topic.read()))
@@ -31,7 +34,10 @@ def publish_synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each logged action of a user as a JSON message, and return the topic's messages."""
+    """Publish each logged action of a user as a JSON message, and return the topic's messages.
+
+    This feeds recorded traffic to a counter again. An action without a time gets its arrival's.
+    """
     actions = with_default_time(with_user(read_table(spark, data_dir, "action_log")), "arrived_at")
     return publish(actions, new_folder(spark, "queue"), PROJECT, TOPIC).read().select("message")
 
@@ -44,7 +50,11 @@ FROM actions"""
 
 
 def publish_then_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From end to end: publish the log, consume the topic with four receivers, fill a store."""
+    """From end to end: publish the log, consume the topic with four receivers, fill a store.
+
+    Actions without a user, or with an id beyond 32 bits, are published too and end in the
+    quarantine.
+    """
     queue_dir = new_folder(spark, "queue")
     publish(read_table(spark, data_dir, "action_log"), queue_dir, PROJECT, TOPIC)
     settings, store = fresh_settings(spark), empty_store(spark)

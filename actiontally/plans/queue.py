@@ -22,7 +22,11 @@ def _message_fates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bounded_pull_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each topic's backlog, in order, into pulls of at most 500 for a replay."""
+    """Cut each topic's backlog, in order, into pulls of at most 500 for a replay.
+
+    A row is a pull, with the deliveries at which it starts and ends and its size in bytes, so that
+    a replay can be paced.
+    """
     return queue.pull_plan(read_table(spark, data_dir, "queue_deliveries"))
 
 
@@ -37,7 +41,11 @@ FROM placed GROUP BY ALL"""
 
 
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages delivered more than once, and whether a failed acknowledgement explains it."""
+    """Messages delivered more than once, and whether a failed acknowledgement explains it.
+
+    ``cause`` is about the pull that brought the message first: ``not_acknowledged``,
+    ``acknowledged`` all the same, or ``unlogged``.
+    """
     repeated = queue.repeated_deliveries(read_table(spark, data_dir, "queue_deliveries"))
     repeated = materialize(repeated, new_folder(spark, "redelivered"))
     return queue.explain_redeliveries(repeated, read_table(spark, data_dir, "receiver_pulls"))
@@ -57,7 +65,10 @@ FROM repeated LEFT JOIN (SELECT DISTINCT * FROM receiver_pulls) ON pull_id = fir
 
 
 def republished_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far publishers inflate each user's total by sending one event under several ids."""
+    """How far publishers inflate each user's total by sending one event under several ids.
+
+    De-duplication by message id can't remove this surplus; it has to be stopped at the publisher.
+    """
     return queue.republished_events(read_table(spark, data_dir, "queue_deliveries"))
 
 
@@ -74,7 +85,10 @@ FROM numbered WHERE attempt > 1 GROUP BY ALL"""
 
 
 def lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic and minute, the published messages that no receiver ever got."""
+    """Per topic and minute, the published messages that no receiver ever got.
+
+    Only minutes with a loss are listed, with the range of ids to publish again.
+    """
     return queue.losses_by_minute(_message_fates(spark, data_dir))
 
 
@@ -91,7 +105,10 @@ FROM judged GROUP BY ALL HAVING num_lost > 0"""
 
 
 def stream_delivery_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch receipts and deliveries together; alert on messages not delivered within a minute."""
+    """Watch receipts and deliveries together; alert on messages not delivered within a minute.
+
+    Clocks differ, so a delivery up to a minute before its receipt is on time too.
+    """
     streams = DeliveryDeadline.watch(
         stream_table(spark, data_dir, "publish_receipts"),
         stream_table(spark, data_dir, "queue_deliveries"),
@@ -109,7 +126,10 @@ WHERE NOT EXISTS (
 
 
 def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic and window, the messages that entered, left and were still waiting."""
+    """Per topic and window, the messages that entered, left and were still waiting.
+
+    A backlog that keeps growing calls for more receivers. A message leaves at its first delivery.
+    """
     return queue.backlog(_message_fates(spark, data_dir))
 
 
@@ -128,7 +148,11 @@ FROM moves GROUP BY topic, window_start"""
 
 
 def receiver_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells in which a receiver was throttled or failing, and when it recovered."""
+    """The spells in which a receiver was throttled or failing, and when it recovered.
+
+    A row is an unbroken run of pulls that got no proper answer. Without ``recovered_at`` it goes
+    on.
+    """
     return queue.outages(read_table(spark, data_dir, "receiver_pulls"))
 
 
@@ -149,7 +173,10 @@ FROM numbered WHERE status_code IS DISTINCT FROM 200 GROUP BY topic, receiver, s
 
 
 def monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What queue and store bill for: message volume and entity writes per topic and month."""
+    """What queue and store bill for: message volume and entity writes per topic and month.
+
+    The counter writes once per user and 10-second window with a valid message.
+    """
     return queue.usage_by_month(read_table(spark, data_dir, "queue_deliveries"))
 
 
@@ -163,5 +190,9 @@ FROM parsed GROUP BY ALL"""
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail time from publishing to receipt, per topic and hour."""
+    """Median and tail time from publishing to receipt, per topic and hour.
+
+    Percentiles come from a summary of bounded size, so a busy hour is never sorted. Times are in
+    microseconds.
+    """
     return queue.delivery_lag(read_table(spark, data_dir, "queue_deliveries"))

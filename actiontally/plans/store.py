@@ -27,7 +27,11 @@ LEADERBOARD_SIZE = 100
 
 
 def entity_lookup_or_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each active user's key and stored entity, or a default one that holds the count."""
+    """Each active user's key and stored entity, or a default one that holds the count.
+
+    This is the read side of an upsert, as one join instead of a request per user. Nothing is
+    written.
+    """
     totals = user_totals(read_table(spark, data_dir, "action_log"))
     store = read_table(spark, data_dir, "user_entities")
     return entities.lookup_or_default(totals, store, SCOPE).select(
@@ -47,7 +51,11 @@ FROM totals t LEFT JOIN own ON own.user_id = t.user_id"""
 
 
 def upsert_latest_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the store from the log of saved totals, where the last writer wins."""
+    """Restore the store from the log of saved totals, where the last writer wins.
+
+    An entity written since its last saved total is left alone, so the job is safe to repeat.
+    Returns the whole store.
+    """
     store = recorded_store(spark, data_dir)
     restore_totals(store, SCOPE, read_table(spark, data_dir, "state_log"))
     properties = ("num_actions", "updated", "display_name", "locale", "tier")
@@ -66,7 +74,10 @@ FROM user_entities FULL JOIN latest USING (key_project, key_namespace, key_kind,
 
 
 def store_write_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the totals as requests of at most 500 entities, and describe each request."""
+    """Write the totals as requests of at most 500 entities, and describe each request.
+
+    For stores that limit the size of a write. A row is one request to one of 20 partitions.
+    """
     with scratch_folder(spark, "totals") as scratch:
         totals = materialize(user_totals(read_table(spark, data_dir, "action_log")), scratch)
         requests = materialize(write_requests(totals), new_folder(spark, "write-requests"))
@@ -90,7 +101,11 @@ FROM placed GROUP BY ALL"""
 
 
 def store_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the feed of the counter's changes to the store, with old and new totals."""
+    """Write the feed of the counter's changes to the store, with old and new totals.
+
+    Copies of the store can follow it without reading the store. A row is one user's write after one
+    10-second window.
+    """
     counts = window_counts(read_table(spark, data_dir, "action_log"))
     feed = entities.change_feed(counts, own_entities(spark, data_dir))
     return materialize(feed, new_folder(spark, "change-feed"))
@@ -108,7 +123,10 @@ FROM writes LEFT JOIN own ON own.user_id = writes.user_id"""
 
 
 def expire_idle_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the entities of users idle for over 90 days, and return the remaining store."""
+    """Delete the entities of users idle for over 90 days, and return the remaining store.
+
+    Only the counter's own entities go, and only if the log holds no action of the user.
+    """
     store = recorded_store(spark, data_dir)
     expire_idle(store, SCOPE, read_table(spark, data_dir, "action_log"))
     return store.read().select(*KEY_COLUMNS, "num_actions", "updated", "display_name")
@@ -124,7 +142,11 @@ WHERE ({IN_SCOPE_SQL} AND user_id NOT IN (SELECT user_id FROM actions)
 
 
 def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare stored totals with a recount: what a fresh run would create, raise or lower."""
+    """Compare stored totals with a recount: what a fresh run would create, raise or lower.
+
+    ``status`` is ``missing`` without an entity, ``idle`` without actions and ``unset`` without a
+    stored total; otherwise the store is ``equal``, ``behind`` or ``ahead``.
+    """
     totals = user_totals(read_table(spark, data_dir, "action_log"))
     return entities.reconcile(totals, own_entities(spark, data_dir))
 
@@ -140,7 +162,10 @@ FROM totals FULL JOIN own USING (user_id)"""
 
 
 def stale_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entities that lag behind the stream, because actions arrived after their last write."""
+    """Entities that lag behind the stream, because actions arrived after their last write.
+
+    ``first_pending`` tells from when messages would have to be replayed.
+    """
     actions = read_table(spark, data_dir, "action_log")
     return entities.pending_actions(actions, own_entities(spark, data_dir))
 
@@ -155,7 +180,10 @@ WHERE updated IS NULL OR arrived > updated GROUP BY ALL"""
 
 
 def top_users_in_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most active users of each project, namespace and kind."""
+    """The hundred most active users of each project, namespace and kind.
+
+    Entities without a total are left out. Of equal totals, the lower id comes first.
+    """
     leaders = entities.top_users(read_table(spark, data_dir, "user_entities"), LEADERBOARD_SIZE)
     return leaders.select(*SCOPE_COLUMNS, "place", "user_id", "num_actions", "display_name")
 
@@ -169,7 +197,11 @@ FROM user_entities WHERE num_actions IS NOT NULL QUALIFY place <= 100"""
 
 
 def user_rank_in_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored user's exact rank and percentile by total."""
+    """Every stored user's exact rank and percentile by total.
+
+    Users are compared within their project, namespace and kind. Equal totals share a rank, and
+    ``percentile`` is the share of users with no more actions.
+    """
     return entities.rank_users(read_table(spark, data_dir, "user_entities"))
 
 
@@ -182,7 +214,10 @@ WINDOW scope AS (PARTITION BY key_project, key_namespace, key_kind)"""
 
 
 def merge_run_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the totals of separate runs, each counted from zero, into one per user."""
+    """Merge the totals of separate runs, each counted from zero, into one per user.
+
+    This recovers lifetime totals after checkpoints were lost. Each run adds its last saved total.
+    """
     return lifetime_totals(read_table(spark, data_dir, "state_log"))
 
 
@@ -195,7 +230,10 @@ GROUP BY user_id"""
 
 
 def counter_reset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moments at which a saved total fell, through a restart from zero or an overflow."""
+    """The moments at which a saved total fell, through a restart from zero or an overflow.
+
+    A healthy total only rises, so each row is damage that readers of the store could see.
+    """
     return falling_totals(read_table(spark, data_dir, "state_log"))
 
 

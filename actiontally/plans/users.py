@@ -13,7 +13,10 @@ from actiontally.streaming.traffic import ActionsByTier
 
 
 def stream_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running totals of each user's views, likes, comments and other actions."""
+    """Running totals of each user's views, likes, comments and other actions.
+
+    They are kept as properties of the user's entity and add up to ``num_actions``.
+    """
     return TypeTotals(spark, SCOPE).drain(stream_table(spark, data_dir, "action_log")).read()
 
 
@@ -28,7 +31,10 @@ FROM actions GROUP BY user_id"""
 
 
 def stream_latest_action(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's most recent action, which late and repeated ones never overwrite."""
+    """Each user's most recent action, which late and repeated ones never overwrite.
+
+    Recency goes by the device's clock unless that is missing or ahead, then by arrival and type.
+    """
     return LatestAction(spark, SCOPE).drain(stream_table(spark, data_dir, "action_log")).read()
 
 
@@ -40,7 +46,10 @@ FROM actions ORDER BY trusted_ms DESC, arrived DESC, event_type DESC NULLS LAST"
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's sessions by event time; a pause of over 30 minutes ends one."""
+    """Each user's sessions by event time; a pause of over 30 minutes ends one.
+
+    Sessions that are still open are included. Actions over a day old on arrival are left out.
+    """
     return UserSessions(spark).drain(stream_table(spark, data_dir, "action_log")).sessions.read()
 
 
@@ -59,7 +68,11 @@ FROM numbered GROUP BY user_id, n"""
 
 
 def stream_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals that remain when users are forgotten after a week of silence."""
+    """The totals that remain when users are forgotten after a week of silence.
+
+    State then grows with the active users rather than with all there ever were. ``counted_since``
+    is when a total last began from zero.
+    """
     actions = read_table(spark, data_dir, "action_log").select("user_id", "arrived_at")
     return ExpiringTotals(spark).replay(actions, "arrived_at").read()
 
@@ -78,7 +91,10 @@ HAVING last_arrived + INTERVAL 168 HOUR >= (SELECT max(arrived) FROM actions)"""
 
 
 def stream_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One notice for each power of ten that a user's total reaches, with the time it did."""
+    """One notice for each power of ten that a user's total reaches, with the time it did.
+
+    Notices may trigger rewards, so none is written twice, not even after a restart.
+    """
     actions = read_table(spark, data_dir, "action_log").select("user_id", "arrived_at")
     return Milestones(spark).replay(actions, "arrived_at").notices.read()
 
@@ -91,7 +107,10 @@ FROM actions QUALIFY regexp_full_match(milestone::VARCHAR, '10+')"""
 
 
 def stream_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the state that never expires grows: new users per day, and users held in all."""
+    """How the state that never expires grows: new users per day, and users held in all.
+
+    From it follow the disk that executors will need, and when to begin expiring users.
+    """
     return FirstSeen(spark, SCOPE).drain(stream_table(spark, data_dir, "action_log")).growth()
 
 
@@ -103,7 +122,10 @@ FROM (SELECT min(arrival_day) AS arrival_day FROM actions GROUP BY user_id) GROU
 
 
 def stream_actions_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily actions per tier and locale that the store holds for the acting users."""
+    """Daily actions per tier and locale that the store holds for the acting users.
+
+    ``known`` tells users without an entity from those whose entity lacks these properties.
+    """
     job = ActionsByTier(spark, own_entities(spark, data_dir))
     return job.drain(stream_table(spark, data_dir, "action_log")).counts.read()
 

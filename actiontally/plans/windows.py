@@ -22,7 +22,10 @@ PARTITION_COUNTS = (20, 40, 200, 1000)
 
 
 def window_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's actions in each 10-second arrival window, counted from a stream."""
+    """Each user's actions in each 10-second arrival window, counted from a stream.
+
+    These are the increments from which running totals are made.
+    """
     return WindowCounts(spark).drain(stream_table(spark, data_dir, "action_log")).counts.read()
 
 
@@ -32,7 +35,10 @@ SELECT window_start, user_id, count(*) AS num_actions FROM actions GROUP BY ALL"
 
 
 def running_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From history, what the counter emits: per window, the totals of the users seen in it."""
+    """From history, what the counter emits: per window, the totals of the users seen in it.
+
+    It answers what a total was at any moment without running the stream again.
+    """
     return running_totals(window_counts(read_table(spark, data_dir, "action_log")))
 
 
@@ -44,7 +50,11 @@ FROM actions GROUP BY window_start, user_id"""
 
 
 def heartbeat_updated_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heartbeat: the users that each window updated, and the silence before it."""
+    """The heartbeat: the users that each window updated, and the silence before it.
+
+    Deliveries without updates point to a publisher, and a long ``idle_before``, counted in windows,
+    to the receivers.
+    """
     return Heartbeat(spark).drain(stream_table(spark, data_dir, "queue_deliveries")).read()
 
 
@@ -58,7 +68,10 @@ FROM parsed GROUP BY window_start"""
 
 
 def window_update_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For an operator: the first ten users' counts of each window, and how many more it has."""
+    """For an operator: the first ten users' counts of each window, and how many more it has.
+
+    Users are taken by ascending id, so the preview is the same at every run.
+    """
     deliveries = read_table(spark, data_dir, "queue_deliveries")
     events = accepted(parse_deliveries(deliveries, "received_at"))
     return preview_windows(window_counts(events, time_column="received_at"))
@@ -74,7 +87,11 @@ FROM valid GROUP BY window_start, user_id QUALIFY place <= 10"""
 
 
 def window_length_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store writes that batches of 10 seconds, 1 and 5 minutes and an hour would cause."""
+    """The store writes that batches of 10 seconds, 1 and 5 minutes and an hour would cause.
+
+    A user costs one write per batch however often they act, so longer batches trade freshness for
+    fewer writes. ``peak_writes`` is the largest single batch.
+    """
     return writes_by_window_length(read_table(spark, data_dir, "action_log"), WINDOW_LENGTHS_SECS)
 
 
@@ -90,13 +107,19 @@ FROM windows GROUP BY window_secs"""
 
 
 def state_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before resizing: how evenly 20, 40, 200 and 1000 partitions would share the work."""
+    """Before resizing: how evenly 20, 40, 200 and 1000 partitions would share the work.
+
+    A batch takes as long as its fullest partition, and the number is fixed for a checkpoint's life.
+    """
     counts = window_counts(read_table(spark, data_dir, "action_log"))
     return partition_balance(counts, PARTITION_COUNTS)
 
 
 def stream_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per user and window of event time, without actions over ten minutes off."""
+    """Counts per user and window of event time, without actions over ten minutes off.
+
+    Those actions go to a side table, so that wrong clocks neither distort the windows nor vanish.
+    """
     return EventTimeWindows(spark).drain(stream_table(spark, data_dir, "action_log")).counts.read()
 
 
@@ -109,7 +132,10 @@ GROUP BY 1, 2"""
 
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for users with thirty or more actions in a minute that slides by 10 seconds."""
+    """Alerts for users with thirty or more actions in a minute that slides by 10 seconds.
+
+    Nobody acts that fast by hand. A row is one such minute, so a long burst gives several.
+    """
     return BurstAlerts(spark).drain(stream_table(spark, data_dir, "action_log")).alerts.read()
 
 
@@ -121,7 +147,10 @@ GROUP BY 1, 2 HAVING count(*) >= 30"""
 
 
 def stream_hourly_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A live leaderboard of each hour's ten most active users."""
+    """A live leaderboard of each hour's ten most active users.
+
+    Of users with equal counts, the lower id comes first.
+    """
     actions = stream_table(spark, data_dir, "action_log")
     return HourlyLeaders(spark).drain(actions).leaderboard.read()
 

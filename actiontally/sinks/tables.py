@@ -151,7 +151,7 @@ class RollupTable:
             first = last if first is None else first
             name = f"v{first}-{last}-{token}" if token else f"v{first}-{last}"
             part = _Part(last, first, token, f"{self.path}/{name}")
-            _write(rows, part.path)
+            _write(rows, self._files.claim(part.path))
             self._retire(first)
             self._written_here.add(part)
         return self.spark.read.schema(rows.schema).parquet(part.path)

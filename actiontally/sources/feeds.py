@@ -58,6 +58,7 @@ class Feed:
         for number in self._segments(hidden):
             self._publish(f"{hidden}/{SEGMENT}={number}")
             yield
+        self._files.remove(hidden)
 
     def read(self) -> DataFrame:
         """Everything in the feed now, with each row's ``segment``."""
@@ -71,7 +72,7 @@ class Feed:
         return self.spark.read.load(path, basePath=self.path, **self._layout)
 
     def _hidden_folder(self) -> str:
-        return f"{self.path}/_unpublished-{uuid.uuid4().hex}"
+        return self._files.claim(f"{self.path}/_unpublished-{uuid.uuid4().hex}")
 
     def _segments(self, folder: str) -> list[int]:
         names = (name.partition("=") for name in self._files.names(folder))

@@ -8,18 +8,25 @@ from actiontally.files import Files, escape_glob
 
 # Tables with a fixed layout. Others, such as entity tables, are read with whatever they hold.
 SCHEMAS = {
+    # A typed action, with the device's clock and the time it reached the service.
     "action_log": "user_id BIGINT, event_type STRING, event_ms BIGINT, arrived_at TIMESTAMP",
+    # An envelope handed to a receiver. A redelivery has a new ack_id and the same message_id.
     "queue_deliveries": (
         "ack_id STRING, pull_id BIGINT, topic STRING, receiver INT, received_at TIMESTAMP, "
         "message_id BIGINT, published_at TIMESTAMP, payload BINARY"
     ),
+    # A receiver's request for messages, with its HTTP status.
     "receiver_pulls": (
         "pull_id BIGINT, topic STRING, receiver INT, pulled_at TIMESTAMP, status_code INT, "
         "acked_at TIMESTAMP"
     ),
+    # A message that the queue accepted.
     "publish_receipts": "message_id BIGINT, topic STRING, published_at TIMESTAMP",
+    # A line of an archived message file.
     "spool_lines": "file_id BIGINT, line_no INT, landed_at TIMESTAMP, body STRING",
+    # A running total that some run of the counter saved.
     "state_log": "user_id BIGINT, run_id BIGINT, saved_at TIMESTAMP, num_actions INT",
+    # A deployment of the counter.
     "job_settings": (
         "job_id BIGINT, project_id STRING, input_topic STRING, store_namespace STRING, "
         "store_kind STRING, num_receivers INT, num_partitions INT, window_secs INT"

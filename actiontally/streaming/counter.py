@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from actiontally.files import Files
 from actiontally.operators.counting import with_user
 from actiontally.operators.parsing import (
     accepted,
@@ -68,12 +67,16 @@ class EventCounter(StatefulJob):
         The totals are copied once, before the first start. Later calls change nothing.
         """
         if self._seed.is_empty():
-            if Files(self.spark, self.checkpoint).exists(self.checkpoint):
+            if self.has_started():
                 raise RuntimeError(f"the counter at {self.folder} already counts from zero")
             names = ("user_id", "num_actions", "position")
             self._seed.append(totals.select(*(_number_or_null(totals, n).alias(n) for n in names)))
         return self
 
+    def starting_totals(self) -> DataFrame:
+        """The ``num_actions`` per ``user_id`` that this counter was seeded with."""
+        return self._seed.read().select("user_id", "num_actions")
+
     def take_over(self, stopped: EventCounter) -> Self:
         """Continue a stopped counter of a feed, say with another number of partitions.
 

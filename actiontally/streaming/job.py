@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from actiontally.files import Files
 from actiontally.session import session_conf, state_partitions
 from actiontally.sources.feeds import Feed, time_slice
-from actiontally.workspace import new_folder
+from actiontally.workspace import new_folder, scratch_folder
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -64,6 +64,10 @@ class StreamJob(ABC):
         defaults = _DEFAULTS | (_MOUNTED_FOLDER_DEFAULTS if mounted else {})
         return {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
 
+    def has_started(self) -> bool:
+        """Whether a checkpoint exists."""
+        return Files(self.spark, self.checkpoint).exists(self.checkpoint)
+
     def has_finished_a_batch(self) -> bool:
         """Whether the checkpoint records any batch as done."""
         commits = Files(self.spark, self.checkpoint).names(f"{self.checkpoint}/commits")
@@ -94,12 +98,16 @@ class StreamJob(ABC):
     def replay(self, history: DataFrame, time_column: str, min_batches: int = 2) -> Self:
         """Process recorded rows in the order of ``time_column``, for jobs that need order.
 
-        The rows are copied once into slices of time, and the job is resumed for each slice.
+        The rows are copied into slices of time for the length of the replay, and the job is
+        resumed for each slice. It must not have run before, or it would see rows twice.
         """
+        if self.has_started():
+            raise RuntimeError(f"the job at {self.folder} has run before")
         num_batches = max(min_batches, history.count() // REPLAY_BATCH_ROWS + 1)
-        feed = Feed(self.spark, f"{self.folder}/replay", history.schema)
-        for _ in feed.release(history, time_slice(history, time_column, num_batches)):
-            self.drain(feed.stream())
+        with scratch_folder(self.spark, "replay") as scratch:
+            feed = Feed(self.spark, scratch, history.schema)
+            for _ in feed.release(history, time_slice(history, time_column, num_batches)):
+                self.drain(feed.stream())
         return self
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -41,11 +41,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new shared folder that is removed when the block ends."""
-    folder = new_folder(spark, label)
+    files = Files(spark, shared_root(spark))
+    folder = files.claim(new_folder(spark, label))
     try:
         yield folder
     finally:
-        Files(spark, folder).remove(folder)
+        files.remove(folder)
 
 
 def materialize(rows: DataFrame, path: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from actiontally import cli
 from actiontally.session import build_session
 from tests import awkward
 
@@ -57,3 +58,10 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def command(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
+    """Runs a command line in the tests' session."""
+    monkeypatch.setattr(cli, "build_session", lambda name, conf: spark)
+    return lambda line: cli.main(line.split())

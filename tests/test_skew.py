@@ -87,7 +87,7 @@ def test_a_lookup_join_equals_a_plain_join_for_found_missing_and_null_hot_keys(s
     key = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN NULL ELSE id % 101 END AS key"
     rows = spark.range(80_000).selectExpr(key)
     lookup = spark.range(0, 100, 2).selectExpr("id AS key", "-id AS found")
-    assert list(hot_keys(rows, ["key"]).values()) == [3, 3, 2]
+    assert len(hot_keys(rows, ["key"])) == 3
     joined = lookup_join(rows, lookup, ["key"], how)
     assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", how).collect())
 
@@ -96,7 +96,7 @@ def test_no_task_joins_all_copies_of_a_hot_row(spark, as_at_scale):
     rows = spark.range(200_000, numPartitions=32).selectExpr("if(id % 4 = 0, id, 1) AS key")
     lookup = spark.range(200_000).selectExpr("id AS key")
     assert busiest_share(rows.join(lookup, "key")) > 0.75
-    assert busiest_share(lookup_join(rows, lookup, ["key"])) < 0.33
+    assert busiest_share(lookup_join(rows, lookup, ["key"])) < 0.05
 
 
 @pytest.mark.parametrize("name", ["top_users_in_store", "window_update_preview"])

@@ -110,6 +110,16 @@ def test_idle_users_leave_the_state_and_return_at_zero(spark):
     assert rows_of(job.state.read().select("user_id", "num_actions")) == [(1, 1), (2, 2)]
 
 
+def test_a_live_stream_carries_on_from_a_replay_but_a_second_replay_is_refused(spark):
+    schema = "user_id BIGINT, arrived_at TIMESTAMP"
+    history = spark.createDataFrame([(1, at(0)), (1, at(1))], schema)
+    job = ExpiringTotals(spark).replay(history, "arrived_at")
+    sender(job, schema)((1, at(2)))
+    assert rows_of(job.read()) == [(1, 3, at(0), at(2))]
+    with pytest.raises(RuntimeError, match="has run before"):
+        job.replay(history, "arrived_at")
+
+
 def test_an_alert_waits_for_the_deadline_and_is_withdrawn_if_the_delivery_turns_up(spark):
     job = DeliveryDeadline(spark)
     send = sender(job, f"{SCHEMAS['publish_receipts']}, received_at TIMESTAMP")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException, UnsupportedOperationException
 from pyspark.sql import functions as F
 
+from actiontally.files import Files
 from actiontally.functions.keys import EntityScope
 from actiontally.operators.counting import sum_by
 from actiontally.sinks import tables
@@ -79,6 +80,15 @@ def test_a_writer_removes_only_merged_parts_that_it_wrote_itself(spark, tmp_path
     assert inherited < set(tmp_path.iterdir()) and len(list(tmp_path.iterdir())) <= 5
 
 
+def test_a_folder_that_was_already_there_is_never_removed(spark, tmp_path):
+    files = Files(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        files.claim(str(tmp_path))
+    with pytest.raises(PermissionError):
+        files.remove(str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_putting_totals_keeps_other_properties_and_other_scopes(spark, tmp_path):
     store = EntityStore(spark, str(tmp_path))
     old = spark.createDataFrame(
