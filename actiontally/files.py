@@ -16,7 +16,8 @@ class Files:
     """The Hadoop file system that holds ``location``. It removes only folders that it claimed."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._claimed: set[str] = set()
 
@@ -35,7 +36,12 @@ class Files:
         if not self.exists(folder):
             return []
         entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        if not len(paths):
+            return []
+        # As one text "{a,b}", the paths take one call to the JVM instead of several each.
+        listing = "," + self._apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(listing.split(f",{paths[0].getParent()}/")[1:])
 
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files below a folder."""

@@ -87,6 +87,7 @@ def daily_funnel(actions: DataFrame) -> DataFrame:
     side; only then are the other likes looked at.
     """
     visit, happened = ["user_id", "arrival_day"], F.col("event_ms")
+    # The join would add these null checks to one use of the visits, and so compute them twice.
     steps = actions.select(
         "user_id",
         "event_type",
@@ -130,7 +131,7 @@ def daily_funnel(actions: DataFrame) -> DataFrame:
 def transitions(actions: DataFrame, gap_secs: int = VISIT_GAP_SECS) -> DataFrame:
     """How often, and with which probability, one type of action follows another in a visit.
 
-    Copies of an action are counted first: n of them are n - 1 steps from their type to itself.
+    A row that stands for n copies of an action holds n - 1 steps from its type to itself.
     """
     known_type = F.when(F.col("event_type").isin(*EVENT_TYPES), F.col("event_type"))
     typed = with_user(actions).select(
@@ -138,8 +139,8 @@ def transitions(actions: DataFrame, gap_secs: int = VISIT_GAP_SECS) -> DataFrame
         clock.trusted_event_ms("event_ms", "arrived_at").alias("event_ms"),
         "arrived_at",
         F.coalesce(known_type, F.lit("other")).alias("to_type"),
+        F.lit(1).cast("bigint").alias("num_copies"),
     )
-    moments = typed.groupBy(*typed.columns).agg(F.count("*").alias("num_copies"))
     in_visit = F.col("event_ms") <= F.col("previous.event_ms") + gap_secs * clock.MILLIS
     steps = F.stack(
         F.lit(2),
@@ -148,7 +149,7 @@ def transitions(actions: DataFrame, gap_secs: int = VISIT_GAP_SECS) -> DataFrame
     )
     from_here = F.sum("num_transitions").over(Window.partitionBy("from_type"))
     return (
-        EvenlyOrdered(moments, ["user_id"], ["event_ms", "arrived_at", "to_type"], drawn_from=typed)
+        EvenlyOrdered(typed, ["user_id"], ["event_ms", "arrived_at", "to_type"], "num_copies")
         .with_previous("previous")
         .select("to_type", steps.alias("from_type", "num_steps"))
         .where(F.col("num_steps") > 0)

@@ -66,6 +66,7 @@ def running_totals(counts: DataFrame) -> DataFrame:
 
 def preview_windows(counts: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
     """The counts of each window's lowest user ids, and how many more users it has."""
+    # Reading num_actions on both sides of the join lets them share one pass over the input.
     hidden = F.greatest(F.count_if(F.col("num_actions") > 0) - size, F.lit(0))
     sizes = counts.groupBy("window_start").agg(hidden.alias("users_not_shown"))
     return (

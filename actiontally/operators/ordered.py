@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -23,6 +23,7 @@ _BLOCKS_PER_PARTITION = 8
 _DRAWS_PER_BLOCK = 8
 # Bounds the draws and the list of block boundaries, the only thing that every task receives.
 _MAX_BLOCKS = 2**15
+# Boundaries travel as JSON, whatever their types, and must come back unchanged.
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
@@ -94,21 +95,23 @@ class EvenlyOrdered(Ordered):
     """Like :class:`Ordered`, but only large groups are cut, into blocks of similar size.
 
     Each block ends with a boundary row. Boundaries are drawn once, when the object is made, and
-    decide only where work is done, never a result. Rows that tie in keys and order share a block,
-    so count copies first; then pass the uncounted rows as ``drawn_from``, which are cheaper to
-    draw from and have the same keys and order values.
+    decide only where work is done, never a result.
+
+    Rows that tie in keys and order must be copies, and share a block. If some row has enough of
+    them to fill one, all copies are merged first, adding up the ``weight`` column if one is named.
+    That costs a shuffle, so otherwise they stay apart; callers must be right either way.
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        drawn_from: DataFrame | None = None,
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str | None = None
     ):
-        places = (rows if drawn_from is None else drawn_from).select(*keys, *order)
-        cut_groups, boundaries = _draw_boundaries(places, keys)
-        self._is_cut = F.xxhash64(*keys).isin(cut_groups)
+        places = rows.select(*keys, *order)
+        draws = _draw(places, keys)
+        if any(draw.copies >= _DRAWS_PER_BLOCK for draw in draws):
+            rows = _merge_copies(rows, weight)
+        ends = _block_ends(draws)
+        boundaries = [end.place for end in ends]
+        self._is_cut = F.xxhash64(*keys).isin({end.group for end in ends})
 
         def as_array(texts: list[str]) -> Column:
             return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(places.schema), _EXACT_JSON)
@@ -148,27 +151,35 @@ class EvenlyOrdered(Ordered):
         return super()._hand_over(rows, F.broadcast(carried))
 
 
-def _draw_boundaries(places: DataFrame, keys: Sequence[str]) -> tuple[list[int], list[str]]:
-    """Draw distinct places evenly by hash, and end a block after every few draws of a group.
-
-    Returns the hashes of the groups that are cut, and the boundaries as JSON in ascending order.
-    """
+def _draw(places: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """A few random places per block, ascending: ``group`` hash, ``place`` as JSON, ``copies``."""
     num_blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(places.sparkSession), _MAX_BLOCKS)
     num_draws = num_blocks * _DRAWS_PER_BLOCK
-    one_in = places.count() // num_draws + 1
-    drawn = (
-        places.where(F.pmod(F.xxhash64(*places.columns), F.lit(one_in)) == 0)
-        .distinct()
+    return (
+        places.sample(fraction=num_draws / max(places.count(), num_draws), seed=0)
+        .groupBy(*places.columns)
+        .agg(F.count("*").alias("copies"))
         .orderBy(*places.columns)
-        .select(F.xxhash64(*keys), F.to_json(F.struct(*places.columns), _EXACT_JSON))
+        .select(
+            F.xxhash64(*keys).alias("group"),
+            F.to_json(F.struct(*places.columns), _EXACT_JSON).alias("place"),
+            "copies",
+        )
         .take(2 * num_draws)
     )
-    ends = [
-        end
-        for _, draws in groupby(drawn, key=lambda draw: draw[0])
-        for end in list(draws)[_DRAWS_PER_BLOCK - 1 :: _DRAWS_PER_BLOCK]
-    ]
-    return list({group for group, _ in ends}), [place for _, place in ends]
+
+
+def _block_ends(draws: list[Row]) -> list[Row]:
+    """Every so many draws of a group. A group with fewer is not cut."""
+    repeated = (draw for draw in draws for _ in range(min(draw.copies, _DRAWS_PER_BLOCK)))
+    groups = (list(group) for _, group in groupby(repeated, key=lambda draw: draw.group))
+    return [end for group in groups for end in group[_DRAWS_PER_BLOCK - 1 :: _DRAWS_PER_BLOCK]]
+
+
+def _merge_copies(rows: DataFrame, weight: str | None) -> DataFrame:
+    if weight is None:
+        return rows.distinct()
+    return rows.groupBy(*rows.drop(weight).columns).agg(F.sum(weight).alias(weight))
 
 
 def first_per_group(

@@ -131,11 +131,11 @@ def outages(pulls: DataFrame) -> DataFrame:
     """
     receiver, order = ["topic", "receiver"], ["pulled_at", "pull_id"]
     pull, succeeded = F.struct(*order), F.col("status_code").eqNullSafe(STATUS_OK)
-    logged_once = pulls.select(*receiver, *order, "status_code").distinct()
     return (
-        EvenlyOrdered(logged_once, receiver, order, drawn_from=pulls)
+        EvenlyOrdered(pulls.select(*receiver, *order, "status_code"), receiver, order)
         .with_min_after("recovery", F.when(succeeded, pull))
         .where(~succeeded)
+        .distinct()
         .groupBy(*receiver, "recovery")
         .agg(
             F.min(pull).alias("first"),

@@ -74,24 +74,23 @@ class Milestones(StreamJob):
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
         # Totals are written last, so a repeated batch finds them as they were before it.
-        with cached(user_totals(batch)) as added:
-            earlier = self._totals.read().join(added, "user_id", "left_semi")
+        with (
+            cached(user_totals(batch)) as added,
+            cached(self._totals.read().join(added, "user_id", "left_semi")) as earlier,
+        ):
             self.notices.append(self._reached(batch, earlier), token)
             self._totals.add(added, token)
 
     @staticmethod
     def _reached(batch: DataFrame, earlier: DataFrame) -> DataFrame:
         """A user's earlier total goes first, as a step without a time."""
-        steps = (
-            batch.groupBy("user_id", "reached_at")
-            .agg(F.count("*").alias("num_actions"))
-            .unionByName(earlier, allowMissingColumns=True)
-        )
+        actions = batch.withColumn("num_actions", F.lit(1))
+        steps = actions.unionByName(earlier, allowMissingColumns=True)
         step, total = F.col("num_actions"), F.col("total")
         passed = F.filter(F.lit(MILESTONES), lambda goal: (goal > total - step) & (goal <= total))
         gains_digit = F.length(total.cast("string")) > F.length((total - step).cast("string"))
         return (
-            EvenlyOrdered(steps, ["user_id"], ["reached_at"], drawn_from=batch)
+            EvenlyOrdered(steps, ["user_id"], ["reached_at"], "num_actions")
             .with_running_sum("total", step)
             .where(F.col("reached_at").isNotNull() & gains_digit)
             .select("user_id", F.explode(passed).alias("milestone"), "reached_at")

@@ -82,6 +82,15 @@ def test_no_task_orders_a_hot_group_or_a_hot_moment(rows, in_order, as_at_scale)
     assert busiest_share(EvenlyOrdered(rows, ["key"], ORDER).with_position("x")) < 0.3
 
 
+def test_copies_are_merged_only_if_some_row_has_very_many(rows):
+    twice = rows.union(rows).withColumn("value", F.lit(1))
+    flooded = twice.union(twice.selectExpr("0L", "timestamp_micros(5)", "'a0'", "value"))
+    for copied, num_rows, largest_total in [(twice, 12_000, 8_080), (flooded, 6_000, 20_080)]:
+        blocks = EvenlyOrdered(copied, ["key"], ORDER, weight="value")
+        totals = blocks.with_running_sum("total", F.col("value"))
+        assert totals.agg(F.count("*"), F.max("total")).first() == (num_rows, largest_total)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join_for_found_missing_and_null_hot_keys(spark, how):
     key = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN NULL ELSE id % 101 END AS key"

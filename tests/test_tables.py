@@ -80,6 +80,15 @@ def test_a_writer_removes_only_merged_parts_that_it_wrote_itself(spark, tmp_path
     assert inherited < set(tmp_path.iterdir()) and len(list(tmp_path.iterdir())) <= 5
 
 
+def test_entries_are_listed_whatever_their_names_hold(spark, tmp_path):
+    folder, names = tmp_path / "a,b {c}", [" ", "%41", "x,y}"]
+    files = Files(spark, str(folder))
+    assert files.names(str(folder)) == files.names(str(tmp_path)) == []
+    for name in names:
+        files.make_folder(f"{folder}/{name}")
+    assert files.names(str(folder)) == files.names(f"file://{folder}/") == names
+
+
 def test_a_folder_that_was_already_there_is_never_removed(spark, tmp_path):
     files = Files(spark, str(tmp_path))
     with pytest.raises(FileExistsError):
