@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from actiontally.operators.joins import lookup_join
+from actiontally.operators.joins import MIN_HOT_ROWS, lookup_join
 from actiontally.workspace import materialize, scratch_folder
 
 
@@ -80,30 +80,41 @@ def _shrink_to_stars(links: DataFrame, scratch: str) -> DataFrame:
     MapReduce and Beyond" (2014). They never add links, and a chain takes logarithmically many.
     """
     for step in count():
-        if _are_stars(links):
+        has_inner_users, most_links = _shape(links)
+        if not has_inner_users:
             return links
-        links = materialize(_large_star(links), f"{scratch}/large-{step}")
-        links = materialize(_small_star(links), f"{scratch}/small-{step}")
+        has_hubs = most_links > MIN_HOT_ROWS
+        links = materialize(_large_star(links, has_hubs), f"{scratch}/large-{step}")
+        links = materialize(_small_star(links, has_hubs), f"{scratch}/small-{step}")
 
 
-def _are_stars(links: DataFrame) -> bool:
-    users = _both_ways(links).groupBy("user_id")
+def _shape(links: DataFrame) -> tuple[bool | None, int | None]:
+    """Whether any user is neither a star's centre nor its tip, and the most links of one user."""
     is_inner = (F.count("*") > 1) & (F.min("other") < F.col("user_id"))
-    return users.agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
+    users = (
+        _both_ways(links)
+        .groupBy("user_id")
+        .agg(is_inner.alias("is_inner"), F.count("*").alias("num_links"))
+    )
+    return users.agg(F.bool_or("is_inner"), F.max("num_links")).first()
 
 
-def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+def _with_lowest(links: DataFrame, end: str, has_hubs: bool) -> DataFrame:
+    """Add the ``lowest`` of the lower neighbours of each link's ``end``; null if it has none."""
+    lowest = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    if has_hubs:
+        return lookup_join(links, lowest, [end], "left")
+    return links.join(lowest, end, "left")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, has_hubs: bool) -> DataFrame:
     """Move the low end of each link on to that user's own lowest neighbour."""
-    moved = lookup_join(links, _lowest_neighbours(links, "low"), ["low"], "left")
+    moved = _with_lowest(links, "low", has_hubs)
     return moved.select(F.coalesce("lowest", "low").alias("low"), "high").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, has_hubs: bool) -> DataFrame:
     """Link each user and all its lower neighbours to the lowest of them."""
-    joined = lookup_join(links, _lowest_neighbours(links, "high"), ["high"])
+    joined = _with_lowest(links, "high", has_hubs)
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(F.col("lowest").alias("low"), high.alias("high")).distinct()

@@ -21,6 +21,7 @@ _CARRIED = "_carried"
 
 _BLOCKS_PER_PARTITION = 8
 _DRAWS_PER_BLOCK = 8
+_MIN_BLOCK_ROWS = 128
 # Bounds the draws and the list of block boundaries, the only thing that every task receives.
 _MAX_BLOCKS = 2**15
 # Boundaries travel as JSON, whatever their types, and must come back unchanged.
@@ -154,9 +155,9 @@ class EvenlyOrdered(Ordered):
 def _draw(places: DataFrame, keys: Sequence[str]) -> list[Row]:
     """A few random places per block, ascending: ``group`` hash, ``place`` as JSON, ``copies``."""
     num_blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(places.sparkSession), _MAX_BLOCKS)
-    num_draws = num_blocks * _DRAWS_PER_BLOCK
+    block_rows = max(places.count() / num_blocks, _MIN_BLOCK_ROWS)
     return (
-        places.sample(fraction=num_draws / max(places.count(), num_draws), seed=0)
+        places.sample(fraction=_DRAWS_PER_BLOCK / block_rows, seed=0)
         .groupBy(*places.columns)
         .agg(F.count("*").alias("copies"))
         .orderBy(*places.columns)
@@ -165,7 +166,7 @@ def _draw(places: DataFrame, keys: Sequence[str]) -> list[Row]:
             F.to_json(F.struct(*places.columns), _EXACT_JSON).alias("place"),
             "copies",
         )
-        .take(2 * num_draws)
+        .take(2 * num_blocks * _DRAWS_PER_BLOCK)
     )
 
 

@@ -11,10 +11,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from actiontally.files import Files
+from actiontally.session import session_conf
 
 # Session setting for the folder that stands in for a shared one on a single machine.
 LOCAL_FOLDER_SETTING = "spark.actiontally.localFolder"
 
+# Without this, cached rows keep every shuffle partition, however few rows there are.
+_FIT_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -58,7 +62,8 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the actions in a block. Lost partitions are recomputed."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    with session_conf(rows.sparkSession, _FIT_CACHED_PARTITIONS):
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield rows
     finally:

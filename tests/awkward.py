@@ -227,7 +227,7 @@ def _pulls(rng: random.Random) -> list[tuple]:
         pulled = START + rng.randrange(100) * SECOND
         status = rng.choice([200, 200, 200, 429, 429, 503, None])
         rows.append((pull_id, topic, receiver, pulled, status, rng.choice([None, pulled + 1])))
-    return rows + rng.sample(rows, 20) + [(999, "down", 1, START, 500, None)] * 150
+    return rows + rng.sample(rows, 20) + [(999, "down", 1, START, 500, None)] * 300
 
 
 def _spool(rng: random.Random) -> list[tuple]:
@@ -264,4 +264,4 @@ def _states(rng: random.Random) -> list[tuple]:
         (_user(rng), rng.choice([3, 1, 2]), START - rng.randint(1, 40) * DAY, rng.choice(totals))
         for _ in range(400)
     ]
-    return rows + rng.sample(rows, 20) + [(HOT_USER, 2, START - 20 * DAY - 1, -(2**31))] * 200
+    return rows + rng.sample(rows, 20) + [(HOT_USER, 2, START - 20 * DAY - 1, -(2**31))] * 300

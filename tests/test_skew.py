@@ -125,8 +125,8 @@ def test_totals_read_one_column_and_are_summed_before_the_one_shuffle(spark, sma
 
 
 def test_groups_are_found_along_long_chains_and_around_hubs(spark):
-    users = random.Random(5).sample(range(-500, 500), 420)
-    chain, star, ring = users[:200], users[200:400], users[400:]
+    users = random.Random(5).sample(range(-20_000, 20_000), 11_000)
+    chain, ring, star = users[:200], users[200:220], users[220:]
     pairs = [*zip(chain, chain[1:]), *zip(ring, ring[1:] + ring[:1])]
     pairs += [(star[0], user) for user in star[1:]]
     degrees = Counter(user for pair in pairs for user in pair)
