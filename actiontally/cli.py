@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from actiontally.catalog import PLANS, summary
 from actiontally.functions.keys import DEFAULT_KIND, DEFAULT_NAMESPACE, EntityScope
 from actiontally.jobs.loading import backfill
-from actiontally.jobs.publisher import publish_random
+from actiontally.jobs.publisher import publish, publish_to_kafka
 from actiontally.session import build_session
 from actiontally.settings import (
     DEFAULT_PARTITIONS,
@@ -26,7 +26,7 @@ from actiontally.settings import (
 )
 from actiontally.sinks.entities import EntityStore
 from actiontally.sinks.quarantine import Quarantine
-from actiontally.sources.synthetic import DEFAULT_MESSAGES, DEFAULT_USERS
+from actiontally.sources.synthetic import DEFAULT_MESSAGES, DEFAULT_USERS, synthetic_events
 from actiontally.sources.topics import stream_kafka, stream_topic
 from actiontally.streaming.counter import MessageCounter, counter_folder
 from actiontally.streaming.service import request_stop, serve
@@ -89,9 +89,12 @@ def _stop(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish random actions to a topic, to put load on its counter."""
-    where = (_queue_dir(spark, arguments), arguments.project, arguments.topic)
-    topic = publish_random(spark, *where, arguments.messages, arguments.users, arguments.seed)
-    log.info("%d messages published to %s", arguments.messages, topic.path)
+    events = synthetic_events(spark, arguments.messages, arguments.users, arguments.seed)
+    if arguments.kafka:
+        publish_to_kafka(events, arguments.kafka, arguments.topic)
+    else:
+        publish(events, _queue_dir(spark, arguments), arguments.project, arguments.topic)
+    log.info("%d messages published to %s", arguments.messages, arguments.topic)
 
 
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -141,6 +144,19 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _add_numbers(parser: argparse.ArgumentParser, defaults: dict[str, int]) -> None:
+    for option, default in defaults.items():
+        parser.add_argument(option, type=_positive, default=default, help="default: %(default)s")
+
+
+def _add_queues(parser: argparse.ArgumentParser, with_client: bool = False) -> None:
+    queue = parser.add_mutually_exclusive_group()
+    queue.add_argument("--queue-dir", help="folder that holds the topics")
+    queue.add_argument("--kafka", metavar="SERVERS", help="the topic is in Kafka")
+    if with_client:
+        queue.add_argument("--client", metavar="MODULE:NAME", help="pull through this queue client")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """All commands. Folders that aren't given lie below ``spark.checkpoint.dir``."""
     project, topic, scope, checkpoint, store = (
@@ -156,48 +172,45 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="actiontally", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: Command, *parents: argparse.ArgumentParser):
-        subparser = commands.add_parser(
+    def add(name: str, command: Command, *shared: argparse.ArgumentParser):
+        options = commands.add_parser(
             name,
-            parents=parents,
+            parents=shared,
             help=command.__doc__,
             description=command.__doc__,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        subparser.set_defaults(command=command)
-        return subparser
-
-    count = add("count", _count, project, topic, scope, checkpoint, store)
-    source = count.add_mutually_exclusive_group()
-    source.add_argument("--queue-dir", help="folder that holds the topics")
-    source.add_argument("--kafka", metavar="SERVERS", help="read the topic from Kafka")
-    source.add_argument("--client", metavar="MODULE:NAME", help="pull through this queue client")
-    for option, default in (
-        ("--num-receivers", DEFAULT_RECEIVERS),
-        ("--num-partitions", DEFAULT_PARTITIONS),
-        ("--window-secs", DEFAULT_WINDOW_SECS),
-    ):
-        count.add_argument(option, type=_positive, default=default, help="default: %(default)s")
-    count.add_argument("--seed-from-store", action="store_true", help="start from stored totals")
-    count.add_argument("--once", action="store_true", help="count what is waiting, then end")
+        options.set_defaults(command=command)
+        return options
+
+    options = add("count", _count, project, topic, scope, checkpoint, store)
+    _add_queues(options, with_client=True)
+    sizes = {
+        "--num-receivers": DEFAULT_RECEIVERS,
+        "--num-partitions": DEFAULT_PARTITIONS,
+        "--window-secs": DEFAULT_WINDOW_SECS,
+    }
+    _add_numbers(options, sizes)
+    seed_help = "with a new checkpoint, add all that the topic holds to the stored totals"
+    options.add_argument("--seed-from-store", action="store_true", help=seed_help)
+    options.add_argument("--once", action="store_true", help="count what is waiting, then end")
 
     add("stop", _stop, project, topic, scope, checkpoint)
 
-    publish = add("publish", _publish, project, topic)
-    publish.add_argument("--queue-dir", help="folder that holds the topics")
-    for option, default in (("--messages", DEFAULT_MESSAGES), ("--users", DEFAULT_USERS)):
-        publish.add_argument(option, type=_positive, default=default, help="default: %(default)s")
-    publish.add_argument("--seed", type=int, help="makes the users and types repeatable")
+    options = add("publish", _publish, project, topic)
+    _add_queues(options)
+    _add_numbers(options, {"--messages": DEFAULT_MESSAGES, "--users": DEFAULT_USERS})
+    options.add_argument("--seed", type=int, help="makes the users and types repeatable")
 
-    archive = add("backfill", _backfill, project, scope, store)
-    archive.add_argument("--archive", required=True, help="folder of files of JSON lines")
+    options = add("backfill", _backfill, project, scope, store)
+    options.add_argument("--archive", required=True, help="folder of files of JSON lines")
 
-    top = add("top", _top, project, scope, store)
-    top.add_argument("--users", type=_positive, default=10, help="default: %(default)s")
+    options = add("top", _top, project, scope, store)
+    _add_numbers(options, {"--users": 10})
 
-    run = add("run", _run)
-    run.add_argument("plan", choices=PLANS, metavar="PLAN", help="one of those listed below")
-    run.add_argument("--data-dir", required=True, help="folder of <table>.parquet")
-    run.add_argument("--output", help="new folder for the result; else its first rows are shown")
-    run.epilog = "\n".join(f"{name}\n    {summary(plan)}" for name, plan in PLANS.items())
+    options = add("run", _run)
+    options.add_argument("plan", choices=PLANS, metavar="PLAN", help="one of those listed below")
+    options.add_argument("--data-dir", required=True, help="folder of <table>.parquet")
+    options.add_argument("--output", help="new folder for the result; else some rows are shown")
+    options.epilog = "\n".join(f"{name}\n    {summary(plan)}" for name, plan in PLANS.items())
     return parser

@@ -17,6 +17,12 @@ def publish(events: DataFrame, queue_dir: str, project: str, topic: str) -> Feed
     return feed
 
 
+def publish_to_kafka(events: DataFrame, servers: str, topic: str) -> None:
+    """Publish one message per event, at least once. Needs Spark's ``spark-sql-kafka`` package."""
+    options = {"kafka.bootstrap.servers": servers, "topic": topic}
+    serialize_events(events).toDF("value").write.format("kafka").options(**options).save()
+
+
 def publish_random(
     spark: SparkSession,
     queue_dir: str,

@@ -30,7 +30,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` of any length with one row per key and the same key types.
+    """Join ``rows`` to a ``lookup`` of any length that has at most one row per key.
 
     Rows of hot keys stay where they are and meet a broadcast of just their few lookup rows; the
     others are shuffled. ``how`` is any join that keeps no unmatched lookup rows: inner, left,
@@ -39,7 +39,8 @@ def lookup_join(
     keys, hot = list(keys), hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, keys, how)
-    is_hot = F.xxhash64(*keys).isin(hot)
+    # Equal values hash alike only if they have the same type.
+    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot)
     in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     return in_place.unionByName(rows.where(~is_hot).join(lookup, keys, how))
 

@@ -9,11 +9,12 @@ import time
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from actiontally.jobs.publisher import publish_random
 from actiontally.settings import CounterSettings, UnusableSettings
 from actiontally.sources.feeds import Feed
 from actiontally.sources.receivers import competing_receivers
 from actiontally.sources.tables import read_table, stream_table
-from actiontally.sources.topics import kafka_deliveries, kafka_options, topic_feed
+from actiontally.sources.topics import kafka_deliveries, kafka_options, stream_topic, topic_feed
 from actiontally.streaming.counter import EventCounter, MessageCounter, counter_folder
 from actiontally.streaming.deployments import Deployments, usable_settings
 from actiontally.streaming.job import stop_gracefully
@@ -96,6 +97,21 @@ def test_a_graceful_stop_lets_the_running_batch_be_recorded(spark, settings, fee
     assert store.writes == [{1: 2}, {1: 3}]
 
 
+def test_a_counter_started_on_an_empty_topic_counts_what_is_published_later(spark, store):
+    queue_dir, settings = new_folder(spark, "queue"), new_settings(spark, window_secs=1)
+    counter = MessageCounter(spark, settings, store)
+    query = counter.run(stream_topic(spark, queue_dir, settings))
+    query.processAllAvailable()
+    for num_messages in (3, 4):
+        publish_random(spark, queue_dir, "p", "t", num_messages, num_users=1)
+        # The first wait may end with a trigger that looked before the messages were there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    stop_gracefully(query)
+    assert store.writes == [{1: 3}, {1: 7}]
+    assert rows_of(counter.state().select("user_id", "position")) == [(1, 1)]
+
+
 def test_starting_totals_are_taken_once(spark, settings, store, feed):
     def stored(total):
         rows = [(1, total), (2, None), (3, -5), (4, 9)]

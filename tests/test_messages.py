@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from actiontally.functions.messages import needs_repair
 from actiontally.operators import parsing
+from actiontally.operators.counting import user_totals
 from actiontally.sources.receivers import unite
 from tests.awkward import MESSAGES, ODD_TYPES
 from tests.comparing import rows_of
@@ -99,9 +100,11 @@ def test_ill_formed_bytes_are_replaced_and_null_payloads_dropped(spark):
     )
 
 
-def test_strict_parsing_fails_on_an_invalid_message(spark):
-    with pytest.raises(SparkRuntimeException, match="invalid message: no_user: {}"):
-        parsing.require_valid(parse(spark, ['{"userId":1}', "{}"])).collect()
+def test_strict_parsing_fails_on_an_invalid_message_that_counting_would_ignore(spark):
+    events = parsing.require_valid(parse(spark, ['{"userId":1}', "{}"]))
+    for result in (events, user_totals(events)):
+        with pytest.raises(SparkRuntimeException, match="invalid message: no_user: {}"):
+            result.collect()
 
 
 def test_an_event_without_a_time_gets_that_of_its_receipt_or_else_now(spark):

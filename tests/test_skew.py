@@ -95,7 +95,7 @@ def test_copies_are_merged_only_if_some_row_has_very_many(rows):
 def test_a_lookup_join_equals_a_plain_join_for_found_missing_and_null_hot_keys(spark, how):
     key = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN NULL ELSE id % 101 END AS key"
     rows = spark.range(80_000).selectExpr(key)
-    lookup = spark.range(0, 100, 2).selectExpr("id AS key", "-id AS found")
+    lookup = spark.range(0, 100, 2).selectExpr("int(id) AS key", "-id AS found")
     assert len(hot_keys(rows, ["key"])) == 3
     joined = lookup_join(rows, lookup, ["key"], how)
     assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", how).collect())
