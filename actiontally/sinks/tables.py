@@ -165,7 +165,12 @@ class RollupTable:
         start = 0
         while start < MAX_PARTS // 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
-        self._commit(self._merge(self._load(parts[start:])), None, parts[start].first)
+        merged = self._merge(self._load(parts[start:]))
+        self._commit(merged if start else self._as_whole(merged), None, parts[start].first)
+
+    def _as_whole(self, merged: DataFrame) -> DataFrame:
+        """What needs keeping of merged rows that have no older part behind them."""
+        return merged
 
     def _retire(self, first: int) -> None:
         """Note this writer's own parts from ``first`` on as replaced; remove the long replaced."""
@@ -187,6 +192,9 @@ class _ChangeLog(RollupTable):
         changes = reader.parquet(*(part.path for part in parts))
         return changes.unionByName(no_rows(self.spark, self.schema), allowMissingColumns=True)
 
+    def _as_whole(self, merged: DataFrame) -> DataFrame:
+        return merged.where(~F.col(_DELETED))
+
 
 class KeyedTable:
     """A table with one row per key that takes upserts and deletes, and any further columns.

@@ -67,6 +67,21 @@ def test_a_keyed_table_behaves_like_a_dictionary_of_rows(spark, tmp_path, monkey
     assert stored == model
 
 
+@pytest.mark.parametrize("num_rows, num_kept", [(3, 2), (100_000, 3)])
+def test_a_deletion_is_remembered_only_until_the_row_is_gone(
+    spark, tmp_path, monkeypatch, num_rows, num_kept
+):
+    # A small first part is merged with the changes; a large one is left alone.
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"])
+    table.replace(spark.range(num_rows, numPartitions=1))
+    table.delete(spark.range(1, numPartitions=1))
+    table.upsert(spark.range(1, 3, numPartitions=1))
+    [merged] = tmp_path.glob("v*-3")
+    assert spark.read.parquet(str(merged)).count() == num_kept
+    assert table.read().count() == num_rows - 1
+
+
 def test_a_writer_removes_only_merged_parts_that_it_wrote_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PARTS", 2)
     monkeypatch.setattr(tables, "RETAIN_SECS", 0)
