@@ -50,6 +50,15 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def create(self, path: str, content: bytes) -> str:
+        """Write a small file under a name that must still be free; return its full address."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
     def claim(self, path: str) -> str:
         """Take a path at which nothing exists yet, for a folder that may be removed later."""
         if self.exists(path):
