@@ -8,8 +8,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from actiontally.llm.columns import document_key, let
-from actiontally.llm.repeats import cut_out, later_occurrences
+from actiontally.llm.columns import let
+from actiontally.llm.repeats import cut_out, later_occurrences, passages_of
 from actiontally.llm.staging import scratch_tables
 
 
@@ -77,7 +77,7 @@ def remove_repeated_chunks(
     if min_lines < 2 or not 1 <= window <= 64:
         raise ValueError("min_lines must be at least 2, and window between 1 and 64")
     passages = (
-        docs.select(document_key().alias("doc"), F.inline(chunks(F.col("text"), window, min_lines)))
+        passages_of(docs, chunks(F.col("text"), window, min_lines))
         .where((F.col("width") >= min_lines) & (F.octet_length("chunk") >= min_bytes))
         .withColumn("hash", chunk_hash(F.col("chunk")))
     )

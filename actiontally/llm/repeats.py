@@ -13,6 +13,12 @@ from actiontally.llm.staging import Store, fits_broadcast, join_stored, keep
 _PLACE = ["doc", "start", "width"]
 
 
+def passages_of(docs: DataFrame, cut: Column) -> DataFrame:
+    """One row for each struct in the array that ``cut`` makes of ``text``, with its ``doc``."""
+    # Beside the generator, the key would hash the whole text again for every passage.
+    return docs.select(document_key().alias("doc"), "text").select("doc", F.inline(cut))
+
+
 def later_occurrences(passages: DataFrame, proof: str, store: Store) -> DataFrame:
     """The places (``doc``, ``start``, ``width``) of all but the first occurrence of each passage.
 

@@ -8,8 +8,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from actiontally.llm.columns import document_key, let
-from actiontally.llm.repeats import cut_out, later_occurrences
+from actiontally.llm.columns import let
+from actiontally.llm.repeats import cut_out, later_occurrences, passages_of
 from actiontally.llm.staging import scratch_tables
 
 # Marks that end a sentence before white space, those that need none, and what may close after them.
@@ -76,7 +76,7 @@ def remove_repeated_spans(
     if sentences < 1:
         raise ValueError("a span needs at least one sentence")
     least_chars = dict.fromkeys(range(1, sentences), long_chars) | {sentences: min_chars}
-    spans = docs.select(document_key().alias("doc"), F.inline(_spans(F.col("text"), least_chars)))
+    spans = passages_of(docs, _spans(F.col("text"), least_chars))
     with scratch_tables(docs.sparkSession, "sentence-spans") as store:
         places = later_occurrences(store(spans), "chars", store)
     return cut_out(docs, places, split_sentences, "", "removed_sentences")
