@@ -7,7 +7,8 @@ are case-sensitive, the last of a repeated name wins and ``eventId`` is never ch
 ``from_json`` alone is too lenient for that. It ignores whatever follows the object, and reading
 fields as text it can't tell ``"7"`` from ``7``. Two small rewrites close both gaps without
 leaving the JVM: string values get a leading colon (a *tag*), and an untagged *seal* field, which
-therefore no message can contain, is put before the text's last brace.
+therefore no message can contain, is put before the text's last brace. The reader would also
+respell numbers, so all but plain integers are *wrapped*, as untagged text in an object.
 """
 
 from __future__ import annotations
@@ -22,11 +23,14 @@ MESSAGE_FIELDS = ("userId", "eventId", "timestamp")
 EVENT_TYPES = ("view", "like", "comment")
 
 MESSAGE_SCHEMA = "userId STRING, eventId STRING, timestamp STRING"
-_STRICT_JSON = {
+_ANY_SIZE = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+_STRICT_JSON = _ANY_SIZE | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt",
 }
+# The reader refuses names of over 50,000 UTF-16 units, and no option changes that.
+_LONG_NAME_CHARS = 25_000
 
 # Messages as the publisher writes them, with no escapes and numbers too short to overflow.
 _COMPACT = (
@@ -37,6 +41,12 @@ _COMPACT = (
 _SPACE = r"[ \t\r\n]*+"
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
 _TAG = ":"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]{0,18}+)(?![0-9.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_LONG_NAME = (
+    rf'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}}){{{_LONG_NAME_CHARS},}}+"(?={_SPACE}:)'
+)
 
 
 def decode_payload(payload: Column) -> Column:
@@ -86,6 +96,19 @@ def read_event(message: Column) -> Column:
     return _given(_read_fields(message), _judge)
 
 
+def plain_user(message: Column) -> Column:
+    """The user of a strict JSON object whose ``userId`` is a 32-bit integer or a text of one.
+
+    Nothing else about the message matters. Null if there is no such user.
+    """
+
+    def user_of(fields: Column) -> Column:
+        unquoted = F.regexp_replace(fields["userId"], rf"^{_TAG}(-?[0-9]++)\z", "$1")
+        return F.when(_is_object(fields), _as_integer(unquoted, "int").cast("bigint"))
+
+    return _given(_read_fields(message), user_of)
+
+
 def field_types(message: Column) -> Column:
     """``(field_name, json_type)`` of each top-level field of a message known to be an object."""
 
@@ -103,7 +126,7 @@ def field_types(message: Column) -> Column:
 
     usual = zip(MESSAGE_FIELDS, ("number", "string", "number"))
     compact = F.array(*(entry(F.lit(name), F.lit(json_type)) for name, json_type in usual))
-    fields = F.map_entries(F.from_json(_tagged(message), "MAP<STRING, STRING>"))
+    fields = F.map_entries(F.from_json(_tagged(message), "MAP<STRING, STRING>", _ANY_SIZE))
     return F.when(is_compact(message), compact).otherwise(_given(fields, last_of_each_name))
 
 
@@ -114,17 +137,21 @@ def _given(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _read_fields(message: Column) -> Column:
     """Any message as a struct of ``MESSAGE_SCHEMA`` in tagged text."""
-    filled = F.regexp_replace(_tagged(message), rf"^{_SPACE}\{{{_SPACE}\}}", '{"":null}')
+    rewritten = _wrapped(_tagged(_without_long_names(message)))
+    filled = F.regexp_replace(rewritten, rf"^{_SPACE}\{{{_SPACE}\}}", '{"":null}')
     sealed = F.regexp_replace(filled, rf"\}}{_SPACE}\z", ',"_seal":"end"}')
     return F.from_json(sealed, f"{MESSAGE_SCHEMA}, _seal STRING, _corrupt STRING", _STRICT_JSON)
 
 
+def _is_object(fields: Column) -> Column:
+    return fields["_seal"].eqNullSafe("end") & fields["_corrupt"].isNull()
+
+
 def _judge(fields: Column) -> Column:
     user, time = fields["userId"], fields["timestamp"]
     user_id, event_ms = _as_integer(user, "int"), _as_integer(time, "bigint")
-    is_object = fields["_seal"].eqNullSafe("end") & fields["_corrupt"].isNull()
     reason = (
-        F.when(~is_object, "not_object")
+        F.when(~_is_object(fields), "not_object")
         .when(user.isNull(), "no_user")
         .when(user_id.isNull(), "bad_user")
         .when(time.isNotNull() & event_ms.isNull(), "bad_timestamp")
@@ -139,12 +166,13 @@ def _judge(fields: Column) -> Column:
 
 def _as_integer(field: Column, sql_type: str) -> Column:
     """A field's value if it is a JSON integer that fits ``sql_type``, else null."""
-    return F.when(field.rlike(r"^-?[0-9]+\z"), field.try_cast(sql_type))
+    number = F.regexp_extract(field, r'^(?:\{"#":")?(-?[0-9]++)(?:"\})?\z', 1)
+    return number.try_cast(sql_type)
 
 
 def _as_text(field: Column) -> Column:
     """A field's content if it is a string, else its JSON text."""
-    untagged = F.regexp_replace(field, rf'(?:(:)"{_TAG}|"){_STRING_REST}', '$1"$2')
+    untagged = F.regexp_replace(_unwrapped(field), rf'(?:(:)"{_TAG}|"){_STRING_REST}', '$1"$2')
     return F.when(field.startswith(_TAG), F.substr(field, F.lit(2))).otherwise(untagged)
 
 
@@ -153,6 +181,23 @@ def _tagged(message: Column) -> Column:
     return F.regexp_replace(message, rf'(?:({_TAG}){_SPACE})?"{_STRING_REST}', '$1"$1$2')
 
 
+def _wrapped(tagged: Column) -> Column:
+    """Turn each number outside the strings, unless it is a plain integer, into ``{"#":"1.50"}``."""
+    passed_over = rf'(?:[^-"0-9]++|{_STRING}|{_PLAIN_INTEGER})*+'
+    return F.regexp_replace(tagged, rf"\G({passed_over})({_NUMBER})", '$1{"#":"$2"}')
+
+
+def _unwrapped(field: Column) -> Column:
+    return F.regexp_replace(field, rf'\{{"#":"({_NUMBER})"\}}', "$1")
+
+
+def _without_long_names(message: Column) -> Column:
+    """Empty the well-formed field names that the reader would refuse. None is a known one."""
+    passed_over = rf'(?:[^"]++|(?!{_LONG_NAME}){_STRING})*+'
+    emptied = F.regexp_replace(message, rf"\G({passed_over}){_LONG_NAME}", '$1""')
+    return F.when(F.octet_length(message) < _LONG_NAME_CHARS, message).otherwise(emptied)
+
+
 def _json_type(field: Column) -> Column:
     return (
         F.when(field.isNull(), "null")

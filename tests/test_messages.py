@@ -69,6 +69,27 @@ def test_damaged_messages_are_judged_as_a_strict_json_reader_would(spark):
     assert [text for text in texts if verdicts[text] != verdict_of_plain_python(text)] == []
 
 
+def test_an_event_id_that_is_no_string_keeps_the_spelling_of_its_numbers(spark):
+    numbers = ["1.50", "12345678.5", "1E400", "-0", "0.1234567890123456789012e-7", "9" * 1100]
+    values = [*numbers, '[1.50,"2.50",{"#":"3.50","4.50":-0.0}]']
+    texts = {f'{{"x":2.0,"userId":-0,"eventId": {value} }}': (0, value) for value in values}
+    assert {row.message: row[1:3] for row in parse(spark, texts).collect()} == texts
+
+
+def test_an_unknown_field_may_have_any_size_but_must_be_json(spark):
+    name = "n😀" * 30_000
+    fields = {
+        f'"deep":{"[" * 5000}{"]" * 5000}': None,
+        f'"long":{"1" * 1100}.{"2" * 1100}': None,
+        f'"{name}":{{"{name}\\u00e9" :"{name}"}}': None,
+        f'"deep":{"[" * 5000}{"]" * 4999}': "not_object",
+        f'"{name}\\q":1': "not_object",
+    }
+    texts = {f'{{{field},"userId":1}}': reason for field, reason in fields.items()}
+    reasons = dict(parse(spark, texts).select("message", "reason").collect())
+    assert [reasons[text] for text in texts] == list(texts.values())
+
+
 def test_an_event_has_exactly_one_published_form(spark):
     events = spark.createDataFrame([(1, "view", 1490159332314), (None, None, None)], EVENT)
     assert rows_of(parsing.serialize_events(events)) == [
