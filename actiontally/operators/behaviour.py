@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from actiontally.functions import clock
 from actiontally.functions.messages import EVENT_TYPES
 from actiontally.operators.counting import with_user
-from actiontally.operators.joins import lookup_join
+from actiontally.operators.joins import counted_hot_keys, salted_join
 from actiontally.operators.ordered import EvenlyOrdered
 from actiontally.operators.sessions import VISIT_GAP_SECS
+from actiontally.workspace import materialize
 
 
 def user_days(actions: DataFrame) -> DataFrame:
@@ -79,21 +80,20 @@ def cohort_retention(actions: DataFrame) -> DataFrame:
     )
 
 
-def daily_funnel(actions: DataFrame) -> DataFrame:
+def daily_funnel(actions: DataFrame, folder: str) -> DataFrame:
     """Per day with a view: the users who viewed, who then liked, and who then commented.
 
     The full path exists if any like lies between the day's first view and its last comment, so
     nobody's actions need sorting. The first and last like settle that, unless they lie on either
-    side; only then are the other likes looked at.
+    side; only then are the other likes looked at. Those four times are written to ``folder``.
     """
     visit, happened = ["user_id", "arrival_day"], F.col("event_ms")
-    # The join would add these null checks to one use of the visits, and so compute them twice.
-    steps = actions.select(
+    steps = with_user(actions).select(
         "user_id",
         "event_type",
         clock.utc_day("arrived_at").alias("arrival_day"),
         clock.trusted_event_ms("event_ms", "arrived_at").alias("event_ms"),
-    ).where(F.col("user_id").isNotNull() & F.col("arrival_day").isNotNull())
+    )
     is_view, is_like, is_comment = (F.col("event_type") == name for name in EVENT_TYPES)
     ends = {
         "first_view": F.min(F.when(is_view, happened)),
@@ -102,7 +102,8 @@ def daily_funnel(actions: DataFrame) -> DataFrame:
         "last_comment": F.max(F.when(is_comment, happened)),
     }
     first_view, first_like, last_like, last_comment = map(F.col, ends)
-    visits = steps.groupBy(*visit).agg(*(end.alias(name) for name, end in ends.items()))
+    figures = [F.count_if(is_like).alias("num_likes"), *(c.alias(name) for name, c in ends.items())]
+    visits = materialize(steps.groupBy(*visit).agg(*figures), folder)
 
     def on_path(like: Column) -> Column:
         return (first_view < like) & (like < last_comment)
@@ -116,8 +117,9 @@ def daily_funnel(actions: DataFrame) -> DataFrame:
     open_visits = visits.where(
         (first_like <= first_view) & (first_view < last_comment) & (last_comment <= last_like)
     )
+    hot = counted_hot_keys(visits, visit, "num_likes")
     completed = (
-        lookup_join(steps.where(is_like).drop("event_type"), open_visits, visit)
+        salted_join(steps.where(is_like).drop("event_type"), open_visits, visit, hot)
         .groupBy(*visit)
         .agg(F.bool_or(on_path(happened)).alias("commented"))
     )
@@ -139,8 +141,8 @@ def transitions(actions: DataFrame, gap_secs: int = VISIT_GAP_SECS) -> DataFrame
         clock.trusted_event_ms("event_ms", "arrived_at").alias("event_ms"),
         "arrived_at",
         F.coalesce(known_type, F.lit("other")).alias("to_type"),
-        F.lit(1).cast("bigint").alias("num_copies"),
     )
+    merged = typed.groupBy(*typed.columns).agg(F.count("*").alias("num_copies"))
     in_visit = F.col("event_ms") <= F.col("previous.event_ms") + gap_secs * clock.MILLIS
     steps = F.stack(
         F.lit(2),
@@ -149,7 +151,7 @@ def transitions(actions: DataFrame, gap_secs: int = VISIT_GAP_SECS) -> DataFrame
     )
     from_here = F.sum("num_transitions").over(Window.partitionBy("from_type"))
     return (
-        EvenlyOrdered(typed, ["user_id"], ["event_ms", "arrived_at", "to_type"], "num_copies")
+        EvenlyOrdered(merged, ["user_id"], ["event_ms", "arrived_at", "to_type"], unmerged=typed)
         .with_previous("previous")
         .select("to_type", steps.alias("from_type", "num_steps"))
         .where(F.col("num_steps") > 0)

@@ -6,29 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actiontally.functions import clock
+from actiontally.operators.counting import with_user
 
 
-def bursts(counts: DataFrame, step_secs: int, num_steps: int, threshold: int) -> DataFrame:
+def bursts(actions: DataFrame, step_secs: int, num_steps: int, threshold: int) -> DataFrame:
     """Windows of ``num_steps`` consecutive steps in which a user has ``threshold`` actions or more.
 
-    ``counts`` holds ``num_actions`` per ``window_start`` and ``user_id`` for windows of one step.
-    A sliding window overlaps two aligned periods of its length, and one of them must hold half
-    its actions. Only counts in or beside such periods are spread over their sliding windows.
+    Works on a table or a stream. The windows that start within one aligned period of their length
+    are counted side by side in one row, so an action touches two rows rather than ``num_steps``.
     """
-    counts = counts.withColumn("period", clock.window_number("window_start", step_secs * num_steps))
-    nearby = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
-    busy = (
-        counts.groupBy("user_id", "period")
-        .agg(F.sum("num_actions").alias("num_actions"))
-        .where(F.col("num_actions") * 2 >= threshold)
-        .select("user_id", nearby)
-    )
-    steps_back = F.explode(F.lit(list(range(num_steps))))
-    start = clock.shifted("window_start", F.col("steps_back") * -step_secs)
+    step = clock.window_number("arrived_at", step_secs)
+    periods = F.sequence(clock.floor_div(step + 1, num_steps) - 1, clock.floor_div(step, num_steps))
+    first_step = F.col("period") * num_steps
+    counts = [F.count_if((step - first_step).between(n, n + num_steps - 1)) for n in range(num_steps)]
+    start = F.timestamp_seconds((first_step + F.col("number")) * step_secs)
     return (
-        counts.join(busy, ["user_id", "period"], "left_semi")
-        .withColumn("steps_back", steps_back)
-        .groupBy(start.alias("window_start"), "user_id")
-        .agg(F.sum("num_actions").alias("num_actions"))
+        with_user(actions)
+        .withColumn("period", F.explode(periods))
+        .groupBy("user_id", "period")
+        .agg(F.array(*counts).alias("counts"))
+        .select("user_id", "period", F.posexplode("counts").alias("number", "num_actions"))
         .where(F.col("num_actions") >= threshold)
+        .select(start.alias("window_start"), "user_id", "num_actions")
     )

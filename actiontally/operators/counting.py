@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -51,14 +51,16 @@ def sum_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
-def running_totals(counts: DataFrame) -> DataFrame:
+def running_totals(counts: DataFrame, hot_users: Collection[int]) -> DataFrame:
     """From window counts, the updates that the counter emits.
 
-    ``window_actions`` is the user's count in the window and ``num_actions`` the total so far.
+    ``window_actions`` is the user's count in the window and ``num_actions`` the total so far. The
+    histories of the ``hot_users``, as ``hot_keys`` finds them, are summed week by week.
     """
     windows = counts.withColumnRenamed("num_actions", "window_actions")
     week = clock.window_number("window_start", clock.WEEK)
-    history = Ordered(windows, ["user_id"], ["window_start"], week)
+    is_hot = F.xxhash64("user_id").isin(list(hot_users))
+    history = Ordered(windows, ["user_id"], ["window_start"], week, is_hot)
     return history.with_running_sum("num_actions", F.col("window_actions")).select(
         "window_start", "user_id", "window_actions", "num_actions"
     )

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actiontally.functions.keys import KEY_COLUMNS, SCOPE_COLUMNS, EntityScope
 from actiontally.operators.counting import running_totals, with_user
-from actiontally.operators.joins import lookup_join
+from actiontally.operators.joins import counted_hot_keys, hot_keys, salted_join
 from actiontally.operators.ordered import EvenlyOrdered, first_per_group
+from actiontally.workspace import materialize
 
 
 def _stored_totals(entities: DataFrame) -> DataFrame:
@@ -55,8 +58,9 @@ def reconcile(totals: DataFrame, entities: DataFrame) -> DataFrame:
 def pending_actions(actions: DataFrame, entities: DataFrame) -> DataFrame:
     """Entities with actions that arrived after their last write: how many, and from when."""
     arrivals = with_user(actions).select("user_id", "arrived_at")
+    last_writes = entities.select("user_id", "updated")
     return (
-        lookup_join(arrivals, entities.select("user_id", "updated"), ["user_id"])
+        salted_join(arrivals, last_writes, ["user_id"], hot_keys(arrivals, ["user_id"]))
         .where(F.col("updated").isNull() | (F.col("arrived_at") > F.col("updated")))
         .groupBy("user_id", "updated")
         .agg(
@@ -67,14 +71,14 @@ def pending_actions(actions: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
-def change_feed(counts: DataFrame, entities: DataFrame) -> DataFrame:
+def change_feed(counts: DataFrame, hot_users: Collection[int], entities: DataFrame) -> DataFrame:
     """The writes that window ``counts`` cause in a store, each with its old and new total.
 
     Only a user's first write needs the store, so only one row per user is joined to it.
     """
     before = F.col("num_actions") - F.col("window_actions")
     later_writes = (
-        running_totals(counts)
+        running_totals(counts, hot_users)
         .where(before > 0)
         .select(
             "window_start",
@@ -103,14 +107,15 @@ def top_users(store: DataFrame, size: int) -> DataFrame:
     return first_per_group(ranked, SCOPE_COLUMNS, [F.desc("num_actions"), F.asc("user_id")], size)
 
 
-def rank_users(store: DataFrame) -> DataFrame:
+def rank_users(store: DataFrame, folder: str) -> DataFrame:
     """Exact ``user_rank`` and ``percentile`` by total within each scope of the whole ``store``.
 
-    Only the distinct totals are put in order; the entities then look theirs up.
+    Only the distinct totals are written to ``folder`` and put in order; the entities then look
+    theirs up.
     """
     by_total = [*SCOPE_COLUMNS, "num_actions"]
     entities = store.where(F.col("num_actions").isNotNull()).select(*KEY_COLUMNS, "num_actions")
-    ties = entities.groupBy(*by_total).agg(F.count("*").alias("num_tied"))
+    ties = materialize(entities.groupBy(*by_total).agg(F.count("*").alias("num_tied")), folder)
     scopes = ties.groupBy(*SCOPE_COLUMNS).agg(F.sum("num_tied").alias("scope_size"))
     ladder = EvenlyOrdered(ties, SCOPE_COLUMNS, ["num_actions"])
     steps = ladder.with_running_sum("at_most", F.col("num_tied"))
@@ -119,5 +124,5 @@ def rank_users(store: DataFrame) -> DataFrame:
         (F.col("scope_size") - F.col("at_most") + 1).alias("user_rank"),
         (F.col("at_most") / F.col("scope_size")).alias("percentile"),
     )
-    ranked = lookup_join(entities, ranks, by_total)
+    ranked = salted_join(entities, ranks, by_total, counted_hot_keys(ties, by_total, "num_tied"))
     return ranked.select(*entities.columns, "user_rank", "percentile")

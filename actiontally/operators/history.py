@@ -28,10 +28,7 @@ def lifetime_totals(state_log: DataFrame) -> DataFrame:
 
 
 def falling_totals(state_log: DataFrame) -> DataFrame:
-    """The saved totals that are lower than the user's one before, with the likely ``cause``.
-
-    A repeated row follows its own copy, and so is never reported twice.
-    """
+    """The saved totals that are lower than the user's one before, with the likely ``cause``."""
     saves = state_log.select("user_id", "run_id", "saved_at", F.col("num_actions").cast("bigint"))
     order = ["saved_at", "run_id", "num_actions"]
     total, previous = F.col("num_actions"), F.col("previous.num_actions")
@@ -41,7 +38,7 @@ def falling_totals(state_log: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     return (
-        EvenlyOrdered(saves, ["user_id"], order)
+        EvenlyOrdered(saves.distinct(), ["user_id"], order, unmerged=saves)
         .with_previous("previous")
         .where(total < previous)
         .select(

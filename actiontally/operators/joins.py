@@ -1,58 +1,88 @@
-"""Joins that stay balanced under hot keys and cheap against a long history."""
+"""Joins that stay balanced under hot keys.
+
+In both, ``lookup`` may have any length but at most one row per key, and ``how`` is any join that
+keeps no unmatched lookup rows: inner, left, left_semi or left_anti.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
+from actiontally.operators.sampling import draw
 from actiontally.session import shuffle_partitions
 
 # A key with no more rows than this fits any task.
 MIN_HOT_ROWS = 10_000
 
 _HOT_KEYS_PER_PARTITION = 4
+# A key that is just hot is drawn about so many times, and split into so many parts.
+_LEAST_PARTS = 16
+_SALT = "_salt"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill over a quarter of an average shuffle partition.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Hashes of the keys that would fill a quarter of a shuffle partition, and the parts each needs.
 
-    They are computed now. At any scale there are fewer than four of them per partition.
+    They are sampled now. At any scale there are at most four of them per partition.
     """
     limit = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
-    most_rows = sizes.agg(F.greatest(F.sum("count") / limit, F.lit(MIN_HOT_ROWS))).scalar()
-    return [row.key for row in sizes.where(F.col("count") > most_rows).collect()]
+    hashes = rows.select(F.xxhash64(*keys).alias("key"))
+    drawn = draw(hashes, _LEAST_PARTS * limit, _LEAST_PARTS / MIN_HOT_ROWS)
+    return dict(drawn.groupBy("key").count().where(F.col("count") >= _LEAST_PARTS).collect())
+
+
+def counted_hot_keys(counts: DataFrame, keys: Sequence[str], num_rows: str) -> dict[int, int]:
+    """Like :func:`hot_keys`, from a written table that has each key's ``num_rows``."""
+    limit = _HOT_KEYS_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+    least = counts.agg(F.greatest(F.sum(num_rows) / limit, F.lit(MIN_HOT_ROWS))).scalar()
+    parts = F.floor(F.col(num_rows) * _LEAST_PARTS / least).alias("parts")
+    sized = counts.where(F.col(num_rows) >= MIN_HOT_ROWS).select(F.xxhash64(*keys), parts)
+    return dict(sized.where(F.col("parts") >= _LEAST_PARTS).collect())
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` of any length that has at most one row per key.
+    """A join for ``rows`` that are cheaper to read again than to shuffle.
 
     Rows of hot keys stay where they are and meet a broadcast of just their few lookup rows; the
-    others are shuffled. ``how`` is any join that keeps no unmatched lookup rows: inner, left,
-    left_semi or left_anti.
+    others are shuffled.
     """
     keys, hot = list(keys), hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, keys, how)
-    # Equal values hash alike only if they have the same type.
-    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot)
+    is_hot = _key_hash(rows, keys).isin(list(hot))
     in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     return in_place.unionByName(rows.where(~is_hot).join(lookup, keys, how))
 
 
-def span(batch: DataFrame, column: str) -> tuple[Column, Column]:
-    """The least and greatest value of an integer or timestamp column, computed now, as literals.
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: Mapping[int, int],
+    how: str = "inner",
+) -> DataFrame:
+    """A join that reads ``rows`` once. Each part of a ``hot`` key gets a copy of its lookup row.
 
-    A filter on literals lets Parquet skip the stretches of a long history that a join with the
-    batch couldn't match. Both ends are null, and so match nothing, if there is no value.
+    A row's part follows from its values and its input partition, so that copies of one row are
+    spread too and a repeated task sends every row the same way again.
     """
-    is_time = isinstance(batch.schema[column].dataType, TimestampType)
-    number = F.unix_micros(column) if is_time else F.col(column)
-    ends = batch.agg(F.min(number), F.max(number)).first()
-    low, high = (F.lit(end).cast("bigint") for end in ends)
-    return (F.timestamp_micros(low), F.timestamp_micros(high)) if is_time else (low, high)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    entries = F.from_json(F.lit(json.dumps([list(hot), list(hot.values())])), "ARRAY<ARRAY<BIGINT>>")
+    key = _key_hash(rows, keys)
+    is_hot = key.isin(list(hot))
+    parts = F.when(is_hot, F.map_from_arrays(entries[0], entries[1])[key]).otherwise(1)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(F.spark_partition_id(), "*"), parts)).otherwise(0)
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return rows.withColumn(_SALT, salt).join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal values hash alike only if they have the same type, so both sides take that of ``rows``."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))

@@ -114,19 +114,21 @@ def hourly_load(actions: DataFrame) -> DataFrame:
     return actions.groupBy(hour).agg(F.count("*").alias("num_actions"))
 
 
-def forecast_week(load: DataFrame, cutoff: dt.date | None, num_weeks: int = 5) -> DataFrame:
+def forecast_week(load: DataFrame, cutoff: dt.date | None) -> DataFrame:
     """From ``hourly_load``, a ``forecast`` beside the true count for 168 hours from ``cutoff``.
 
     The forecast is the usual load at that hour of the day, scaled by how busy that weekday
-    usually is. "Usual" is the median over up to ``num_weeks`` weeks before the cutoff, which a
-    burst or an outage doesn't move. The windows below see only those weeks' hours.
+    usually is. "Usual" is the median over all weeks with any action before the cutoff, which a
+    burst or an outage doesn't move. The windows below see one row per hour.
     """
     first_hour = F.unix_date(F.lit(cutoff).cast("date")).cast("bigint") * _HOURS_PER_DAY
-    offsets = load.sparkSession.range(-num_weeks * _HOURS_PER_WEEK, _HOURS_PER_WEEK)
     hour = F.col("hour")
+    weeks = load.select((hour - F.pmod(hour - first_hour, _HOURS_PER_WEEK)).alias("hour")).distinct()
     observed = (hour < first_hour) & (hour >= load.agg(F.min("hour")).scalar())
     calendar = (
-        offsets.select((first_hour + F.col("id")).alias("hour"))
+        weeks.where(hour < first_hour)
+        .union(load.sparkSession.range(1).select(first_hour))
+        .select(F.explode(F.sequence(hour, hour + _HOURS_PER_WEEK - 1)).alias("hour"))
         .join(load, "hour", "left")
         .fillna({"num_actions": 0})
         .withColumn("past", F.when(observed, F.col("num_actions")))

@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from actiontally.operators.sampling import draw
 from actiontally.session import shuffle_partitions
 
 _BLOCK = "_block"
 _CARRIED = "_carried"
+_CUT_BLOCK = "_cut_block"
+_FIRST_ROW = "_first_row"
 
 _BLOCKS_PER_PARTITION = 8
 _DRAWS_PER_BLOCK = 8
@@ -33,12 +36,22 @@ class Ordered:
 
     ``block`` must not be null nor fall along a group, and must bound the rows of a block: a week
     will do for rows that are 10-second windows. Where no column does, use :class:`EvenlyOrdered`.
+    If ``is_cut`` marks a bounded number of groups, only those are cut.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        block: Column,
+        is_cut: Column | None = None,
+    ):
+        block = block if is_cut is None else F.when(is_cut, block).otherwise(0)
         self._rows = rows.withColumn(_BLOCK, block)
         self._keys = list(keys)
         self._order = list(order)
+        self._is_cut = is_cut
 
     def with_position(self, name: str) -> DataFrame:
         """Add each row's place in its group, from 0."""
@@ -60,13 +73,6 @@ class Ordered:
         """Add the least ``value`` among the rows after; null if there is none."""
         return self._scan(name, value, F.min, F.least, direction=F.desc)
 
-    def _rows_of_cut_groups(self) -> DataFrame:
-        """At least the rows of those groups that have more than one block."""
-        return self._rows
-
-    def _hand_over(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
-        return rows.join(carried, [*self._keys, _BLOCK], "left")
-
     def _scan(
         self,
         name: str,
@@ -75,22 +81,41 @@ class Ordered:
         combine: Callable[[Column, Column], Column],
         direction: Callable[[str], Column] = F.asc,
     ) -> DataFrame:
-        earlier = (Window.unboundedPreceding, -1)
-        in_block = Window.partitionBy(*self._keys, _BLOCK).orderBy(*map(direction, self._order))
-        over_blocks = Window.partitionBy(*self._keys).orderBy(direction(_BLOCK))
-        carried = (
-            self._rows_of_cut_groups()
-            .groupBy(*self._keys, _BLOCK)
-            .agg(fold(value).alias(_CARRIED))
-            .withColumn(_CARRIED, fold(F.col(_CARRIED)).over(over_blocks.rowsBetween(*earlier)))
-        )
-        local = self._rows.withColumn(name, fold(value).over(in_block.rowsBetween(*earlier)))
+        def fold_earlier(value: Column, keys: list[str], order: list[str]) -> Column:
+            in_order = Window.partitionBy(*keys).orderBy(*map(direction, order))
+            return fold(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+        rows, by_block = self._rows, [*self._keys, _BLOCK]
+        if self._is_cut is None:
+            blocks = rows.groupBy(*by_block).agg(fold(value).alias(_CARRIED))
+            carried = blocks.withColumn(_CARRIED, fold_earlier(F.col(_CARRIED), self._keys, [_BLOCK]))
+            meeting = by_block
+        else:
+            rows = rows.repartition(*by_block)
+            blocks = self._cut_blocks(rows, fold(value))
+            before = fold_earlier(F.col(_CARRIED), self._keys, [_FIRST_ROW]).alias(_CARRIED)
+            carried = F.broadcast(blocks.select(F.struct(*by_block).alias(_CUT_BLOCK), before))
+            meeting = F.struct(*by_block) == F.col(_CUT_BLOCK)
+        local = rows.withColumn(name, fold_earlier(value, by_block, self._order))
         return (
-            self._hand_over(local, carried)
+            local.join(carried, meeting, "left")
             .withColumn(name, combine(F.col(name), F.col(_CARRIED)))
             .select(*local.drop(_BLOCK).columns)
         )
 
+    def _cut_blocks(self, shuffled: DataFrame, summary: Column) -> DataFrame:
+        """The summary and the first row of each block of the cut groups.
+
+        This reads the same shuffle as the window inside the blocks, rather than the input again.
+        For that it uses every column, and its filter is tied to the task so as to stay behind it.
+        """
+        whole_row = F.struct(*self._order, *shuffled.drop(*self._order).columns)
+        return (
+            shuffled.where(F.when(F.spark_partition_id() >= 0, self._is_cut))
+            .groupBy(*self._keys, _BLOCK)
+            .agg(summary.alias(_CARRIED), F.min(whole_row).alias(_FIRST_ROW))
+        )
+
 
 class EvenlyOrdered(Ordered):
     """Like :class:`Ordered`, but only large groups are cut, into blocks of similar size.
@@ -98,21 +123,22 @@ class EvenlyOrdered(Ordered):
     Each block ends with a boundary row. Boundaries are drawn once, when the object is made, and
     decide only where work is done, never a result.
 
-    Rows that tie in keys and order must be copies, and share a block. If some row has enough of
-    them to fill one, all copies are merged first, adding up the ``weight`` column if one is named.
-    That costs a shuffle, so otherwise they stay apart; callers must be right either way.
+    Every row is kept. Rows that tie in keys and order must be copies, and share a block, so where
+    one row may have very many the caller merges them first. Boundaries are then best drawn from the
+    ``unmerged`` rows, which takes no shuffle.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        unmerged: DataFrame | None = None,
     ):
-        places = rows.select(*keys, *order)
-        draws = _draw(places, keys)
-        if any(draw.copies >= _DRAWS_PER_BLOCK for draw in draws):
-            rows = _merge_copies(rows, weight)
-        ends = _block_ends(draws)
+        places = (rows if unmerged is None else unmerged).select(*keys, *order)
+        ends = _block_ends(_draw(places, keys))
         boundaries = [end.place for end in ends]
-        self._is_cut = F.xxhash64(*keys).isin({end.group for end in ends})
+        is_cut = F.xxhash64(*keys).isin({end.group for end in ends})
 
         def as_array(texts: list[str]) -> Column:
             return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(places.schema), _EXACT_JSON)
@@ -123,10 +149,10 @@ class EvenlyOrdered(Ordered):
         rows = rows.withColumn(_BLOCK, F.lit(0))
         for bit in reversed(range(len(boundaries).bit_length())):
             pivots = as_array(boundaries[2**bit - 1 :: 2 ** (bit + 1)])
-            is_beyond = self._is_cut & (F.get(pivots, block) < place)
+            is_beyond = is_cut & (F.get(pivots, block) < place)
             rows = rows.withColumn(_BLOCK, block * 2 + F.when(is_beyond, 1).otherwise(0))
         self._boundaries = as_array(boundaries)
-        super().__init__(rows, keys, order, block)
+        super().__init__(rows, keys, order, block, is_cut)
 
     def with_previous(self, name: str) -> DataFrame:
         """Add a struct of the order columns of the row before; null for a group's first row.
@@ -144,45 +170,27 @@ class EvenlyOrdered(Ordered):
             .drop(_BLOCK)
         )
 
-    def _rows_of_cut_groups(self) -> DataFrame:
-        return self._rows.where(self._is_cut)
-
-    def _hand_over(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
-        # Cut groups have fewer than two blocks per boundary.
-        return super()._hand_over(rows, F.broadcast(carried))
-
 
 def _draw(places: DataFrame, keys: Sequence[str]) -> list[Row]:
-    """A few random places per block, ascending: ``group`` hash, ``place`` as JSON, ``copies``."""
+    """A few random places per block, ascending: the ``group``'s hash and the ``place`` as JSON."""
     num_blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(places.sparkSession), _MAX_BLOCKS)
-    block_rows = max(places.count() / num_blocks, _MIN_BLOCK_ROWS)
     return (
-        places.sample(fraction=_DRAWS_PER_BLOCK / block_rows, seed=0)
-        .groupBy(*places.columns)
-        .agg(F.count("*").alias("copies"))
+        draw(places, num_blocks * _DRAWS_PER_BLOCK, _DRAWS_PER_BLOCK / _MIN_BLOCK_ROWS)
         .orderBy(*places.columns)
         .select(
             F.xxhash64(*keys).alias("group"),
             F.to_json(F.struct(*places.columns), _EXACT_JSON).alias("place"),
-            "copies",
         )
-        .take(2 * num_blocks * _DRAWS_PER_BLOCK)
+        .collect()
     )
 
 
 def _block_ends(draws: list[Row]) -> list[Row]:
     """Every so many draws of a group. A group with fewer is not cut."""
-    repeated = (draw for draw in draws for _ in range(min(draw.copies, _DRAWS_PER_BLOCK)))
-    groups = (list(group) for _, group in groupby(repeated, key=lambda draw: draw.group))
+    groups = (list(group) for _, group in groupby(draws, key=lambda drawn: drawn.group))
     return [end for group in groups for end in group[_DRAWS_PER_BLOCK - 1 :: _DRAWS_PER_BLOCK]]
 
 
-def _merge_copies(rows: DataFrame, weight: str | None) -> DataFrame:
-    if weight is None:
-        return rows.distinct()
-    return rows.groupBy(*rows.drop(weight).columns).agg(F.sum(weight).alias(weight))
-
-
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
 ) -> DataFrame:

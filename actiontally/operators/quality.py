@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from actiontally.functions import clock
 from actiontally.functions.messages import EVENT_TYPES, MESSAGE_FIELDS, field_types
 from actiontally.operators.counting import with_user
-from actiontally.operators.joins import lookup_join
+from actiontally.operators.joins import counted_hot_keys, salted_join
 from actiontally.operators.ordered import Ordered
 from actiontally.operators.parsing import decode_deliveries, parse_messages
 from actiontally.settings import DEFAULT_WINDOW_SECS
@@ -50,36 +50,38 @@ def _timed(actions: DataFrame, window_secs: int) -> DataFrame:
     )
 
 
-def watermarks(actions: DataFrame, window_secs: int = DEFAULT_WINDOW_SECS) -> DataFrame:
-    """Per arrival window: ``num_actions``, and ``mark_ms``, the latest event time before it."""
-    windows = (
+def window_clocks(actions: DataFrame, window_secs: int = DEFAULT_WINDOW_SECS) -> DataFrame:
+    """Per arrival window: ``num_actions``, and ``latest_ms``, the latest event time in it."""
+    return (
         _timed(actions, window_secs)
         .groupBy("window_start")
         .agg(F.count("*").alias("num_actions"), F.max("event_ms").alias("latest_ms"))
     )
-    timeline = Ordered(windows, [], ["window_start"], clock.utc_day("window_start"))
-    return timeline.with_max_before("mark_ms", F.col("latest_ms")).drop("latest_ms")
 
 
 def lateness(
     actions: DataFrame,
-    marks: DataFrame,
+    clocks: DataFrame,
     delays_secs: Sequence[int],
     window_secs: int = DEFAULT_WINDOW_SECS,
 ) -> DataFrame:
-    """Per arrival day and allowed delay: the actions that the ``watermarks`` would drop.
+    """Per arrival day and allowed delay: the actions that a watermark would drop.
 
-    A mark lies before its window, so only actions that happened well before their own window
-    began can be late. The others, nearly all, never reach the join.
+    A window's mark is the latest time in the written ``window_clocks`` before it. So only actions
+    that happened well before their own window began can be late. The others, nearly all, never
+    reach the join.
     """
+    timeline = Ordered(clocks, [], ["window_start"], clock.utc_day("window_start"))
+    marks = timeline.with_max_before("mark_ms", F.col("latest_ms")).select("window_start", "mark_ms")
     slack_ms = min(delays_secs) * clock.MILLIS
     old = _timed(actions, window_secs).where(
         F.col("event_ms") < F.unix_millis("window_start") - slack_ms
     )
-    suspects = lookup_join(old, marks.drop("num_actions"), ["window_start"])
+    hot = counted_hot_keys(clocks, ["window_start"], "num_actions")
+    suspects = salted_join(old, marks, ["window_start"], hot)
     delay_ms = F.col("delay_secs").cast("bigint") * clock.MILLIS
     return (
-        marks.unionByName(suspects, allowMissingColumns=True)
+        clocks.unionByName(suspects, allowMissingColumns=True)
         .withColumn("delay_secs", F.explode(F.lit(list(delays_secs))))
         .groupBy(clock.utc_day("window_start").alias("arrival_day"), "delay_secs")
         .agg(

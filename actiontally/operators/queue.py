@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from actiontally.functions import clock
 from actiontally.functions.messages import payload_size
+from actiontally.operators.counting import sum_by
 from actiontally.operators.joins import lookup_join
 from actiontally.operators.ordered import EvenlyOrdered, Ordered
 from actiontally.operators.parsing import accepted, parse_deliveries, parse_messages, with_message
@@ -69,18 +70,65 @@ def explain_redeliveries(repeated: DataFrame, pulls: DataFrame) -> DataFrame:
 def republished_events(deliveries: DataFrame) -> DataFrame:
     """Per topic and user: the events that came under several ids, and the surplus they count.
 
-    A publisher that retries gets a new id, so no check of ids can see these. Events are told
-    apart by their type and time, and so those without a set clock are left out.
+    A publisher that retries gets a new id, so no check of ids can see these. Events are told apart
+    by their type and time. Valid deliveries without a set clock or without an id can't be, and are
+    reported as ``unjudged_deliveries``.
     """
-    events = accepted(parse_deliveries(deliveries, "topic", "message_id"))
+    can_judge = (F.col("event_ms") > 0) & F.col("message_id").isNotNull()
+    surplus = F.greatest(F.count_distinct(F.when(can_judge, F.col("message_id"))) - 1, F.lit(0))
     return (
-        events.where(F.col("event_ms") > 0)
+        accepted(parse_deliveries(deliveries, "topic", "message_id"))
         .groupBy("topic", "user_id", "event_type", "event_ms")
-        .agg((F.count_distinct("message_id") - 1).alias("surplus"))
-        .where(F.col("surplus") > 0)
+        .agg(surplus.alias("surplus"), F.count_if(~can_judge.eqNullSafe(True)).alias("unjudged"))
+        .where("surplus > 0 OR unjudged > 0")
         .groupBy("topic", "user_id")
-        .agg(F.count("*").alias("num_events"), F.sum("surplus").alias("surplus_actions"))
+        .agg(
+            F.count_if(F.col("surplus") > 0).alias("num_events"),
+            F.sum("surplus").alias("surplus_actions"),
+            F.sum("unjudged").alias("unjudged_deliveries"),
+        )
+    )
+
+
+def balance_sheet(
+    receipts: DataFrame, deliveries: DataFrame, totals: DataFrame, quarantined: DataFrame
+) -> DataFrame:
+    """Per topic, what became of every message, and the ``imbalance`` that nothing explains.
+
+    The logs of publishers and receivers say how many deliveries there were. A counter's stored
+    ``totals`` and its ``quarantined`` messages must account for all that had a payload.
+    """
+    has_id, receipted, delivered = F.col("message_id").isNotNull(), F.col("receipted"), F.col("n")
+    books = {
+        "num_published": F.count_if(has_id & receipted),
+        "num_undelivered": F.count_if(has_id & (delivered == 0)),
+        "num_unreceipted": F.count_if(has_id & ~receipted),
+        "num_repeats": F.sum(F.when(has_id & (delivered > 1), delivered - 1)),
+        "num_without_id": F.sum(F.when(~has_id, delivered)),
+        "num_dropped": F.sum("dropped"),
+    }
+    logged = (
+        deliveries.select("topic", "message_id", F.col("payload").isNull().alias("is_empty"))
+        .unionByName(receipts.select("topic", "message_id"), allowMissingColumns=True)
+        .groupBy("topic", "message_id")
+        .agg(
+            F.bool_or(F.col("is_empty").isNull()).alias("receipted"),
+            F.count("is_empty").alias("n"),
+            F.count_if("is_empty").alias("dropped"),
+        )
+        .groupBy("topic")
+        .agg(*(figure.alias(name) for name, figure in books.items()))
+    )
+    entries = logged.unionByName(
+        totals.select("topic", F.col("num_actions").alias("num_counted")), allowMissingColumns=True
+    ).unionByName(
+        quarantined.select("topic", F.lit(1).alias("num_quarantined")), allowMissingColumns=True
+    )
+    imbalance = F.expr(
+        "num_published - num_undelivered + num_unreceipted + num_repeats + num_without_id"
+        " - num_dropped - num_counted - num_quarantined"
     )
+    return sum_by("topic")(entries).fillna(0).withColumn("imbalance", imbalance)
 
 
 def message_fates(receipts: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -131,11 +179,11 @@ def outages(pulls: DataFrame) -> DataFrame:
     """
     receiver, order = ["topic", "receiver"], ["pulled_at", "pull_id"]
     pull, succeeded = F.struct(*order), F.col("status_code").eqNullSafe(STATUS_OK)
+    distinct = pulls.select(*receiver, *order, "status_code").distinct()
     return (
-        EvenlyOrdered(pulls.select(*receiver, *order, "status_code"), receiver, order)
+        EvenlyOrdered(distinct, receiver, order, unmerged=pulls)
         .with_min_after("recovery", F.when(succeeded, pull))
         .where(~succeeded)
-        .distinct()
         .groupBy(*receiver, "recovery")
         .agg(
             F.min(pull).alias("first"),

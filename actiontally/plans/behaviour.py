@@ -76,7 +76,8 @@ def view_like_comment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each step must happen strictly after the one before, and all must arrive on the same day.
     """
-    return behaviour.daily_funnel(read_table(spark, data_dir, "action_log"))
+    actions = read_table(spark, data_dir, "action_log")
+    return behaviour.daily_funnel(actions, new_folder(spark, "visits"))
 
 
 VIEW_LIKE_COMMENT_FUNNEL_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from actiontally.jobs.loading import load_strictly
 from actiontally.operators.parsing import accepted, parse_messages, with_default_time
-from actiontally.operators.quality import field_census, lateness, type_shares, watermarks
+from actiontally.operators.quality import field_census, lateness, type_shares, window_clocks
 from actiontally.plans.common import ACTIONS_SQL, DELIVERIES_SQL, SPOOL_SQL, archived_messages
 from actiontally.sources.tables import read_table, stream_table
 from actiontally.streaming.intake import Archiver, Screener, Spooler
@@ -157,8 +157,8 @@ def late_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     event time seen before it; a clock that is ahead counts as the arrival time.
     """
     actions = read_table(spark, data_dir, "action_log")
-    marks = materialize(watermarks(actions), new_folder(spark, "watermarks"))
-    return lateness(actions, marks, ALLOWED_DELAYS_SECS)
+    clocks = materialize(window_clocks(actions), new_folder(spark, "window-clocks"))
+    return lateness(actions, clocks, ALLOWED_DELAYS_SECS)
 
 
 LATE_EVENT_PROFILE_SQL = f"""

@@ -10,6 +10,7 @@ from actiontally.jobs.maintenance import expire_idle, restore_totals
 from actiontally.operators import entities
 from actiontally.operators.counting import user_totals, window_counts
 from actiontally.operators.history import falling_totals, lifetime_totals
+from actiontally.operators.joins import hot_keys
 from actiontally.plans.common import (
     ACTIONS_SQL,
     IN_SCOPE_SQL,
@@ -106,8 +107,9 @@ def store_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     Copies of the store can follow it without reading the store. A row is one user's write after one
     10-second window.
     """
-    counts = window_counts(read_table(spark, data_dir, "action_log"))
-    feed = entities.change_feed(counts, own_entities(spark, data_dir))
+    actions = read_table(spark, data_dir, "action_log")
+    hot_users = hot_keys(actions, ["user_id"])
+    feed = entities.change_feed(window_counts(actions), hot_users, own_entities(spark, data_dir))
     return materialize(feed, new_folder(spark, "change-feed"))
 
 
@@ -202,7 +204,8 @@ def user_rank_in_store(spark: SparkSession, data_dir: str) -> DataFrame:
     Users are compared within their project, namespace and kind. Equal totals share a rank, and
     ``percentile`` is the share of users with no more actions.
     """
-    return entities.rank_users(read_table(spark, data_dir, "user_entities"))
+    store = read_table(spark, data_dir, "user_entities")
+    return entities.rank_users(store, new_folder(spark, "tied-totals"))
 
 
 USER_RANK_IN_STORE_SQL = """

@@ -11,6 +11,7 @@ from actiontally.operators.counting import (
     window_counts,
     writes_by_window_length,
 )
+from actiontally.operators.joins import hot_keys
 from actiontally.operators.parsing import accepted, parse_deliveries
 from actiontally.plans.common import ACTIONS_SQL, DELIVERIES_SQL
 from actiontally.sources.tables import read_table, stream_table
@@ -39,7 +40,8 @@ def running_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It answers what a total was at any moment without running the stream again.
     """
-    return running_totals(window_counts(read_table(spark, data_dir, "action_log")))
+    actions = read_table(spark, data_dir, "action_log")
+    return running_totals(window_counts(actions), hot_keys(actions, ["user_id"]))
 
 
 RUNNING_USER_STATE_SQL = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from actiontally.catalog import PLANS
-from actiontally.operators.joins import hot_keys, lookup_join
+from actiontally.operators.joins import counted_hot_keys, hot_keys, lookup_join, salted_join
 from actiontally.operators.lockstep import linked_groups, lockstep_links
 from actiontally.operators.ordered import EvenlyOrdered, Ordered
 from actiontally.session import session_conf
@@ -82,13 +82,17 @@ def test_no_task_orders_a_hot_group_or_a_hot_moment(rows, in_order, as_at_scale)
     assert busiest_share(EvenlyOrdered(rows, ["key"], ORDER).with_position("x")) < 0.3
 
 
-def test_copies_are_merged_only_if_some_row_has_very_many(rows):
-    twice = rows.union(rows).withColumn("value", F.lit(1))
-    flooded = twice.union(twice.selectExpr("0L", "timestamp_micros(5)", "'a0'", "value"))
-    for copied, num_rows, largest_total in [(twice, 12_000, 8_080), (flooded, 6_000, 20_080)]:
-        blocks = EvenlyOrdered(copied, ["key"], ORDER, weight="value")
-        totals = blocks.with_running_sum("total", F.col("value"))
-        assert totals.agg(F.count("*"), F.max("total")).first() == (num_rows, largest_total)
+@pytest.mark.parametrize("num_rows", [1020, 3000, 30_000])
+def test_every_copy_is_kept_however_many_there_are(spark, num_rows):
+    copied = spark.range(num_rows).selectExpr("0 AS key", "if(id < 1000, id, 500) AS moment")
+    positions = EvenlyOrdered(copied, ["key"], ["moment"]).with_position("x").select("x")
+    assert rows_of(positions) == [(position,) for position in range(num_rows)]
+
+
+@pytest.mark.parametrize("name", ["bounded_pull_plan", "receiver_outages", "stale_entities"])
+def test_after_its_sample_a_plan_scans_its_largest_table_once(spark, recorded, name, as_at_scale):
+    plan = physical_plan(PLANS[name](spark, str(recorded / "sf0.1")))
+    assert plan.count("FileScan") - plan.count("key_kind:string") == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -96,9 +100,11 @@ def test_a_lookup_join_equals_a_plain_join_for_found_missing_and_null_hot_keys(s
     key = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN NULL ELSE id % 101 END AS key"
     rows = spark.range(80_000).selectExpr(key)
     lookup = spark.range(0, 100, 2).selectExpr("int(id) AS key", "-id AS found")
-    assert len(hot_keys(rows, ["key"])) == 3
-    joined = lookup_join(rows, lookup, ["key"], how)
-    assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", how).collect())
+    hot = counted_hot_keys(rows.groupBy("key").count(), ["key"], "count")
+    assert len(hot) == 3 and hot_keys(rows, ["key"]).keys() == hot.keys()
+    expected = Counter(rows.join(lookup, "key", how).collect())
+    assert Counter(lookup_join(rows, lookup, ["key"], how).collect()) == expected
+    assert Counter(salted_join(rows, lookup, ["key"], hot, how).collect()) == expected
 
 
 def test_no_task_joins_all_copies_of_a_hot_row(spark, as_at_scale):
@@ -106,6 +112,7 @@ def test_no_task_joins_all_copies_of_a_hot_row(spark, as_at_scale):
     lookup = spark.range(200_000).selectExpr("id AS key")
     assert busiest_share(rows.join(lookup, "key")) > 0.75
     assert busiest_share(lookup_join(rows, lookup, ["key"])) < 0.05
+    assert busiest_share(salted_join(rows, lookup, ["key"], hot_keys(rows, ["key"]))) < 0.3
 
 
 @pytest.mark.parametrize("name", ["top_users_in_store", "window_update_preview"])
