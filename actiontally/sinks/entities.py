@@ -52,6 +52,8 @@ class EntityStore(KeyedTable):
 
     def properties(self, scope: EntityScope, schema: str) -> DataFrame:
         """``user_id`` and the properties in ``schema`` of one scope; null where never set."""
-        entities = self.read().where(scope.contains())
+        entities = self.read().withColumnRenamed(self._id_column, "user_id")
+        if not self._unused_columns:
+            entities = entities.where(scope.contains())
         wanted = no_rows(entities.sparkSession, f"user_id BIGINT, {schema}")
         return entities.unionByName(wanted, allowMissingColumns=True).select(*wanted.columns)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
-from itertools import batched
+from contextlib import AbstractContextManager, nullcontext
+from functools import partial
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,9 +16,11 @@ from actiontally.functions.clock import floor_div
 from actiontally.functions.keys import EntityScope
 from actiontally.operators.ordered import EvenlyOrdered
 from actiontally.settings import DEFAULT_PARTITIONS, MAX_WRITE_SIZE
-from actiontally.sinks.entities import as_entities
+from actiontally.sinks.entities import EntityStore, as_entities
+from actiontally.workers import ship_library
 
 Upsert = Callable[[list[dict]], None]
+Connect = Callable[[], AbstractContextManager[Upsert]]
 
 
 class ExternalStore:
@@ -25,29 +29,58 @@ class ExternalStore:
     ``connect()`` runs once per task and yields a function that upserts a list of entities,
     keeping properties that they don't name. A repeated task sends the same totals again, which
     does no harm because they are absolute.
+
+    A ``mirror`` gets every entity once its write has gone through, with that write's ``request_id``
+    and ``request_size`` and the stream's ``batch_no``. It shows what the store must hold.
     """
 
     def __init__(
         self,
-        connect: Callable[[], AbstractContextManager[Upsert]],
+        connect: Connect,
         write_size: int = MAX_WRITE_SIZE,
+        mirror: EntityStore | None = None,
     ):
-        self._connect = connect
-        self._write_size = write_size
+        self._send = partial(_send, connect, write_size)
+        self.mirror = mirror
+
+    @classmethod
+    def in_files(cls, mirror: EntityStore, write_size: int = MAX_WRITE_SIZE) -> Self:
+        """A store without a client, whose writes end in the mirror."""
+        return cls(lambda: nullcontext(lambda write: None), write_size, mirror)
 
     def put(self, scope: EntityScope, properties: DataFrame) -> int:
         """Send full writes, then each partition's remainder; return the number of entities."""
-        sent = as_entities(scope, properties).mapInArrow(self._send, "num_sent BIGINT")
-        return sent.agg(F.sum("num_sent")).first()[0] or 0
-
-    def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entities = (entity for batch in batches for entity in batch.to_pylist())
-        num_sent = 0
-        with self._connect() as upsert:
-            for write in batched(entities, self._write_size):
-                upsert(list(write))
-                num_sent += len(write)
-        yield pa.record_batch({"num_sent": [num_sent]})
+        spark, entities = properties.sparkSession, as_entities(scope, properties)
+        ship_library(spark)
+        schema = f"{entities.schema.toDDL()}, request_id STRING, request_size INT"
+        sent = entities.mapInArrow(self._send, schema)
+        if self.mirror is None:
+            return sent.count()
+        batch_no = F.lit(spark.sparkContext.getLocalProperty("streaming.sql.batchId"))
+        return self.mirror.put(scope, sent.withColumn("batch_no", batch_no.cast("bigint")))
+
+
+def _send(
+    connect: Connect, write_size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    with connect() as upsert:
+        for write in _of_size(batches, write_size):
+            upsert(write.to_pylist())
+            size = len(write)
+            named = write.append_column("request_id", pa.repeat(uuid.uuid4().hex, size))
+            yield named.append_column("request_size", pa.repeat(pa.scalar(size, pa.int32()), size))
+
+
+def _of_size(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of exactly ``size``, and then the rest."""
+    rest = None
+    for batch in batches:
+        rest = pa.concat_batches([rest, batch]) if rest else batch
+        while len(rest) >= size:
+            yield rest[:size]
+            rest = rest[size:]
+    if rest:
+        yield rest
 
 
 def write_requests(

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actiontally.sinks.tables import AppendTable
+from actiontally.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -22,13 +23,15 @@ class Quarantine(AppendTable):
         super().__init__(spark, path, ", ".join(f"{name} STRING" for name in _COLUMNS))
 
     @staticmethod
-    def rows(rejects: DataFrame) -> DataFrame:
-        """Rejected messages with exactly the quarantine's columns."""
-        unknown = dict.fromkeys(set(_COLUMNS) - set(rejects.columns), F.lit(None).cast("string"))
-        return rejects.withColumns(unknown).select(*_COLUMNS)
+    def columns(rejects: DataFrame) -> list[Column]:
+        """Exactly the quarantine's columns, null where the rejected messages lack them."""
+        unknown = F.lit(None).cast("string")
+        return [F.col(name) if name in rejects.columns else unknown.alias(name) for name in _COLUMNS]
 
     def put(self, rejects: DataFrame, token: str) -> int:
-        """Store one batch's rejected messages; log and return their number."""
-        num_rejected = self.append(self.rows(rejects), token).count()
+        """Store one batch's rejected messages, if it has any; log and return their number."""
+        with cached(rejects.select(self.columns(rejects))) as rows:
+            if num_rejected := rows.count():
+                self.append(rows, token)
         log.info("batch %s: %d messages rejected", token, num_rejected)
         return num_rejected

@@ -1,25 +1,27 @@
 """Parquet tables that a streaming job can write after every batch and after any crash.
 
-Nothing is overwritten. Each write goes to a new folder, which counts once Spark has marked it
-with ``_SUCCESS``, so a failed write leaves the table as it was. A write may carry a *token*, such
-as the identity of its micro-batch; a second write with the same token does nothing. Each table
-has one writer at a time.
+Nothing is overwritten. Each write goes to a new folder, which counts only once it is complete, so
+a failed write leaves the table as it was. A write may carry a *token*, such as the identity of its
+micro-batch; a second write with the same token does nothing. Each table has one writer at a time,
+but the threads of one process may share a :class:`KeyedTable`.
 """
 
 from __future__ import annotations
 
-import itertools
 import re
+import threading
 import time
+import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actiontally.files import Files
 from actiontally.session import no_rows
 
+BATCH = "batch"
 VERSION = "_version"
 
 # A table's newer parts are merged when it has more than this many.
@@ -38,6 +40,10 @@ def _write(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None
     writer.partitionBy(*partition_by).parquet(path)
 
 
+def _named(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 class AppendTable:
     """A table that only grows, by one set of rows per token."""
 
@@ -52,25 +58,24 @@ class AppendTable:
 
     def append(self, rows: DataFrame, token: str) -> DataFrame:
         """Add ``rows`` unless the token was used, and return the rows stored under it."""
-        for attempt in itertools.count():
-            folder = f"{self.path}/batch={token}-try{attempt}"
-            if not self._files.exists(folder):
-                _write(rows, folder, self._partition_by)
-                break
-            if self._files.exists(f"{folder}/_SUCCESS"):
-                break
-        return self._load([folder])
-
-    def read(self) -> DataFrame:
-        folders = (f"{self.path}/{name}" for name in self._files.names(self.path))
-        return self._load([path for path in folders if self._files.exists(f"{path}/_SUCCESS")])
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        empty = no_rows(self.spark, self.schema)
-        if not folders:
+        folder = f"{self.path}/{BATCH}={token}"
+        if not self._files.exists(folder):
+            hidden = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
+            _write(rows, hidden, self._partition_by)
+            self._files.rename(hidden, folder)
+        return self._load(folder).drop(BATCH)
+
+    def read(self, with_batch: bool = False) -> DataFrame:
+        """All rows, optionally with the token of each one's ``batch``."""
+        rows = self._load(self.path)
+        return rows if with_batch else rows.drop(BATCH)
+
+    def _load(self, folder: str) -> DataFrame:
+        empty = no_rows(self.spark, f"{self.schema}, {BATCH} STRING")
+        if not self._files.exists(folder):
             return empty
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*empty.columns)
+        reader = self.spark.read.schema(empty.schema).option("basePath", self.path)
+        return reader.parquet(folder).select(*empty.columns)
 
 
 class _Part(NamedTuple):
@@ -120,7 +125,9 @@ class RollupTable:
         return self._commit(rows, token, first=0)
 
     def read(self) -> DataFrame:
-        parts = self._live()
+        return self._merged(self._live())
+
+    def _merged(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
             return no_rows(self.spark, self.schema)
         return self._load(parts) if len(parts) == 1 else self._merge(self._load(parts))
@@ -195,19 +202,25 @@ class _ChangeLog(RollupTable):
     def _as_whole(self, merged: DataFrame) -> DataFrame:
         return merged.where(~F.col(_DELETED))
 
+    def base_and_changes(self) -> tuple[DataFrame, DataFrame | None]:
+        """The oldest part, and the later ones merged if there are any."""
+        parts = self._live()
+        return self._merged(parts[:1]), self._merged(parts[1:]) if parts[1:] else None
+
 
 class KeyedTable:
     """A table with one row per key that takes upserts and deletes, and any further columns.
 
     A change is stored without reading the table, so a batch costs as much as the keys it
-    touches. Reading takes each column from the latest change that set it. ``schema`` names the
-    columns that are there even when nothing has been written.
+    touches. Reading reduces the changes, which hold only the columns that they set, and joins them
+    to the oldest rows. ``schema`` names the columns that are there even when nothing was written.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self.key = list(key)
         bookkeeping = f"{VERSION} BIGINT, {_SETS} ARRAY<STRING>, {_DELETED} BOOLEAN"
         self._changes = _ChangeLog(spark, path, f"{schema}, {bookkeeping}", self._latest)
+        self._writing = threading.Lock()
 
     @property
     def version(self) -> int:
@@ -216,23 +229,47 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._changes.replace(self._change(rows, [_ALL_COLUMNS]))
+        with self._writing:
+            self._changes.replace(self._change(rows, [_ALL_COLUMNS]))
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Set the given columns of distinct keys, keep all others, and return what was set."""
         sets = [name for name in rows.columns if name not in self.key]
-        return self._changes.add(self._change(rows, sets), token).drop(VERSION, _SETS, _DELETED)
+        with self._writing:
+            return self._changes.add(self._change(rows, sets), token).drop(VERSION, _SETS, _DELETED)
 
     def delete(self, keys: DataFrame) -> DataFrame:
         """Remove the rows with the given distinct keys, and return those keys."""
-        change = self._change(keys.select(*self.key), [_ALL_COLUMNS], deleted=True)
-        return self._changes.add(change).select(*self.key)
+        with self._writing:
+            change = self._change(keys.select(*self.key), [_ALL_COLUMNS], deleted=True)
+            return self._changes.add(change).select(*self.key)
 
     def read(self, with_version: bool = False) -> DataFrame:
         """The current rows, optionally with the ``_version`` of each one's latest change."""
-        rows = self._changes.read().where(~F.col(_DELETED)).drop(_SETS, _DELETED)
+        base, changes = self._changes.base_and_changes()
+        rows = base if changes is None else self._apply(changes, base)
+        rows = rows.where(~F.col(_DELETED)).drop(_SETS, _DELETED)
         return rows if with_version else rows.drop(VERSION)
 
+    def _apply(self, changes: DataFrame, base: DataFrame) -> DataFrame:
+        """Where Spark finds the changes few enough to broadcast, the wide rows never move."""
+        change = F.col("_change")
+        boxed = changes.select(F.struct("*").alias("_change"))
+        same_key = [_named(name).eqNullSafe(change[name]) for name in self.key]
+        widened = base.unionByName(changes.limit(0), allowMissingColumns=True)
+
+        def current(name: str) -> Column:
+            if name in self.key:
+                return _named(name)
+            is_set = F.arrays_overlap(change[_SETS], F.lit([name, _ALL_COLUMNS]))
+            is_set = change[VERSION].isNotNull() if name in (VERSION, _DELETED) else is_set
+            value = change[name] if name in changes.columns else F.lit(None)
+            return F.when(is_set, value).otherwise(_named(name)).alias(name)
+
+        kept = widened.join(boxed, same_key, "left").select(*map(current, widened.columns))
+        added = boxed.join(base, same_key, "left_anti").select("_change.*")
+        return kept.unionByName(added, allowMissingColumns=True)
+
     def _change(self, rows: DataFrame, sets: list[str], deleted: bool = False) -> DataFrame:
         return rows.withColumns(
             {
@@ -245,7 +282,7 @@ class KeyedTable:
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = [
             F.max_by(
-                F.col("`" + name.replace("`", "``") + "`"),
+                _named(name),
                 F.when(F.arrays_overlap(_SETS, F.lit([name, _ALL_COLUMNS])), F.col(VERSION)),
             ).alias(name)
             for name in changes.drop(*self.key, VERSION, _SETS, _DELETED).columns

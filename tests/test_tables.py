@@ -21,7 +21,7 @@ from actiontally.sinks.external import ExternalStore, write_requests
 from actiontally.sinks.merging import MergingStore
 from actiontally.sinks.tables import AppendTable, KeyedTable, RollupTable
 from tests.comparing import rows_of
-from tests.running import at
+from tests.running import at, physical_plan
 
 SCOPE = EntityScope("main")
 COUNTS = "id BIGINT, n BIGINT"
@@ -132,6 +132,17 @@ def test_putting_totals_keeps_other_properties_and_other_scopes(spark, tmp_path)
     assert rows_of(store.properties(other, properties)) == rows_of(old)
 
 
+def test_a_foreign_table_is_read_by_its_own_id_and_its_wide_rows_are_not_aggregated(spark, tmp_path):
+    store = EntityStore(spark, str(tmp_path), id_column="customer", scoped=False)
+    store.replace(spark.sql("SELECT 1L AS customer, 'long' AS about"))
+    for total in (4, 5):
+        store.put(SCOPE, spark.range(1, 3).selectExpr("id AS user_id", f"{total}L AS num_actions"))
+    entities = store.properties(SCOPE, "num_actions BIGINT, about STRING")
+    aggregates = [line for line in physical_plan(entities).splitlines() if "Aggregate" in line]
+    assert aggregates and not any("about" in line for line in aggregates)
+    assert rows_of(entities) == [(1, 5, "long"), (2, 5, None)]
+
+
 @pytest.mark.parametrize(
     "num_users, sizes", [(0, []), (499, [499]), (500, [500]), (1001, [1, 500, 500])]
 )
