@@ -10,6 +10,8 @@ from actiontally.functions.keys import DEFAULT_KIND, DEFAULT_NAMESPACE, EntitySc
 DEFAULT_RECEIVERS = 4
 DEFAULT_PARTITIONS = 20
 DEFAULT_WINDOW_SECS = 10
+DEFAULT_BATCH_MESSAGES = 50_000_000
+DEFAULT_BATCH_BYTES = 4 * 2**30
 
 # The most messages in one pull from a queue, and the most entities in one write to a store.
 MAX_PULL_SIZE = 500
@@ -18,6 +20,9 @@ MAX_WRITE_SIZE = 500
 # A topic's name followed by this is the name of the counter's subscription to it.
 SUBSCRIPTION_SUFFIX = "_useractioncounter"
 
+# The settings that are numbers.
+SIZES = ("num_receivers", "num_partitions", "window_secs", "max_batch_messages", "max_batch_bytes")
+
 
 class UnusableSettings(ValueError):
     """A required setting is missing, or a number is out of range."""
@@ -37,6 +42,8 @@ class CounterSettings:
         num_receivers: Parallel readers that share the subscription.
         num_partitions: Partitions of the running totals; fixed for the life of a checkpoint.
         window_secs: Seconds from one batch to the next.
+        max_batch_messages: The most that one batch takes from Kafka.
+        max_batch_bytes: The most that one batch takes from a folder, in whole files.
     """
 
     project: str
@@ -47,16 +54,14 @@ class CounterSettings:
     num_receivers: int = DEFAULT_RECEIVERS
     num_partitions: int = DEFAULT_PARTITIONS
     window_secs: int = DEFAULT_WINDOW_SECS
+    max_batch_messages: int = DEFAULT_BATCH_MESSAGES
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES
 
     def __post_init__(self) -> None:
         problems = [
             f"{name} is required" for name in ("project", "topic") if getattr(self, name) is None
         ]
-        problems += [
-            f"{name} must be at least 1"
-            for name in ("num_receivers", "num_partitions", "window_secs")
-            if getattr(self, name) < 1
-        ]
+        problems += [f"{name} must be at least 1" for name in SIZES if getattr(self, name) < 1]
         if problems:
             raise UnusableSettings("; ".join(problems))
 

@@ -11,19 +11,21 @@ from pyspark.sql.types import StructType
 
 from actiontally.files import Files
 from actiontally.session import no_rows
+from actiontally.sources.tables import FILES_OF_ANY_AGE
 
 SEGMENT = "segment"
 
 # Text is split at line feeds only; a carriage return is white space inside a message.
 _FORMAT_OPTIONS = {"text": {"lineSep": "\n"}}
+# Slices of time end at so many quantiles.
+_QUANTILES = 1000
 
 
 class Feed:
     """A durable, replayable sequence of segments, with one writer at a time.
 
     A segment is written under a hidden name and then renamed, so readers see all of it or none.
-    A micro-batch takes whole segments, and so the greatest ``segment`` that a job has read says
-    exactly where it stands. Like a checkpoint, a feed needs storage with atomic renames.
+    Like a checkpoint, a feed needs storage with atomic renames.
     """
 
     def __init__(
@@ -42,10 +44,12 @@ class Feed:
         """Whether no segment has been added yet."""
         return not self._segments(self.path)
 
-    def append(self, rows: DataFrame, skip_empty: bool = False) -> DataFrame:
+    def append(
+        self, rows: DataFrame, skip_empty: bool = False, max_file_rows: int | None = None
+    ) -> DataFrame:
         """Add ``rows`` as the next segment and return them as they were stored."""
         hidden = self._hidden_folder()
-        rows.write.save(hidden, **self._format)
+        rows.write.save(hidden, **self._format, **_given(maxRecordsPerFile=max_file_rows))
         if skip_empty and self.spark.read.load(hidden, **self._layout).isEmpty():
             self._files.remove(hidden)
             return no_rows(self.spark, self._layout["schema"])
@@ -64,9 +68,13 @@ class Feed:
         """Everything in the feed now, with each row's ``segment``."""
         return self._load(self.path)
 
-    def stream(self) -> DataFrame:
-        """Everything in the feed now and later, with each row's ``segment``."""
-        return self.spark.readStream.load(self.path, **self._layout)
+    def stream(self, max_bytes: int | None = None, max_files: int | None = None) -> DataFrame:
+        """Everything in the feed now and later, with each row's ``segment``.
+
+        A micro-batch takes all new segments whole, unless one of the two bounds is given.
+        """
+        bound = _given(maxBytesPerTrigger=max_bytes, maxFilesPerTrigger=max_files)
+        return self.spark.readStream.load(self.path, **self._layout, **bound, **FILES_OF_ANY_AGE)
 
     def _load(self, path: str) -> DataFrame:
         return self.spark.read.load(path, basePath=self.path, **self._layout)
@@ -89,15 +97,25 @@ class Feed:
         return target
 
 
-def time_slice(rows: DataFrame, time_column: str, num_slices: int) -> Column:
+def _given(**options: int | None) -> dict[str, int]:
+    return {name: value for name, value in options.items() if value is not None}
+
+
+def time_slice(
+    rows: DataFrame, time_column: str, num_slices: int, max_rows: int | None = None
+) -> Column:
     """Number the rows' time span in consecutive slices that hold about equally many rows.
 
+    There are more than ``num_slices`` if each would have over ``max_rows``; one pass settles both.
     Released by this number, recorded history reaches a job in the order it once arrived.
     """
     micros = F.unix_micros(time_column)
-    shares = [step / num_slices for step in range(1, num_slices + 1)]
-    ends = rows.select(F.percentile_approx(micros, shares, 100)).first()[0] or []
+    shares = F.expr(f"array({', '.join(f'{n / _QUANTILES}D' for n in range(_QUANTILES))})")
+    num_rows, quantiles = rows.select(
+        F.count("*"), F.percentile_approx(micros, shares, _QUANTILES)
+    ).first()
+    num_slices = max(num_slices, num_rows // max_rows + 1 if max_rows else 1)
     number = F.when(micros.isNull(), 0)
-    for index, end in enumerate(ends[:-1]):
-        number = number.when(micros <= end, index)
+    for index in range(num_slices - 1 if quantiles else 0):
+        number = number.when(micros <= quantiles[(index + 1) * _QUANTILES // num_slices], index)
     return number.otherwise(num_slices - 1)

@@ -33,9 +33,17 @@ SCHEMAS = {
     ),
 }
 
-# Session setting for how much of a table one micro-batch takes, in bytes of whole files.
+# Session setting for how much of a table or topic one micro-batch takes, in bytes of whole files.
 BATCH_BYTES_SETTING = "spark.actiontally.maxBytesPerBatch"
-DEFAULT_BATCH_BYTES = 256 * 2**30
+_USUAL_BATCH_BYTES = 256 * 2**30
+
+# By default a file stream skips files that are a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The value of ``BATCH_BYTES_SETTING``."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(_USUAL_BATCH_BYTES)))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,11 +58,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if Files(spark, data_dir).is_file(f"{data_dir}/{pattern}"):
         # The file source takes a folder or a pattern, but not the name of one file.
         pattern = f"{{{pattern}}}"
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     return (
         spark.readStream.schema(SCHEMAS.get(name) or read_table(spark, data_dir, name).schema)
-        .option("maxBytesPerTrigger", batch_bytes)
-        # By default the source skips files that are a week older than the newest it has seen.
-        .option("maxFileAge", "36500d")
+        .options(maxBytesPerTrigger=batch_bytes(spark), **FILES_OF_ANY_AGE)
         .parquet(f"{escape_glob(data_dir)}/{pattern}")
     )

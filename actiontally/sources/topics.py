@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from actiontally.settings import MAX_PULL_SIZE, CounterSettings
 from actiontally.sources.feeds import Feed
 from actiontally.sources.receivers import receive
+from actiontally.sources.tables import batch_bytes
 
 
 def folder_name(*parts: str) -> str:
@@ -23,9 +24,10 @@ def topic_feed(spark: SparkSession, queue_dir: str, project: str, topic: str) ->
 
 
 def stream_topic(spark: SparkSession, queue_dir: str, settings: CounterSettings) -> DataFrame:
-    """A deployment's topic below ``queue_dir``, read by its competing receivers."""
+    """A deployment's topic below ``queue_dir``, read in bounded batches by its receivers."""
     topic = topic_feed(spark, queue_dir, settings.project, settings.topic)
-    return receive(topic.stream(), settings.num_receivers)
+    max_bytes = min(settings.max_batch_bytes, batch_bytes(spark))
+    return receive(topic.stream(max_bytes=max_bytes), settings.num_receivers)
 
 
 def read_message_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +44,7 @@ def kafka_options(settings: CounterSettings, servers: str) -> dict[str, str]:
         "groupIdPrefix": settings.subscription,
         "startingOffsets": "earliest",
         "minPartitions": str(settings.num_receivers),
+        "maxOffsetsPerTrigger": str(settings.max_batch_messages),
         "kafka.max.poll.records": str(MAX_PULL_SIZE),
     }
 
