@@ -18,16 +18,11 @@ from actiontally.functions.keys import DEFAULT_KIND, DEFAULT_NAMESPACE, EntitySc
 from actiontally.jobs.loading import backfill
 from actiontally.jobs.publisher import publish, publish_to_kafka
 from actiontally.session import build_session
-from actiontally.settings import (
-    DEFAULT_PARTITIONS,
-    DEFAULT_RECEIVERS,
-    DEFAULT_WINDOW_SECS,
-    CounterSettings,
-)
+from actiontally.settings import SIZES, CounterSettings
 from actiontally.sinks.entities import EntityStore
 from actiontally.sinks.quarantine import Quarantine
 from actiontally.sources.synthetic import DEFAULT_MESSAGES, DEFAULT_USERS, synthetic_events
-from actiontally.sources.topics import stream_kafka, stream_topic
+from actiontally.sources.topics import folder_name, stream_kafka, stream_topic
 from actiontally.streaming.counter import MessageCounter, counter_folder
 from actiontally.streaming.service import request_stop, serve
 from actiontally.streaming.subscription import Subscription
@@ -63,12 +58,15 @@ def _count(spark: SparkSession, arguments: argparse.Namespace) -> None:
     counter = MessageCounter(spark, settings, store)
     if arguments.seed_from_store:
         counter.seed(store.properties(settings.scope, "num_actions BIGINT"))
+    if arguments.salvage:
+        log.info("%d quarantined messages salvaged", counter.salvage())
 
     receiving = {}
     if arguments.client:
         connect = pkgutil.resolve_name(arguments.client)
         subscription = Subscription(spark, settings, connect, f"{counter.folder}/spool")
-        stream, receiving = subscription.spool.stream(), {"receive": subscription.receive}
+        stream = subscription.spool.stream(max_bytes=settings.max_batch_bytes)
+        receiving = {"receive": subscription.receive}
         while arguments.once and subscription.receive():
             log.info("the queue may hold more; pulling again")
     elif arguments.kafka:
@@ -100,7 +98,8 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Replace stored totals by those of a folder of archived message files."""
     quarantine = Quarantine(spark, new_folder(spark, "backfill-quarantine"))
-    backfill(spark, arguments.archive, _store(spark, arguments), _scope(arguments), quarantine)
+    store = _store(spark, arguments)
+    backfill(spark, arguments.archive, store, _scope(arguments), quarantine, "backfill")
     log.info("invalid lines are in %s", quarantine.path)
 
 
@@ -124,7 +123,9 @@ def _scope(arguments: argparse.Namespace) -> EntityScope:
 
 
 def _store(spark: SparkSession, arguments: argparse.Namespace) -> EntityStore:
-    return EntityStore(spark, arguments.store or f"{shared_root(spark)}/store")
+    """A store has one writing process, so by default every scope has its own."""
+    name = folder_name(*dataclasses.astuple(_scope(arguments)))
+    return EntityStore(spark, arguments.store or f"{shared_root(spark)}/stores/{name}")
 
 
 def _queue_dir(spark: SparkSession, arguments: argparse.Namespace) -> str:
@@ -185,14 +186,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = add("count", _count, project, topic, scope, checkpoint, store)
     _add_queues(options, with_client=True)
-    sizes = {
-        "--num-receivers": DEFAULT_RECEIVERS,
-        "--num-partitions": DEFAULT_PARTITIONS,
-        "--window-secs": DEFAULT_WINDOW_SECS,
-    }
+    sizes = {f"--{name.replace('_', '-')}": getattr(CounterSettings, name) for name in SIZES}
     _add_numbers(options, sizes)
     seed_help = "with a new checkpoint, add all that the topic holds to the stored totals"
     options.add_argument("--seed-from-store", action="store_true", help=seed_help)
+    salvage_help = "first hand back the quarantined messages whose user is still plain"
+    options.add_argument("--salvage", action="store_true", help=salvage_help)
     options.add_argument("--once", action="store_true", help="count what is waiting, then end")
 
     add("stop", _stop, project, topic, scope, checkpoint)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +28,9 @@ from actiontally.workspace import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 
-def count_archive(messages: DataFrame, quarantine: Quarantine) -> DataFrame:
-    """Totals of the valid messages. The others go to the quarantine, once per set of files."""
-    files = "\n".join(sorted(messages.inputFiles()))
-    quarantine.put(invalid_messages(messages), hashlib.sha256(files.encode()).hexdigest())
+def count_archive(messages: DataFrame, quarantine: Quarantine, run_id: str) -> DataFrame:
+    """Totals of the valid messages. The others go to the quarantine, once per ``run_id``."""
+    quarantine.put(invalid_messages(messages), run_id)
     return user_totals(accepted(parse_messages(messages)))
 
 
@@ -42,9 +40,13 @@ def backfill(
     store: EntitySink,
     scope: EntityScope,
     quarantine: Quarantine,
+    run_id: str,
 ) -> int:
-    """Replace stored totals by those of a folder of message files; return how many users."""
-    totals = count_archive(read_message_files(spark, archive_dir), quarantine)
+    """Replace stored totals by those of a folder of message files; return how many users.
+
+    Repeat a failed run under its ``run_id``, and take a new one once the files have changed.
+    """
+    totals = count_archive(read_message_files(spark, archive_dir), quarantine, run_id)
     updated_users = store.put(scope, totals)
     log.info("backfill from %s: %d users updated", archive_dir, updated_users)
     return updated_users

@@ -4,28 +4,28 @@ from __future__ import annotations
 
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actiontally.functions import clock
 from actiontally.operators.bursts import bursts
-from actiontally.operators.counting import sum_by, user_totals, with_user
-from actiontally.operators.joins import span
+from actiontally.operators.counting import user_totals, with_user
+from actiontally.operators.joins import counted_hot_keys, salted_join
 from actiontally.operators.ordered import EvenlyOrdered
 from actiontally.settings import DEFAULT_WINDOW_SECS
 from actiontally.sinks.tables import AppendTable, KeyedTable, RollupTable
-from actiontally.streaming.job import StreamJob
-from actiontally.streaming.windows import WindowCounts
+from actiontally.streaming.job import StatefulJob
 from actiontally.workspace import cached
 
 # Every power of ten from 10 that a 64-bit total can reach.
 MILESTONES = [10**power for power in range(1, 19)]
 
 
-class BurstAlerts(WindowCounts):
+class BurstAlerts(StatefulJob):
     """Keeps in ``alerts`` each sliding window in which a user has ``threshold`` actions or more.
 
-    A window is ``num_steps`` steps long. A batch looks again at the windows that it can reach.
+    A window is ``num_steps`` steps long. Counts live in the state store, so a batch looks up only
+    its own windows, however late they come.
     """
 
     def __init__(
@@ -36,26 +36,29 @@ class BurstAlerts(WindowCounts):
         step_secs: int = DEFAULT_WINDOW_SECS,
         num_steps: int = 6,
     ):
-        super().__init__(spark, folder, step_secs)
+        super().__init__(spark, folder)
         self.threshold = threshold
+        self.step_secs = step_secs
         self.num_steps = num_steps
         self.alerts = KeyedTable(
-            spark, f"{self.folder}/alerts", self.counts.schema, key=["window_start", "user_id"]
+            spark,
+            f"{self.folder}/alerts",
+            "window_start TIMESTAMP, user_id BIGINT, num_actions BIGINT",
+            key=["window_start", "user_id"],
         )
 
-    def after_counting(self, added: DataFrame) -> None:
-        start, reach = F.col("window_start"), (self.num_steps - 1) * self.window_secs
-        first, last = span(added, "window_start")
-        earliest = clock.shifted(first, -reach)
-        counts = self.counts.read().where(start.between(earliest, clock.shifted(last, reach)))
-        found = bursts(counts, self.window_secs, self.num_steps, self.threshold)
-        self.alerts.upsert(found.where(start.between(earliest, last)))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return bursts(stream, self.step_secs, self.num_steps, self.threshold)
+
+    def write_batch(self, batch: DataFrame, token: str) -> None:
+        self.alerts.upsert(batch)
 
 
-class Milestones(StreamJob):
+class Milestones(StatefulJob):
     """Appends one row to ``notices`` when a user's total reaches 10, 100, 1000 and so on.
 
-    Batches must come in ``arrived_at`` order.
+    Batches must come in ``arrived_at`` order. Totals live in the state store, and only the actions
+    of users who pass a milestone in the batch are sorted.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -65,44 +68,50 @@ class Milestones(StreamJob):
             f"{self.folder}/notices",
             "user_id BIGINT, milestone BIGINT, reached_at TIMESTAMP",
         )
-        self._totals = RollupTable(
-            spark, f"{self.folder}/totals", "user_id BIGINT, num_actions BIGINT", sum_by("user_id")
-        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_user(stream).select("user_id", F.col("arrived_at").alias("reached_at"))
+        """The batch's actions, and the new totals of their users."""
+        actions = with_user(stream).select("user_id", F.col("arrived_at").alias("reached_at"))
+        return actions.unionByName(user_totals(stream), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
-        # Totals are written last, so a repeated batch finds them as they were before it.
-        with (
-            cached(user_totals(batch)) as added,
-            cached(self._totals.read().join(added, "user_id", "left_semi")) as earlier,
-        ):
-            self.notices.append(self._reached(batch, earlier), token)
-            self._totals.add(added, token)
+        added = F.count("reached_at")
+        users = batch.groupBy("user_id").agg(
+            added.alias("added"), (F.max("num_actions") - added).alias("before")
+        )
+        with cached(batch), cached(users):
+            hot = counted_hot_keys(users, ["user_id"], "added")
+            passing = users.where(F.size(_passed(F.col("before"), F.col("added"))) > 0)
+            actions = batch.where(F.col("reached_at").isNotNull())
+            moments = salted_join(actions, passing, ["user_id"], hot)
+            with cached(moments.groupBy("user_id", "reached_at", "before").count()) as steps:
+                self.notices.append(self._reached(steps), token)
 
     @staticmethod
-    def _reached(batch: DataFrame, earlier: DataFrame) -> DataFrame:
-        """A user's earlier total goes first, as a step without a time."""
-        actions = batch.withColumn("num_actions", F.lit(1))
-        steps = actions.unionByName(earlier, allowMissingColumns=True)
-        step, total = F.col("num_actions"), F.col("total")
-        passed = F.filter(F.lit(MILESTONES), lambda goal: (goal > total - step) & (goal <= total))
-        gains_digit = F.length(total.cast("string")) > F.length((total - step).cast("string"))
+    def _reached(steps: DataFrame) -> DataFrame:
+        step = F.col("count")
+        passed = _passed(F.col("before") + F.col("so_far") - step, step)
         return (
-            EvenlyOrdered(steps, ["user_id"], ["reached_at"], "num_actions")
-            .with_running_sum("total", step)
-            .where(F.col("reached_at").isNotNull() & gains_digit)
+            EvenlyOrdered(steps, ["user_id"], ["reached_at"])
+            .with_running_sum("so_far", step)
             .select("user_id", F.explode(passed).alias("milestone"), "reached_at")
         )
 
 
-class DeliveryDeadline(StreamJob):
+def _passed(before: Column, added: Column) -> Column:
+    """The milestones that a total passes when it grows; none unless it gains a digit."""
+    passed = F.filter(F.lit(MILESTONES), lambda goal: (goal > before) & (goal <= before + added))
+    gains_digit = F.length((before + added).cast("string")) > F.length(before.cast("string"))
+    return F.when(gains_digit, passed).otherwise(F.array())
+
+
+class DeliveryDeadline(StatefulJob):
     """Keeps in ``alerts`` the published messages that no receiver got within ``deadline_secs``.
 
     A stream-stream join would need both streams in time order. Here either may lag: a receipt
     waits until the stream's time has passed its deadline, and its alert is withdrawn if a timely
-    delivery is read later still.
+    delivery is read later still. Receipts and deliveries meet in the state store, so a batch
+    handles only its own messages and those that are waiting.
     """
 
     _RECEIPT = "message_id BIGINT, topic STRING, published_at TIMESTAMP"
@@ -114,9 +123,7 @@ class DeliveryDeadline(StreamJob):
         self.deadline_secs = deadline_secs
         self.alerts = KeyedTable(spark, f"{self.folder}/alerts", self._RECEIPT, ["message_id"])
         self._unmet = RollupTable(spark, f"{self.folder}/unmet", f"{self._RECEIPT}, due BOOLEAN")
-        self._deliveries = RollupTable(
-            spark, f"{self.folder}/deliveries", "message_id BIGINT, received_at TIMESTAMP"
-        )
+        self._clock = RollupTable(spark, f"{self.folder}/clock", "before BIGINT, now BIGINT")
 
     @staticmethod
     def watch(receipts: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -126,17 +133,50 @@ class DeliveryDeadline(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        seen_at = F.coalesce("published_at", "received_at").alias("seen_at")
-        identified = stream.where(F.col("message_id").isNotNull())
-        return identified.select("message_id", "topic", "published_at", "received_at", seen_at)
+        """Per message and slot of two deadlines: the receipt, if any, and whether it is ``met``.
+
+        The times of publishing that a delivery meets cover the end of one slot and the start of
+        the next. So two times per slot stand for any number of deliveries.
+        """
+        slot_secs = 2 * self.deadline_secs
+        meets_from = clock.shifted("received_at", -self.deadline_secs)
+        meets_until = clock.shifted("received_at", self.deadline_secs)
+        times = F.array_compact(F.array("published_at", meets_from, meets_until))
+        published, time = F.max("published_at"), F.col("time")
+        is_met = (published >= F.min(F.when(time == meets_from, time))) | (
+            published <= F.max(F.when(time == meets_until, time))
+        )
+        return (
+            stream.where(F.col("message_id").isNotNull())
+            .withColumn("time", F.explode(times))
+            .groupBy("message_id", clock.window_number(time, slot_secs).alias("slot"))
+            .agg(
+                F.max("topic").alias("topic"),
+                published.alias("published_at"),
+                is_met.eqNullSafe(True).alias("met"),
+                F.max(F.coalesce("published_at", "received_at")).alias("seen_at"),
+            )
+        )
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
+        # This only drops the batch's sort order, with which Spark 4.1 can't prune a cached table.
+        batch = batch.coalesce(2**31 - 1)
         with cached(batch):
-            delivered = self._deliveries.add(self._telling_deliveries(batch), token)
-            if self.alerts.version >= 0:
-                self.alerts.delete(self._match(self.alerts.read(), delivered, "left_semi"))
-            unmet = self._unmet.replace(self._still_unmet(batch), token)
-        self.alerts.upsert(unmet.where("due").drop("due"))
+            was_due, is_due = self._advance_clock(batch, token)
+            receipts = batch.where(F.col("published_at").isNotNull()).drop("slot", "seen_at")
+            still_unmet = (
+                receipts.where(~was_due)
+                .unionByName(self._waiting().withColumn("met", F.lit(False)))
+                .groupBy("message_id", "topic", "published_at")
+                .agg(F.bool_or("met").alias("met"))
+                .where("NOT met")
+            )
+            unmet = self._unmet.replace(still_unmet.drop("met").withColumn("due", is_due), token)
+            overdue = receipts.where(was_due & ~F.col("met")).drop("met")
+            self.alerts.upsert(unmet.where("due").drop("due").unionByName(overdue))
+            withdrawn = receipts.where(was_due & F.col("met"))
+            if not withdrawn.isEmpty():
+                self.alerts.delete(withdrawn)
 
     def close(self) -> Self:
         """Declare both streams ended, which makes every waiting receipt an alert."""
@@ -146,32 +186,11 @@ class DeliveryDeadline(StreamJob):
     def _waiting(self) -> DataFrame:
         return self._unmet.read().where(~F.col("due")).drop("due")
 
-    def _telling_deliveries(self, batch: DataFrame) -> DataFrame:
-        """A message's first and last delivery per slot; if any is timely, one of these is."""
-        slot = clock.window_number("received_at", self.deadline_secs)
-        ends = F.array_distinct(F.array(F.min("received_at"), F.max("received_at")))
-        return (
-            batch.where(F.col("received_at").isNotNull())
-            .groupBy("message_id", slot)
-            .agg(ends.alias("ends"))
-            .select("message_id", F.explode("ends").alias("received_at"))
-        )
-
-    def _still_unmet(self, batch: DataFrame) -> DataFrame:
-        published = batch.where(F.col("published_at").isNotNull())
-        receipts = published.drop("received_at", "seen_at").unionByName(self._waiting())
-        first, last = span(receipts, "published_at")
-        _, now = span(batch, "seen_at")
-        in_reach = F.col("received_at").between(
-            clock.shifted(first, -self.deadline_secs), clock.shifted(last, self.deadline_secs)
-        )
-        deliveries = self._deliveries.read().where(in_reach)
-        unmet = self._match(receipts.dropDuplicates(["message_id"]), deliveries, "left_anti")
-        return unmet.withColumn("due", clock.shifted("published_at", self.deadline_secs) < now)
-
-    def _match(self, receipts: DataFrame, deliveries: DataFrame, how: str) -> DataFrame:
-        lag = F.unix_micros("received_at") - F.unix_micros("published_at")
-        is_timely = F.abs(lag) <= self.deadline_secs * clock.MICROS
-        deliveries = deliveries.withColumnRenamed("message_id", "delivered_id")
-        same_message = F.col("message_id") == F.col("delivered_id")
-        return receipts.join(deliveries, same_message & is_timely, how)
+    def _advance_clock(self, batch: DataFrame, token: str) -> list[Column]:
+        """Whether a deadline had passed before this batch, and after. Time never runs back."""
+        latest = F.lit(batch.agg(F.unix_micros(F.max("seen_at"))).first()[0]).cast("bigint")
+        before = F.max("now")
+        times = self._clock.read().agg(before.alias("before"), F.greatest(before, latest).alias("now"))
+        deadline = F.unix_micros(clock.shifted("published_at", self.deadline_secs))
+        stored = self._clock.replace(times, token).first()
+        return [(deadline < F.lit(micros)).eqNullSafe(True) for micros in stored]

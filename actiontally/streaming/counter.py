@@ -10,27 +10,31 @@ from __future__ import annotations
 import logging
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from actiontally.files import Files
+from actiontally.functions.messages import plain_user
 from actiontally.operators.counting import with_user
-from actiontally.operators.parsing import (
-    accepted,
-    decode_deliveries,
-    invalid_messages,
-    parse_messages,
-)
+from actiontally.operators.joins import lookup_join
+from actiontally.operators.parsing import decode_deliveries, parse_messages
 from actiontally.settings import CounterSettings
 from actiontally.sinks.entities import EntitySink
 from actiontally.sinks.quarantine import Quarantine
+from actiontally.sinks.tables import BATCH
 from actiontally.sources.feeds import SEGMENT, Feed
 from actiontally.sources.topics import folder_name
-from actiontally.streaming.job import StatefulJob
+from actiontally.streaming.job import StatefulJob, stop_gracefully
+from actiontally.streaming.pulse import Pulse
+from actiontally.streaming.rejects import group_with_rejects, reject_column, set_rejects_aside
 from actiontally.workspace import cached, shared_root
 
 log = logging.getLogger(__name__)
 
+_HANDED_OVER = "handed-over"
+_BEFORE_ALL_SEGMENTS = -1
+
 
 def counter_folder(spark: SparkSession, settings: CounterSettings) -> str:
     """The deployment's ``checkpoint_path``, or else a shared folder that is its own."""
@@ -49,6 +53,7 @@ class EventCounter(StatefulJob):
         super().__init__(spark, counter_folder(spark, settings))
         self.settings = settings
         self.store = store
+        self.pulse = Pulse(settings.subscription)
         self._seed = Feed(
             spark, f"{self.folder}/seed", "user_id BIGINT, num_actions BIGINT, position BIGINT"
         )
@@ -58,8 +63,10 @@ class EventCounter(StatefulJob):
         return self.settings.num_partitions
 
     def run(self, stream: DataFrame) -> StreamingQuery:
-        """Start the resident job, with one batch per ``window_secs``."""
-        return self.start(stream, self.settings.window_secs)
+        """Start the resident job, with one batch, or else an idle beat, per ``window_secs``."""
+        query = self.start(stream, self.settings.window_secs)
+        self.pulse.keep_beating(query, self.settings.window_secs)
+        return query
 
     def seed(self, totals: DataFrame) -> Self:
         """Count on from ``num_actions`` per ``user_id`` rather than from zero.
@@ -75,17 +82,23 @@ class EventCounter(StatefulJob):
 
     def starting_totals(self) -> DataFrame:
         """The ``num_actions`` per ``user_id`` that this counter was seeded with."""
-        return self._seed.read().select("user_id", "num_actions")
+        return with_user(self._seed.read()).select("user_id", "num_actions")
 
-    def take_over(self, stopped: EventCounter) -> Self:
-        """Continue a stopped counter of a feed, say with another number of partitions.
+    def take_over(
+        self, stopped: EventCounter, stream: DataFrame, without: DataFrame | None = None
+    ) -> Self:
+        """Continue a stopped counter of the feed ``stream``, say with more partitions.
 
-        Its checkpoint yields the totals and, as of the same batch, the last segment it read.
+        Bounded batches may have left segments half read, so the old counter first finishes those
+        that it has begun; it never reads a later one again. Its totals are then this counter's
+        seed, but for each ``user_id`` in ``without``.
         """
-        position = F.col("position")
-        refusal = F.raise_error("only a counter of a feed can be taken over")
-        checked = F.when((F.col("counted") > 0) & position.isNull(), refusal).otherwise(position)
-        return self.seed(stopped.state().withColumn("position", checked))
+        position = F.lit(stopped._finish_segments(stream)).alias("position")
+        totals = stopped.state().select("user_id", "num_actions")
+        if without is not None:
+            totals = totals.join(without, "user_id", "left_anti")
+        bookmark = self.spark.range(1, numPartitions=1).select(position)
+        return self.seed(totals.unionByName(bookmark, allowMissingColumns=True))
 
     def rewrite_store(self) -> int:
         """Write every counted total again, and return how many. Call it while the job is stopped.
@@ -102,71 +115,118 @@ class EventCounter(StatefulJob):
         the last segment with an action of the user, if the stream was a feed.
         """
         if not self.has_finished_a_batch():
-            nothing = F.lit(0).cast("bigint").alias("counted")
-            return self._seed.read().select("user_id", "num_actions", nothing, "position")
+            nothing = {"counted": F.lit(0).cast("bigint"), "position": F.lit(None).cast("bigint")}
+            return self.starting_totals().withColumns(nothing)
         saved = self.spark.read.format("statestore").load(self.checkpoint)
-        return saved.select(
-            "key.user_id",
-            F.col("value.sum").alias("num_actions"),
-            F.col("value.count").alias("counted"),
-            F.col("value.max").alias("position"),
-        )
+        sums = saved.select("key.user_id", "value.*")
+        return with_user(sums.toDF("user_id", "num_actions", "counted", "position"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._running_totals(self._unread(stream))
+        actions = _as_steps(with_user(self._unread(stream)))
+        return _running_totals(self._with_seed(actions).groupBy("user_id"))
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
-        updated_users = self._put(batch)
-        log.info("%s batch %s: %d users updated", self.settings.subscription, token, updated_users)
+        self.pulse.beat(token, self._put(batch))
 
     def _put(self, states: DataFrame) -> int:
         totals = states.where(F.col("counted") > 0).select("user_id", "num_actions")
         return self.store.put(self.settings.scope, totals)
 
+    def _seeded_position(self) -> int:
+        if self._seed.is_empty():
+            return _BEFORE_ALL_SEGMENTS
+        position = F.coalesce(F.max("position"), F.lit(_BEFORE_ALL_SEGMENTS))
+        return self._seed.read().agg(position).first()[0]
+
+    def _finish_segments(self, stream: DataFrame) -> int:
+        """Read up to the end of the last segment that was begun, and return its number."""
+        if self.has_an_unfinished_batch():
+            # Its state may be saved already, so it must be repeated with the very same rows.
+            query = self.start(stream)
+            stop_gracefully(query)
+            query.awaitTermination()
+        position, seeded = F.col("position"), self._seeded_position()
+        refusal = F.raise_error("only a counter of a feed can be taken over")
+        checked = F.when((F.col("counted") > 0) & position.isNull(), refusal).otherwise(position)
+        last = self.state().agg(F.greatest(F.max(checked), F.lit(seeded))).first()[0]
+        Files(self.spark, self.folder).make_folder(f"{self.folder}/{_HANDED_OVER}/{last}")
+        if self.has_finished_a_batch():
+            self.drain(stream)
+        return last
+
     def _unread(self, stream: DataFrame) -> DataFrame:
-        """Leave out the segments that the seed covers. Their files are not opened."""
-        if SEGMENT not in stream.columns or self._seed.is_empty():
+        """Leave out the segments of a predecessor or a successor. Their files are not opened."""
+        if SEGMENT not in stream.columns:
             return stream
-        position = self._seed.read().agg(F.max("position")).first()[0]
-        return stream if position is None else stream.where(F.col(SEGMENT) > position)
-
-    def _running_totals(self, events: DataFrame) -> DataFrame:
-        partials = with_user(events).select(
-            F.col("user_id").cast("bigint"),
-            F.lit(1).cast("bigint").alias("num_actions"),
-            _number_or_null(events, SEGMENT).alias("position"),
-            F.lit(True).alias("is_action"),
-        )
-        if not self._seed.is_empty():
-            seed = self._seed.stream().drop(SEGMENT)
-            partials = partials.unionByName(seed, allowMissingColumns=True)
-        return partials.groupBy("user_id").agg(
-            F.sum("num_actions").alias("num_actions"),
-            F.count("is_action").alias("counted"),
-            F.max("position").alias("position"),
-        )
+        for last in Files(self.spark, self.folder).names(f"{self.folder}/{_HANDED_OVER}"):
+            log.info("the counter at %s is handed over after segment %s", self.folder, last)
+            stream = stream.where(F.col(SEGMENT) <= int(last))
+        return stream.where(F.col(SEGMENT) > self._seeded_position())
+
+    def _with_seed(self, steps: DataFrame) -> DataFrame:
+        if self._seed.is_empty():
+            return steps
+        seed = with_user(self._seed.stream()).select("user_id", "num_actions")
+        return steps.unionByName(seed, allowMissingColumns=True)
+
+
+def _as_steps(events: DataFrame, *more: Column) -> DataFrame:
+    return events.select(
+        F.col("user_id").cast("bigint"),
+        F.lit(1).cast("bigint").alias("num_actions"),
+        _number_or_null(events, SEGMENT).alias("position"),
+        F.lit(True).alias("is_action"),
+        *more,
+    )
+
+
+def _running_totals(steps: GroupedData) -> DataFrame:
+    return steps.agg(
+        F.sum("num_actions").alias("num_actions"),
+        F.count("is_action").alias("counted"),
+        F.max("position").alias("position"),
+    )
 
 
 class MessageCounter(EventCounter):
     """Counts a stream of JSON messages, given as ``payload`` bytes or as ``message`` text.
 
-    Totals and invalid messages leave one query together and so share its checkpoint. The invalid
-    ones take a scan of their own, which keeps them out of the state and which parses only
-    messages that aren't plainly valid.
+    Each message is read once. Totals and invalid messages leave one aggregate together and so
+    share its checkpoint.
     """
 
     def __init__(self, spark: SparkSession, settings: CounterSettings, store: EntitySink):
         super().__init__(spark, settings, store)
         self.quarantine = Quarantine(spark, f"{self.folder}/quarantine")
+        self.salvaged = Feed(spark, f"{self.folder}/salvaged", f"user_id BIGINT, {BATCH} STRING")
+
+    def salvage(self) -> int:
+        """Hand back the quarantined messages whose user is still plain; return how many.
+
+        They join the totals with the counter's next batch, whether it is running or resumes later.
+        Each batch of the quarantine is salvaged once, so calling this again adds only what is new.
+        """
+        user_id = plain_user(F.col("message")).alias("user_id")
+        with cached(self.quarantine.read(with_batch=True).select(user_id, BATCH)) as read:
+            done = self.salvaged.read().select(BATCH).distinct()
+            new = lookup_join(with_user(read), done, [BATCH], "left_anti")
+            return self.salvaged.append(new, skip_empty=True).count()
+
+    def beyond_salvage(self) -> DataFrame:
+        """The quarantined messages that name no user."""
+        return self.quarantine.read().where(plain_user(F.col("message")).isNull())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         received = self._unread(stream)
         messages = decode_deliveries(received) if "payload" in stream.columns else received
-        totals = self._running_totals(accepted(parse_messages(messages)))
-        rejects = Quarantine.rows(invalid_messages(messages))
-        return rejects.unionByName(totals, allowMissingColumns=True)
+        parsed = parse_messages(messages)
+        salvaged = self.salvaged.stream().withColumn(SEGMENT, F.lit(_BEFORE_ALL_SEGMENTS))
+        steps = _as_steps(parsed, reject_column(parsed)).unionByName(
+            _as_steps(salvaged), allowMissingColumns=True
+        )
+        return _running_totals(group_with_rejects(self._with_seed(steps), "user_id"))
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
         with cached(batch):
-            self.quarantine.put(batch.where(F.col("reason").isNotNull()), token)
-            super().write_batch(batch, token)
+            totals = set_rejects_aside(batch, "num_actions", self.quarantine, token)
+            super().write_batch(totals, token)

@@ -7,56 +7,53 @@ from pyspark.sql import functions as F
 
 from actiontally.functions.keys import EntityScope
 from actiontally.operators import parsing
-from actiontally.operators.counting import sum_by
-from actiontally.operators.joins import span
-from actiontally.sinks.entities import EntityStore
 from actiontally.sinks.quarantine import Quarantine
-from actiontally.sinks.tables import RollupTable
-from actiontally.streaming.job import StreamJob
+from actiontally.streaming.profiles import ProfileJob
+from actiontally.streaming.rejects import group_with_rejects, reject_column, set_rejects_aside
 from actiontally.workspace import cached
 
+# However often a message is delivered, at most so many of its deliveries meet in one task.
+_SALTS = 4096
 
-class DeduplicatingCounter(StreamJob):
+
+class DeduplicatingCounter(ProfileJob):
     """Keeps per user ``delivered_actions`` and, without redeliveries, ``num_actions``.
 
-    A redelivery may come any time later, so no id may ever be forgotten. The ids therefore go to
-    a table rather than to executor state, and a batch reads only the range of ids that it spans.
+    Ids and totals both live in the state store, so a batch looks up only its own. A redelivery may
+    come any time later, so no id is ever forgotten and the state grows with the messages.
     """
 
+    properties = "delivered_actions BIGINT, num_actions BIGINT"
+
     def __init__(self, spark: SparkSession, scope: EntityScope, folder: str | None = None):
-        super().__init__(spark, folder)
-        self.scope = scope
-        self.store = EntityStore(spark, f"{self.folder}/store")
+        super().__init__(spark, scope, folder)
         self.quarantine = Quarantine(spark, f"{self.folder}/quarantine")
-        self._seen = RollupTable(spark, f"{self.folder}/seen", "message_id BIGINT, user_id BIGINT")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = parsing.parse_deliveries(stream, "ack_id", "topic", "message_id")
-        return parsed.drop("event_type", "event_ms")
+        has_id = F.col("message_id").isNotNull()
+        deliveries = parsed.select(
+            "user_id",
+            reject_column(parsed),
+            F.lit(True).alias("is_delivery"),
+            (~has_id).alias("is_new"),
+        )
+        new_messages = (
+            parsing.accepted(parsed)
+            .where(has_id)
+            .select("message_id", "user_id", F.pmod(F.hash("ack_id"), F.lit(_SALTS)).alias("salt"))
+            .dropDuplicates()
+            .drop("salt")
+            .dropDuplicates()
+            .select("user_id", F.lit(True).alias("is_new"))
+        )
+        both = deliveries.unionByName(new_messages, allowMissingColumns=True)
+        return group_with_rejects(both, "user_id").agg(
+            F.count_if("is_delivery").alias("delivered_actions"),
+            F.count_if("is_new").alias("num_actions"),
+        )
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
         with cached(batch):
-            self.quarantine.put(parsing.rejected(batch), token)
-            deliveries = parsing.accepted(batch).select("message_id", "user_id")
-            first_seen = self._seen.add(self._unseen(deliveries), token)
-            self.store.put(self.scope, self._new_totals(deliveries, first_seen), token)
-
-    def read(self) -> DataFrame:
-        """Both totals per ``user_id``."""
-        return self.store.properties(self.scope, "delivered_actions BIGINT, num_actions BIGINT")
-
-    def _unseen(self, deliveries: DataFrame) -> DataFrame:
-        messages = deliveries.where(F.col("message_id").isNotNull()).distinct()
-        seen = self._seen.read().where(F.col("message_id").between(*span(deliveries, "message_id")))
-        return messages.join(seen, ["message_id", "user_id"], "left_anti")
-
-    def _new_totals(self, deliveries: DataFrame, first_seen: DataFrame) -> DataFrame:
-        delivered = deliveries.groupBy("user_id").agg(
-            F.count("*").alias("delivered_actions"),
-            F.count_if(F.col("message_id").isNull()).alias("num_actions"),
-        )
-        identified = first_seen.select(
-            "user_id", F.lit(0).alias("delivered_actions"), F.lit(1).alias("num_actions")
-        )
-        earlier = self.read().join(delivered, "user_id", "left_semi")
-        return sum_by("user_id")(delivered.unionByName(identified).unionByName(earlier))
+            totals = set_rejects_aside(batch, "delivered_actions", self.quarantine, token)
+            super().write_batch(totals, token)

@@ -11,14 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from actiontally.session import in_parallel
 from actiontally.settings import CounterSettings, UnusableSettings
-from actiontally.sinks.entities import EntityStore
+from actiontally.sinks.entities import EntitySink, EntityStore
 from actiontally.streaming.counter import MessageCounter
 
 log = logging.getLogger(__name__)
 
-# Each deployment is a streaming query, so one application can't usefully run more than this.
-MAX_DEPLOYMENTS = 1000
-
 # Columns of the settings table in which null means the default, and the setting each one gives.
 _OPTIONAL_COLUMNS = {
     "store_namespace": "namespace",
@@ -31,11 +28,8 @@ _OPTIONAL_COLUMNS = {
 
 def usable_settings(job_settings: DataFrame) -> dict[int, CounterSettings]:
     """Settings by ``job_id``, defaults filled in. Unusable rows are logged and left out."""
-    rows = job_settings.take(MAX_DEPLOYMENTS + 1)
-    if len(rows) > MAX_DEPLOYMENTS:
-        raise ValueError(f"more than {MAX_DEPLOYMENTS} deployments; divide them among applications")
     usable = {}
-    for row in rows:
+    for row in sorted(job_settings.collect(), key=lambda row: row.job_id):
         given = {
             setting: row[column]
             for column, setting in _OPTIONAL_COLUMNS.items()
@@ -48,20 +42,37 @@ def usable_settings(job_settings: DataFrame) -> dict[int, CounterSettings]:
     return usable
 
 
+def first_of_each_scope(jobs: dict[int, CounterSettings]) -> dict[int, CounterSettings]:
+    """Of jobs that would overwrite each other's entities, the first; the others are logged."""
+    owners = {}
+    for job_id, settings in jobs.items():
+        if (owner := owners.setdefault(settings.scope, job_id)) != job_id:
+            log.warning("job %d refused: job %d writes under the same keys", job_id, owner)
+    return {job_id: jobs[job_id] for job_id in owners.values()}
+
+
 class Deployments:
-    """One counter per usable row of ``job_settings``, each with its own checkpoint and store.
+    """One counter per usable row of ``job_settings``, each with its own checkpoint.
 
-    Built again on the same ``folder``, every counter resumes.
+    Each also has its own store, unless all are given a ``shared_store``. Built again on the same
+    ``folder``, every counter resumes.
     """
 
-    def __init__(self, spark: SparkSession, job_settings: DataFrame, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        job_settings: DataFrame,
+        folder: str,
+        shared_store: EntitySink | None = None,
+    ):
+        jobs = usable_settings(job_settings)
         self.counters = {
             job_id: MessageCounter(
                 spark,
                 replace(settings, checkpoint_path=f"{folder}/job-{job_id}/counter"),
-                EntityStore(spark, f"{folder}/job-{job_id}/store"),
+                shared_store or EntityStore(spark, f"{folder}/job-{job_id}/store"),
             )
-            for job_id, settings in usable_settings(job_settings).items()
+            for job_id, settings in (first_of_each_scope(jobs) if shared_store else jobs).items()
         }
 
     def run(self, deliveries: DataFrame) -> list[StreamingQuery]:

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from actiontally.functions.clock import utc_day
 from actiontally.functions.messages import needs_repair
 from actiontally.operators import parsing
+from actiontally.operators.counting import with_user
+from actiontally.operators.joins import lookup_join
 from actiontally.sinks.quarantine import Quarantine
-from actiontally.sinks.tables import AppendTable
+from actiontally.sinks.tables import AppendTable, RollupTable
+from actiontally.sources.tables import SCHEMAS
 from actiontally.streaming.job import StreamJob
 from actiontally.workspace import cached
 
@@ -56,7 +59,8 @@ class Screener(StreamJob):
         self.quarantine = Quarantine(spark, f"{self.folder}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return Quarantine.rows(parsing.invalid_messages(parsing.decode_deliveries(stream)))
+        rejects = parsing.invalid_messages(parsing.decode_deliveries(stream))
+        return rejects.select(Quarantine.columns(rejects))
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
         self.quarantine.put(batch, token)
@@ -89,3 +93,21 @@ class Archiver(StreamJob):
         with cached(batch):
             self.quarantine.put(parsing.rejected(batch), token)
             self.events.append(parsing.accepted(batch).drop("topic"), token)
+
+
+class ActionArchive(StreamJob):
+    """Keeps every typed action of a user in ``actions``, from which totals can be rebuilt."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        self.actions = RollupTable(spark, f"{self.folder}/actions", SCHEMAS["action_log"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_user(stream).select("user_id", "event_type", "event_ms", "arrived_at")
+
+    def write_batch(self, batch: DataFrame, token: str) -> None:
+        self.actions.add(batch, token)
+
+    def erase(self, users: DataFrame) -> None:
+        """Write the archive anew without the distinct ``users``. Call it while the job is stopped."""
+        self.actions.replace(lookup_join(self.actions.read(), users, ["user_id"], "left_anti"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import time
 from abc import ABC, abstractmethod
+from functools import partial
 from typing import Self
+from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,11 +19,13 @@ from actiontally.workspace import new_folder, scratch_folder
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Applied unless the session sets them. RocksDB keeps state off the heap and uploads only each
-# batch's changes; timestamps written as microseconds let readers skip by time range.
+# batch's changes; timestamps written as microseconds let readers skip by time range. No job has
+# anything to write after a batch without data.
 _DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 # On a mounted folder a plain rename is atomic, and Hadoop's default one starts shell processes.
 _MOUNTED_FOLDER_DEFAULTS = {
@@ -36,6 +40,29 @@ REPLAY_BATCH_ROWS = 20_000_000_000
 _POLL_SECS = 0.02
 
 
+class _Gate:
+    """Keeps further batches of a query from writing once it has been asked to stop."""
+
+    def __init__(self):
+        self.stopping: StreamingQuery | None = None
+        self.is_holding = self._has_let_through = False
+
+    def enter(self, spark: SparkSession) -> None:
+        if self.stopping and self._has_let_through:
+            self.is_holding = True
+            while self.stopping.isActive:
+                time.sleep(_POLL_SECS)
+            # Spark takes an interrupt of a stopped stream's thread for a clean end, not a failure.
+            spark._jvm.java.lang.Thread.currentThread().interrupt()
+            spark._jvm.java.lang.Thread.sleep(1)
+            raise InterruptedError("the query was stopped")
+        self._has_let_through = True
+
+
+# By the run id of their query.
+_GATES: WeakValueDictionary[str, _Gate] = WeakValueDictionary()
+
+
 class StreamJob(ABC):
     """One streaming query whose checkpoint and tables lie in ``folder``.
 
@@ -70,21 +97,27 @@ class StreamJob(ABC):
 
     def has_finished_a_batch(self) -> bool:
         """Whether the checkpoint records any batch as done."""
-        commits = Files(self.spark, self.checkpoint).names(f"{self.checkpoint}/commits")
-        return any(name.isdigit() for name in commits)
+        return self._last_batch("commits") >= 0
+
+    def has_an_unfinished_batch(self) -> bool:
+        """Whether the next start will first repeat a batch that was planned but not recorded."""
+        return self._last_batch("offsets") > self._last_batch("commits")
 
     def start(self, stream: DataFrame, every_secs: int | None = None) -> StreamingQuery:
         """Run a batch every so many seconds, or else process what is there and then end."""
         trigger = {"processingTime": f"{every_secs} seconds"} if every_secs else None
+        gate = _Gate()
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self._on_batch)
+            .foreachBatch(partial(self._on_batch, gate))
         )
         with session_conf(stream.sparkSession, self.conf()):
-            return writer.start()
+            query = writer.start()
+        _GATES[query.runId] = gate
+        return query
 
     def drain(self, stream: DataFrame) -> Self:
         """Process everything that the stream holds now, and wait for it."""
@@ -103,14 +136,19 @@ class StreamJob(ABC):
         """
         if self.has_started():
             raise RuntimeError(f"the job at {self.folder} has run before")
-        num_batches = max(min_batches, history.count() // REPLAY_BATCH_ROWS + 1)
+        instalment = time_slice(history, time_column, min_batches, REPLAY_BATCH_ROWS)
         with scratch_folder(self.spark, "replay") as scratch:
             feed = Feed(self.spark, scratch, history.schema)
-            for _ in feed.release(history, time_slice(history, time_column, num_batches)):
+            for _ in feed.release(history, instalment):
                 self.drain(feed.stream())
         return self
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _last_batch(self, log: str) -> int:
+        names = Files(self.spark, self.checkpoint).names(f"{self.checkpoint}/{log}")
+        return max((int(name) for name in names if name.isdigit()), default=-1)
+
+    def _on_batch(self, gate: _Gate, batch: DataFrame, batch_id: int) -> None:
+        gate.enter(self.spark)
         # Batch ids start at 0 in every checkpoint; the query id tells checkpoints apart.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.write_batch(batch, f"{query_id}.{batch_id}")
@@ -133,7 +171,7 @@ class StatefulJob(StreamJob):
 def stop_gracefully(query: StreamingQuery) -> None:
     """Let the running batch, or a new query's first one, finish and be recorded; then stop.
 
-    Under a backlog the next batch may just have begun; the next start runs it from the top.
+    Under a backlog Spark may already have planned the next batch, but that one writes nothing.
     """
 
     def last_finished() -> str | None:
@@ -143,7 +181,9 @@ def stop_gracefully(query: StreamingQuery) -> None:
     def is_at_work() -> bool:
         return query.isActive and (before is None or query.status["isTriggerActive"])
 
+    gate = _GATES.get(query.runId, _Gate())
+    gate.stopping = query
     before = last_finished()
-    while is_at_work() and last_finished() == before:
+    while is_at_work() and last_finished() == before and not gate.is_holding:
         time.sleep(_POLL_SECS)
     query.stop()

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actiontally.functions import clock
 from actiontally.operators.counting import with_user
-from actiontally.operators.joins import span
 from actiontally.operators.sessions import SPAN_SCHEMA, VISIT_GAP_SECS, merge_spans, span_fragments
 from actiontally.sinks.tables import RollupTable
 from actiontally.streaming.job import StreamJob
@@ -51,29 +51,40 @@ class UserSessions(StreamJob):
 class ExpiringTotals(StreamJob):
     """Keeps a total per user in ``state`` and forgets it after more than ``idle_secs`` of silence.
 
-    Time is ``arrived_at``, never the wall clock, and batches must come in that order.
+    Time is ``arrived_at``, never the wall clock, and batches must come in that order. A batch adds
+    only its own users' spans. The first batch of each day also sweeps the forgotten ones out.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, idle_secs: int = clock.WEEK):
         super().__init__(spark, folder)
         self.idle_secs = idle_secs
-        self.state = RollupTable(spark, f"{self.folder}/state", SPAN_SCHEMA)
+        self._merge = partial(merge_spans, gap_secs=idle_secs)
+        self._swept_on: dt.date | None = None
+        self.state = RollupTable(spark, f"{self.folder}/state", SPAN_SCHEMA, self._merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_user(stream).select("user_id", "arrived_at")
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
         with cached(span_fragments(batch, "arrived_at", self.idle_secs)) as fragments:
-            spans = fragments.unionByName(self.state.read())
-            _, now = span(spans, "last_action")
-            is_alive = clock.shifted("last_action", self.idle_secs) >= now
-            self.state.replace(merge_spans(spans, self.idle_secs).where(is_alive), token)
+            latest = F.max("last_action")
+            now, day = fragments.agg(F.unix_micros(latest), clock.utc_day(latest)).first()
+            if day in (None, self._swept_on):
+                self.state.add(self._merge(fragments), token)
+            else:
+                spans = self._merge(fragments.unionByName(self.state.read()))
+                self.state.replace(self._alive(spans, F.timestamp_micros(F.lit(now))), token)
+                self._swept_on = day
 
     def read(self) -> DataFrame:
         """The users still remembered, with their totals and the time those cover."""
-        return self.state.read().select(
+        spans = self.state.read()
+        return self._alive(spans, spans.agg(F.max("last_action")).scalar()).select(
             "user_id",
             "num_actions",
             F.col("first_action").alias("counted_since"),
             F.col("last_action").alias("last_arrived"),
         )
+
+    def _alive(self, spans: DataFrame, now: Column) -> DataFrame:
+        return spans.where(clock.shifted("last_action", self.idle_secs) >= now)

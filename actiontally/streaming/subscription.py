@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from functools import partial
-from itertools import batched
+from itertools import batched, count
 from typing import Protocol
 
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from actiontally.settings import MAX_PULL_SIZE, CounterSettings
 from actiontally.sources.feeds import Feed
 
-# Seconds to wait after each throttled request in a row. After the last the task fails.
-BACKOFF_SECS = (1, 2, 4, 8, 16, 32, 64, 64, 64, 64)
+# Seconds to wait after each throttled request in a row; the last holds from then on.
+BACKOFF_SECS = (1, 2, 4, 8, 16, 32, 64)
 
 _ENVELOPE = "ack_id STRING, payload BINARY"
 
@@ -65,7 +66,7 @@ class Subscription:
     def receive(self) -> int:
         """Pull for one window, store, then acknowledge. Return the number of deliveries.
 
-        Each receiver is a task, and ends early when it finds the queue empty.
+        Each receiver is a task, and ends early when it finds the queue empty or stays throttled.
         """
         num_receivers = self.settings.num_receivers
         receivers = self.spark.range(num_receivers, numPartitions=num_receivers)
@@ -77,29 +78,32 @@ class Subscription:
         return acknowledged.agg(F.sum("num_acknowledged")).first()[0] or 0
 
 
-def with_backoff[T](request: Callable[..., T], *arguments: object) -> T:
+def with_backoff[T](request: Callable[..., T], *arguments: object, max_waits: int | None = None) -> T:
     """Make a request, waiting longer and longer while the queue throttles it."""
-    for secs in BACKOFF_SECS:
+    for waits in count():
         try:
             return request(*arguments)
         except Throttled:
-            time.sleep(secs)
-    return request(*arguments)
+            if waits == max_waits:
+                raise
+            time.sleep(BACKOFF_SECS[min(waits, len(BACKOFF_SECS) - 1)])
 
 
 def _pull(
     connect: Connect, settings: CounterSettings, receivers: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for receiver in (number for batch in receivers for number in batch["id"].to_pylist()):
-        client = connect(receiver)
+        pull = partial(connect(receiver).pull, settings.subscription, MAX_PULL_SIZE)
         deadline = time.monotonic() + settings.window_secs
-        while envelopes := with_backoff(client.pull, settings.subscription, MAX_PULL_SIZE):
-            ack_ids, payloads = zip(*envelopes)
-            yield pa.record_batch(
-                {"ack_id": pa.array(ack_ids), "payload": pa.array(payloads, pa.binary())}
-            )
-            if time.monotonic() >= deadline:
-                break
+        # What was pulled so far is then stored, and the next window tries again.
+        with suppress(Throttled):
+            while envelopes := with_backoff(pull, max_waits=len(BACKOFF_SECS)):
+                ack_ids, payloads = zip(*envelopes)
+                yield pa.record_batch(
+                    {"ack_id": pa.array(ack_ids), "payload": pa.array(payloads, pa.binary())}
+                )
+                if time.monotonic() >= deadline:
+                    break
 
 
 def _acknowledge(

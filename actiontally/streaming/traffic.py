@@ -1,4 +1,4 @@
-"""Jobs that summarise traffic: by receiver, by kind of user, and by its heaviest users."""
+"""Jobs that summarise traffic: by receiver, by topic, by kind of user, and by its heaviest users."""
 
 from __future__ import annotations
 
@@ -9,10 +9,14 @@ from actiontally.functions import clock
 from actiontally.functions.messages import payload_size
 from actiontally.operators import sketches
 from actiontally.operators.counting import sum_by, with_user
+from actiontally.operators.parsing import parse_deliveries
 from actiontally.settings import DEFAULT_RECEIVERS, SUBSCRIPTION_SUFFIX
+from actiontally.sinks.quarantine import Quarantine
 from actiontally.sinks.tables import KeyedTable, RollupTable
 from actiontally.sources.receivers import receive
 from actiontally.streaming.job import StatefulJob, StreamJob
+from actiontally.streaming.rejects import group_with_rejects, reject_column, set_rejects_aside
+from actiontally.workspace import cached
 
 
 class ReceiverLoad(StatefulJob):
@@ -50,6 +54,29 @@ class ReceiverLoad(StatefulJob):
         self.load.upsert(batch)
 
 
+class TopicTotals(StatefulJob):
+    """Keeps each user's valid deliveries per topic in ``totals``, and quarantines the others."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        self.quarantine = Quarantine(spark, f"{self.folder}/quarantine")
+        self.totals = KeyedTable(
+            spark,
+            f"{self.folder}/totals",
+            "topic STRING, user_id BIGINT, num_actions BIGINT",
+            key=["topic", "user_id"],
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        parsed = parse_deliveries(stream, "ack_id", "topic")
+        rows = parsed.select("topic", "user_id", reject_column(parsed))
+        return group_with_rejects(rows, "topic", "user_id").agg(F.count("*").alias("num_actions"))
+
+    def write_batch(self, batch: DataFrame, token: str) -> None:
+        with cached(batch):
+            self.totals.upsert(set_rejects_aside(batch, "num_actions", self.quarantine, token))
+
+
 class ActionsByTier(StreamJob):
     """Keeps daily ``counts`` per tier and locale of the acting users' ``entities``.
 

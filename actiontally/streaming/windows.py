@@ -1,8 +1,8 @@
 """Jobs that count per window of time and drop nothing as late.
 
 Without a watermark, a streaming aggregate would hold every window in executor state for ever.
-These jobs instead add each batch's partial counts to a table, exactly once. They keep no state,
-a batch costs only what it holds, and an action counts however late it comes.
+So jobs that need no totals while they run add each batch's partial counts to a table, exactly
+once. In all of them a batch costs only what it holds, and an action counts however late it comes.
 """
 
 from __future__ import annotations
@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from actiontally.functions import clock
 from actiontally.operators import parsing
 from actiontally.operators.counting import sum_by, window_counts, with_user
-from actiontally.operators.joins import span
 from actiontally.operators.ordered import Ordered, first_per_group
 from actiontally.settings import DEFAULT_WINDOW_SECS
-from actiontally.sinks.tables import AppendTable, KeyedTable, RollupTable
+from actiontally.sinks.tables import AppendTable, RollupTable
 from actiontally.sources.tables import SCHEMAS
-from actiontally.streaming.job import StreamJob
+from actiontally.streaming.job import StatefulJob, StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -44,10 +43,7 @@ class WindowCounts(StreamJob):
         return with_user(stream).select("user_id", "arrived_at")
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
-        self.after_counting(self.counts.add(window_counts(batch, self.window_secs), token))
-
-    def after_counting(self, added: DataFrame) -> None:
-        """Called with each batch's own counts once they are stored."""
+        self.counts.add(window_counts(batch, self.window_secs), token)
 
 
 class EventTimeWindows(WindowCounts):
@@ -80,30 +76,38 @@ class EventTimeWindows(WindowCounts):
         self.counts.add(window_counts(admitted, self.window_secs, "happened"), token)
 
 
-class HourlyLeaders(WindowCounts):
+class HourlyLeaders(StatefulJob):
     """Keeps the most active users of each hour in ``leaderboard``.
 
-    A batch ranks only the hours that it spans.
+    A batch ranks only the totals that it changed. Totals never fall, so a leader of the hour also
+    led the last batch that changed its total, and the batches' leaders need only be merged.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, size: int = 10):
-        super().__init__(spark, folder, clock.HOUR)
+        super().__init__(spark, folder)
         self.size = size
-        self.leaderboard = KeyedTable(
+        self.leaderboard = RollupTable(
             spark,
             f"{self.folder}/leaderboard",
             "hour_start TIMESTAMP, place INT, user_id BIGINT, num_actions BIGINT",
-            key=["hour_start", "place"],
+            self._merge,
         )
 
-    def after_counting(self, added: DataFrame) -> None:
-        touched = F.col("window_start").between(*span(added, "window_start"))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return window_counts(stream, clock.HOUR).withColumnRenamed("window_start", "hour_start")
+
+    def write_batch(self, batch: DataFrame, token: str) -> None:
+        # Without a token, as a repeated batch must run its aggregate again. Merging drops repeats.
+        self.leaderboard.add(self._leaders(batch))
+
+    def _merge(self, leaders: DataFrame) -> DataFrame:
+        latest = F.max("num_actions").alias("num_actions")
+        return self._leaders(leaders.groupBy("hour_start", "user_id").agg(latest))
+
+    def _leaders(self, totals: DataFrame) -> DataFrame:
         order = [F.desc("num_actions"), F.asc("user_id")]
-        leaders = first_per_group(
-            self.counts.read().where(touched), ["window_start"], order, self.size
-        )
-        hour_start = F.col("window_start").alias("hour_start")
-        self.leaderboard.upsert(leaders.select(hour_start, "place", "user_id", "num_actions"))
+        leaders = first_per_group(totals, ["hour_start"], order, self.size)
+        return leaders.select("hour_start", "place", "user_id", "num_actions")
 
 
 class Heartbeat(WindowCounts):

@@ -1,7 +1,8 @@
 """Every streaming job gives the result of one pass, however it is batched, stopped or crashed.
 
-Each job gets its input in three segments and is built anew for each. The second batch crashes
-after its writes, so the third start repeats it.
+Each job gets its input in three segments and is built anew for each. The second start crashes
+after a batch's writes, so the third repeats that batch. Before the last segment come two more
+batches: the rows that have no user or no message, and no rows at all.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from actiontally.workspace import new_folder
 from tests.comparing import assert_matches_sql
 from tests.running import drain_and_crash, side_by_side
 
+VOID, EMPTY = -1, -2
+
 
 def actions(spark, data_dir):
     return read_table(spark, data_dir, "action_log")
@@ -112,14 +115,19 @@ def interrupted_runs(request, spark, awkward_dir):
         case = CASES[name]
         rows, arguments = case.rows(spark, awkward_dir), case.arguments(spark, awkward_dir)
         segment = time_slice(rows, "arrived_at", 3) if case.in_time_order else F.rand(1) * 3
+        is_void = F.col("user_id" if "user_id" in rows.columns else "message_id").isNull()
+        numbered = rows.withColumn("number", F.when(is_void, VOID).otherwise(segment.cast("int")))
         feed = Feed(spark, new_folder(spark, "feed"), rows.schema)
-        for number, _ in enumerate(feed.release(rows, segment.cast("int"))):
-            job = case.job(spark, **arguments)
-            if number == 1:
-                drain_and_crash(job, feed.stream())
-            else:
-                job.drain(feed.stream())
-        assert number == 2
+
+        def arrive(*numbers):
+            for number in numbers:
+                stored = feed.append(numbered.where(F.col("number") == number).drop("number"))
+                assert stored.isEmpty() == (number == EMPTY)
+            return feed.stream(max_files=1)
+
+        case.job(spark, **arguments).drain(arrive(0))
+        drain_and_crash(case.job(spark, **arguments), arrive(1))
+        job = case.job(spark, **arguments).drain(arrive(VOID, EMPTY, 2))
         assert_matches_sql(case.result(job), equivalent_sql(PLANS[name]), awkward_dir)
 
     with side_by_side(request, run) as outcomes:

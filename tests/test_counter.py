@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import logging
+import os
 import threading
 import time
+from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
+from actiontally.jobs.erasure import erase_users
 from actiontally.jobs.publisher import publish_random
+from actiontally.plans.common import empty_store
 from actiontally.settings import CounterSettings, UnusableSettings
+from actiontally.sinks.external import ExternalStore
 from actiontally.sources.feeds import Feed
 from actiontally.sources.receivers import competing_receivers
-from actiontally.sources.tables import read_table, stream_table
+from actiontally.sources.tables import SCHEMAS, read_table, stream_table
 from actiontally.sources.topics import kafka_deliveries, kafka_options, stream_topic, topic_feed
+from actiontally.streaming.backlog import drain_backlog
 from actiontally.streaming.counter import EventCounter, MessageCounter, counter_folder
-from actiontally.streaming.deployments import Deployments, usable_settings
+from actiontally.streaming.deployments import Deployments, first_of_each_scope, usable_settings
+from actiontally.streaming.intake import ActionArchive
 from actiontally.streaming.job import stop_gracefully
 from actiontally.workspace import new_folder
 from tests.comparing import rows_of
@@ -58,6 +65,12 @@ def arrive(feed, *users):
     return feed.stream()
 
 
+def publish_lines(topic, *lines, max_file_rows=None):
+    rows = topic.spark.createDataFrame([(line,) for line in lines], "message STRING")
+    topic.append(rows.coalesce(1), max_file_rows=max_file_rows)
+    return topic.stream()
+
+
 def test_a_batch_writes_and_reports_only_its_own_users(spark, settings, store, feed, caplog):
     caplog.set_level(logging.INFO, "actiontally")
     for users in [(1, 1, 2), (2, 3), (None,), (1,)]:
@@ -97,6 +110,118 @@ def test_a_graceful_stop_lets_the_running_batch_be_recorded(spark, settings, fee
     assert store.writes == [{1: 2}, {1: 3}]
 
 
+def test_after_a_graceful_stop_under_a_backlog_every_written_batch_is_recorded(spark, store, feed):
+    for _ in range(4):
+        arrive(feed, 1)
+    counter = EventCounter(spark, new_settings(spark, num_partitions=1), store)
+    query = counter.start(feed.stream(max_files=1))
+    stop_gracefully(query)
+    assert query.exception() is None
+    assert len(store.writes) == len(list(Path(counter.checkpoint).glob("commits/[0-9]"))) < 4
+    counter.drain(feed.stream(max_files=1))
+    assert store.writes == [{1: 1}, {1: 2}, {1: 3}, {1: 4}]
+
+
+def test_messages_are_read_once_and_only_rejects_add_to_the_quarantine(spark, settings, store):
+    queue_dir, counter = new_folder(spark, "queue"), MessageCounter(spark, settings, store)
+    topic = topic_feed(spark, queue_dir, "p", "t")
+    for num_rejects in (2, 0, 1):
+        publish_lines(topic, *["junk"] * num_rejects, *['{"userId":1}'] * (100 - num_rejects))
+        query = counter.start(stream_topic(spark, queue_dir, settings))
+        query.awaitTermination()
+        assert [progress.numInputRows for progress in query.recentProgress] == [100]
+    assert store.writes == [{1: 98}, {1: 198}, {1: 297}]
+    assert counter.quarantine.read().count() == 3
+    assert len(list(Path(counter.quarantine.path).iterdir())) == 2
+
+
+def test_rejects_leave_the_state_and_totals_stay(spark, settings, store, monkeypatch):
+    monkeypatch.setattr("actiontally.streaming.rejects._KEPT_FOR", "0 seconds")
+    topic = topic_feed(spark, new_folder(spark, "queue"), "p", "t")
+    publish_lines(topic, "junk", '{"userId":1}')
+    publish_lines(topic, '{"userId":2}')
+    publish_lines(topic, '{"userId":1}')
+    query = MessageCounter(spark, settings, store).start(topic.stream(max_files=1))
+    query.awaitTermination()
+    assert [own.stateOperators[0].numRowsRemoved for own in query.recentProgress] == [0, 1, 0]
+    assert store.writes == [{1: 1}, {2: 1}, {1: 2}]
+
+
+def test_salvaged_messages_count_once_and_stay_counted(spark, settings, store):
+    topic = topic_feed(spark, new_folder(spark, "queue"), "p", "t")
+    quoted, valid = '{"userId":"1"}', '{"userId":1}'
+    counter = MessageCounter(spark, settings, store)
+    counter.drain(publish_lines(topic, quoted, quoted, valid, "junk"))
+    assert [counter.salvage(), counter.salvage()] == [2, 0]
+    resumed = MessageCounter(spark, settings, store).drain(publish_lines(topic, valid, quoted))
+    assert resumed.salvage() == 1
+    resumed.drain(topic.stream())
+    assert store.writes == [{1: 1}, {1: 4}, {1: 5}]
+    assert rows_of(resumed.beyond_salvage().select("reason", "message")) == [("not_object", "junk")]
+
+
+def test_a_segment_with_old_file_times_is_counted(spark, settings, store, feed):
+    counter = EventCounter(spark, settings, store).drain(arrive(feed, 1))
+    stream, nine_days_ago = arrive(feed, 1), time.time() - 9 * 86400
+    for path in Path(feed.path).glob("segment=1/*"):
+        os.utime(path, (nine_days_ago, nine_days_ago))
+    counter.drain(stream)
+    assert store.writes == [{1: 1}, {1: 2}]
+
+
+def test_a_counter_is_resized_in_the_middle_of_a_segment_of_its_backlog(spark, store):
+    queue_dir = new_folder(spark, "queue")
+    topic, line = topic_feed(spark, queue_dir, "p", "t"), '{"userId":1}'
+    publish_lines(topic, *[line] * 3, max_file_rows=1)
+    publish_lines(topic, *[line] * 10)
+    bounded = new_settings(spark, num_partitions=1, max_batch_bytes=len(line) + 1)
+    small, stream = MessageCounter(spark, bounded, store), stream_topic(spark, queue_dir, bounded)
+    stop_gracefully(small.start(stream))
+    assert store.writes == [{1: 1}]
+    large = MessageCounter(spark, new_settings(spark, num_partitions=2), store)
+    large.take_over(small, stream).drain(stream)
+    assert [write for write in store.writes if write] == [{1: 1}, {1: 2}, {1: 3}, {1: 13}]
+
+
+def test_a_backlog_is_resumed_after_a_failure_in_its_middle(spark, settings):
+    class FlakyStore(RecordingStore):
+        def put(self, scope, properties):
+            updated_users = super().put(scope, properties)
+            if len(self.writes) == 2:
+                raise OSError("store is down")
+            return updated_users
+
+    store, waiting = FlakyStore(), spark.range(25, numPartitions=1).selectExpr("1 AS user_id")
+    with pytest.raises(StreamingQueryException, match="store is down"):
+        drain_backlog(EventCounter(spark, settings, store), waiting, 10)
+    assert sum(drain_backlog(EventCounter(spark, settings, store), waiting, 10)) < 25
+    assert len(store.writes) == 4 and store.writes[-1] == {1: 25}
+
+
+def test_an_external_store_hears_only_of_the_users_of_each_batch(spark, feed):
+    store = ExternalStore.in_files(empty_store(spark), write_size=2)
+    counter = EventCounter(spark, new_settings(spark, num_partitions=1), store)
+    counter.drain(arrive(feed, 1, 2, 3, 4)).drain(arrive(feed, 4))
+    mirrored = store.mirror.read().select("user_id", "num_actions", "batch_no", "request_size")
+    assert rows_of(mirrored) == [(1, 1, 0, 2), (2, 1, 0, 2), (3, 1, 0, 2), (4, 2, 1, 1)]
+
+
+def test_erased_users_stay_erased_even_if_they_were_the_last_to_act(spark, settings):
+    feed = Feed(spark, new_folder(spark, "feed"), SCHEMAS["action_log"])
+    store, archive = empty_store(spark), ActionArchive(spark)
+    stopped, successor = (EventCounter(spark, own, store) for own in (settings, new_settings(spark)))
+    for user in (1, 2, 2):
+        feed.append(spark.sql(f"SELECT {user}L AS user_id"))
+    for job in (stopped, archive):
+        job.drain(feed.stream())
+    erase_users(spark.sql("SELECT 2 AS user_id"), store, archive, stopped, successor, feed.stream())
+    for kept in (store.read(), archive.actions.read(), successor.state()):
+        assert rows_of(kept.select("user_id")) == [(1,)]
+    feed.append(spark.sql("SELECT explode(array(1L, 2L)) AS user_id"))
+    successor.drain(feed.stream())
+    assert rows_of(store.read().select("user_id", "num_actions")) == [(1, 2), (2, 1)]
+
+
 def test_a_counter_started_on_an_empty_topic_counts_what_is_published_later(spark, store):
     queue_dir, settings = new_folder(spark, "queue"), new_settings(spark, window_secs=1)
     counter = MessageCounter(spark, settings, store)
@@ -135,15 +260,16 @@ def test_a_counter_that_has_counted_refuses_a_seed(spark, settings, store, feed)
         counter.seed(counter.state())
 
 
-def test_a_resized_counter_goes_on_after_the_last_recorded_batch(spark, settings, store, feed):
+def test_a_resized_counter_goes_on_after_the_last_begun_batch(spark, settings, store, feed):
     small = EventCounter(spark, settings, store).drain(arrive(feed, 1, 1, 2))
     drain_and_crash(small, arrive(feed, 1, 3))
-    large = EventCounter(spark, new_settings(spark, num_partitions=5), store).take_over(small)
+    large = EventCounter(spark, new_settings(spark, num_partitions=5), store)
+    large.take_over(small, feed.stream())
     query = large.start(arrive(feed, 3))
     query.awaitTermination()
-    assert store.writes[-1] == {1: 3, 3: 2}
+    assert store.writes == [{1: 2, 2: 1}, {1: 3, 3: 1}, {1: 3, 3: 1}, {3: 2}]
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 5
-    assert query.lastProgress.sources[0].numInputRows == 3
+    assert query.lastProgress.sources[0].numInputRows == 1
     assert rows_of(large.state().select("user_id", "num_actions")) == [(1, 3), (2, 1), (3, 2)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
@@ -151,13 +277,13 @@ def test_a_resized_counter_goes_on_after_the_last_recorded_batch(spark, settings
 def test_a_counter_without_a_position_is_not_taken_over(spark, settings, store, feed):
     stopped = EventCounter(spark, settings, store).drain(arrive(feed, 1).select("user_id"))
     with pytest.raises(SparkRuntimeException, match="only a counter of a feed"):
-        EventCounter(spark, new_settings(spark), store).take_over(stopped)
+        EventCounter(spark, new_settings(spark), store).take_over(stopped, feed.stream())
 
 
 def test_a_counter_that_never_ran_hands_over_its_seed(spark, settings, store, feed):
     unused = EventCounter(spark, settings, store).seed(spark.sql("SELECT 1 user_id, 5 num_actions"))
     successor = EventCounter(spark, new_settings(spark, num_partitions=1), store)
-    successor.take_over(unused).drain(arrive(feed, 1))
+    successor.take_over(unused, feed.stream()).drain(arrive(feed, 1))
     assert store.writes == [{1: 6}]
 
 
@@ -174,7 +300,9 @@ def test_kafka_records_become_deliveries(spark, settings):
         "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY",
     )
     assert rows_of(kafka_deliveries(records)) == [("t:2:40", "t", at(0), b"{}")]
-    assert kafka_options(settings, "broker:9092")["groupIdPrefix"] == "t_useractioncounter"
+    options = kafka_options(settings, "broker:9092")
+    assert options["groupIdPrefix"] == "t_useractioncounter"
+    assert options["maxOffsetsPerTrigger"] == str(settings.max_batch_messages)
 
 
 def test_a_deployment_finds_its_own_checkpoint_again_and_no_other(spark):
@@ -201,6 +329,13 @@ def test_configured_jobs_get_defaults_or_are_reported(spark, awkward_dir, caplog
     ]
 
 
+def test_any_number_of_jobs_is_loaded_and_a_shared_scope_goes_to_the_first(spark, caplog):
+    rows = [(job_id, f"p{job_id % 1000}", "t", *[None] * 5) for job_id in reversed(range(1001))]
+    jobs = usable_settings(spark.createDataFrame(rows, SCHEMAS["job_settings"]))
+    assert len(jobs) == 1001 and list(first_of_each_scope(jobs)) == list(range(1000))
+    assert caplog.messages == ["job 1000 refused: job 0 writes under the same keys"]
+
+
 def test_a_configured_job_resumes_when_started_again(spark, awkward_dir):
     one_job = read_table(spark, awkward_dir, "job_settings").where("job_id = 2")
     deliveries = stream_table(spark, awkward_dir, "queue_deliveries")

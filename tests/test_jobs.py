@@ -25,13 +25,13 @@ def test_a_backfill_replaces_totals_and_can_be_repeated(spark, tmp_path):
     store, quarantine = empty_store(spark), Quarantine(spark, str(tmp_path / "quarantine"))
     store.put(SCOPE, spark.createDataFrame([(1, 50), (3, 7)], "user_id BIGINT, num_actions BIGINT"))
     for _ in range(2):
-        assert backfill(spark, str(tmp_path / "archive"), store, SCOPE, quarantine) == 2
+        assert backfill(spark, str(tmp_path / "archive"), store, SCOPE, quarantine, "first") == 2
     assert rows_of(stored_totals(store)) == [(1, 2), (2, 1), (3, 7)]
     rejects = quarantine.read().selectExpr("substring_index(file, '/', -1)", "message")
     assert rows_of(rejects) == [("a.json", ""), ("a.json", '{"userId":')]
 
-    (tmp_path / "archive/c.json").write_text("junk")
-    backfill(spark, str(tmp_path / "archive"), store, SCOPE, quarantine)
+    (tmp_path / "archive/2024/b.json").write_text("junk")
+    backfill(spark, str(tmp_path / "archive"), store, SCOPE, quarantine, "second")
     assert quarantine.read().where("message = 'junk'").count() == 1
 
 

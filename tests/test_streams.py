@@ -16,6 +16,7 @@ from actiontally.session import session_conf
 from actiontally.sources.feeds import Feed
 from actiontally.sources.tables import BATCH_BYTES_SETTING, SCHEMAS, stream_table
 from actiontally.streaming.alerts import DeliveryDeadline
+from actiontally.streaming.decay import DecayedActivity
 from actiontally.streaming.intake import Archiver, Spooler
 from actiontally.streaming.profiles import LatestAction
 from actiontally.streaming.sessions import ExpiringTotals, UserSessions
@@ -132,6 +133,35 @@ def test_an_alert_waits_for_the_deadline_and_is_withdrawn_if_the_delivery_turns_
     assert rows_of(job.close().alerts.read()) == [(2, "t", at(60))]
 
 
+def test_an_envelope_without_a_message_neither_loses_a_receipt_nor_turns_time_back(spark):
+    job = DeliveryDeadline(spark)
+    send = sender(job, f"{SCHEMAS['publish_receipts']}, received_at TIMESTAMP")
+    send((1, "t", at(0), None), (2, "t", at(0), None), (2, None, None, at(1)))
+    send((None, None, None, at(2)))
+    send((3, "t", at(-100), None))
+    assert rows_of(job.alerts.read()) == [(3, "t", at(-100))]
+    assert rows_of(job.close().alerts.read()) == [(1, "t", at(0)), (3, "t", at(-100))]
+
+
+def test_between_sweeps_a_batch_writes_only_its_users_and_others_are_still_forgotten(spark):
+    job = ExpiringTotals(spark, idle_secs=60)
+    send = sender(job, "user_id BIGINT, arrived_at TIMESTAMP")
+    send((1, at(0)), (2, at(1)), (3, at(0)), (4, at(1)))
+    send((1, at(61)), (2, at(61)))
+    assert rows_of(job.read().select("user_id", "num_actions")) == [(1, 1), (2, 2), (4, 1)]
+    [added] = Path(job.state.path).glob("v1-1-*")
+    assert spark.read.parquet(str(added)).count() == 2
+
+
+def test_a_decayed_score_takes_late_actions_and_survives_restarts(spark):
+    job = DecayedActivity(spark, SCOPE, half_life_secs=10)
+    send = sender(job, "user_id BIGINT, arrived_at TIMESTAMP")
+    send((1, at(10)), (2, at(10)), (3, at(0)))
+    send((1, at(30)), (2, at(0)))
+    stored = job.store.read(with_version=True).select("user_id", "as_of", "score", "_version")
+    assert rows_of(stored) == [(1, at(30), 1.25, 1), (2, at(10), 1.5, 1), (3, at(0), 1.0, 0)]
+
+
 def test_heavy_users_are_found_over_many_batches_with_bounded_state(spark, tmp_path):
     # User 1 is heavy overall but never leads a batch; each batch has passing leaders of its own.
     batches = [
