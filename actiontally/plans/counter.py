@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actiontally.functions.clock import utc_day
+from actiontally.functions.keys import KEY_COLUMNS
 from actiontally.jobs.loading import DailyTotals, count_archive
 from actiontally.operators import counting
 from actiontally.plans.common import (
@@ -25,14 +28,22 @@ from actiontally.plans.common import (
     whole_store,
 )
 from actiontally.session import no_rows
+from actiontally.settings import DEFAULT_PARTITIONS, MAX_PULL_SIZE
 from actiontally.sinks.entities import EntityStore
+from actiontally.sinks.external import ExternalStore
+from actiontally.sinks.tables import VERSION
 from actiontally.sources.receivers import unite
 from actiontally.sources.tables import read_table, stream_table
+from actiontally.streaming.backlog import drain_backlog
 from actiontally.streaming.counter import EventCounter, MessageCounter
 from actiontally.streaming.deduplication import DeduplicatingCounter
 from actiontally.streaming.deployments import Deployments
+from actiontally.streaming.job import stop_gracefully
 from actiontally.workspace import new_folder
 
+BACKLOG_BATCHES = 8
+IDLE_BEATS = 2
+
 
 def user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's number of logged actions, counted in one pass.
@@ -136,6 +147,145 @@ WHERE project_id IS NOT NULL AND least(num_receivers, num_partitions, s.window_s
 GROUP BY ALL"""
 
 
+def deployments_share_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the configured counters at the same time against one store, and return all of it.
+
+    Each writes only under its own project, namespace and kind; of several jobs with the same three,
+    the one with the smallest id runs. ``written_by`` is the job that counted for an entity.
+    """
+    job_settings = read_table(spark, data_dir, "job_settings")
+    store = recorded_store(spark, data_dir)
+    deployments = Deployments(spark, job_settings, new_folder(spark, "deployments"), store)
+    deployments.drain(stream_table(spark, data_dir, "queue_deliveries"))
+    owners = (
+        F.when((F.col(VERSION) > 0) & counter.settings.scope.contains(), job_id)
+        for job_id, counter in deployments.counters.items()
+    )
+    written_by = F.coalesce(*owners, F.lit(None).cast("bigint")).alias("written_by")
+    entities = store.read(with_version=True)
+    return entities.select(*KEY_COLUMNS, "num_actions", "display_name", "tier", written_by)
+
+
+DEPLOYMENTS_SHARE_STORE_SQL = f"""
+WITH {DELIVERIES_SQL},
+jobs AS (
+    SELECT job_id, input_topic, project_id AS key_project,
+           coalesce(store_namespace, 'example') AS key_namespace,
+           coalesce(store_kind, 'ExampleUserStats') AS key_kind
+    FROM job_settings
+    WHERE project_id IS NOT NULL AND input_topic IS NOT NULL
+      AND least(num_receivers, num_partitions, window_secs, 1) = 1
+    QUALIFY job_id = min(job_id) OVER (PARTITION BY key_project, key_namespace, key_kind)),
+counted AS (
+    SELECT job_id, key_project, key_namespace, key_kind, user_id, count(*) AS total
+    FROM jobs JOIN valid ON topic = input_topic GROUP BY ALL)
+SELECT key_project, key_namespace, key_kind, user_id, coalesce(total, num_actions) AS num_actions,
+       display_name, tier, job_id AS written_by
+FROM user_entities FULL JOIN counted USING (key_project, key_namespace, key_kind, user_id)"""
+
+
+def counter_to_external_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a store current that takes only write requests of at most 500 entities.
+
+    Each of 20 partitions sends its changed totals after every batch. A row is a user's total with
+    the request that last wrote it.
+    """
+    store = ExternalStore.in_files(empty_store(spark))
+    counter = EventCounter(spark, fresh_settings(spark, num_partitions=DEFAULT_PARTITIONS), store)
+    counter.drain(stream_table(spark, data_dir, "action_log"))
+    return store.mirror.properties(
+        SCOPE, "num_actions BIGINT, request_id STRING, batch_no BIGINT, request_size INT"
+    )
+
+
+def counter_drain_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After an outage, count the waiting deliveries an eighth at a time rather than all at once.
+
+    A row is a user's total, with the number of batches and the deliveries in the largest.
+    """
+    waiting = read_table(spark, data_dir, "queue_deliveries").select("ack_id", "topic", "payload")
+    limit = max(math.ceil(waiting.count() / BACKLOG_BATCHES), MAX_PULL_SIZE)
+    store = empty_store(spark)
+    sizes = drain_backlog(MessageCounter(spark, fresh_settings(spark), store), waiting, limit)
+    figures = {"num_batches": len(sizes), "largest_batch": max(sizes, default=0)}
+    return stored_totals(store).withColumns(
+        {name: F.lit(figure).cast("bigint") for name, figure in figures.items()}
+    )
+
+
+def heartbeat_while_idle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The beats of a resident counter: its updated users, and 0 while no messages arrive.
+
+    The counter runs with one-second windows until the queue has been quiet for two of them. A row
+    is a beat; a dead counter would give none.
+    """
+    counter = MessageCounter(spark, fresh_settings(spark, window_secs=1), empty_store(spark))
+    query = counter.run(stream_table(spark, data_dir, "queue_deliveries"))
+    try:
+        while query.isActive and sum(beat.idle for beat in list(counter.pulse.beats)) < IDLE_BEATS:
+            time.sleep(0.1)
+    finally:
+        stop_gracefully(query)
+    query.awaitTermination()
+    return spark.createDataFrame(
+        [(number, *beat) for number, beat in enumerate(list(counter.pulse.beats))],
+        "beat_no BIGINT, beat_at TIMESTAMP, idle BOOLEAN, updated_users BIGINT",
+    )
+
+
+def rewrite_store_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a store that was restored from a backup up to date from the checkpoint alone.
+
+    A running counter would mend only the users who act again. Returns the whole store, with what
+    the backup held and whether the checkpoint had a total for the entity.
+    """
+    settings = fresh_settings(spark)
+    actions = stream_table(spark, data_dir, "action_log")
+    EventCounter(spark, settings, empty_store(spark)).drain(actions)
+    restored = recorded_store(spark, data_dir)
+    backup = restored.read().select(*KEY_COLUMNS, F.col("num_actions").alias("backup_actions"))
+    EventCounter(spark, settings, restored).rewrite_store()
+    compared = whole_store(restored).join(backup, list(KEY_COLUMNS), "left")
+    return compared.withColumn("rewritten", F.col("written")).drop("about", "written")
+
+
+REWRITE_STORE_FROM_CHECKPOINT_SQL = f"""
+WITH {ACTIONS_SQL}
+SELECT s.* EXCLUDE (about, written), b.num_actions AS backup_actions, written AS rewritten
+FROM ({WHOLE_STORE_SQL}) s
+LEFT JOIN user_entities b USING (key_project, key_namespace, key_kind, user_id)"""
+
+
+def salvage_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the queue, then add the quarantined messages whose user is still plain.
+
+    Once a publisher's fault is known, a quoted id or a bad timestamp need not cost an action. A row
+    is a user's total with its valid and its salvaged part.
+    """
+    deliveries, store = stream_table(spark, data_dir, "queue_deliveries"), empty_store(spark)
+    counter = MessageCounter(spark, fresh_settings(spark), store).drain(deliveries)
+    if counter.salvage():
+        counter.drain(deliveries)
+    salvaged = counting.user_totals(counter.salvaged.read()).toDF("user_id", "salvaged_actions")
+    valid = (F.col("num_actions") - F.col("salvaged_actions")).alias("valid_actions")
+    return (
+        stored_totals(store)
+        .join(salvaged, "user_id", "left")
+        .fillna({"salvaged_actions": 0})
+        .select("user_id", valid, "salvaged_actions", "num_actions")
+    )
+
+
+SALVAGE_QUARANTINED_MESSAGES_SQL = rf"""
+WITH {DELIVERIES_SQL},
+named AS (
+    SELECT reason, try_cast(regexp_extract(value ->> '$', '^-?\d+$') AS INTEGER)::BIGINT AS user_id
+    FROM parsed JOIN fields USING (message) WHERE name = 'userId' AND type <> 'DOUBLE')
+SELECT user_id, count(*) - count(reason) AS valid_actions, count(reason) AS salvaged_actions,
+       count(*) AS num_actions
+FROM named WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+
 def counter_seeded_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a new counter from the stored totals, so that a lost checkpoint doesn't reset them.
 
@@ -169,7 +319,7 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = empty_store(spark)
     counter = MessageCounter(spark, fresh_settings(spark), store)
-    archived = count_archive(archived_messages(spark, data_dir), counter.quarantine)
+    archived = count_archive(archived_messages(spark, data_dir), counter.quarantine, "archive")
     store.put(SCOPE, archived.withColumn("archived_actions", F.col("num_actions")))
     counter.seed(stored_totals(store)).drain(stream_table(spark, data_dir, "queue_deliveries"))
     streamed = (F.col("num_actions") - F.col("archived_actions")).alias("streamed_actions")

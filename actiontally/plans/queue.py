@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from actiontally.operators import queue
 from actiontally.plans.common import DELIVERIES_SQL
 from actiontally.sources.tables import read_table, stream_table
 from actiontally.streaming.alerts import DeliveryDeadline
+from actiontally.streaming.traffic import TopicTotals
 from actiontally.workspace import materialize, new_folder
 
+log = logging.getLogger(__name__)
+
 _RECEIPTS_SQL = """
 receipts AS (
     SELECT DISTINCT message_id, topic, make_timestamp(epoch_us(published_at)) AS published
@@ -68,6 +73,7 @@ def republished_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far publishers inflate each user's total by sending one event under several ids.
 
     De-duplication by message id can't remove this surplus; it has to be stopped at the publisher.
+    ``unjudged_deliveries`` are the valid ones that lack the clock or the id to tell.
     """
     return queue.republished_events(read_table(spark, data_dir, "queue_deliveries"))
 
@@ -79,9 +85,55 @@ sent AS (
     WHERE event_ms > 0 AND message_id IS NOT NULL),
 numbered AS (
     SELECT *, row_number() OVER (PARTITION BY topic, user_id, event_type, event_ms) AS attempt
-    FROM sent)
-SELECT topic, user_id, count(*) FILTER (attempt = 2) AS num_events, count(*) AS surplus_actions
-FROM numbered WHERE attempt > 1 GROUP BY ALL"""
+    FROM sent),
+surplus AS (
+    SELECT topic, user_id, count(*) FILTER (attempt = 2) AS events, count(*) AS actions
+    FROM numbered WHERE attempt > 1 GROUP BY ALL),
+unjudged AS (
+    SELECT topic, user_id, count(*) AS deliveries FROM valid
+    WHERE coalesce(event_ms, 0) <= 0 OR message_id IS NULL GROUP BY ALL)
+SELECT topic, user_id, coalesce(events, 0) AS num_events, coalesce(actions, 0) AS surplus_actions,
+       coalesce(deliveries, 0) AS unjudged_deliveries
+FROM surplus FULL JOIN unjudged USING (topic, user_id)"""
+
+
+def audit_counter_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the counter and account, per topic, for every message from receipt to stored total.
+
+    Counted and quarantined deliveries are taken from what the run wrote. A topic whose books don't
+    balance is logged as an error.
+    """
+    job = TopicTotals(spark).drain(stream_table(spark, data_dir, "queue_deliveries"))
+    logs = (read_table(spark, data_dir, name) for name in ("publish_receipts", "queue_deliveries"))
+    books = queue.balance_sheet(*logs, job.totals.read(), job.quarantine.read())
+    books = materialize(books, new_folder(spark, "audit"))
+    for topic in books.where("imbalance != 0").toLocalIterator():
+        log.error("topic %s: %d deliveries are not accounted for", topic.topic, topic.imbalance)
+    return books.drop("imbalance")
+
+
+AUDIT_COUNTER_RUN_SQL = f"""
+WITH {DELIVERIES_SQL},
+published AS (SELECT DISTINCT topic, message_id FROM publish_receipts),
+delivered AS (SELECT topic, message_id FROM parsed WHERE message_id IS NOT NULL),
+entries AS (
+    SELECT topic, 'published' AS kind FROM published
+    UNION ALL SELECT topic, 'undelivered' FROM (FROM published EXCEPT FROM delivered)
+    UNION ALL SELECT topic, 'unreceipted' FROM (FROM delivered EXCEPT FROM published)
+    UNION ALL SELECT topic, 'repeat' FROM (
+        FROM delivered QUALIFY row_number() OVER (PARTITION BY topic, message_id) > 1)
+    UNION ALL SELECT topic, 'without_id' FROM parsed WHERE message_id IS NULL
+    UNION ALL SELECT topic, if(payload IS NULL, 'dropped', if(reason IS NULL, 'counted', 'invalid'))
+              FROM parsed)
+SELECT topic, count(*) FILTER (kind = 'published') AS num_published,
+       count(*) FILTER (kind = 'undelivered') AS num_undelivered,
+       count(*) FILTER (kind = 'unreceipted') AS num_unreceipted,
+       count(*) FILTER (kind = 'repeat') AS num_repeats,
+       count(*) FILTER (kind = 'without_id') AS num_without_id,
+       count(*) FILTER (kind = 'dropped') AS num_dropped,
+       count(*) FILTER (kind = 'counted') AS num_counted,
+       count(*) FILTER (kind = 'invalid') AS num_quarantined
+FROM entries GROUP BY topic"""
 
 
 def lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:

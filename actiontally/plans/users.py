@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from actiontally.plans.common import ACTIONS_SQL, OWN_ENTITIES_SQL, SCOPE, own_entities
 from actiontally.sources.tables import read_table, stream_table
 from actiontally.streaming.alerts import Milestones
+from actiontally.streaming.decay import DecayedActivity
 from actiontally.streaming.profiles import FirstSeen, LatestAction, TypeTotals
 from actiontally.streaming.sessions import ExpiringTotals, UserSessions
 from actiontally.streaming.traffic import ActionsByTier
@@ -45,6 +46,15 @@ SELECT DISTINCT ON (user_id)
 FROM actions ORDER BY trusted_ms DESC, arrived DESC, event_type DESC NULLS LAST"""
 
 
+def stream_decayed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's activity score, in which an action's weight halves every 24 hours.
+
+    Users who are active now thus stand out from those with large old totals. The score holds
+    ``as_of`` the user's latest action.
+    """
+    return DecayedActivity(spark, SCOPE).drain(stream_table(spark, data_dir, "action_log")).read()
+
+
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions by event time; a pause of over 30 minutes ends one.
 

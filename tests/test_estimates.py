@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -13,13 +15,14 @@ from pyspark.sql import functions as F
 from actiontally.catalog import PLANS, equivalent_sql
 from actiontally.operators import models, sketches
 from actiontally.operators.behaviour import user_days
-from actiontally.plans.common import ACTIONS_SQL, OWN_ENTITIES_SQL
+from actiontally.plans.common import ACTIONS_SQL, DELIVERIES_SQL, OWN_ENTITIES_SQL
 from actiontally.sources.tables import read_table
 from actiontally.workspace import materialize, new_folder
 from tests.comparing import duck, rows_of
 from tests.running import side_by_side
 
 CUTOFF = "(SELECT max(arrival_day) - 6 FROM timed)"
+DELIVERED_TOTALS = f"FROM (WITH {DELIVERIES_SQL} SELECT * FROM totals)"
 
 
 def check_active_users(rows, exact):
@@ -138,7 +141,39 @@ def check_partition_balance(rows, exact):
         assert write_skew == pytest.approx(peak_writes / np.mean([*map(sum, partitions)]))
 
 
+def check_external_store(rows, exact):
+    assert [row[:2] for row in rows] == exact("SELECT * FROM totals")
+    requests = Counter(row[2:] for row in rows)
+    assert len({request_id for request_id, _, _ in requests}) == len(requests)
+    assert all(batch == 0 and sent == size <= 500 for (_, batch, size), sent in requests.items())
+    assert sum(size < 500 for _, _, size in requests) <= 20
+
+
+def check_backlog(rows, exact):
+    assert [row[:2] for row in rows] == exact(DELIVERED_TOTALS)
+    [(waiting,)] = exact("SELECT count(*) FROM queue_deliveries")
+    limit = max(math.ceil(waiting / 8), 500)
+    assert all(row[2:] == (math.ceil(waiting / limit), limit) for row in rows)
+
+
+def check_idle_heartbeat(rows, exact):
+    assert [row[2:] for row in rows[:3]] == [(False, len(exact(DELIVERED_TOTALS))), *[(True, 0)] * 2]
+
+
+def check_decayed_activity(rows, exact):
+    truth = exact("""
+        SELECT user_id, as_of / 1e6, sum(pow(0.5, (as_of - epoch_us(arrived)) / 86400e6))
+        FROM (SELECT *, max(epoch_us(arrived)) OVER (PARTITION BY user_id) AS as_of FROM actions)
+        GROUP BY user_id, as_of""")
+    assert [(user, as_of.timestamp()) for user, as_of, _ in rows] == [row[:2] for row in truth]
+    assert [row[2] for row in rows] == pytest.approx([row[2] for row in truth], rel=1e-12)
+
+
 CHECKS = {
+    "counter_to_external_store": check_external_store,
+    "counter_drain_backlog": check_backlog,
+    "heartbeat_while_idle": check_idle_heartbeat,
+    "stream_decayed_activity": check_decayed_activity,
     "state_partition_balance": check_partition_balance,
     "approx_active_users": check_active_users,
     "approx_heavy_users": check_heavy_users,
@@ -190,6 +225,13 @@ def test_the_held_out_week_informs_no_prediction(spark, small_dir):
         assert seeing == pytest.approx(blind, abs=1e-6) and len(set(seeing)) > 1
 
 
+def test_every_week_of_history_informs_the_forecast(spark):
+    # Six busy weeks outvote the five quiet ones that follow them.
+    load = spark.range(11 * 168).selectExpr("id AS hour", "if(id < 6 * 168, 50, 1) AS num_actions")
+    forecast = models.forecast_week(load, dt.date(1970, 1, 1) + dt.timedelta(weeks=11))
+    assert rows_of(forecast.select("forecast")) == [(50.0,)] * 168
+
+
 def test_the_summary_of_stored_users_is_small_and_rarely_wrong(spark):
     users = spark.range(200_000).select(F.col("id").alias("user_id"))
     folder = new_folder(spark, "summary")
