@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-import actiontally
-from actiontally.files import Files
-from actiontally.workspace import new_folder
+from actiontally.workers import ship_library
 
-_ARCHIVE = "actiontally.zip"
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 4 * 2**20
 _SLICE_BYTES = 2**20
@@ -30,15 +24,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
-    package = Path(actiontally.__file__).parent
-    if not package.is_dir() or any(f.endswith(_ARCHIVE) for f in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{new_folder(spark, 'library')}/{_ARCHIVE}"
-    spark.sparkContext.addPyFile(Files(spark, path).create(path, content.getvalue()))
+    ship_library(spark)
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
