@@ -44,9 +44,8 @@ _TAG = ":"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]{0,18}+)(?![0-9.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_LONG_NAME = (
-    rf'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}}){{{_LONG_NAME_CHARS},}}+"(?={_SPACE}:)'
-)
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_NAME = rf'"{_CHARACTER}{{{_LONG_NAME_CHARS},}}+"(?={_SPACE}:)'
 
 
 def decode_payload(payload: Column) -> Column:
@@ -182,9 +181,10 @@ def _tagged(message: Column) -> Column:
 
 
 def _wrapped(tagged: Column) -> Column:
-    """Turn each number outside the strings, unless it is a plain integer, into ``{"#":"1.50"}``."""
+    """Turn each number in an object or array, unless a plain integer, into ``{"#":"1.50"}``."""
     passed_over = rf'(?:[^-"0-9]++|{_STRING}|{_PLAIN_INTEGER})*+'
-    return F.regexp_replace(tagged, rf"\G({passed_over})({_NUMBER})", '$1{"#":"$2"}')
+    next_number = rf"\G({passed_over})({_NUMBER})(?={_SPACE}[,}}\]])"
+    return F.regexp_replace(tagged, next_number, '$1{"#":"$2"}')
 
 
 def _unwrapped(field: Column) -> Column:

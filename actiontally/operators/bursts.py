@@ -18,7 +18,8 @@ def bursts(actions: DataFrame, step_secs: int, num_steps: int, threshold: int) -
     step = clock.window_number("arrived_at", step_secs)
     periods = F.sequence(clock.floor_div(step + 1, num_steps) - 1, clock.floor_div(step, num_steps))
     first_step = F.col("period") * num_steps
-    counts = [F.count_if((step - first_step).between(n, n + num_steps - 1)) for n in range(num_steps)]
+    offset = step - first_step
+    counts = [F.count_if(offset.between(n, n + num_steps - 1)) for n in range(num_steps)]
     start = F.timestamp_seconds((first_step + F.col("number")) * step_secs)
     return (
         with_user(actions)

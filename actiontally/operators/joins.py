@@ -6,12 +6,12 @@ keeps no unmatched lookup rows: inner, left, left_semi or left_anti.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from actiontally.functions.literals import array_of
 from actiontally.operators.sampling import draw
 from actiontally.session import shuffle_partitions
 
@@ -25,7 +25,7 @@ _SALT = "_salt"
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Hashes of the keys that would fill a quarter of a shuffle partition, and the parts each needs.
+    """Hashes of the keys that would fill a quarter of a partition, with the parts each needs.
 
     They are sampled now. At any scale there are at most four of them per partition.
     """
@@ -74,15 +74,15 @@ def salted_join(
     """
     if not hot:
         return rows.join(lookup, list(keys), how)
-    entries = F.from_json(F.lit(json.dumps([list(hot), list(hot.values())])), "ARRAY<ARRAY<BIGINT>>")
+    parts_by_key = F.map_from_arrays(array_of(hot, "BIGINT"), array_of(hot.values(), "BIGINT"))
     key = _key_hash(rows, keys)
     is_hot = key.isin(list(hot))
-    parts = F.when(is_hot, F.map_from_arrays(entries[0], entries[1])[key]).otherwise(1)
+    parts = F.when(is_hot, parts_by_key[key]).otherwise(1)
     salt = F.when(is_hot, F.pmod(F.xxhash64(F.spark_partition_id(), "*"), parts)).otherwise(0)
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
     return rows.withColumn(_SALT, salt).join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Equal values hash alike only if they have the same type, so both sides take that of ``rows``."""
+    """Equal values hash alike only in the same type, so both sides take that of ``rows``."""
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))

@@ -123,10 +123,11 @@ def forecast_week(load: DataFrame, cutoff: dt.date | None) -> DataFrame:
     """
     first_hour = F.unix_date(F.lit(cutoff).cast("date")).cast("bigint") * _HOURS_PER_DAY
     hour = F.col("hour")
-    weeks = load.select((hour - F.pmod(hour - first_hour, _HOURS_PER_WEEK)).alias("hour")).distinct()
+    weeks = load.select((hour - F.pmod(hour - first_hour, _HOURS_PER_WEEK)).alias("hour"))
     observed = (hour < first_hour) & (hour >= load.agg(F.min("hour")).scalar())
     calendar = (
         weeks.where(hour < first_hour)
+        .distinct()
         .union(load.sparkSession.range(1).select(first_hour))
         .select(F.explode(F.sequence(hour, hour + _HOURS_PER_WEEK - 1)).alias("hour"))
         .join(load, "hour", "left")

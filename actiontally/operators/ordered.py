@@ -88,7 +88,8 @@ class Ordered:
         rows, by_block = self._rows, [*self._keys, _BLOCK]
         if self._is_cut is None:
             blocks = rows.groupBy(*by_block).agg(fold(value).alias(_CARRIED))
-            carried = blocks.withColumn(_CARRIED, fold_earlier(F.col(_CARRIED), self._keys, [_BLOCK]))
+            before = fold_earlier(F.col(_CARRIED), self._keys, [_BLOCK])
+            carried = blocks.withColumn(_CARRIED, before)
             meeting = by_block
         else:
             rows = rows.repartition(*by_block)

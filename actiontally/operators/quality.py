@@ -72,13 +72,13 @@ def lateness(
     reach the join.
     """
     timeline = Ordered(clocks, [], ["window_start"], clock.utc_day("window_start"))
-    marks = timeline.with_max_before("mark_ms", F.col("latest_ms")).select("window_start", "mark_ms")
+    marks = timeline.with_max_before("mark_ms", F.col("latest_ms"))
     slack_ms = min(delays_secs) * clock.MILLIS
     old = _timed(actions, window_secs).where(
         F.col("event_ms") < F.unix_millis("window_start") - slack_ms
     )
     hot = counted_hot_keys(clocks, ["window_start"], "num_actions")
-    suspects = salted_join(old, marks, ["window_start"], hot)
+    suspects = salted_join(old, marks.select("window_start", "mark_ms"), ["window_start"], hot)
     delay_ms = F.col("delay_secs").cast("bigint") * clock.MILLIS
     return (
         clocks.unionByName(suspects, allowMissingColumns=True)

@@ -25,8 +25,8 @@ class Quarantine(AppendTable):
     @staticmethod
     def columns(rejects: DataFrame) -> list[Column]:
         """Exactly the quarantine's columns, null where the rejected messages lack them."""
-        unknown = F.lit(None).cast("string")
-        return [F.col(name) if name in rejects.columns else unknown.alias(name) for name in _COLUMNS]
+        known, unknown = rejects.columns, F.lit(None).cast("string")
+        return [F.col(name) if name in known else unknown.alias(name) for name in _COLUMNS]
 
     def put(self, rejects: DataFrame, token: str) -> int:
         """Store one batch's rejected messages, if it has any; log and return their number."""

@@ -189,8 +189,8 @@ class DeliveryDeadline(StatefulJob):
     def _advance_clock(self, batch: DataFrame, token: str) -> list[Column]:
         """Whether a deadline had passed before this batch, and after. Time never runs back."""
         latest = F.lit(batch.agg(F.unix_micros(F.max("seen_at"))).first()[0]).cast("bigint")
-        before = F.max("now")
-        times = self._clock.read().agg(before.alias("before"), F.greatest(before, latest).alias("now"))
+        earlier = self._clock.read().agg(F.max("now").alias("before"))
+        times = earlier.withColumn("now", F.greatest("before", latest))
         deadline = F.unix_micros(clock.shifted("published_at", self.deadline_secs))
         stored = self._clock.replace(times, token).first()
         return [(deadline < F.lit(micros)).eqNullSafe(True) for micros in stored]

@@ -18,7 +18,7 @@ _REPORT_SECS = 2
 
 
 def drain_backlog(counter: EventCounter, waiting: DataFrame, limit: int) -> list[int]:
-    """Count the ``waiting`` rows, at most ``limit`` a batch; return the sizes of this call's batches.
+    """Count the ``waiting`` rows, at most ``limit`` a batch; return this call's batch sizes.
 
     A file source can be bounded only by whole files. So the rows are spooled once, into files that
     are small enough. A later call with the same counter folder and limit goes on where this ended.

@@ -219,7 +219,7 @@ class MessageCounter(EventCounter):
     def prepare(self, stream: DataFrame) -> DataFrame:
         received = self._unread(stream)
         messages = decode_deliveries(received) if "payload" in stream.columns else received
-        parsed = parse_messages(messages)
+        parsed = parse_messages(messages.where(F.col("message").isNotNull()))
         salvaged = self.salvaged.stream().withColumn(SEGMENT, F.lit(_BEFORE_ALL_SEGMENTS))
         steps = _as_steps(parsed, reject_column(parsed)).unionByName(
             _as_steps(salvaged), allowMissingColumns=True

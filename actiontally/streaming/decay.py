@@ -23,7 +23,7 @@ _SCORES = f"user_id BIGINT, {_STATE}"
 
 
 class DecayedActivity(ProfileJob):
-    """The ``score`` of a user's actions ``as_of`` the latest, each halved for every half-life of age.
+    """The ``score`` of a user's actions ``as_of`` the latest, each halved per half-life of age.
 
     Time is ``arrived_at``, in any order. A built-in sum would need one fixed time to weigh actions
     against, and overflow on a long history. So the state is these two numbers, moved forward with

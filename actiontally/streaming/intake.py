@@ -109,5 +109,5 @@ class ActionArchive(StreamJob):
         self.actions.add(batch, token)
 
     def erase(self, users: DataFrame) -> None:
-        """Write the archive anew without the distinct ``users``. Call it while the job is stopped."""
+        """Write the archive anew without the distinct ``users``, while the job is stopped."""
         self.actions.replace(lookup_join(self.actions.read(), users, ["user_id"], "left_anti"))

@@ -32,7 +32,9 @@ def group_with_rejects(rows: DataFrame, *keys: str) -> GroupedData:
     return timed.groupBy(*keys, _REJECT, _REJECTED_AT)
 
 
-def set_rejects_aside(batch: DataFrame, copies: str, quarantine: Quarantine, token: str) -> DataFrame:
+def set_rejects_aside(
+    batch: DataFrame, copies: str, quarantine: Quarantine, token: str
+) -> DataFrame:
     """Quarantine a cached batch's rejects, each as often as ``copies`` says; return the rest."""
     is_reject = F.col(_REJECT).isNotNull()
     each_copy = F.explode(F.sequence(F.lit(1), F.col(copies).cast("int")))

@@ -78,7 +78,9 @@ class Subscription:
         return acknowledged.agg(F.sum("num_acknowledged")).first()[0] or 0
 
 
-def with_backoff[T](request: Callable[..., T], *arguments: object, max_waits: int | None = None) -> T:
+def with_backoff[T](
+    request: Callable[..., T], *arguments: object, max_waits: int | None = None
+) -> T:
     """Make a request, waiting longer and longer while the queue throttles it."""
     for waits in count():
         try:

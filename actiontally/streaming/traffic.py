@@ -1,4 +1,4 @@
-"""Jobs that summarise traffic: by receiver, by topic, by kind of user, and by its heaviest users."""
+"""Jobs that summarise traffic: by receiver, topic and kind of user, and by its heaviest users."""
 
 from __future__ import annotations
 

@@ -49,6 +49,7 @@ MESSAGES = {
     "not json": "not_object",
     "null": "not_object",
     "7": "not_object",
+    "7.5": "not_object",
     '"{\\"userId\\":1}"': "not_object",
     '[{"userId":1}]': "not_object",
     '{"userId":1,"eventId":"vi': "not_object",

@@ -209,7 +209,8 @@ def test_an_external_store_hears_only_of_the_users_of_each_batch(spark, feed):
 def test_erased_users_stay_erased_even_if_they_were_the_last_to_act(spark, settings):
     feed = Feed(spark, new_folder(spark, "feed"), SCHEMAS["action_log"])
     store, archive = empty_store(spark), ActionArchive(spark)
-    stopped, successor = (EventCounter(spark, own, store) for own in (settings, new_settings(spark)))
+    stopped = EventCounter(spark, settings, store)
+    successor = EventCounter(spark, new_settings(spark, num_partitions=1), store)
     for user in (1, 2, 2):
         feed.append(spark.sql(f"SELECT {user}L AS user_id"))
     for job in (stopped, archive):

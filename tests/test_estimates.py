@@ -157,7 +157,8 @@ def check_backlog(rows, exact):
 
 
 def check_idle_heartbeat(rows, exact):
-    assert [row[2:] for row in rows[:3]] == [(False, len(exact(DELIVERED_TOTALS))), *[(True, 0)] * 2]
+    num_users = len(exact(DELIVERED_TOTALS))
+    assert [row[2:] for row in rows[:3]] == [(False, num_users), (True, 0), (True, 0)]
 
 
 def check_decayed_activity(rows, exact):

@@ -132,7 +132,7 @@ def test_putting_totals_keeps_other_properties_and_other_scopes(spark, tmp_path)
     assert rows_of(store.properties(other, properties)) == rows_of(old)
 
 
-def test_a_foreign_table_is_read_by_its_own_id_and_its_wide_rows_are_not_aggregated(spark, tmp_path):
+def test_a_foreign_table_is_read_by_its_own_id_and_wide_rows_are_not_aggregated(spark, tmp_path):
     store = EntityStore(spark, str(tmp_path), id_column="customer", scoped=False)
     store.replace(spark.sql("SELECT 1L AS customer, 'long' AS about"))
     for total in (4, 5):

@@ -60,7 +60,8 @@ RANKED = {
 }
 PUBLISHED = {
     "publish_receipts": [
-        (message_id, "t", micros(secs)) for message_id, secs in [(1, 0), (2, 9), (2, 9), (3, 12), (4, 60)]
+        (message_id, "t", micros(secs))
+        for message_id, secs in [(1, 0), (2, 9), (2, 9), (3, 12), (4, 60)]
     ],
     "queue_deliveries": [
         delivery("b", 10, 1, of(1), pull_id=2),
@@ -77,7 +78,8 @@ PUBLISHED = {
 EXAMPLES = {
     "running_user_state": (
         COUNTED,
-        [(at(0), 1, 3, 3), (at(10), 1, 1, 4), (at(30), 1, 1, 5), (at(-10), 2, 1, 1), (at(20), 3, 1, 1)],
+        [(at(0), 1, 3, 3), (at(10), 1, 1, 4), (at(30), 1, 1, 5)]
+        + [(at(-10), 2, 1, 1), (at(20), 3, 1, 1)],
     ),
     "entity_lookup_or_default": (
         COUNTED,
@@ -199,7 +201,8 @@ EXAMPLES = {
             "queue_deliveries": [delivery(f"{n:03}", 0, payload=b"xy") for n in range(500)]
             + [delivery("early", -1), delivery("other", 0, topic="T")]
         },
-        [("t", 0, 500, "early", "498", 998), ("t", 1, 1, "499", "499", 2), ("T", 0, 1, "other", "other", 0)],
+        [("t", 0, 500, "early", "498", 998), ("t", 1, 1, "499", "499", 2)]
+        + [("T", 0, 1, "other", "other", 0)],
     ),
     "redelivered_messages": (
         PUBLISHED,
@@ -245,7 +248,8 @@ EXAMPLES = {
             + act(1, 5, happened=-9999)
             + [row for secs in (-10, -10.001, -61) for row in act(None, 10, happened=secs)]
         },
-        [(day(0), delay, 5, late) for delay, late in [(10, 2), (60, 1), (600, 0), (3600, 0), (DAY, 0)]],
+        [(day(0), 10, 5, 2), (day(0), 60, 5, 1)]
+        + [(day(0), delay, 5, 0) for delay in (600, HOUR, DAY)],
     ),
     "event_type_audit": (
         {"action_log": act(1, 0, 0) + act(1, 0, kind="View") + act(2, 0, kind=None) + act(None, 0)},
@@ -259,7 +263,8 @@ EXAMPLES = {
                 delivery("c", 9, payload=b'{"userId":'),
             ]
         },
-        [("t", "userId", "string", 2, at(0), at(5), True), ("t", "a", "object", 1, at(0), at(0), False)],
+        [("t", "userId", "string", 2, at(0), at(5), True)]
+        + [("t", "a", "object", 1, at(0), at(0), False)],
     ),
     "action_count_histogram": (
         {"action_log": act(1, 0) + act(2, 0, 0) + act(3, 0, 0, 0) + act(4, 0, 0, 0, 0)},
@@ -282,7 +287,10 @@ EXAMPLES = {
         [(day(0), 3, 2, 1)],
     ),
     "action_transitions": (
-        {"action_log": path(1, view=[0, 0], like=[0], share=[1800], comment=[3600.001]) + act(2, 1)},
+        {
+            "action_log": path(1, view=[0, 0], like=[0], share=[1800], comment=[3600.001])
+            + act(2, 1)
+        },
         [("like", "view", 1, 1.0), ("view", "view", 1, 0.5), ("view", "other", 1, 0.5)],
     ),
 }
