@@ -159,7 +159,8 @@ class BandJoin:
         paired = np.flatnonzero(is_pair.any(axis=1))
         bitmaps = np.packbits(is_pair[np.ix_(paired, paired)], axis=1)
         partners = pa.array([bitmap.tobytes() for bitmap in bitmaps], pa.binary())
-        return tile.select([*_TILE, "doc", "copies"]).take(paired).append_column("partners", partners)
+        kept = tile.select([*_TILE, "doc", "copies"]).take(paired)
+        return kept.append_column("partners", partners)
 
     def _verify(self, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc")

@@ -17,7 +17,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def balanced_centroids(points: np.ndarray, count: int) -> np.ndarray:
-    """The means of ``count`` clusters of equal size, by repeated two-means splits of fixed sizes."""
+    """The means of ``count`` clusters of equal size, by repeated two-means splits."""
     if count == 1:
         return points.mean(axis=0, keepdims=True)
     first_count = count // 2
@@ -61,7 +61,7 @@ class CentroidGraph:
         """Best-first search, one step for all vectors at a time, until every beam is explored."""
         rows = np.arange(len(vectors))[:, None]
         seen = np.zeros((len(vectors), len(self.centroids)), bool)
-        beam, distances, explored = (np.empty((len(vectors), 0), kind) for kind in (int, float, bool))
+        beam, distances, explored = (np.empty((len(rows), 0), kind) for kind in (int, float, bool))
         reached = np.tile(np.arange(width) * len(self.centroids) // width, (len(vectors), 1))
         while True:
             steps = self.centroids[reached] - vectors[:, None]

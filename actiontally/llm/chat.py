@@ -144,7 +144,8 @@ class ChatFormat:
         is_trained = F.col("role").isin(list(self.trained_roles))
         turns = F.sort_array(F.collect_list(F.struct("end", "rendered")))
         return (
-            messages.select("conv_id", self._part.alias("part"), "turn", "message_id", "role", "text")
+            messages.select("conv_id", "turn", "message_id", "role", "text")
+            .withColumn("part", self._part)
             .fillna("", ["role", "text"])
             .withColumn("rendered", F.concat(header, escape(F.col("text")), F.lit(footer)))
             .withColumn("end", end)

@@ -27,7 +27,7 @@ def chance_to_reach(threshold: float, compared: int) -> np.ndarray:
 
 
 class BayesianPruner:
-    """Compares signatures ``step`` values at a time and drops the pairs that have become hopeless."""
+    """Compares signatures ``step`` values at a time and drops pairs that become hopeless."""
 
     def __init__(self, threshold: float, tolerance: float, permutations: int, step: int = 32):
         self._step = step
@@ -55,7 +55,7 @@ class JaccardJoin:
     Pairs that share a MinHash band are candidates. A candidate is dropped as soon as its posterior
     chance of reaching the threshold falls below ``tolerance``. Only the texts of the others are
     fetched, and their similarity is computed exactly. So no link is false. One that lies exactly at
-    the threshold is missed with a chance of the order of ``tolerance``, a closer one far less often.
+    the threshold is missed with a chance of about ``tolerance``, a closer one far less often.
 
     Words are lower-cased and separated by white space. A text of fewer than ``shingle_words`` words
     is one n-gram; null and blank texts are copies of each other. Texts of any length are read

@@ -42,7 +42,7 @@ class MinHash:
         return pa.array([row.tobytes() for row in minima], pa.binary())
 
     def band_rows(self, threshold: float, miss: float) -> int:
-        """The widest bands of which a pair at ``threshold`` shares none with chance ``miss`` at most."""
+        """The widest bands that lose a pair at ``threshold`` with chance ``miss`` at most."""
         for rows in range(self.permutations, 0, -1):
             if (1 - threshold**rows) ** (self.permutations // rows) <= miss:
                 return rows

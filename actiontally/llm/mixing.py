@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from actiontally.functions.literals import array_of
 from actiontally.llm.columns import boxed, unboxed
 from actiontally.llm.staging import join_stored, keep, scratch_tables
 from actiontally.operators.ordered import Ordered
@@ -46,7 +47,7 @@ def source_weights(
         entropy = F.log(norm) - exponent * F.sum(F.pow(share, exponent) * F.log(share)) / norm
         epochs = F.pow(F.lit(smallest / total), exponent) / norm * budget / smallest
         too_flat = (entropy >= target_entropy * math.log(sources)) | (epochs > max_epochs)
-        grid = F.from_json(F.lit(str(exponents)), "ARRAY<DOUBLE>")
+        grid = array_of(exponents, "DOUBLE")
         rows = sizes.withColumn("exponent", F.explode(grid)).groupBy(exponent).agg(norm, too_flat)
         return {row[0]: row[1:] for row in rows.collect()}
 
@@ -60,9 +61,8 @@ def source_weights(
             low, high = (middle, high) if outcomes[middle][1] else (low, middle)
         norm = outcomes[high][0]
     weight = F.pow(share, high) / norm
-    return sizes.withColumns(
-        {"exponent": F.lit(high), "weight": weight, "budget": F.round(weight * budget).cast("bigint")}
-    )
+    own_budget = F.round(weight * budget).cast("bigint")
+    return sizes.withColumns({"exponent": F.lit(high), "weight": weight, "budget": own_budget})
 
 
 def mix_sources(
@@ -76,8 +76,8 @@ def mix_sources(
 ) -> DataFrame:
     """Draw ``budget`` tokens, by default as many as there are, at the :func:`source_weights`.
 
-    Each ``source`` is dealt by hash into blocks of about ``block_tokens``. Every epoch reads them in
-    a new random order, and the source stops where its budget is spent, to the nearest whole
+    Each ``source`` is dealt by hash into blocks of about ``block_tokens``. Every epoch reads them
+    in a new random order, and the source stops where its budget is spent, to the nearest whole
     document. So no document comes twice before all of its source came once. No step gathers a
     source, and the result depends on the rows and ``seed`` alone.
 

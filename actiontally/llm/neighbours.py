@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from actiontally.functions.literals import array_of
 from actiontally.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
 from actiontally.llm.staging import Store, join_stored, keep, scratch_tables
 from actiontally.llm.workers import offsets_of, prepare_workers
@@ -99,10 +100,10 @@ class VectorIndex:
         queries is then held against :meth:`exact_search`, and the whole search is repeated with a
         wider beam and ratio until it finds ``min_recall`` of the true neighbours.
 
-        Returns ``query_id``, ``rank`` from 1, ``vec_id``, the Euclidean distance ``score`` in double
-        precision, and the measured ``recall``. Ties go to the smaller id, and a repeated row counts
-        once. Of queries that share an id the greatest vector is searched. Queries that are not
-        usable get no rows, as do all against an empty index.
+        Returns ``query_id``, ``rank`` from 1, ``vec_id``, the Euclidean distance ``score`` in
+        double precision, and the measured ``recall``. Ties go to the smaller id, and a repeated row
+        counts once. Of queries that share an id the greatest vector is searched. Queries that are
+        not usable get no rows, as do all against an empty index.
         """
         if k < 1 or ratio < 1 or beam < 1:
             raise ValueError("k, ratio and beam must be at least 1")
@@ -172,7 +173,8 @@ class VectorIndex:
         probes = store(queries.withColumn("lists", F.arrow_udf(choose, "array<int>")("embedding")))
         loads = {"query_id": self._loads(probes)[0], "vec_id": sizes}
         blocks = {
-            side: _look_up(load // self.block_rows + 1, F.col("list")) for side, load in loads.items()
+            side: array_of((load // self.block_rows + 1).tolist(), "BIGINT")[F.col("list")]
+            for side, load in loads.items()
         }
 
         def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -242,7 +244,7 @@ def _nearest(queries: pa.Table, vectors: pa.Table, count: int) -> pa.Table:
         listed, ids = _matrix(vectors["embedding"]), vectors["vec_id"].to_numpy()
         last = min(count, len(ids)) - 1
         for group in queries.to_batches(_DISTANCES_AT_ONCE // len(ids) + 1):
-            asked = _matrix(group["embedding"])
+            asked, query_ids = _matrix(group["embedding"]), group["query_id"].to_numpy()
             # A matrix product makes a shortlist, with a margin far above its rounding errors.
             rough = squared_distances(asked, listed)
             margin = 1e-10 * ((asked**2).sum(axis=1)[:, None] + (listed**2).sum(axis=1))
@@ -251,7 +253,7 @@ def _nearest(queries: pa.Table, vectors: pa.Table, count: int) -> pa.Table:
             scores = np.sqrt(((asked[rows] - listed[columns]) ** 2).sum(axis=1))
             order = np.lexsort((ids[columns], scores, rows))
             best = order[np.arange(len(rows)) - rows.searchsorted(rows) < count]
-            found.append((group["query_id"].to_numpy()[rows[best]], ids[columns[best]], scores[best]))
+            found.append((query_ids[rows[best]], ids[columns[best]], scores[best]))
     return pa.table([np.concatenate(own) for own in zip(*found)], ["query_id", "vec_id", "score"])
 
 
@@ -263,7 +265,3 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _chosen(lists: np.ndarray, is_chosen: np.ndarray) -> pa.Array:
     offsets = offsets_of(is_chosen.sum(axis=1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, lists[is_chosen].astype(np.int32))
-
-
-def _look_up(values: np.ndarray, place: Column) -> Column:
-    return F.from_json(F.lit(str(values.tolist())), "ARRAY<BIGINT>")[place]

@@ -13,6 +13,7 @@ from actiontally.llm.packing import pack_documents
 from actiontally.llm.sentence_spans import remove_repeated_spans
 from actiontally.llm.toxicity import Ftrl, ToxicityModel
 from actiontally.llm.urls import Rule, UrlFilter, path_of
+from actiontally.operators.joins import lookup_join
 from actiontally.sources.tables import read_table
 
 URL_RULES = (
@@ -110,11 +111,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract(path_of(F.col("url")), r"/(\d+)(?:/|\.html)?\z", 1).try_cast("bigint")
-    outcomes = (
-        pages.withColumn("doc_id", shown)
-        .join(read_table(spark, data_dir, "labels"), "doc_id")
-        .select(pages.url, ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
-    )
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic", "quality")
+    labelled = lookup_join(pages.select("url", shown.alias("doc_id")), labels, ["doc_id"])
+    outcomes = labelled.withColumn("bad", (F.col("toxic") == 1) | (F.col("quality") == 0))
     return UrlFilter(URL_RULES).judge(pages, outcomes).drop("url")
 
 

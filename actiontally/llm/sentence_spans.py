@@ -32,7 +32,7 @@ def split_sentences(text: Column) -> Column:
 
 
 def _spans(text: Column, least_chars: dict[int, int]) -> Column:
-    """(``start``, ``width``, ``hash``, ``chars``) of the runs that are long enough for their width."""
+    """(``start``, ``width``, ``hash``, ``chars``) of the runs long enough for their width."""
 
     def summarize(sentence: Column) -> Column:
         return F.struct(F.xxhash64(sentence).alias("hash"), F.length(sentence).alias("chars"))

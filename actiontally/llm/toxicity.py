@@ -180,6 +180,7 @@ class Ftrl:
 
         evidence = F.col("evidence")
         log_ratio = F.log((toxic / toxic_share + 1) / (clean / (1 - toxic_share) + 1))
+        value = F.abs(log_ratio) * evidence / (evidence + _HALF_TRUSTED)
         features = F.arrow_udf(_feature_sets, "array<bigint>")("text")
         return (
             examples.select("toxic", features.alias("features"))
@@ -190,7 +191,7 @@ class Ftrl:
             .where(F.col("feature").isNotNull() & (evidence >= _SIGNIFICANT))
             .orderBy(F.desc("evidence"), "feature")
             .limit(self.max_features)
-            .select("feature", F.abs(log_ratio * evidence / (evidence + _HALF_TRUSTED)).alias("value"))
+            .select("feature", value.alias("value"))
         )
 
 

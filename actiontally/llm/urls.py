@@ -36,7 +36,7 @@ class Rule(NamedTuple):
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; or empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; or empty."""
     host = F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 1), F.lit(""))
     return F.translate(host, ascii_uppercase, ascii_lowercase)
 
@@ -125,15 +125,16 @@ class UrlFilter:
             for level in ("domain", "suffix"):
                 totals = store(counted.groupBy(level).agg(*_totals(level)))
                 sites = join_stored(sites, totals, level)
-            web = totals.agg(F.sum("suffix_pages"), F.sum("suffix_bad")).first()
-            sites = sites.withColumns({"web_pages": F.lit(web[0] or 0), "web_bad": F.lit(web[1] or 0)})
+            web = counted.agg(*_totals("web")).first().asDict()
+            sites = sites.withColumns({name: F.lit(total or 0) for name, total in web.items()})
             bad_shape, good_shape = F.col("bad_shape"), F.col("strength") - F.col("bad_shape")
+            bound = beta_lower_bound(bad_shape, good_shape, self.confidence)
             return keep(
                 _posterior(sites).select(
                     "site",
                     F.col("site_pages").alias("labelled_pages"),
                     (bad_shape / F.col("strength")).alias("bad_rate"),
-                    beta_lower_bound(bad_shape, good_shape, self.confidence).alias("bad_rate_bound"),
+                    bound.alias("bad_rate_bound"),
                 ),
                 "reputation",
             )
@@ -162,7 +163,7 @@ def _totals(level: str) -> list[Column]:
 
 
 def _posterior(sites: DataFrame) -> DataFrame:
-    """Add each site's Beta distribution as ``bad_shape`` and the sum of its shapes, ``strength``."""
+    """Add each site's Beta posterior as ``bad_shape`` and the sum of its shapes, ``strength``."""
     steps = list(pairwise(_LEVELS))
     concentrations = sites.agg(*(_concentration(*step) for step in steps)).first()
 
@@ -188,7 +189,8 @@ def _concentration(parent: str, child: str) -> Column:
     """
     pages, parent_pages = F.col(f"{child}_pages"), F.col(f"{parent}_pages")
     rate = F.try_divide(f"{parent}_bad", parent_pages)
-    chi_square = F.try_divide((F.col(f"{child}_bad") - pages * rate) ** 2, pages * rate * (1 - rate))
+    excess = F.col(f"{child}_bad") - pages * rate
+    chi_square = F.try_divide(excess**2, pages * rate * (1 - rate))
     freedom = 1 - F.try_divide(pages, parent_pages)
     weight = F.when(chi_square.isNotNull(), F.try_divide("site_pages", pages**2))
     correlation = F.try_divide(

@@ -111,7 +111,5 @@ def brute_force_classes(rows: list[tuple], threshold: float = 0.8, width: int =
                 joined = classes[left] | classes[right]
                 for member in joined:
                     classes[member] = joined
-    return Counter(
-        (doc_id, min({rows[own][0] for own in classes[number]} - {None}, default=None), links[number])
-        for number, (doc_id, _) in enumerate(rows)
-    )
+    firsts = [min({rows[own][0] for own in members} - {None}, default=None) for members in classes]
+    return Counter((row[0], firsts[number], links[number]) for number, row in enumerate(rows))

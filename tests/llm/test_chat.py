@@ -12,7 +12,7 @@ from tests.llm.corpus import table, with_clashes
 from tests.running import physical_plan
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
-EVENTS = "conv_id BIGINT, turn BIGINT, message_id INT, seq INT, kind STRING, role STRING, text STRING"
+EVENTS = "conv_id INT, turn INT, message_id INT, seq INT, kind STRING, role STRING, text STRING"
 
 
 def test_deltas_edits_and_regenerations_are_folded_and_rendered(spark):
@@ -41,7 +41,8 @@ def test_a_random_log_folds_like_a_replay_of_its_events(spark):
     rng, log, messages, roles = random.Random(1), [], {}, {}
     for seq in range(3000):
         key = (rng.choice([None, *range(30)]), rng.choice([None, -1, 0, 1, 900]), rng.randrange(3))
-        kind, role = rng.choice([*KINDS, "delta", "delta"]), rng.choice([None, None, "user", "tool"])
+        kind = rng.choice([*KINDS, "delta", "delta"])
+        role = rng.choice([None, None, "user", "tool"])
         text = rng.choice([None, "", f"<{seq}>"])
         log += [(*key, seq, kind, role, text)] * rng.randint(1, 2)
         roles[key] = role or roles.get(key, "")
@@ -61,7 +62,10 @@ def test_no_text_or_role_can_forge_a_turn_and_all_come_back(spark):
     def hostile():
         return "".join(rng.choices(parts, k=rng.randint(0, 6)))
 
-    talks = [[(rng.choice(["assistant", hostile()]), hostile()) for _ in range(5)] for _ in range(300)]
+    def any_turn():
+        return rng.choice(["assistant", hostile()]), hostile()
+
+    talks = [[any_turn() for _ in range(5)] for _ in range(300)]
     talks.append([("assistant", "<|é" * 400_000)])
     rows = [(conv, turn, *own) for conv, talk in enumerate(talks) for turn, own in enumerate(talk)]
     chat, formatted = ChatFormat(), F.col("formatted")
@@ -87,7 +91,9 @@ def test_tied_repeated_and_null_rows_all_become_turns(spark):
 
 
 def test_a_huge_conversation_is_split_and_takes_one_shuffle_without_python(spark):
-    turns = spark.range(5000).selectExpr("id div 5000 conv_id", "id turn", "'user' role", "'x' text")
+    turns = spark.range(5000).selectExpr(
+        "id div 5000 AS conv_id", "id AS turn", "'user' AS role", "'x' AS text"
+    )
     chat = ChatFormat(turns_per_part=1000)
     parts = chat.format(chat.as_events(turns))
     plan = physical_plan(parts)

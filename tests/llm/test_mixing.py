@@ -76,7 +76,7 @@ def test_epochs_are_whole_before_the_next_begins_and_differ_in_order(docs, mixed
 
 
 def test_the_mix_depends_on_the_seed_but_not_on_partitions(docs, mixed, never_broadcast):
-    again, other = (mix_sources(docs.repartition(5), block_tokens=300, seed=seed) for seed in (0, 1))
+    again, other = (mix_sources(docs.repartition(5), block_tokens=300, seed=n) for n in (0, 1))
     assert tally(again, "doc_id", "position") == tally(mixed, "doc_id", "position")
     assert tally(other, "doc_id") != tally(mixed, "doc_id")
     assert "Python" not in physical_plan(again) and "Arrow" not in physical_plan(again)

@@ -94,7 +94,8 @@ def test_the_join_follows_its_threshold_and_shingle_width(spark):
 
 def test_one_row_of_each_class_stays_even_if_it_is_repeated(spark):
     text = " ".join(words(random.Random(1), 50))
-    rows = [(5, text), (5, text), (7, f"{text} more"), (None, text), (2, None), (3, ""), (None, "x")]
+    rows = [(5, text), (5, text), (7, f"{text} more"), (None, text)]
+    rows += [(2, None), (3, ""), (None, "x")]
     docs = with_clashes(table(spark, rows, TEXTS))
     kept = JaccardJoin().deduplicate(docs)
     assert kept.columns == docs.columns

@@ -76,7 +76,7 @@ def test_every_row_is_indexed_in_balanced_lists_and_boundary_vectors_in_several(
     assert max(sizes.values()) <= 3 * 30
 
 
-def test_lists_scanned_in_blocks_give_the_true_neighbours(spark, index, rows, truth, never_broadcast):
+def test_lists_scanned_in_blocks_give_true_neighbours(spark, index, rows, truth, never_broadcast):
     found = replace(index, block_rows=24).search(table(spark, rows[::50], VECTORS)).collect()
     assert len(found) == len(truth) and share_found(found, truth) >= 0.95
     assert found[0].recall == pytest.approx(share_found(found, truth))
@@ -99,7 +99,7 @@ def test_the_exact_search_equals_brute_force(spark, index, rows, truth):
 
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(1, [1.0, 0.0]), (4, [1.0, 2.0]), (3, [1.0, -2.0]), (3, [1.0, -2.0]), (9, [1.0, -0.0])]
+    usable = [(1, [1.0, 0.0]), (4, [1.0, 2.0]), *[(3, [1.0, -2.0])] * 2, (9, [1.0, -0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0]]
     rows = [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 20)]
     vectors = with_clashes(table(spark, rows, VECTORS))

@@ -27,7 +27,7 @@ def outputs(spark, tmp_path_factory):
     rng = random.Random(1)
     texts = {n: "\n".join(sentences(rng, 12)) + " Blargh!" * (n in TOXIC) for n in range(300)}
     texts |= {COPY: texts[1], NEAR_COPY: texts[2].replace("\n", " ") + " More."}
-    docs = [(n, text, "en", "rare" if n % 7 == 3 else "web", len(text)) for n, text in texts.items()]
+    docs = [(n, texts[n], "en", "rare" if n % 7 == 3 else "web", len(texts[n])) for n in texts]
     docs += [(doc_id, text, None, None, None) for doc_id, text in odd_texts() if doc_id != -5]
     labels = [(n, int(n in TOXIC)) for n in range(200)]
     folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), docs, labels)
@@ -42,7 +42,8 @@ def test_all_stages_but_the_last_keep_the_columns_and_foreign_values(outputs):
     *tables, _ = outputs.values()
     for rows in tables:
         assert rows.dtypes == outputs["input"].dtypes
-        assert set(tally(rows, "score", "removed_chars", "Links", "tokens", "row")) == {("mine",) * 5}
+        foreign = tally(rows, "score", "removed_chars", "Links", "tokens", "row")
+        assert set(foreign) == {("mine",) * 5}
 
 
 def test_toxic_documents_go_labelled_or_not_and_all_others_stay(outputs):

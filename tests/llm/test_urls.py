@@ -100,7 +100,8 @@ def test_shrunk_rates_are_nearly_as_good_as_under_the_true_prior(spark):
 def test_the_bound_is_the_quantile_of_the_beta_distribution(spark):
     shapes = [(bad, good) for bad in (0.01, 1.0, 3.5, 40.0, 1e7) for good in (1.0, 7.0, 500.0)]
     bound = beta_lower_bound(F.col("bad"), F.col("good"), 0.95)
-    for bad, good, found in table(spark, shapes, "bad DOUBLE, good DOUBLE").select("*", bound).collect():
+    bounded = table(spark, shapes, "bad DOUBLE, good DOUBLE").select("*", bound)
+    for bad, good, found in bounded.collect():
         draws = np.random.default_rng(1).beta(bad, good, 100_000)
         assert found == pytest.approx(np.quantile(draws, 0.05), abs=0.01)
 
