@@ -172,18 +172,13 @@ def stop_gracefully(query: StreamingQuery) -> None:
     """Let the running batch, or a new query's first one, finish and be recorded; then stop.
 
     Under a backlog Spark may already have planned the next batch, but that one writes nothing.
+    The query must have been started by a :class:`StreamJob`.
     """
-
-    def last_finished() -> str | None:
-        progress = query.lastProgress
-        return progress.timestamp if progress else None
-
-    def is_at_work() -> bool:
-        return query.isActive and (before is None or query.status["isTriggerActive"])
-
-    gate = _GATES.get(query.runId, _Gate())
-    gate.stopping = query
-    before = last_finished()
-    while is_at_work() and last_finished() == before and not gate.is_holding:
-        time.sleep(_POLL_SECS)
+    if gate := _GATES.get(query.runId):
+        gate.stopping, polls_at_rest = query, 0
+        # One poll alone might fall between two batches of a backlog.
+        while query.isActive and not gate.is_holding and polls_at_rest < 2:
+            time.sleep(_POLL_SECS)
+            is_at_rest = not query.status["isTriggerActive"] and query.lastProgress is not None
+            polls_at_rest = polls_at_rest + 1 if is_at_rest else 0
     query.stop()
