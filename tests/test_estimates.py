@@ -163,10 +163,11 @@ def check_idle_heartbeat(rows, exact):
 
 def check_decayed_activity(rows, exact):
     truth = exact("""
-        SELECT user_id, as_of / 1e6, sum(pow(0.5, (as_of - epoch_us(arrived)) / 86400e6))
+        SELECT user_id, as_of, sum(pow(0.5, (as_of - epoch_us(arrived)) / 86400e6))
         FROM (SELECT *, max(epoch_us(arrived)) OVER (PARTITION BY user_id) AS as_of FROM actions)
         GROUP BY user_id, as_of""")
-    assert [(user, as_of.timestamp()) for user, as_of, _ in rows] == [row[:2] for row in truth]
+    times = [(user, round(as_of.timestamp() * 1e6)) for user, as_of, _ in rows]
+    assert times == [row[:2] for row in truth]
     assert [row[2] for row in rows] == pytest.approx([row[2] for row in truth], rel=1e-12)
 
 
