@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,15 @@ from actiontally.llm.workers import offsets_of, prepare_workers
 from actiontally.operators.ordered import first_per_group
 from actiontally.session import no_rows
 
+# Query ids, vector ids and their distances.
+Shortlist = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 _NEIGHBOURS = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
 _SAMPLE_PER_LIST = 8
 _ASSIGNMENT_BEAM = 16
 _DISTANCES_AT_ONCE = 2**20
+_FOUND_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -154,8 +159,7 @@ class VectorIndex:
         queries = few_queries.toArrow()
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _nearest(queries, pa.table(batch), k + 1).to_batches()
+            return _scan(((queries, pa.table(batch)) for batch in batches), k + 1)
 
         return self.postings.drop("lists").mapInArrow(scan, _FOUND)
 
@@ -186,12 +190,14 @@ class VectorIndex:
                 .withColumn(f"{other}_block", other_blocks)
             )
 
-        keys = ["list", "query_id_block", "vec_id_block"]
+        block = F.xxhash64("list", "query_id_block", "vec_id_block").alias("block")
         return (
             spread(probes, "query_id", "vec_id")
-            .groupBy(*keys)
-            .cogroup(spread(self.postings, "vec_id", "query_id").groupBy(*keys))
-            .applyInArrow(lambda asked, listed: _nearest(asked, listed, k + 1), _FOUND)
+            .unionByName(spread(self.postings, "vec_id", "query_id"), allowMissingColumns=True)
+            .select(block, "query_id", "vec_id", "embedding")
+            .repartition("block")
+            .sortWithinPartitions("block")
+            .mapInArrow(lambda batches: _scan(_blocks(batches), k + 1), _FOUND)
         )
 
     def _loads(self, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -237,24 +243,56 @@ def _rank(found: DataFrame, copies: DataFrame, k: int) -> DataFrame:
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
-def _nearest(queries: pa.Table, vectors: pa.Table, count: int) -> pa.Table:
-    """The ``count`` nearest ``vectors`` of each query, with exact distances."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(queries) and len(vectors):
-        listed, ids = _matrix(vectors["embedding"]), vectors["vec_id"].to_numpy()
-        last = min(count, len(ids)) - 1
-        for group in queries.to_batches(_DISTANCES_AT_ONCE // len(ids) + 1):
-            asked, query_ids = _matrix(group["embedding"]), group["query_id"].to_numpy()
-            # A matrix product makes a shortlist, with a margin far above its rounding errors.
-            rough = squared_distances(asked, listed)
-            margin = 1e-10 * ((asked**2).sum(axis=1)[:, None] + (listed**2).sum(axis=1))
-            limit = np.partition(rough + margin, last, axis=1)[:, last, None]
-            rows, columns = np.nonzero(~(rough - margin > limit))
-            scores = np.sqrt(((asked[rows] - listed[columns]) ** 2).sum(axis=1))
-            order = np.lexsort((ids[columns], scores, rows))
-            best = order[np.arange(len(rows)) - rows.searchsorted(rows) < count]
-            found.append((query_ids[rows[best]], ids[columns[best]], scores[best]))
-    return pa.table([np.concatenate(own) for own in zip(*found)], ["query_id", "vec_id", "score"])
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """The queries and the vectors of each ``block``, from rows that are sorted by it."""
+
+    def runs(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        starts = np.flatnonzero(np.diff(batch["block"].to_numpy())) + 1
+        return [batch[start:end] for start, end in pairwise([0, *starts.tolist(), len(batch)])]
+
+    every_run = (run for batch in batches for run in runs(batch))
+    for _, own in groupby(every_run, key=lambda run: run["block"][0]):
+        rows = pa.Table.from_batches(list(own))
+        yield rows.filter(rows["query_id"].is_valid()), rows.filter(rows["vec_id"].is_valid())
+
+
+def _scan(blocks: Iterable[tuple[pa.Table, pa.Table]], count: int) -> Iterator[pa.RecordBatch]:
+    """The ``count`` nearest vectors of each query, merged over the blocks of one task."""
+    shortlists, num_found = [], 0
+    for shortlist in (own for block in blocks for own in _shortlists(*block, count)):
+        shortlists.append(shortlist)
+        num_found += len(shortlist[0])
+        if num_found >= _FOUND_AT_ONCE:
+            yield _best(shortlists, count)
+            shortlists, num_found = [], 0
+    if shortlists:
+        yield _best(shortlists, count)
+
+
+def _shortlists(queries: pa.Table, vectors: pa.Table, count: int) -> Iterator[Shortlist]:
+    """At least the ``count`` nearest ``vectors`` of each query, with exact distances."""
+    if not len(queries) or not len(vectors):
+        return
+    listed, ids = _matrix(vectors["embedding"]), vectors["vec_id"].to_numpy()
+    last = min(count, len(ids)) - 1
+    for group in queries.combine_chunks().to_batches(_DISTANCES_AT_ONCE // len(ids) + 1):
+        asked = _matrix(group["embedding"])
+        # A matrix product picks them, with a margin far above its rounding errors.
+        rough = squared_distances(asked, listed)
+        margin = 1e-10 * ((asked**2).sum(axis=1)[:, None] + (listed**2).sum(axis=1))
+        limit = np.partition(rough + margin, last, axis=1)[:, last, None]
+        rows, columns = np.nonzero(~(rough - margin > limit))
+        scores = np.sqrt(((asked[rows] - listed[columns]) ** 2).sum(axis=1))
+        yield group["query_id"].to_numpy()[rows], ids[columns], scores
+
+
+def _best(shortlists: list[Shortlist], count: int) -> pa.RecordBatch:
+    query_ids, ids, scores = map(np.concatenate, zip(*shortlists))
+    order = np.lexsort((ids, scores, query_ids))
+    is_replica = (np.diff(query_ids[order]) == 0) & (np.diff(ids[order]) == 0)
+    order = order[~np.append(False, is_replica)]
+    best = order[np.arange(len(order)) - query_ids[order].searchsorted(query_ids[order]) < count]
+    return pa.record_batch({"query_id": query_ids, "vec_id": ids, "score": scores}).take(best)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
