@@ -82,8 +82,8 @@ def remove_repeated_chunks(
         .withColumn("hash", chunk_hash(F.col("chunk")))
     )
     with scratch_tables(docs.sparkSession, "line-chunks") as store:
-        places = later_occurrences(passages, "chunk", store)
-    return cut_out(docs, places, split_lines, "\n", "removed_lines")
+        places = later_occurrences(passages, "chunk", store, may_broadcast=True)
+    return cut_out(docs, places, split_lines, "\n", "removed_lines", may_broadcast=True)
 
 
 def chunk_hash(chunk: Column) -> Column:

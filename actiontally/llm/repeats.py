@@ -1,4 +1,8 @@
-"""Finding and cutting the later occurrences of passages, be they runs of lines or of sentences."""
+"""Finding and cutting the later occurrences of passages, be they runs of lines or of sentences.
+
+Repeats are a steady share of any corpus, so the joins here are shuffled. A caller whose repeats are
+sparse sets ``may_broadcast``; their tables are then counted, and broadcast while they are short.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actiontally.llm.columns import boxed, document_key, let, unboxed
-from actiontally.llm.staging import Store, fits_broadcast, join_stored, keep
+from actiontally.llm.staging import Store, fits_broadcast, keep
+from actiontally.operators.joins import counted_hot_keys, salted_join
 
 _PLACE = ["doc", "start", "width"]
 
@@ -19,15 +24,22 @@ def passages_of(docs: DataFrame, cut: Column) -> DataFrame:
     return docs.select(document_key().alias("doc"), "text").select("doc", F.inline(cut))
 
 
-def later_occurrences(passages: DataFrame, proof: str, store: Store) -> DataFrame:
+def later_occurrences(
+    passages: DataFrame, proof: str, store: Store, may_broadcast: bool = False
+) -> DataFrame:
     """The places (``doc``, ``start``, ``width``) of all but the first occurrence of each passage.
 
     Passages are equal if they agree in ``hash`` and in the column ``proof``. Only hashes are
     counted over all of them; ``proof`` is compared among those whose hash repeats. Both steps
-    aggregate before they shuffle, so a passage may be as common as it likes.
+    aggregate before they shuffle and the join between them is salted, so a passage may be as common
+    as it likes.
     """
-    repeated = store(passages.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = store(join_stored(passages, repeated, "hash", "left_semi"))
+    repeated = store(passages.groupBy("hash").count().where("count > 1"))
+    if may_broadcast and fits_broadcast(repeated):
+        suspects = store(passages.join(F.broadcast(repeated), "hash", "left_semi"))
+    else:
+        hot = counted_hot_keys(repeated, ["hash"], "count")
+        suspects = store(salted_join(passages, repeated, ["hash"], hot, "left_semi"))
     firsts = suspects.groupBy("hash", proof).agg(F.min(F.struct(*_PLACE)).alias("first"))
     later = suspects.select(*_PLACE).join(firsts.select("first.*"), _PLACE, "left_anti")
     return keep(later.distinct(), "repeats")
@@ -39,13 +51,14 @@ def cut_out(
     split: Callable[[Column], Column],
     separator: str,
     count_column: str,
+    may_broadcast: bool = False,
 ) -> DataFrame:
     """Rebuild each text from those of its units, as ``split`` gives them, that no place covers."""
     covered = F.sequence("start", F.col("start") + F.col("width") - 1)
     cuts = places.groupBy("doc").agg(
         F.array_distinct(F.flatten(F.collect_list(covered))).alias("cut")
     )
-    if fits_broadcast(places):
+    if may_broadcast and fits_broadcast(places):
         cuts = F.broadcast(cuts)
 
     def join_the_rest(units: Column) -> Column:
