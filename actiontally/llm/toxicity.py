@@ -13,20 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actiontally.llm.staging import scratch_tables
-from actiontally.llm.words import combine, distinct, hash_strings, split_words
+from actiontally.llm.words import combine, hash_strings, split_words
 from actiontally.llm.workers import offsets_of, owners_of, prepare_workers, slices
 
-# Word positions of the features: single words, pairs, and pairs that skip one or two words.
+# Word positions of the terms: single words, pairs, and pairs that skip one or two words.
 PATTERNS = ((0,), (0, 1), (0, 2), (0, 3))
 # A word also counts by its first so many letters, so that its inflections share their evidence.
 STEM_LENGTHS = (3, 4, 5, 6)
+# So many occurrences of a term in a text are each a feature: one may be chance, and three are not.
+COUNTED_OCCURRENCES = 3
+
+# The low bits of a feature, which tell the occurrences of its term apart.
+_OCCURRENCE_BITS = (COUNTED_OCCURRENCES - 1).bit_length()
 
 # The G statistic that a feature needs (p = 0.01), and that at which its evidence is half trusted.
 _SIGNIFICANT = 6.63
 _HALF_TRUSTED = 20.0
 
 
-def hash_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hash_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the 64-bit hash of every n-gram, skip-gram and stem, with repeats."""
     words = split_words(texts, at_punctuation=True)
     values, owners = hash_strings(words.vocabulary)[words.codes], owners_of(words.counts)
@@ -45,15 +50,28 @@ def hash_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return owners, hashes.view(np.int64)
 
 
+def _occurrences(terms: np.ndarray) -> np.ndarray:
+    """The counted occurrences of each term, ordered by term, with their number in the low bits."""
+    terms = np.sort(terms)
+    number = np.arange(len(terms)) - terms.searchsorted(terms)
+    return (terms << _OCCURRENCE_BITS | number)[number < COUNTED_OCCURRENCES]
+
+
 def _places_in(features: np.ndarray, texts: pa.Array) -> pa.Array:
-    """For each text, the places in ``features`` of those that it has, once each and ascending."""
+    """For each text, the places in ``features`` of those that it has."""
+    occurrence = features % 2**_OCCURRENCE_BITS
+    terms, term_places = np.unique(features - occurrence, return_inverse=True)
+    place_of = np.full(len(terms) << _OCCURRENCE_BITS, -1, np.int32)
+    place_of[term_places << _OCCURRENCE_BITS | occurrence] = np.arange(len(features))
     lists = []
     for part in slices(texts):
-        owners, hashes = hash_features(texts[part])
-        places = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
-        pairs = distinct((owners << 32 | places)[places >= 0])
-        counts = np.bincount(pairs >> 32, minlength=part.stop - part.start)
-        lists.append(pa.ListArray.from_arrays(offsets_of(counts), pairs.astype(np.int32)))
+        owners, hashes = hash_terms(texts[part])
+        known = pc.index_in(hashes << _OCCURRENCE_BITS, pa.array(terms)).fill_null(-1).to_numpy()
+        counted = _occurrences((owners * len(terms) + known)[known >= 0])
+        owners, slots = np.divmod(counted, len(place_of))
+        places = place_of[slots]
+        counts = np.bincount(owners[places >= 0], minlength=part.stop - part.start)
+        lists.append(pa.ListArray.from_arrays(offsets_of(counts), places[places >= 0]))
     return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
 
 
@@ -72,8 +90,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Every row with a ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on, or 0.
 
-        Only ``text`` is read, all of it. A feature counts once however often and in however long a
-        text it occurs, so padding can't dilute an insult. Null and empty texts get the score of the
+        Only ``text`` is read, all of it. A term counts up to ``COUNTED_OCCURRENCES`` times, however
+        long the text, so padding can't dilute an insult. Null and empty texts get the score of the
         bias alone. The two columns replace any of their names; an empty table gives an empty one.
         """
         prepare_workers(docs.sparkSession)
@@ -202,7 +220,7 @@ def _class_sizes(labelled: DataFrame) -> tuple[int, int]:
 def _feature_sets(texts: pa.Array) -> pa.Array:
     sets = []
     for part in slices(texts):
-        owners, hashes = hash_features(texts[part])
+        owners, hashes = hash_terms(texts[part])
         ends = offsets_of(np.bincount(owners, minlength=part.stop - part.start))[1:-1]
-        sets += map(distinct, np.split(hashes[owners.argsort(kind="stable")], ends))
+        sets += map(_occurrences, np.split(hashes[owners.argsort(kind="stable")], ends))
     return pa.array(sets, pa.list_(pa.int64()))

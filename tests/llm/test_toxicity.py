@@ -62,6 +62,20 @@ def test_insults_are_found_anywhere_in_a_text_by_a_compact_model(spark, model):
     assert model.score(docs.limit(0)).collect() == []
 
 
+def test_a_word_that_is_harmless_once_can_be_learnt_as_abuse_when_repeated(spark):
+    rng = random.Random(3)
+
+    def saying(times):
+        return prose(rng, *(f"grum {prose(rng, length=0)}" for _ in range(times)))
+
+    counts = [0, 1, 1, 1, 3] * 100
+    docs = table(spark, list(enumerate(map(saying, counts))), TEXTS)
+    labels = table(spark, [(doc_id, times // 3) for doc_id, times in enumerate(counts)], LABELS)
+    unseen = table(spark, [(times, saying(times)) for times in (0, 1, 3, 40)], TEXTS)
+    scored = Ftrl().fit(docs, labels).score(unseen)
+    assert dict(scored.select("doc_id", "predicted").collect()) == {0: 0, 1: 0, 3: 1, 40: 1}
+
+
 @pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([(1, 0), (2, 0)], 0, 0.4)])
 def test_without_both_classes_every_text_gets_the_same_score(spark, labels, low, high):
     docs = table(spark, [(1, "one text"), (2, "another"), (3, None)], TEXTS)
@@ -85,4 +99,4 @@ def test_held_out_documents_are_classified_well_and_their_labels_are_not_used(
     flagged = [[], []]
     for row in scored:
         flagged[truth[row.doc_id]] += [row.predicted] * row.held_out
-    assert np.mean(flagged[0]) < 0.005 and np.mean(flagged[1]) > 0.85
+    assert np.mean(flagged[0]) < 0.005 and np.mean(flagged[1]) > 0.9
