@@ -59,7 +59,9 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 def split_words(texts: pa.Array, at_punctuation: bool = False) -> Words:
     """The lower-cased words, which white space separates. A null text has none."""
-    tokens = pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null("")))
+    # After a final space Arrow reads one character too far, and what lies there decides the split.
+    trimmed = pc.utf8_rtrim_whitespace(texts.fill_null(""))
+    tokens = pc.utf8_split_whitespace(pc.utf8_lower(trimmed))
     owners = pc.list_parent_indices(tokens).to_numpy()
     encoded = tokens.flatten().dictionary_encode()
     vocabulary, codes = encoded.dictionary, encoded.indices

@@ -132,3 +132,13 @@ def test_components_are_found_along_chains_and_around_hubs(spark):
 
 def test_recorded_documents_get_the_classes_that_sql_computes(spark, small_dir):
     assert_matches_sql(jaccard_classes(spark, small_dir), JACCARD_CLASSES_SQL, small_dir)
+
+
+def test_white_space_at_the_end_of_a_batch_never_sticks_to_the_last_word():
+    minhash = MinHash()
+    for length in range(1, 300):
+        expected = minhash.shingles(pa.array(["a" * length])).values.tolist()
+        for filler in ("é", "中", "😀"):
+            # Leaves parts of multi-byte characters in the memory that the next call reuses.
+            minhash.shingles(pa.array([filler * (length // len(filler.encode()) + 2)]))
+            assert minhash.shingles(pa.array(["a" * length + " "])).values.tolist() == expected
