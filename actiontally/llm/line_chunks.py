@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from actiontally.llm.columns import let
+from actiontally.llm.chunking import content_defined_chunks
 from actiontally.llm.repeats import cut_out, later_occurrences, passages_of
 from actiontally.llm.staging import scratch_tables
 
@@ -20,44 +17,10 @@ def split_lines(text: Column) -> Column:
 def chunks(text: Column, window: int = 2, min_lines: int = 2) -> Column:
     """Cut a text into an array of (``start`` line from 0, ``width`` in lines, ``chunk`` text).
 
-    A cyclic-polynomial hash rolls over the hashes of the last ``window`` lines. A chunk ends where
-    it is lower than at the ``min_lines - 1`` lines on either side. So boundaries depend on nearby
-    lines only, and inserting a line moves none that lies further away. Chunks have at least
-    ``min_lines`` lines, unless the text has fewer, and ``2 * min_lines - 1`` on average.
+    A chunk has at least ``min_lines`` lines, unless the text has fewer. It ends at a local minimum
+    of a hash that rolls over the last ``window`` lines, so an inserted line moves no far boundary.
     """
-
-    def roll(hashes: Column) -> Column:
-        def at(own: Column, line: Column) -> Column:
-            earlier = (F.coalesce(F.get(hashes, line - age), F.lit(0)) for age in range(1, window))
-            rotated = (_rotate(value, age) for age, value in enumerate(earlier, 1))
-            return reduce(lambda total, value: total.bitwiseXOR(value), rotated, own)
-
-        return F.transform(hashes, at)
-
-    def starts(rolled: Column) -> Column:
-        def follows_minimum(line: Column) -> Column:
-            around = (step for step in range(1 - min_lines, min_lines) if step)
-            is_lower = (F.get(rolled, line - 1) < F.get(rolled, line - 1 + step) for step in around)
-            return reduce(and_, is_lower, line.between(min_lines, F.size(rolled) - min_lines))
-
-        every_line = F.sequence(F.lit(0), F.size(rolled) - 1)
-        return F.filter(every_line, lambda line: (line == 0) | follows_minimum(line))
-
-    def cut(lines: Column) -> Column:
-        def chunk(start: Column, next_start: Column) -> Column:
-            width = F.coalesce(next_start, F.size(lines)) - start
-            content = F.array_join(F.slice(lines, start + 1, width), "\n")
-            return F.struct(start.alias("start"), width.alias("width"), content.alias("chunk"))
-
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        first_lines = let(let(hashes, roll), starts)
-        return let(first_lines, lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), chunk))
-
-    return let(split_lines(text), cut)
-
-
-def _rotate(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+    return content_defined_chunks(split_lines(text), "\n", window, min_lines)
 
 
 def remove_repeated_chunks(

@@ -8,6 +8,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from actiontally.llm.chunking import content_defined_chunks
 from actiontally.llm.columns import let
 from actiontally.llm.repeats import cut_out, later_occurrences, passages_of
 from actiontally.llm.staging import scratch_tables
@@ -22,13 +23,28 @@ _SENTENCE = (
 )
 _WHITE_SPACE = " \t\n\v\f\r"
 
+# The most words of a sentence, and the fewest of the clauses that a longer one is cut into.
+MAX_SENTENCE_WORDS = 50
+MIN_CLAUSE_WORDS = 4
+
+_RUN_ON = rf"\A\s*+(?:\S++\s++){{{MAX_SENTENCE_WORDS}}}\S"
+
 
 def split_sentences(text: Column) -> Column:
     """The sentences, each with the white space after it, so that together they are the text.
 
-    A line break ends a sentence too.
+    A line break ends a sentence too. Text that runs on beyond ``MAX_SENTENCE_WORDS``, such as a
+    transcript without punctuation, is cut into clauses of seven words on average, which count as
+    sentences. The words around a cut choose it, so a passage is cut alike wherever it stands.
     """
-    return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
+
+    def clauses(sentence: Column) -> Column:
+        words = F.regexp_extract_all(sentence, F.lit(r"\s*+\S++\s*+"), 0)
+        cut = content_defined_chunks(words, "", window=2, least=MIN_CLAUSE_WORDS)["chunk"]
+        runs_on = (F.octet_length(sentence) > 2 * MAX_SENTENCE_WORDS) & sentence.rlike(_RUN_ON)
+        return F.when(runs_on, cut).otherwise(F.array(sentence))
+
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), clauses))
 
 
 def _spans(text: Column, least_chars: dict[int, int]) -> Column:

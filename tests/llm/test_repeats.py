@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from actiontally.llm import line_chunks
 from actiontally.llm.line_chunks import chunks, remove_repeated_chunks
@@ -56,9 +59,25 @@ def expected_without_chunks(spark, rows):
     return keep_first_occurrences(rows, lambda text: text.split("\n"), multi_line, "\n")
 
 
+def clauses_of(sentence):
+    """A sentence of over 50 words, cut after each word whose rolling hash is lowest of seven."""
+    own = re.findall(r"\s*\S+\s*", sentence, re.ASCII)
+    if len(own) <= 50:
+        return [sentence]
+    hashes = np.array([0, *(xxh64_intdigest(word.encode(), 42) for word in own)], np.uint64)
+    rolled = (hashes[1:] ^ (hashes[:-1] << 1 | hashes[:-1] >> 63)).view(np.int64).tolist()
+    ends = [
+        at + 1
+        for at in range(3, len(own) - 4)
+        if rolled[at] < min(rolled[at - 3 : at] + rolled[at + 1 : at + 4])
+    ]
+    return ["".join(own[start:end]) for start, end in pairwise([0, *ends, len(own)])]
+
+
 def expected_without_spans(rows):
     def units(text):
-        return re.findall(r"(?=[\s\S]).*?(?:[.!?]\s+|。\s*|\n\s*|\Z)", text, re.ASCII)
+        found = re.findall(r"(?=[\s\S]).*?(?:[.!?]\s+|。\s*|\n\s*|\Z)", text, re.ASCII)
+        return [clause for sentence in found for clause in clauses_of(sentence)]
 
     def spans(text):
         trimmed = [own.strip() for own in units(text)]
@@ -119,6 +138,19 @@ def test_a_long_passage_goes_however_it_is_punctuated_and_short_ones_stay(spark)
     assert dict(cut.collect()) == {1: first, 2: "Intro. Outro.", 3: "Yes. No. Maybe.\nEnd"}
 
 
+def test_a_passage_goes_from_the_middle_of_text_without_punctuation(spark):
+    rng = random.Random(4)
+    passages = [words(rng, 51) for _ in range(100)]
+    texts = [[*words(rng, rng.randint(5, 60)), *own, *words(rng, 30)] for own in passages * 2]
+    docs = table(spark, enumerate(map(" ".join, texts)), TEXTS)
+    left = [row.text.split() for row in sorted(remove_repeated_spans(docs).collect())]
+    assert left[:100] == texts[:100]
+    for before, after in zip(texts[100:], left[100:]):
+        assert after[: len(before) - 81] == before[:-81] and after[-30:] == before[-30:]
+    removed = [len(before) - len(after) for before, after in zip(texts[100:], left[100:])]
+    assert np.count_nonzero(removed) >= 98 and np.mean(removed) > 34
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_chunks, remove_repeated_spans])
 def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark, remove):
     text = "\n".join(sentences(random.Random(1), 6))
