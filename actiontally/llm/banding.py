@@ -1,10 +1,15 @@
 """The join of signature bands and the exact Jaccard check behind both near-duplicate operators.
 
-Pairs of documents never become rows. Copies are first merged into one *text*. Texts that share a
-band with any other are dealt into *cells* of bounded size, such that the texts of a bucket mostly
-share a cell. Two cells that meet in a bucket, or a cell with itself, form a *tile*, and each tile
-is compared as a matrix in one task. A pair of texts lies in one tile only, so links are counted
-once, and a huge bucket is just many tiles.
+Pairs of documents never become rows. Copies are first merged into one *text*. Texts that share
+enough bands with others are dealt into *cells* of bounded size, such that the texts of a bucket
+mostly share a cell. Two cells that meet in a bucket, or a cell with itself, form a *tile*, and each
+tile is compared as a matrix in one task. A pair of texts lies in one tile only, so links are
+counted once.
+
+Two things keep huge buckets from making many tiles. A candidate pair shares several buckets, so
+every text can leave its largest ones, which is where a common passage puts it. And near copies that
+fill several cells are first held against their centre (:mod:`crowds`); those close to it form a
+*core*, whose cells need no tiles among themselves.
 """
 
 from __future__ import annotations
@@ -21,10 +26,12 @@ from xxhash import xxh3_128_digest
 
 from actiontally.llm.columns import boxed, document_key, unboxed
 from actiontally.llm.components import connected_components
-from actiontally.llm.minhash import VALUE, MinHash, as_matrix
+from actiontally.llm.crowds import Clique, Star, find_cores
+from actiontally.llm.minhash import VALUE, Banding, MinHash, as_matrix
 from actiontally.llm.staging import Store, join_stored, keep, scratch_tables
-from actiontally.llm.words import Hashes, combine, distinct
+from actiontally.llm.words import combine
 from actiontally.llm.workers import owners_of, prepare_workers, slices
+from actiontally.operators.joins import counted_hot_keys, salted_join
 
 # Takes the signatures of a tile and the row numbers of its pairs; returns those worth verifying.
 Pruner = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -36,20 +43,24 @@ _MATRIX_COLUMNS = 4096
 
 @dataclass(frozen=True)
 class BandJoin:
-    """Links texts that share a band of ``band_rows`` values and reach ``threshold`` exactly."""
+    """Links texts that are candidates by ``banding`` and reach ``threshold`` exactly.
+
+    Without ``count_links`` it finds the same classes, but spares more pairs in large ones.
+    """
 
     minhash: MinHash
     threshold: float
-    band_rows: int
+    banding: Banding
     prune: Pruner | None = None
+    count_links: bool = True
     cell_texts: int = 256
     cell_bytes: int = 2**21
 
     def duplicates(self, docs: DataFrame) -> DataFrame:
         """One row for each document that has a link.
 
-        ``doc`` is its key and ``root`` the first of its class; ``links`` counts the other rows that
-        reach the threshold with it, and ``rows`` those that carry its own key.
+        ``doc`` is its key, ``root`` the first of its class and ``rows`` the number that carry its
+        key. With ``count_links``, ``links`` counts the other rows that reach the threshold with it.
         """
         prepare_workers(docs.sparkSession)
         keyed = docs.select(document_key().alias("doc"), "text")
@@ -63,70 +74,90 @@ class BandJoin:
                     F.count("*").alias("copies"),
                 )
             )
-            linked = store(self._verified(self._candidates(texts, store), keyed, store))
+            cells = self._cells(store(self._anchored(texts, store)), keyed, store)
+            verified = self._verified(self._candidates(cells, store), keyed, store)
+            linked = store(verified.union(_links_within_cores(cells, store)))
             classes = store(_classes(texts, linked, store))
-            return keep(
+            duplicates = (
                 join_stored(signed.select("doc", "digest"), classes, "digest")
                 .groupBy("doc", "root", "links")
-                .agg(F.count("*").alias("rows")),
-                "duplicates",
+                .agg(F.count("*").alias("rows"))
             )
+            return keep(duplicates if self.count_links else duplicates.drop("links"), "duplicates")
 
-    def _cells(self, texts: DataFrame, store: Store) -> DataFrame:
-        """The texts that share a bucket, with those ``buckets`` and their ``cell``."""
+    def _anchored(self, texts: DataFrame, store: Store) -> DataFrame:
+        """The texts that may have a partner, with the ``buckets`` to look in and an ``anchor``."""
         texts = texts.withColumn("rank", F.xxhash64("digest"))
-        band_bytes = self.band_rows * VALUE.itemsize
-        last_band = self.minhash.permutations // self.band_rows - 1
+        band_bytes = self.banding.rows * VALUE.itemsize
+        every_band = F.sequence(F.lit(0), F.lit(self.banding.bands - 1))
         values = F.substring("signature", F.col("band") * band_bytes + 1, band_bytes)
-        bands = texts.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(last_band)))).select(
+        bands = texts.withColumn("band", F.explode(every_band)).select(
             "rank", F.xxhash64("band", values).alias("bucket")
         )
         shared = store(
             bands.groupBy("bucket")
             .agg(F.min("rank").alias("anchor"), F.count("*").alias("texts"))
             .where("texts > 1")
-            .drop("texts")
         )
+        # All texts order buckets alike, so both of a candidate pair keep their smallest common one.
+        by_size = F.sort_array(F.collect_list(F.struct("texts", "bucket", "anchor")))
+        to_keep = F.size("shared") - (self.banding.least_shared - 1)
+        kept = F.slice("shared", 1, to_keep)
         # A text joins the lowest-ranked one that it meets anywhere, as most of its neighbours do.
+        anchor = F.array_min(kept["anchor"])
+        # Shared buckets grow with the corpus, so they are never broadcast.
+        hot = counted_hot_keys(shared, ["bucket"], "texts")
         anchors = (
-            join_stored(bands, shared, "bucket")
+            salted_join(bands, shared.hint("merge"), ["bucket"], hot)
             .groupBy("rank")
-            .agg(F.min("anchor").alias("anchor"), F.collect_list("bucket").alias("buckets"))
+            .agg(by_size.alias("shared"))
+            .where(to_keep > 0)
+            .select("rank", anchor.alias("anchor"), kept["bucket"].alias("buckets"))
         )
-        anchored = store(texts.join(anchors, "rank").drop("digest"))
+        return texts.join(anchors, "rank").drop("digest")
+
+    def _crowds(self, anchored: DataFrame) -> DataFrame:
+        """The anchors whose texts fill several cells, with their ``parts`` and ``first`` rank."""
         load = F.greatest(F.count("*") / self.cell_texts, F.sum("bytes") / self.cell_bytes)
-        crowded = store(anchored.groupBy("anchor").agg(F.ceil(load).alias("n")).where("n > 1"))
-        part = F.pmod("rank", F.coalesce("n", F.lit(1)))
-        return join_stored(anchored, crowded, "anchor", "left").select(
-            F.xxhash64("anchor", part).alias("cell"), "buckets", "doc", "copies", "signature"
+        sizes = F.ceil(load).alias("parts"), F.min("rank").alias("first")
+        return anchored.groupBy("anchor").agg(*sizes).where("parts > 1")
+
+    def _cells(self, anchored: DataFrame, keyed: DataFrame, store: Store) -> DataFrame:
+        """Add each text's ``cell`` and its ``core``, if any. A core has cells of its own."""
+        crowds = store(self._crowds(anchored))
+        if crowds.isEmpty():
+            return anchored.withColumns({"cell": F.col("anchor"), "core": F.lit(None).cast("long")})
+        part = F.pmod("rank", F.coalesce("parts", F.lit(1)))
+        members = join_stored(anchored, crowds, "anchor").select(
+            "doc",
+            F.col("anchor").alias("crowd"),
+            "parts",
+            part.alias("part"),
+            (part == F.pmod("first", "parts")).alias("sets_centre"),
         )
+        shape = Clique(self.threshold) if self.count_links else Star(self.threshold)
+        cores = store(find_cores(store(_with_text(store(members), keyed)), self.minhash, shape))
+        regrouped = join_stored(anchored, cores, "doc", "left").withColumn(
+            "anchor", F.coalesce("core", "anchor")
+        )
+        dealt = join_stored(regrouped, store(self._crowds(regrouped)), "anchor", "left")
+        return store(dealt.withColumn("cell", F.xxhash64("anchor", part)))
 
-    def _candidates(self, texts: DataFrame, store: Store) -> DataFrame:
+    def _candidates(self, cells: DataFrame, store: Store) -> DataFrame:
         """For each tile, the texts that have a pair to verify, with a bitmap of their partners."""
-        cells = self._cells(texts, store)
-        present = cells.select(F.explode("buckets").alias("bucket"), "cell").distinct()
-        tiles = (
-            present.toDF("bucket", "low_cell")
-            .join(present.toDF("bucket", "high_cell"), "bucket")
-            .where("low_cell < high_cell")
-            .select(*_TILE)
-            .union(cells.select("cell", "cell"))
-            .distinct()
-        )
         schema = f"low_cell BIGINT, high_cell BIGINT, doc {_KEY}, copies BIGINT, partners BINARY"
         return store(
-            tiles.withColumn("cell", F.explode(F.array_distinct(F.array(*_TILE))))
-            .join(cells.drop("buckets"), "cell")
+            _tiles(cells)
+            .withColumn("cell", F.explode(F.array_distinct(F.array(*_TILE))))
+            .join(cells.select("cell", "doc", "copies", "signature"), "cell")
             .groupBy(*_TILE)
             .applyInArrow(lambda tile: self._pair_up(tile), schema)
         )
 
     def _verified(self, candidates: DataFrame, keyed: DataFrame, store: Store) -> DataFrame:
         """For each tile, the linked texts with the first of their class there and their links."""
-        wanted = store(candidates.select("doc").distinct())
-        texts = join_stored(keyed, wanted, "doc", "left_semi").groupBy("doc")
         return (
-            candidates.join(texts.agg(F.max("text").alias("text")), "doc")
+            candidates.join(_with_text(store(candidates.select("doc").distinct()), keyed), "doc")
             .groupBy(*_TILE)
             .applyInArrow(lambda tile: self._verify(tile), f"doc {_KEY}, root {_KEY}, links BIGINT")
         )
@@ -146,9 +177,9 @@ class BandJoin:
     def _pair_up(self, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc")
         signatures, cells = as_matrix(tile["signature"]), tile["cell"].to_numpy()
-        banded = signatures[:, : self.minhash.permutations // self.band_rows * self.band_rows]
-        bands = combine(*banded.astype(np.uint64).reshape(len(tile), -1, self.band_rows).T)
-        is_pair = (bands[:, :, None] == bands[:, None, :]).any(axis=0)
+        count, rows, least_shared = self.banding
+        bands = combine(*signatures[:, : count * rows].astype(np.uint64).reshape(-1, count, rows).T)
+        is_pair = (bands[:, :, None] == bands[:, None, :]).sum(0, np.uint16) >= least_shared
         if tile["low_cell"][0] != tile["high_cell"][0]:
             is_pair &= cells[:, None] != cells
         left, right = np.nonzero(np.triu(is_pair, 1))
@@ -166,16 +197,48 @@ class BandJoin:
         tile = tile.sort_by("doc")
         bitmaps = np.frombuffer(b"".join(tile["partners"].to_pylist()), np.uint8)
         is_pair = np.unpackbits(bitmaps.reshape(len(tile), -1), axis=1, count=len(tile)) == 1
-        similarity = _jaccard(self.minhash.shingles(tile["text"].combine_chunks()))
+        similarity = _jaccard(self.minhash.shingle_sets(tile["text"]))
         is_link = is_pair & (similarity >= self.threshold)
         links = is_link @ tile["copies"].to_numpy()
         roots = tile["doc"].take(_first_reachable(is_link))
         return pa.table({"doc": tile["doc"], "root": roots, "links": links}).filter(links > 0)
 
 
-def _jaccard(shingles: Hashes) -> np.ndarray:
+def _with_text(wanted: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Add the ``text`` to a written table that has one row per ``doc``."""
+    found = join_stored(keyed, wanted, "doc")
+    return found.groupBy(*wanted.columns).agg(F.max("text").alias("text"))
+
+
+def _tiles(cells: DataFrame) -> DataFrame:
+    """The pairs of cells that meet in a bucket and lie in no common core.
+
+    A core, or a cell outside all cores, is a *party*. Cells are paired with the other parties of a
+    bucket first, so the pairs within a core are not even formed.
+    """
+    party = F.coalesce("core", "cell").alias("party")
+    present = cells.select(F.explode("buckets").alias("bucket"), party, "cell").distinct()
+    return (
+        present.toDF("bucket", "low_party", "low_cell")
+        .join(present.select("bucket", "party").distinct(), "bucket")
+        .where("low_party < party")
+        .join(present.toDF("bucket", "party", "high_cell"), ["bucket", "party"])
+        .select(*_TILE)
+        .union(cells.where("core IS NULL").select("cell", "cell"))
+        .distinct()
+    )
+
+
+def _links_within_cores(cells: DataFrame, store: Store) -> DataFrame:
+    """(``doc``, ``root``, ``links``) of the texts in cores, each linked to the rest of its own."""
+    members = cells.where("core IS NOT NULL").select("doc", "core", "copies")
+    totals = members.groupBy("core").agg(F.min("doc").alias("root"), F.sum("copies").alias("rows"))
+    links = F.col("rows") - F.col("copies")
+    return join_stored(members, store(totals), "core").select("doc", "root", links.alias("links"))
+
+
+def _jaccard(sets: list[np.ndarray]) -> np.ndarray:
     """The similarity of every two texts, from products of their 0/1 vectors of shared shingles."""
-    sets = [distinct(own) for own in shingles.per_text()]
     sizes = np.array([len(own) for own in sets])
     values = np.concatenate(sets)
     order = values.argsort()

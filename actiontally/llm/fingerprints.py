@@ -51,9 +51,9 @@ def fingerprint_documents(
     """Every row of ``docs`` with its ``fingerprint`` and its class of near duplicates.
 
     Fingerprints are cut into bands and joined on them. The Jaccard similarity of every pair that
-    shares a band is then computed from the texts. ``links`` counts the other rows that reach
+    shares enough bands is then computed from the texts. ``links`` counts the other rows that reach
     ``threshold``, and ``class_id`` is the smallest ``doc_id`` that a chain of links leads to. A
-    pair exactly at the threshold shares no band with a chance of at most ``miss``.
+    pair exactly at the threshold shares too few bands with a chance of at most ``miss``.
 
     The three columns replace any of their names. Null and blank texts are copies of each other, a
     null ``doc_id`` comes after all others, a repeated row is a copy like any other, and an empty
@@ -66,4 +66,4 @@ def fingerprint_documents(
 
 def band_join(minhash: MinHash = MinHash(), threshold: float = 0.8, miss: float = 1e-4) -> BandJoin:
     """The join behind :func:`fingerprint_documents`, which verifies every candidate."""
-    return BandJoin(minhash, threshold, minhash.band_rows(threshold, miss))
+    return BandJoin(minhash, threshold, minhash.banding(threshold, miss))

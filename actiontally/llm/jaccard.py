@@ -5,13 +5,13 @@ The method is BayesLSH-Lite (Satuluri and Parthasarathy, 2012).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from actiontally.llm.banding import BandJoin, first_of_each_class, with_classes
-from actiontally.llm.minhash import MinHash
+from actiontally.llm.minhash import MinHash, chance_of_at_most
 
 
 def chance_to_reach(threshold: float, compared: int) -> np.ndarray:
@@ -20,10 +20,7 @@ def chance_to_reach(threshold: float, compared: int) -> np.ndarray:
     Under a uniform prior, the similarity given ``m`` equal values is Beta(m + 1, compared - m + 1).
     Its upper tail is the chance of at most ``m`` successes in ``compared + 1`` trials.
     """
-    successes = np.ones(1)
-    for _ in range(compared + 1):
-        successes = np.convolve(successes, [1 - threshold, threshold])
-    return np.cumsum(successes)[:-1]
+    return chance_of_at_most(compared + 1, threshold)
 
 
 class BayesianPruner:
@@ -52,10 +49,11 @@ class BayesianPruner:
 class JaccardJoin:
     """Links the documents whose sets of word n-grams have a Jaccard similarity of ``threshold``.
 
-    Pairs that share a MinHash band are candidates. A candidate is dropped as soon as its posterior
-    chance of reaching the threshold falls below ``tolerance``. Only the texts of the others are
-    fetched, and their similarity is computed exactly. So no link is false. One that lies exactly at
-    the threshold is missed with a chance of about ``tolerance``, a closer one far less often.
+    Pairs that share enough MinHash bands are candidates. A candidate is dropped as soon as its
+    posterior chance of reaching the threshold falls below ``tolerance``. The texts of the others
+    are fetched and verified exactly, those of a large group against its centre first. So no link is
+    false. One that lies exactly at the threshold is missed with a chance of about ``tolerance``, a
+    closer one far less often.
 
     Words are lower-cased and separated by white space. A text of fewer than ``shingle_words`` words
     is one n-gram; null and blank texts are copies of each other. Texts of any length are read
@@ -78,13 +76,14 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each class, that with the smallest ``doc_id``, with its columns unchanged."""
-        return first_of_each_class(docs, self.band_join().duplicates(docs))
+        duplicates = replace(self.band_join(), count_links=False).duplicates(docs)
+        return first_of_each_class(docs, duplicates)
 
     def band_join(self) -> BandJoin:
         minhash = MinHash(self.permutations, self.shingle_words)
         return BandJoin(
             minhash,
             self.threshold,
-            minhash.band_rows(self.threshold, self.tolerance),
+            minhash.banding(self.threshold, self.tolerance),
             BayesianPruner(self.threshold, self.tolerance, self.permutations),
         )

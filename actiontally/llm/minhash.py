@@ -3,16 +3,36 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from actiontally.llm.words import Hashes, hash_shingles, scramble
+from actiontally.llm.words import Hashes, distinct, hash_shingles, scramble
 from actiontally.llm.workers import offsets_of
 
 # Of each minimum only the low 16 bits are kept; unrelated values then agree once in 65,536 times.
 VALUE = np.dtype("<u2")
 
+# Bands are narrowed until a pair at the threshold can be relied on to share this part of them.
+_SHARED_PART = 1 / 8
+
+
+class Banding(NamedTuple):
+    """A signature has ``bands`` of ``rows`` values, and candidates agree in ``least_shared``."""
+
+    bands: int
+    rows: int
+    least_shared: int
+
+
+def chance_of_at_most(trials: int, chance: float) -> np.ndarray:
+    """The binomial distribution function, for 0 to ``trials - 1`` successes."""
+    successes = np.ones(1)
+    for _ in range(trials):
+        successes = np.convolve(successes, [1 - chance, chance])
+    return np.cumsum(successes)[:-1]
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -24,6 +44,10 @@ class MinHash:
     def shingles(self, texts: pa.Array) -> Hashes:
         return hash_shingles(texts, self.shingle_words)
 
+    def shingle_sets(self, texts: pa.ChunkedArray) -> list[np.ndarray]:
+        """The different shingles of each text, ascending."""
+        return [distinct(own) for own in self.shingles(texts.combine_chunks()).per_text()]
+
     def signatures(self, shingles: Hashes) -> pa.Array:
         """One binary signature for each text.
 
@@ -41,11 +65,13 @@ class MinHash:
             minima[:, number] = np.minimum.reduceat(permuted, starts)
         return pa.array([row.tobytes() for row in minima], pa.binary())
 
-    def band_rows(self, threshold: float, miss: float) -> int:
-        """The widest bands that lose a pair at ``threshold`` with chance ``miss`` at most."""
+    def banding(self, threshold: float, miss: float) -> Banding:
+        """Bands by which a pair at ``threshold`` is no candidate with chance ``miss`` at most."""
         for rows in range(self.permutations, 0, -1):
-            if (1 - threshold**rows) ** (self.permutations // rows) <= miss:
-                return rows
+            bands = self.permutations // rows
+            least_shared = int((chance_of_at_most(bands, threshold**rows) <= miss).sum())
+            if least_shared >= (bands * _SHARED_PART if rows > 1 else 1):
+                return Banding(bands, rows, least_shared)
         raise ValueError(f"{self.permutations} permutations are too few for threshold {threshold}")
 
 
