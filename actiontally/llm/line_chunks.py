@@ -6,8 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actiontally.llm.chunking import content_defined_chunks
-from actiontally.llm.repeats import cut_out, later_occurrences, passages_of
-from actiontally.llm.staging import scratch_tables
+from actiontally.llm.columns import document_key, let
+from actiontally.llm.repeats import (
+    PLACE,
+    cut_out,
+    later_occurrences,
+    passages_of,
+    shortest_runs,
+    units_in,
+    with_repeated_hash,
+)
+from actiontally.llm.staging import Store, fits_broadcast, keep, scratch_tables
 
 
 def split_lines(text: Column) -> Column:
@@ -26,11 +35,13 @@ def chunks(text: Column, window: int = 2, min_lines: int = 2) -> Column:
 def remove_repeated_chunks(
     docs: DataFrame, window: int = 2, min_lines: int = 2, min_bytes: int = 16
 ) -> DataFrame:
-    """Remove every multi-line chunk whose bytes occur earlier in the corpus.
+    """Remove every block of ``min_lines`` or more lines whose bytes occur earlier in the corpus.
 
     Earlier means a smaller ``doc_id`` (nulls last) or an earlier line of the same text. Hashes only
-    pick the suspects; a chunk goes after its bytes were compared. Single lines and chunks under
-    ``min_bytes`` always stay. See :func:`chunks` for where chunks end.
+    pick the suspects; a block goes after its bytes were compared. Single lines and blocks under
+    ``min_bytes`` stay unless they lie in a larger repeat; blank lines count as lines. Repeated
+    :func:`chunks` go first. What they leave of a block, its edges or all of a short one, is found
+    by sliding over the lines. A copy that overlaps the first occurrence is no repeat.
 
     Returns every row of ``docs`` with the shortened ``text``, ``removed_chars`` and
     ``removed_lines``, which replace columns of those names. A null text stays null, and a text that
@@ -45,9 +56,52 @@ def remove_repeated_chunks(
         .withColumn("hash", chunk_hash(F.col("chunk")))
     )
     with scratch_tables(docs.sparkSession, "line-chunks") as store:
-        places = later_occurrences(passages, "chunk", store, may_broadcast=True)
+        gone = later_occurrences(passages, "chunk", store, may_broadcast=True)
+        runs = store(_runs_outside(docs, gone, min_lines, min_bytes))
+        places = gone.unionByName(_later_runs(docs, runs, store))
     return cut_out(docs, places, split_lines, "\n", "removed_lines", may_broadcast=True)
 
 
+def _block(lines: Column, run: Column) -> Column:
+    return F.array_join(units_in(lines, run), "\n")
+
+
+def _runs_outside(docs: DataFrame, gone: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
+    """Place and ``hash`` of the shortest runs of lines that the chunks in ``gone`` don't settle."""
+
+    def hashed(lines: Column) -> Column:
+        # Each line counts with a line break, of which a block has one fewer.
+        sizes = F.transform(lines, lambda line: F.octet_length(line) + 1)
+        runs = shortest_runs(sizes, min_lines, min_bytes + 1)
+        return F.transform(runs, lambda run: run.withField("hash", chunk_hash(_block(lines, run))))
+
+    # A run inside a later chunk goes with it, and is no first occurrence either.
+    starts = F.sequence("start", F.col("start") + F.col("width") - min_lines)
+    settled = gone.select("doc", F.explode(starts).alias("start"), F.lit(min_lines).alias("width"))
+    runs = passages_of(docs, let(split_lines(F.col("text")), hashed))
+    return runs.select(*PLACE, "hash").join(settled, PLACE, "left_anti")
+
+
+def _later_runs(docs: DataFrame, runs: DataFrame, store: Store) -> DataFrame:
+    """The places of the ``runs`` whose bytes occur earlier. Only suspects' bytes are fetched."""
+
+    def with_bytes(lines: Column) -> Column:
+        return F.transform("runs", lambda run: run.withField("block", _block(lines, run)))
+
+    suspects = with_repeated_hash(runs, store, may_broadcast=True)
+    wanted = suspects.groupBy("doc").agg(F.collect_list(F.struct("start", "width")).alias("runs"))
+    if fits_broadcast(suspects):
+        wanted = F.broadcast(wanted)
+    texts = docs.select(document_key().alias("doc"), "text").join(wanted, "doc")
+    blocks = store(texts.select("doc", F.inline(let(split_lines(F.col("text")), with_bytes))))
+
+    own_hash = F.xxhash64("block").alias("hash")
+    firsts = blocks.groupBy("block").agg(F.min(F.struct(*PLACE)).alias("first"))
+    overlapping = F.explode(F.sequence("start", F.col("start") + F.col("width") - 1))
+    spared = firsts.select("first.*", own_hash).withColumn("start", overlapping)
+    later = blocks.select(*PLACE, own_hash).join(spared, [*PLACE, "hash"], "left_anti")
+    return keep(later.select(*PLACE).distinct(), "repeats")
+
+
 def chunk_hash(chunk: Column) -> Column:
     return F.xxhash64(chunk)

@@ -7,6 +7,8 @@ sparse sets ``may_broadcast``; their tables are then counted, and broadcast whil
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from actiontally.llm.columns import boxed, document_key, let, unboxed
 from actiontally.llm.staging import Store, fits_broadcast, keep
 from actiontally.operators.joins import counted_hot_keys, salted_join
 
-_PLACE = ["doc", "start", "width"]
+PLACE = ["doc", "start", "width"]
 
 
 def passages_of(docs: DataFrame, cut: Column) -> DataFrame:
@@ -24,6 +26,54 @@ def passages_of(docs: DataFrame, cut: Column) -> DataFrame:
     return docs.select(document_key().alias("doc"), "text").select("doc", F.inline(cut))
 
 
+def shortest_runs(sizes: Column, least_units: int, least_size: int) -> Column:
+    """(``start``, ``width``, ``size``) of the shortest runs that begin or end at each unit.
+
+    A run has at least ``least_units`` units, whose ``sizes`` add up to ``least_size`` or more. Any
+    passage that large is covered from end to end by the runs inside it, whatever surrounds it.
+    All sizes but the first must be positive.
+    """
+
+    def run(start: Column, width: Column, size: Column) -> Column:
+        return F.struct(start.alias("start"), width.alias("width"), size.alias("size"))
+
+    def runs_at(sizes: Column, start: Column) -> Column:
+        def widen(own: Column, backwards: bool) -> Column:
+            first = own["start"] - int(backwards)
+            added = F.get(sizes, first if backwards else first + own["width"])
+            wider = run(first, own["width"] + 1, own["size"] + added)
+            return F.when(own["size"] < least_size, wider).otherwise(own)
+
+        members = [F.get(sizes, start + step) for step in range(least_units)]
+        size = reduce(add, members)
+        narrow = run(start, F.lit(least_units), size)
+        steps = F.sequence(F.lit(1), least_size - size)
+        ahead = F.aggregate(steps, narrow, lambda own, _: widen(own, False))
+        behind = F.aggregate(steps, narrow, lambda own, _: widen(own, True))
+        # A run that needs its last unit is already the shortest one from its start.
+        other = F.filter(F.array(behind), lambda own: own["size"] - members[-1] >= least_size)
+        return F.when(size < least_size, F.concat(F.array(ahead), other)).otherwise(F.array(narrow))
+
+    runs = let(sizes, lambda own: F.flatten(F.transform(own, lambda _, at: runs_at(own, at))))
+    # A run past either end of the text has a null size.
+    return F.filter(runs, lambda own: own["size"] >= least_size)
+
+
+def units_in(units: Column, run: Column) -> Column:
+    """The units that ``run`` covers. Unlike ``slice``, this doesn't copy the whole array."""
+    places = F.sequence(run["start"], run["start"] + run["width"] - 1)
+    return F.transform(places, lambda place: units[place])
+
+
+def with_repeated_hash(passages: DataFrame, store: Store, may_broadcast: bool = False) -> DataFrame:
+    """A written table of the passages whose ``hash`` occurs more than once."""
+    repeated = store(passages.groupBy("hash").count().where("count > 1"))
+    if may_broadcast and fits_broadcast(repeated):
+        return store(passages.join(F.broadcast(repeated), "hash", "left_semi"))
+    hot = counted_hot_keys(repeated, ["hash"], "count")
+    return store(salted_join(passages, repeated, ["hash"], hot, "left_semi"))
+
+
 def later_occurrences(
     passages: DataFrame, proof: str, store: Store, may_broadcast: bool = False
 ) -> DataFrame:
@@ -34,14 +84,9 @@ def later_occurrences(
     aggregate before they shuffle and the join between them is salted, so a passage may be as common
     as it likes.
     """
-    repeated = store(passages.groupBy("hash").count().where("count > 1"))
-    if may_broadcast and fits_broadcast(repeated):
-        suspects = store(passages.join(F.broadcast(repeated), "hash", "left_semi"))
-    else:
-        hot = counted_hot_keys(repeated, ["hash"], "count")
-        suspects = store(salted_join(passages, repeated, ["hash"], hot, "left_semi"))
-    firsts = suspects.groupBy("hash", proof).agg(F.min(F.struct(*_PLACE)).alias("first"))
-    later = suspects.select(*_PLACE).join(firsts.select("first.*"), _PLACE, "left_anti")
+    suspects = with_repeated_hash(passages, store, may_broadcast)
+    firsts = suspects.groupBy("hash", proof).agg(F.min(F.struct(*PLACE)).alias("first"))
+    later = suspects.select(*PLACE).join(firsts.select("first.*"), PLACE, "left_anti")
     return keep(later.distinct(), "repeats")
 
 

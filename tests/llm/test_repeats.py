@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pytest
@@ -25,6 +25,10 @@ def column_of(spark, texts, function):
     return [value for _, value in sorted(rows.collect())]
 
 
+def texts_after(spark, remove, texts):
+    return [row.text for row in sorted(remove(table(spark, enumerate(texts), TEXTS)).collect())]
+
+
 def with_shared_passages(separators):
     rng = random.Random(1)
     passages = [sentences(rng, count) for count in (1, 2, 3, 6, 15, 40)] + [["No."] * 3]
@@ -35,15 +39,28 @@ def with_shared_passages(separators):
     return rows + odd_texts()
 
 
-def keep_first_occurrences(rows, units_of, passages_of, separator):
+def runs_of(units, least, is_long_enough):
+    """(start, width, units) of the shortest run from each unit on, and up to each unit."""
+    found = set()
+    for at in range(len(units) + 1):
+        ahead = ((at, end) for end in range(at + least, len(units) + 1))
+        behind = ((start, at) for start in range(at - least, -1, -1))
+        for bounds in (ahead, behind):
+            found.update(islice((own for own in bounds if is_long_enough(units[slice(*own)])), 1))
+    return [(start, end - start, tuple(units[start:end])) for start, end in sorted(found)]
+
+
+def keep_first_occurrences(rows, units_of, passages_of, separator, spare_overlaps=False):
     """(``doc_id``, text, units removed) by reading the documents in order."""
-    seen, outcomes = set(), {}
+    seen, outcomes = {}, {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         units, removed = units_of(text or ""), set()
         for start, width, content in passages_of(text) if text else []:
             if content in seen:
-                removed.update(range(start, start + width))
-            seen.add(content)
+                first_doc, first_end = seen[content]
+                if not (spare_overlaps and first_doc == (doc_id, text) and start < first_end):
+                    removed.update(range(start, start + width))
+            seen.setdefault(content, ((doc_id, text), start + width))
         rest = separator.join(unit for place, unit in enumerate(units) if place not in removed)
         outcomes[doc_id, text] = (doc_id, text and rest, len(removed))
     return Counter(map(outcomes.get, rows))
@@ -54,9 +71,12 @@ def expected_without_chunks(spark, rows):
     cut = dict(zip(texts, column_of(spark, texts, chunks)))
 
     def multi_line(text):
-        return [own for own in cut[text] if own.width > 1 and len(own.chunk.encode()) >= 16]
+        whole = [own for own in cut[text] if own.width > 1 and len(own.chunk.encode()) >= 16]
+        return whole + runs_of(text.split("\n"), 2, lambda run: len("\n".join(run).encode()) >= 16)
 
-    return keep_first_occurrences(rows, lambda text: text.split("\n"), multi_line, "\n")
+    return keep_first_occurrences(
+        rows, lambda text: text.split("\n"), multi_line, "\n", spare_overlaps=True
+    )
 
 
 def clauses_of(sentence):
@@ -114,6 +134,28 @@ def test_equal_hashes_alone_remove_no_chunk(spark, monkeypatch):
     assert tally(cut, "doc_id", "text", "removed_lines") == expected_without_chunks(spark, rows)
 
 
+def test_blocks_of_two_to_eight_lines_go_whole_from_between_unrelated_lines(spark):
+    rng = random.Random(5)
+    blocks = [sentences(rng, width) for width in range(2, 9) for _ in range(20)]
+    parts = [(sentences(rng, 4), block, sentences(rng, 4)) for block in blocks * 2]
+    texts = ["\n".join(head + block + tail) for head, block, tail in parts]
+    hosts = ["\n".join(head + tail) for head, _, tail in parts]
+    assert texts_after(spark, remove_repeated_chunks, texts) == texts[:140] + hosts[140:]
+
+
+def test_parts_of_a_block_and_blocks_of_short_lines_go_but_single_lines_stay(spark):
+    a, b, c, d = sentences(random.Random(6), 4)
+    cases = [
+        ([a, b, c, d, *"0123456789"], [a, b, c, d, *"0123456789"]),
+        (["e", a, b, "f"], "ef"),
+        (["g", b, c, d, *"012", "h"], "gh"),
+        ("i0123456789j", "ij"),
+        (["k", b, "l", *"345"], ["k", b, "l", *"345"]),
+    ]
+    texts, expected = (list(map("\n".join, side)) for side in zip(*cases))
+    assert texts_after(spark, remove_repeated_chunks, texts) == expected
+
+
 def test_sentences_keep_their_white_space(spark):
     cases = [
         ["One. ", "Two 3.5 e.g.x?!  ", '"Three." ', "four\n\n  ", "five"],
