@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from actiontally.llm.chunking import content_defined_chunks
 from actiontally.llm.columns import let
-from actiontally.llm.repeats import cut_out, later_occurrences, passages_of
+from actiontally.llm.repeats import cut_out, later_occurrences, passages_of, shortest_runs, units_in
 from actiontally.llm.staging import scratch_tables
 
 # Marks that end a sentence before white space, those that need none, and what may close after them.
@@ -47,13 +47,13 @@ def split_sentences(text: Column) -> Column:
     return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), clauses))
 
 
-def _spans(text: Column, least_chars: dict[int, int]) -> Column:
+def _spans(text: Column, sentences: int, min_chars: int, long_chars: int) -> Column:
     """(``start``, ``width``, ``hash``, ``chars``) of the runs long enough for their width."""
 
     def summarize(sentence: Column) -> Column:
         return F.struct(F.xxhash64(sentence).alias("hash"), F.length(sentence).alias("chars"))
 
-    def runs(summaries: Column, width: int) -> Column:
+    def long_runs(summaries: Column, width: int) -> Column:
         def run(_: Column, start: Column) -> Column:
             members = [F.get(summaries, start + step) for step in range(width)]
             return F.struct(
@@ -64,13 +64,22 @@ def _spans(text: Column, least_chars: dict[int, int]) -> Column:
             )
 
         # A run past the end of the text has null characters and drops out as well.
-        return F.filter(F.transform(summaries, run), lambda own: own["chars"] >= least_chars[width])
+        return F.filter(F.transform(summaries, run), lambda own: own["chars"] >= long_chars)
+
+    def spans(summaries: Column) -> Column:
+        def span(run: Column) -> Column:
+            return F.struct(
+                run["start"].alias("start"),
+                run["width"].alias("width"),
+                F.xxhash64(units_in(summaries, run)["hash"]).alias("hash"),
+                run["size"].alias("chars"),
+            )
+
+        full = F.transform(shortest_runs(summaries["chars"], sentences, min_chars), span)
+        return F.concat(*(long_runs(summaries, width) for width in range(1, sentences)), full)
 
     trimmed = F.transform(split_sentences(text), lambda own: F.btrim(own, F.lit(_WHITE_SPACE)))
-    return let(
-        F.transform(trimmed, summarize),
-        lambda summaries: F.concat(*(runs(summaries, width) for width in least_chars)),
-    )
+    return let(F.transform(trimmed, summarize), spans)
 
 
 def remove_repeated_spans(
@@ -79,7 +88,9 @@ def remove_repeated_spans(
     """Remove the sentences that lie in a span which occurs earlier in the corpus.
 
     A span is any run of ``sentences`` consecutive sentences with at least ``min_chars`` characters,
-    as shorter ones repeat by chance. A run of fewer sentences is a span from ``long_chars`` on, so
+    as shorter ones repeat by chance. A shorter run takes in the sentences after it, and likewise
+    those before it, until it has that many, so a passage of short sentences goes from its first
+    sentence to its last. A run of fewer sentences is a span from ``long_chars`` on, so
     a passage with little punctuation is found too. White space between sentences is ignored. Spans
     are matched by a 64-bit hash and their length. Earlier means a smaller ``doc_id`` (nulls last)
     or an earlier start in the same text.
@@ -91,8 +102,7 @@ def remove_repeated_spans(
     """
     if sentences < 1:
         raise ValueError("a span needs at least one sentence")
-    least_chars = dict.fromkeys(range(1, sentences), long_chars) | {sentences: min_chars}
-    spans = passages_of(docs, _spans(F.col("text"), least_chars))
+    spans = passages_of(docs, _spans(F.col("text"), sentences, min_chars, long_chars))
     with scratch_tables(docs.sparkSession, "sentence-spans") as store:
         places = later_occurrences(store(spans), "chars", store)
     return cut_out(docs, places, split_sentences, "", "removed_sentences")

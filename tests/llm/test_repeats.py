@@ -101,10 +101,11 @@ def expected_without_spans(rows):
 
     def spans(text):
         trimmed = [own.strip() for own in units(text)]
-        for width, least in [(1, 150), (2, 150), (3, 50)]:
+        for width, least in [(1, 150), (2, 150)]:
             for start in range(len(trimmed) - width + 1):
                 if sum(map(len, run := tuple(trimmed[start : start + width]))) >= least:
                     yield start, width, run
+        yield from runs_of(trimmed, 3, lambda run: sum(map(len, run)) >= 50)
 
     return keep_first_occurrences(rows, units, spans, "")
 
@@ -180,6 +181,15 @@ def test_a_long_passage_goes_however_it_is_punctuated_and_short_ones_stay(spark)
     assert dict(cut.collect()) == {1: first, 2: "Intro. Outro.", 3: "Yes. No. Maybe.\nEnd"}
 
 
+def test_a_passage_of_very_short_sentences_goes_from_end_to_end(spark):
+    shouts = " ".join(f"Go{number}!" for number in range(60))
+    tapering = "This one sentence has more than fifty characters all by itself. Oh. Ah. So. No."
+    firsts = [shouts, tapering]
+    texts = [*firsts, *firsts, f"Intro. {shouts} Outro.", f"Start. {tapering} End."]
+    left = texts_after(spark, remove_repeated_spans, texts)
+    assert left == [*firsts, "", "", "Intro. Outro.", "Start. End."]
+
+
 def test_a_passage_goes_from_the_middle_of_text_without_punctuation(spark):
     rng = random.Random(4)
     passages = [words(rng, 51) for _ in range(100)]
