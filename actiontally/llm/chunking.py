@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from actiontally.llm.columns import let
 
+# The greatest width of a chunk, in multiples of the least. Varied units seldom reach it.
+MAX_WIDTH_FACTOR = 4
+
 
 def content_defined_chunks(units: Column, separator: str, window: int, least: int) -> Column:
     """Cut an array of strings into one of (``start`` from 0, ``width``, joined ``chunk``).
@@ -18,6 +22,10 @@ def content_defined_chunks(units: Column, separator: str, window: int, least: in
     it is lower than at the ``least - 1`` units on either side. So boundaries depend on nearby
     units only, and inserting a unit moves none that lies further away. Chunks have at least
     ``least`` units, unless there are fewer, and ``2 * least - 1`` on average.
+
+    Where units repeat, hashes tie and none is lowest. So a stretch of more than
+    ``MAX_WIDTH_FACTOR * least`` units without a boundary is cut every ``least`` units, counted from
+    its start, which splits a run of one unit into equal chunks.
     """
 
     def roll(hashes: Column) -> Column:
@@ -38,14 +46,24 @@ def content_defined_chunks(units: Column, separator: str, window: int, least: in
         return F.filter(every_unit, lambda unit: (unit == 0) | follows_minimum(unit))
 
     def cut(units: Column) -> Column:
-        def chunk(start: Column, next_start: Column) -> Column:
-            width = F.coalesce(next_start, F.size(units)) - start
+        def stretches(firsts: Column, body: Callable[[Column, Column], Column]) -> Column:
+            def stretch(start: Column, next_start: Column) -> Column:
+                return body(start, F.coalesce(next_start, F.size(units)))
+
+            return let(firsts, lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), stretch))
+
+        def split_wide(start: Column, end: Column) -> Column:
+            evenly = F.sequence(start, end - least, F.lit(least))
+            return F.when(end - start > MAX_WIDTH_FACTOR * least, evenly).otherwise(F.array(start))
+
+        def chunk(start: Column, end: Column) -> Column:
+            width = end - start
             content = F.array_join(F.slice(units, start + 1, width), separator)
             return F.struct(start.alias("start"), width.alias("width"), content.alias("chunk"))
 
         hashes = F.transform(units, lambda unit: F.xxhash64(unit))
         first_units = let(let(hashes, roll), starts)
-        return let(first_units, lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), chunk))
+        return stretches(F.flatten(stretches(first_units, split_wide)), chunk)
 
     return let(units, cut)
 

@@ -91,7 +91,12 @@ def clauses_of(sentence):
         for at in range(3, len(own) - 4)
         if rolled[at] < min(rolled[at - 3 : at] + rolled[at + 1 : at + 4])
     ]
-    return ["".join(own[start:end]) for start, end in pairwise([0, *ends, len(own)])]
+    starts = [
+        at
+        for start, end in pairwise([0, *ends, len(own)])
+        for at in (range(start, end - 3, 4) if end - start > 16 else [start])
+    ]
+    return ["".join(own[start:end]) for start, end in pairwise([*starts, len(own)])]
 
 
 def expected_without_spans(rows):
@@ -157,6 +162,15 @@ def test_parts_of_a_block_and_blocks_of_short_lines_go_but_single_lines_stay(spa
     assert texts_after(spark, remove_repeated_chunks, texts) == expected
 
 
+def test_a_run_of_one_line_splits_into_equal_chunks_and_only_the_first_stays(spark):
+    line = "the same line again"
+    run, pair = "\n".join([line] * 100), f"{line}\n{line}"
+    assert column_of(spark, [run], chunks) == [[(start, 2, pair) for start in range(0, 100, 2)]]
+    texts = [f"head\n{run}\ntail", run, f"top\n{run}\n{line}\nend"]
+    left = texts_after(spark, remove_repeated_chunks, texts)
+    assert left == [f"head\n{pair}\ntail", "", "top\nend"]
+
+
 def test_sentences_keep_their_white_space(spark):
     cases = [
         ["One. ", "Two 3.5 e.g.x?!  ", '"Three." ', "four\n\n  ", "five"],
