@@ -54,7 +54,9 @@ def test_toxic_documents_go_labelled_or_not_and_all_others_stay(outputs):
 def test_repeated_lines_are_cut_and_lengths_follow(outputs):
     before, after = (outputs[name].where("doc_id >= 0") for name in ("toxicity", "line_dedup"))
     changed = tally(after, "doc_id", "text", "n_chars") - tally(before, "doc_id", "text", "n_chars")
-    assert changed == {(COPY, "", 0): 1} and before.count() == after.count()
+    first_pair = "Again and again, and on and on.\n" * 2
+    assert changed == {(COPY, "", 0): 1, (2**63 - 1, first_pair, len(first_pair)): 1}
+    assert before.count() == after.count()
 
 
 def test_one_document_of_each_group_stays(outputs):
