@@ -7,19 +7,27 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from actiontally.files import Files
 from actiontally.functions import clock
 from actiontally.functions.keys import EntityScope
 from actiontally.operators.counting import with_user
 from actiontally.streaming.profiles import ProfileJob
 from actiontally.workers import ship_library
 
-# Times are in microseconds.
-_STATE = "as_of BIGINT, score DOUBLE"
-_SCORES = f"user_id BIGINT, {_STATE}"
+DEFAULT_SHARDS = 8192
+
+# Times are in microseconds. A shard's state is an array with one record per user.
+_SCORES = "user_id BIGINT, as_of BIGINT, score DOUBLE"
+_RECORD = np.dtype([("user_id", "<i8"), ("as_of", "<i8"), ("score", "<f8")])
+_STATE = "records BINARY"
+
+# A task merges about this many actions at a time before the shuffle.
+_MERGE_ROWS = 500_000
 
 
 class DecayedActivity(ProfileJob):
@@ -28,6 +36,10 @@ class DecayedActivity(ProfileJob):
     Time is ``arrived_at``, in any order. A built-in sum would need one fixed time to weigh actions
     against, and overflow on a long history. So the state is these two numbers, moved forward with
     each later action. Tasks merge their own rows first, which keeps a hot user small.
+
+    Each key of the state costs a Python call of milliseconds, so users are hashed into
+    ``num_shards`` keys that are updated as arrays. A batch rewrites the shards that it touches:
+    choose enough for a few thousand users each. A checkpoint keeps the number that it started with.
     """
 
     properties = "as_of TIMESTAMP, score DOUBLE"
@@ -38,9 +50,13 @@ class DecayedActivity(ProfileJob):
         scope: EntityScope,
         folder: str | None = None,
         half_life_secs: float = clock.DAY,
+        num_shards: int = DEFAULT_SHARDS,
     ):
+        if num_shards < 1:
+            raise ValueError("num_shards must be at least 1")
         super().__init__(spark, scope, folder)
         self._half_life = half_life_secs * clock.MICROS
+        self._num_shards = num_shards
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         ship_library(self.spark)
@@ -50,26 +66,59 @@ class DecayedActivity(ProfileJob):
         )
         update = partial(_update, self._half_life)
         return (
-            actions.mapInPandas(partial(_merge_actions, self._half_life), _SCORES)
-            .groupBy("user_id")
+            actions.where(F.col("as_of").isNotNull())
+            .mapInPandas(partial(_merge_actions, self._half_life), _SCORES)
+            .withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(self._pin_shards())))
+            .groupBy("shard")
             .applyInPandasWithState(update, _SCORES, _STATE, "update", GroupStateTimeout.NoTimeout)
             .withColumn("as_of", F.timestamp_micros("as_of"))
         )
 
+    def _pin_shards(self) -> int:
+        """The checkpoint's number of shards; under another, users wouldn't find their state."""
+        files, folder = Files(self.spark, self.checkpoint), f"{self.checkpoint}/shards"
+        if not files.names(folder):
+            files.create(f"{folder}/{self._num_shards:d}", b"")
+        [name] = files.names(folder)
+        return int(name)
+
 
 def _merge_actions(half_life: float, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    waiting, num_rows = [], 0
     for actions in batches:
-        latest = actions.groupby("user_id")["as_of"].transform("max")
-        weighed = actions.assign(score=np.exp2((actions["as_of"] - latest) / half_life))
-        yield weighed.groupby("user_id", as_index=False).agg({"as_of": "max", "score": "sum"})
+        waiting.append(_records(actions["user_id"], actions["as_of"], 1.0))
+        num_rows += len(actions)
+        if num_rows >= _MERGE_ROWS:
+            yield pd.DataFrame(_merge(half_life, *waiting))
+            waiting, num_rows = [], 0
+    if num_rows:
+        yield pd.DataFrame(_merge(half_life, *waiting))
 
 
 def _update(
     half_life: float, key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
+    """Add a batch to one shard, and emit only the users that it touched."""
+    touched = np.empty(0, _RECORD)
     for partials in batches:
-        times, scores = partials["as_of"].to_numpy(), partials["score"].to_numpy()
-        if state.exists:
-            times, scores = np.append(times, state.get[0]), np.append(scores, state.get[1])
-        state.update((int(times.max()), float(scores @ np.exp2((times - times.max()) / half_life))))
-    yield pd.DataFrame([(*key, *state.get)], columns=["user_id", "as_of", "score"])
+        touched = _merge(half_life, touched, _records(*(partials[name] for name in _RECORD.names)))
+    known = np.frombuffer(state.get[0] if state.exists else b"", _RECORD)
+    everyone = _merge(half_life, touched, known)
+    state.update((everyone.tobytes(),))
+    yield pd.DataFrame(everyone[: len(touched)])
+
+
+def _merge(half_life: float, *parts: np.ndarray) -> np.ndarray:
+    """One record per user, as of that user's latest, in the order of first appearance."""
+    rows = np.concatenate(parts)
+    owners, users = pd.factorize(rows["user_id"])
+    latest = np.full(len(users), np.iinfo(np.int64).min)
+    np.maximum.at(latest, owners, rows["as_of"])
+    weights = rows["score"] * np.exp2((rows["as_of"] - latest[owners]) / half_life)
+    return _records(users, latest, np.bincount(owners, weights))
+
+
+def _records(users: ArrayLike, times: ArrayLike, scores: ArrayLike) -> np.ndarray:
+    records = np.empty(len(users), _RECORD)
+    records["user_id"], records["as_of"], records["score"] = users, times, scores
+    return records

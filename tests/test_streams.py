@@ -24,9 +24,10 @@ from actiontally.streaming.traffic import HeavyUsers
 from actiontally.streaming.windows import EventTimeWindows, Heartbeat
 from actiontally.workspace import new_folder
 from tests.comparing import rows_of
-from tests.running import at
+from tests.running import at, drain_and_crash
 
 ACTIONS = SCHEMAS["action_log"]
+ARRIVALS = "user_id BIGINT, arrived_at TIMESTAMP"
 DELIVERIES = "ack_id STRING, topic STRING, received_at TIMESTAMP, payload BINARY"
 
 
@@ -162,6 +163,51 @@ def test_a_decayed_score_takes_late_actions_and_survives_restarts(spark):
     assert rows_of(stored) == [(1, at(30), 1.25, 1), (2, at(10), 1.5, 1), (3, at(0), 1.0, 0)]
 
 
+def test_decayed_scores_do_not_cost_a_state_update_per_user(spark):
+    num_users = 200_000
+    actions = spark.range(3 * num_users, numPartitions=1).selectExpr(
+        f"id % {num_users} * 8192 AS user_id",
+        f"timestamp_seconds(id div {num_users} * {DAY}) AS arrived_at",
+    )
+    job, feed = DecayedActivity(spark, SCOPE), Feed(spark, new_folder(spark, "feed"), ARRIVALS)
+    feed.append(actions)
+    query = job.start(feed.stream())
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert num_users / 100 < state.numRowsUpdated < num_users / 10
+    assert rows_of(job.read().groupBy("score").count()) == [(1.75, num_users)]
+
+
+def test_users_of_one_shard_keep_their_own_scores_and_only_the_touched_are_written(spark):
+    low, high = -(2**63), 2**63 - 1
+    job = DecayedActivity(spark, SCOPE, half_life_secs=10, num_shards=1)
+    send = sender(job, ARRIVALS)
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        send((low, at(0)), (high - 1, at(10)), (high, at(10)), (1, at(0)), (1, at(0)))
+        send((high, at(0)), (2, at(5)), (2, None), (None, at(5)), (low, at(5000 * DAY)))
+    stored = job.store.read(with_version=True).select("user_id", "as_of", "score", "_version")
+    assert set(rows_of(stored)) == {
+        (low, at(5000 * DAY), 1.0, 1),
+        (1, at(0), 2.0, 0),
+        (2, at(5), 1.0, 1),
+        (high - 1, at(10), 1.0, 0),
+        (high, at(10), 1.5, 1),
+    }
+
+
+def test_decayed_scores_survive_a_crash_and_a_restart_with_another_number_of_shards(spark):
+    folder, feed = new_folder(spark, "job"), Feed(spark, new_folder(spark, "feed"), ARRIVALS)
+
+    def arrive(secs):
+        feed.append(spark.createDataFrame([(user, at(secs)) for user in range(20)], ARRIVALS))
+        return feed.stream()
+
+    DecayedActivity(spark, SCOPE, folder, num_shards=3).drain(arrive(0))
+    drain_and_crash(DecayedActivity(spark, SCOPE, folder, num_shards=3), arrive(2 * DAY))
+    job = DecayedActivity(spark, SCOPE, folder, num_shards=7).drain(arrive(DAY))
+    assert set(rows_of(job.read())) == {(user, at(2 * DAY), 1.75) for user in range(20)}
+
+
 def test_heavy_users_are_found_over_many_batches_with_bounded_state(spark, tmp_path):
     # User 1 is heavy overall but never leads a batch; each batch has passing leaders of its own.
     batches = [
