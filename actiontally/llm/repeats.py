op8_sentence_span_dedup: spend less CPU on cutting texts into spans

Symptom: Removing repeated sentence spans took 782 CPU seconds per GB on 0.51 GB of documents.
Evidence: The stage that turns texts into spans had 231 of about 390 JVM CPU seconds. Its sentence pattern tested every character against a slow negated class, every short run was widened twice with its size summed again at each use, and runs of one or two sentences were built and hashed only to be dropped.
Fix: Match plain text by character ranges, sum and widen each run once and derive the backward runs from the forward ones, and hash only runs that are long enough. The spans are the same.
Effect: at 0.6 GB of input CPU 1140 -> 796 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.78 GB, longest task 55 -> 27 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 8776 -> 4779 s, shuffle 19.56 -> 19.56 GB, spill 0.00 -> 0.00 GB, read 18.35 -> 18.32 GB, longest task 124 -> 52 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 0.6 GB of input CPU 663 -> 462 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.56 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 254 -> 254 MB.

@@ -7,7 +7,7 @@ sparse sets ``may_broadcast``; their tables are then counted, and broadcast whil
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -37,32 +37,47 @@ def shortest_runs(sizes: Column, least_units: int, least_size: int) -> Column:
     def run(start: Column, width: Column, size: Column) -> Column:
         return F.struct(start.alias("start"), width.alias("width"), size.alias("size"))
 
-    def runs_at(sizes: Column, start: Column) -> Column:
-        def widen(own: Column, backwards: bool) -> Column:
-            first = own["start"] - int(backwards)
-            added = F.get(sizes, first if backwards else first + own["width"])
-            wider = run(first, own["width"] + 1, own["size"] + added)
+    def beginning_at_each(sizes: Column) -> Column:
+        def narrow(first: Column, start: Column) -> Column:
+            others = (F.get(sizes, start + step) for step in range(1, least_units))
+            return run(start, F.lit(least_units), reduce(add, others, first))
+
+        def widen(own: Column, _: Column) -> Column:
+            added = F.get(sizes, own["start"] + own["width"])
+            wider = run(own["start"], own["width"] + 1, own["size"] + added)
             return F.when(own["size"] < least_size, wider).otherwise(own)
 
-        members = [F.get(sizes, start + step) for step in range(least_units)]
-        size = reduce(add, members)
-        narrow = run(start, F.lit(least_units), size)
-        steps = F.sequence(F.lit(1), least_size - size)
-        ahead = F.aggregate(steps, narrow, lambda own, _: widen(own, False))
-        behind = F.aggregate(steps, narrow, lambda own, _: widen(own, True))
-        # A run that needs its last unit is already the shortest one from its start.
-        other = F.filter(F.array(behind), lambda own: own["size"] - members[-1] >= least_size)
-        return F.when(size < least_size, F.concat(F.array(ahead), other)).otherwise(F.array(narrow))
+        def wide_enough(own: Column) -> Column:
+            steps = F.array_repeat(F.lit(0), least_size - own["size"])
+            return F.when(own["size"] < least_size, F.aggregate(steps, own, widen)).otherwise(own)
+
+        runs = F.transform(F.transform(sizes, narrow), wide_enough)
+        # A run past the end of the text has a null size.
+        return F.filter(runs, lambda own: own["size"] >= least_size)
+
+    def with_other_ends(sizes: Column, runs: Column) -> Column:
+        """Between the ends of two successive runs, the shortest ones start where the first does."""
+
+        def widest(own: Column) -> Column:
+            return F.coalesce(F.get(runs, own["start"] + 1)["width"], F.size(sizes) - own["start"])
+
+        def extensions(own: Column) -> Column:
+            def extended(width: Column) -> Column:
+                members = units_in(sizes, own.withField("width", width))
+                return run(own["start"], width, F.aggregate(members, F.lit(0), add))
+
+            return F.transform(F.sequence(own["width"] + 1, widest(own)), extended)
+
+        before_gaps = F.filter(runs, lambda own: widest(own) > own["width"])
+        return F.concat(runs, F.flatten(F.transform(before_gaps, extensions)))
 
-    runs = let(sizes, lambda own: F.flatten(F.transform(own, lambda _, at: runs_at(own, at))))
-    # A run past either end of the text has a null size.
-    return F.filter(runs, lambda own: own["size"] >= least_size)
+    return let(sizes, lambda own: let(beginning_at_each(own), partial(with_other_ends, own)))
 
 
 def units_in(units: Column, run: Column) -> Column:
     """The units that ``run`` covers. Unlike ``slice``, this doesn't copy the whole array."""
-    places = F.sequence(run["start"], run["start"] + run["width"] - 1)
-    return F.transform(places, lambda place: units[place])
+    starts = F.array_repeat(run["start"], run["width"])
+    return F.transform(starts, lambda start, step: units[start + step])
 
 
 def with_repeated_hash(passages: DataFrame, store: Store, may_broadcast: bool = False) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,11 @@ from actiontally.llm.staging import scratch_tables
 _STOPS = ".!?"
 _WIDE_STOPS = "。！？"
 _CLOSERS = "[\"'”’»)\\]]*+"
+# Text without a stop. Java tests a class with wide characters member by member, so the ranges below
+# and just above the first wide stop, which hold most scripts, are tried before that class.
+_NO_STOP = rf"[\x00-\u3001&&[^{_STOPS}\n]]+|[\u3003-\ud7ff]+|[^{_STOPS}{_WIDE_STOPS}\n]"
 _SENTENCE = (
-    rf"(?!\z)(?:[^{_STOPS}{_WIDE_STOPS}\n]++|[{_STOPS}](?!{_CLOSERS}\s))*+"
+    rf"(?!\z)(?:{_NO_STOP}|[{_STOPS}](?!{_CLOSERS}\s))*+"
     rf"(?:[{_STOPS}{_WIDE_STOPS}]++{_CLOSERS})?\s*+"
 )
 _WHITE_SPACE = " \t\n\v\f\r"
@@ -50,36 +53,39 @@ def split_sentences(text: Column) -> Column:
 def _spans(text: Column, sentences: int, min_chars: int, long_chars: int) -> Column:
     """(``start``, ``width``, ``hash``, ``chars``) of the runs long enough for their width."""
 
-    def summarize(sentence: Column) -> Column:
-        return F.struct(F.xxhash64(sentence).alias("hash"), F.length(sentence).alias("chars"))
-
-    def long_runs(summaries: Column, width: int) -> Column:
-        def run(_: Column, start: Column) -> Column:
-            members = [F.get(summaries, start + step) for step in range(width)]
-            return F.struct(
-                start.alias("start"),
-                F.lit(width).alias("width"),
-                F.xxhash64(*(member["hash"] for member in members)).alias("hash"),
-                reduce(add, (member["chars"] for member in members)).alias("chars"),
-            )
-
-        # A run past the end of the text has null characters and drops out as well.
-        return F.filter(F.transform(summaries, run), lambda own: own["chars"] >= long_chars)
-
-    def spans(summaries: Column) -> Column:
-        def span(run: Column) -> Column:
-            return F.struct(
-                run["start"].alias("start"),
-                run["width"].alias("width"),
-                F.xxhash64(units_in(summaries, run)["hash"]).alias("hash"),
-                run["size"].alias("chars"),
-            )
-
-        full = F.transform(shortest_runs(summaries["chars"], sentences, min_chars), span)
-        return F.concat(*(long_runs(summaries, width) for width in range(1, sentences)), full)
+    def span(start: Column, width: Column, hashes: list[Column], chars: Column) -> Column:
+        return F.struct(
+            start.alias("start"),
+            width.alias("width"),
+            F.xxhash64(*hashes).alias("hash"),
+            chars.alias("chars"),
+        )
+
+    def spans(hashes: Column, sizes: Column) -> Column:
+        def long_runs(width: int) -> Column:
+            def rest(values: Column, start: Column) -> list[Column]:
+                return [F.get(values, start + step) for step in range(1, width)]
+
+            def if_long(size: Column, start: Column) -> Column:
+                # A run past the end of the text has null characters and drops out as well.
+                chars = reduce(add, rest(sizes, start), size)
+                members = [hashes[start], *rest(hashes, start)]
+                return F.when(chars >= long_chars, span(start, F.lit(width), members, chars))
+
+            return F.filter(F.transform(sizes, if_long), lambda own: own.isNotNull())
+
+        def hashed(run: Column) -> Column:
+            return span(run["start"], run["width"], [units_in(hashes, run)], run["size"])
+
+        full = F.transform(shortest_runs(sizes, sentences, min_chars), hashed)
+        return F.concat(*map(long_runs, range(1, sentences)), full)
+
+    def spans_of(trimmed: Column) -> Column:
+        hashes = F.transform(trimmed, lambda own: F.xxhash64(own))
+        return let(hashes, lambda own: let(F.transform(trimmed, F.length), partial(spans, own)))
 
     trimmed = F.transform(split_sentences(text), lambda own: F.btrim(own, F.lit(_WHITE_SPACE)))
-    return let(F.transform(trimmed, summarize), spans)
+    return let(trimmed, spans_of)
 
 
 def remove_repeated_spans(

@@ -15,9 +15,11 @@ from xxhash import xxh64_intdigest
 from actiontally.llm import line_chunks
 from actiontally.llm.line_chunks import chunks, remove_repeated_chunks
 from actiontally.llm.plans import without_repeated_lines, without_repeated_sentences
+from actiontally.llm.repeats import shortest_runs
 from actiontally.llm.sentence_spans import remove_repeated_spans, split_sentences
 from actiontally.sources.tables import read_table
 from tests.llm.corpus import TEXTS, odd_texts, sentences, table, tally, with_clashes, words
+from tests.running import physical_plan
 
 
 def column_of(spark, texts, function):
@@ -180,6 +182,33 @@ def test_sentences_keep_their_white_space(spark):
     assert column_of(spark, map("".join, cases), split_sentences) == cases
 
 
+def test_only_stops_and_line_breaks_end_a_sentence_in_any_script(spark):
+    codes = [*range(0xD800), *range(0xE000, 0x10100), 0x1F600, 0x10FFFF]
+    texts = [f"a{chr(code)} b" for code in codes]
+    *found, of_null = column_of(spark, [*texts, None], split_sentences)
+    assert list(map("".join, found)) == texts and of_null is None
+    assert [own[0][1] for own in found if len(own) > 1] == [*"\n!.?。！？"]
+
+
+@pytest.mark.parametrize("least_units, least_size", [(1, 9), (2, 17), (3, 50), (3, 0)])
+def test_the_shortest_runs_from_and_up_to_each_unit_come_once(spark, least_units, least_size):
+    rng = random.Random(7)
+    tails = (rng.choices([1, 1, 2, 7, 20, 60], k=rng.randrange(25)) for _ in range(300))
+    cases = [None, [], [0, *[1] * 70], *([rng.choice([0, 5]), *tail] for tail in tails)]
+    rows = table(spark, zip(cases), "sizes ARRAY<INT>")
+    found = rows.select("sizes", shortest_runs(F.col("sizes"), least_units, least_size))
+    for sizes, runs in found.collect():
+        expected = runs_of(sizes or [], least_units, lambda run: sum(run) >= least_size)
+        assert sorted(runs or []) == [(start, width, sum(run)) for start, width, run in expected]
+
+
+def test_the_units_of_a_run_are_added_up_once(spark):
+    rows = table(spark, [([1, 2, 3],)], "sizes ARRAY<INT>")
+    plan = physical_plan(rows.select(shortest_runs(F.col("sizes"), 3, 50).alias("runs")))
+    reads_of_the_third_unit = plan.count("+ 2)]")
+    assert reads_of_the_third_unit == 1
+
+
 def test_later_spans_go_when_joins_are_shuffled(spark, never_broadcast):
     rows = with_shared_passages([" ", "  ", "\n"])
     cut = remove_repeated_spans(table(spark, rows, TEXTS))
